@@ -1,0 +1,62 @@
+"""Safe building blocks for SQL expressions."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
+
+Scalar = str | int | float | datetime | None
+
+
+def literal(value: Scalar) -> str:
+    """A Python value as a SQL literal of the matching type; floats become doubles, not decimals."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_LTZ '{value.astimezone(UTC).isoformat()}'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
+def identifier(name: str) -> str:
+    """A name quoted so that dots, slashes and spaces are ordinary characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_in(value: str, options: Iterable[Scalar]) -> str:
+    """Whether `value` equals one of the options. A `None` among them matches null."""
+    options = list(options)
+    known = ", ".join(literal(option) for option in options if option is not None)
+    tests = [f"{value} IN ({known})" if known else "false"]
+    if None in options:
+        tests.append(f"{value} IS NULL")
+    return f"({' OR '.join(tests)})"
+
+
+def lookup(key: str, table: Mapping[Scalar, Scalar]) -> str:
+    """The value that a short literal table gives for `key`, or null."""
+    cases = " ".join(f"WHEN {literal(match)} THEN {literal(value)}" for match, value in table.items())
+    return f"CASE {key} {cases} END" if table else "NULL"
+
+
+def struct(items: Iterable[str]) -> str:
+    """A struct of the items. Structs compare field by field, with null lowest and NaN highest."""
+    return f"struct({', '.join(items)})"
+
+
+def array(items: Iterable[str]) -> str:
+    """An array of the items."""
+    return f"array({', '.join(items)})"
+
+
+def rows_of(names: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
+    """A generator that turns each input row into the given rows, with columns `names`."""
+    structs = (struct(f"{item} AS {name}" for item, name in zip(row, names, strict=True)) for row in rows)
+    return f"inline({array(structs)})"
+
+
+def fingerprint(columns: Iterable[str], seed: int = 0) -> str:
+    """A seeded 64-bit hash of the columns.
+
+    Spark's hash skips nulls, so that (1, null) and (null, 1) collide; hashing each column's nullness tells them apart.
+    """
+    return f"xxhash64({seed}L, {', '.join(f'{column}, isnull({column})' for column in columns)})"
