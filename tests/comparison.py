@@ -9,7 +9,7 @@ import pyarrow as pa
 
 def duckdb_result(sql: str, folder: str) -> pa.Table:
     """Run a statement with each of the snapshot's tables as a view."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
