@@ -7,6 +7,9 @@ import pyarrow as pa
 
 from platewise.schema import FEATURES
 
+# Up to this many nodes, testing all of a tree's splits on whole columns is quicker than following each pitch's path.
+_SMALL_TREE_NODES = 63
+
 
 def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """One Arrow batch as a matrix with a row per feature and a column per pitch; missing readings are NaN."""
@@ -73,19 +76,30 @@ class TreeEnsemble:
         values, threshold = features[self.feature[node]], self.threshold[node]
         return ~(values > threshold) if self.missing_left[node] else values <= threshold
 
-    def _leaves(self, node: int, features: np.ndarray) -> np.ndarray:
-        """The leaf that each pitch reaches from `node`, chosen by arithmetic on whole columns, without branching."""
+    def _leaves_by_split(self, node: int, features: np.ndarray) -> np.ndarray:
+        """The leaf that each pitch reaches from `node`, in one step per split below it."""
         if self.is_leaf[node]:
             return np.int32(node)
-        left, right = self._leaves(self.left[node], features), self._leaves(self.right[node], features)
+        left, right = (self._leaves_by_split(child[node], features) for child in (self.left, self.right))
         return right + self.goes_left(node, features) * (left - right)
 
+    def _leaves_by_level(self, root: int, features: np.ndarray) -> np.ndarray:
+        """The leaf that each pitch reaches from `root`, in one step per level of the tree."""
+        pitches = np.arange(features.shape[1])
+        at = np.full(len(pitches), root)
+        while not self.is_leaf.take(at).all():
+            values = features[self.feature.take(at), pitches]
+            goes_left = (values <= self.threshold.take(at)) | (np.isnan(values) & self.missing_left.take(at))
+            at = np.where(goes_left, self.left.take(at), self.right.take(at))
+        return at
+
     def staged_margins(self, features: np.ndarray) -> Iterator[np.ndarray]:
         """Each pitch's margin before the first tree and after every tree, in one array that is updated in place."""
         margins = np.full(features.shape[1], self.base_margin, dtype=np.float64)
         yield margins
-        for root in self.roots:
-            margins += self.leaf_value.take(self._leaves(root, features))
+        for root, nodes in zip(self.roots, np.diff(self.roots, append=len(self.node_no)), strict=True):
+            find_leaves = self._leaves_by_split if nodes <= _SMALL_TREE_NODES else self._leaves_by_level
+            margins += self.leaf_value.take(find_leaves(root, features))
             yield margins
 
     def margins(self, features: np.ndarray) -> np.ndarray:

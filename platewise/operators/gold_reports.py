@@ -7,6 +7,7 @@ from platewise.functions.calls import agrees, threshold_predict
 from platewise.functions.sql_text import literal, rows_of
 from platewise.operators.features import taken_pitches
 from platewise.operators.merging import join_null_safe, newest
+from platewise.operators.metrics import evaluate
 from platewise.schema import PITCH_KEY
 
 _SLICES = {
@@ -48,6 +49,21 @@ def accuracy_by_slice(gold: DataFrame) -> DataFrame:
     )
 
 
+def metrics_by_month(gold: DataFrame) -> DataFrame:
+    """The four training metrics as each model version has kept them up in use, per month of the game date."""
+    scores = taken_pitches(gold).selectExpr("*", "trunc(game_date, 'month') AS game_month")
+    return evaluate(scores, ["model_version", "game_month"]).selectExpr(
+        "model_version",
+        "game_month",
+        "examples AS taken_pitches",
+        "positives AS called_strikes",
+        "auc",
+        "log_loss",
+        "brier",
+        "accuracy",
+    )
+
+
 def daily_accuracy(gold: DataFrame) -> DataFrame:
     """Per game date, all pitches, the taken ones and the model's agreement with the umpire on those."""
     return gold.groupBy("game_date").agg(

@@ -1,14 +1,34 @@
 """Isotonic recalibration: the non-decreasing map from predicted probability to observed strike rate."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from platewise.operators.metrics import score_counts
 
+# Whole batches are swept for as long as a sweep pools at least this share of their blocks.
+_WORTH_A_SWEEP = 0.1
+
+
+def _pool_falling_runs(blocks: pa.RecordBatch) -> pa.RecordBatch:
+    """Pool, a whole batch at a time, the neighbours whose strike rate plainly does not rise. Few blocks survive."""
+    while True:
+        group, low, high, examples, strikes = blocks.columns
+        owner, examples, strikes = (column.to_numpy(zero_copy_only=False) for column in (group, examples, strikes))
+        rate = strikes / examples
+        no_rise = (rate[:-1] > rate[1:]) | (strikes[1:] == 0) | (strikes[:-1] == examples[:-1])
+        joins_previous = np.append(False, no_rise & (owner[:-1] == owner[1:]))
+        if joins_previous.mean() < _WORTH_A_SWEEP:
+            return blocks
+        first = np.flatnonzero(~joins_previous)
+        last = np.append(first[1:], len(rate)) - 1
+        totals = (np.add.reduceat(counts, first) for counts in (examples, strikes))
+        blocks = pa.record_batch([group.take(first), low.take(first), high.take(last), *totals], schema=blocks.schema)
+
 
 def _pool_adjacent_violators(blocks: Iterable[tuple]) -> list[tuple]:
     """Pool ascending (group, low, high, examples, strikes) blocks until their strike rates rise strictly."""
@@ -24,17 +44,19 @@ def _pool_adjacent_violators(blocks: Iterable[tuple]) -> list[tuple]:
     return pooled
 
 
-def _pool_partitions(blocks: DataFrame, group: str) -> DataFrame:
-    """Pool each group's blocks within each partition, streaming through them in order."""
-    schema = blocks.schema
-    arrow_schema = blocks.limit(0).toArrow().schema
+def _pool_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches, None)
+    if first is None:
+        return
+    swept = map(_pool_falling_runs, chain([first], batches))
+    survivors = (block for batch in swept for block in zip(*batch.to_pydict().values(), strict=True))
+    for _, of_group in groupby(survivors, key=itemgetter(0)):
+        yield pa.record_batch(list(zip(*_pool_adjacent_violators(of_group), strict=True)), schema=first.schema)
 
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for _, of_group in groupby(rows, key=itemgetter(0)):
-            yield pa.record_batch(list(zip(*_pool_adjacent_violators(of_group), strict=True)), schema=arrow_schema)
 
-    return blocks.sortWithinPartitions(group, "min_probability").mapInArrow(pool, schema)
+def _pool_partitions(blocks: DataFrame, group: str) -> DataFrame:
+    """Pool each group's blocks within each partition, streaming through them in order."""
+    return blocks.sortWithinPartitions(group, "min_probability").mapInArrow(_pool_sorted, blocks.schema)
 
 
 def isotonic_recalibration(scores: DataFrame, group: str) -> DataFrame:
@@ -42,7 +64,7 @@ def isotonic_recalibration(scores: DataFrame, group: str) -> DataFrame:
 
     Neighbours may be pooled in any order with the same result. So ranges of probabilities are pooled side by side
     first, and only the surviving blocks of a group meet in one task. Their rates are distinct fractions, which
-    leaves on the order of m^(2/3) blocks at most from a range of m rows. Rates are compared as exact integers.
+    leaves on the order of m^(2/3) blocks at most from a range of m rows. Close rates are compared as exact integers.
     """
     points = score_counts(scores, [group]).selectExpr(
         group,

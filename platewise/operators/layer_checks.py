@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from platewise.functions.sql_text import fingerprint, literal, rows_of, struct
-from platewise.operators.merging import edition_order, join_null_safe
+from platewise.operators.merging import edition_order, group_by_key, narrowed_to
 from platewise.schema import FEATURES, GOLD_IDENTIFIERS, PITCH, PITCH_KEY
 from platewise.session import small_table
 
@@ -32,8 +32,8 @@ def layer_counts(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
 
 def table_preview(table: DataFrame, rows: int = 20) -> DataFrame:
     """The first pitches by key, latest game first. Each task keeps only that many rows."""
-    order = [*PITCH_KEY[1:], *(column for column in table.columns if column not in PITCH_KEY)]
-    return table.orderBy(F.desc("game_date"), F.expr(struct(order))).limit(rows)
+    tie_breaker = struct(column for column in table.columns if column not in PITCH_KEY)
+    return table.orderBy(F.desc("game_date"), *PITCH_KEY[1:], F.expr(tie_breaker)).limit(rows)
 
 
 def approx_distinct_pitches(pitches: DataFrame) -> DataFrame:
@@ -59,22 +59,21 @@ def approx_distinct_pitches(pitches: DataFrame) -> DataFrame:
     )
 
 
-def _side_by_side(sides: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Two tables as one: the pitch key and, per side, a struct of its columns that is null in the other side's rows.
+def _side_by_side(sides: dict[str, tuple[DataFrame, Sequence[str]]]) -> GroupedData:
+    """Two tables as one, grouped by pitch key: per side, a struct of its columns that is null in the other's rows.
 
-    Grouping this by key pairs the tables in a single shuffle, with a hot key reduced beforehand.
+    Aggregating this pairs the tables in a single shuffle, with a hot key reduced beforehand.
     """
     first, second = (
         rows.selectExpr(*PITCH_KEY, f"{struct(columns)} AS {side}") for side, (rows, columns) in sides.items()
     )
-    return first.unionByName(second, allowMissingColumns=True)
+    return group_by_key(first.unionByName(second, allowMissingColumns=True))
 
 
 def correction_impact(silver: DataFrame, updates: DataFrame) -> DataFrame:
     """Per pitch column, how many corrected pitches had its value `changed`, `filled` in or `blanked`."""
     columns = [column for column in PITCH if column not in PITCH_KEY]
     order = edition_order(silver.columns)
-    corrected = join_null_safe(silver, updates.select(*PITCH_KEY), PITCH_KEY, "left_semi")
     outcomes = {"changed": "boolean", "filled": "boolean", "blanked": "boolean"}
     per_column = [
         (
@@ -89,8 +88,7 @@ def correction_impact(silver: DataFrame, updates: DataFrame) -> DataFrame:
         silver.sparkSession, [(column, None, None, None) for column in columns], {"column_name": "string", **outcomes}
     )
     return (
-        _side_by_side({"old": (corrected, order), "new": (updates, order)})
-        .groupBy(*PITCH_KEY)
+        _side_by_side({"old": (narrowed_to(silver, updates), order), "new": (updates, order)})
         .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
         .where("new.silver_processed_time > old.silver_processed_time")
         .selectExpr(rows_of(every_column.columns, per_column))
@@ -114,7 +112,6 @@ def silver_gold_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
     states = ("up_to_date", "stale", "unscored", "orphaned")
     return (
         _side_by_side({"silver": (silver, edition_order(silver.columns, keep=shared)), "gold": (gold, shared)})
-        .groupBy(*PITCH_KEY)
         .agg(F.expr("max(silver) AS silver"), F.expr("min(gold) AS least_gold"), F.expr("max(gold) AS greatest_gold"))
         .selectExpr("game_date", f"{state} AS state")
         .groupBy("game_date")

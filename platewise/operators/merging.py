@@ -2,11 +2,12 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from platewise.functions.sql_text import struct
 from platewise.schema import PITCH_KEY, SILVER
+from platewise.session import MAX_BROADCAST_ROWS
 
 # What makes one edition of a pitch newer than another. The remaining columns break ties, so the winner never
 # depends on row order or on how rows were cut into batches.
@@ -21,6 +22,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def group_by_key(rows: DataFrame, key: Sequence[str] = PITCH_KEY) -> GroupedData:
+    """Group by the key, with a `key_hash` in front of it.
+
+    Spark aggregates whole rows by sorting them, and a leading hash settles nearly every comparison in one step.
+    """
+    return rows.groupBy(F.expr(f"xxhash64({', '.join(key)}) AS key_hash"), *key)
+
+
+def narrowed_to(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str] = PITCH_KEY, max_keys: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """At least those of `rows` that share a key with `wanted`, ahead of an aggregate by that key.
+
+    If `wanted` is small enough to broadcast, the other rows are dropped at the scan and never shuffled. Otherwise
+    all rows stay: a shuffled filter would cost as much as the aggregate and, unlike it, gather a hot key in one task.
+    """
+    keys = wanted.selectExpr(*key)
+    return join_null_safe(rows, F.broadcast(keys), key, "left_semi") if keys.count() <= max_keys else rows
+
+
 def edition_order(
     columns: Collection[str], key: Sequence[str] = PITCH_KEY, keep: Collection[str] | None = None
 ) -> list[str]:
@@ -43,10 +64,8 @@ def newest(
     columns = rows.columns
     order = edition_order(columns, key, keep)
     kept = [column for column in columns if column in key or column in (keep or order)]
-    winners = (
-        rows.selectExpr(*key, f"{struct(order)} AS edition")
-        .groupBy(*key)
-        .agg(F.expr("max(edition) AS edition"), F.expr("count(*) AS editions"))
+    winners = group_by_key(rows.selectExpr(*key, f"{struct(order)} AS edition"), key).agg(
+        F.expr("max(edition) AS edition"), F.expr("count(*) AS editions")
     )
     outputs = [column if column in key else f"edition.{column} AS {column}" for column in kept]
     return winners.selectExpr(*outputs, *([f"editions AS {count_as}"] if count_as else []))
@@ -58,11 +77,7 @@ def newer_than(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = PITC
     `incoming` has one row per key. Rows that are equal to a stored edition, or older than one, are left out.
     """
     edition = struct(edition_order(incoming.columns, key))
-    held = (
-        join_null_safe(stored, incoming.select(*key), key, "left_semi")
-        .groupBy(*key)
-        .agg(F.expr(f"max({edition}) AS held"))
-    )
+    held = group_by_key(stored, key).agg(F.expr(f"max({edition}) AS held"))
     return (
         join_null_safe(incoming, held, key, "left")
         .where(f"held IS NULL OR {edition} > held")
@@ -70,18 +85,29 @@ def newer_than(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = PITC
     )
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
-    """The target after merging in a source with one row per key, and each row's `merge_action`.
+def with_change_type(source: DataFrame, target: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
+    """Every source row with a `change_type`: `update` if the target has its key, else `insert`."""
+    known = target.selectExpr(*key, "'update' AS change_type").distinct()
+    return join_null_safe(source.drop("change_type"), known, key, "left").fillna({"change_type": "insert"})
+
 
-    Every target row with a source key is replaced whole (`updated`), new keys are added (`inserted`) and other rows
+def apply_changes(target: DataFrame, changes: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
+    """The target after the changes, which have one row per key and a `change_type`, and each row's `merge_action`.
+
+    Every target row with an updated key is replaced whole (`updated`), new keys are added (`inserted`) and other rows
     stay (`kept`). Nothing is deleted, so a key that the target repeats stays repeated. There is no full outer join
-    here, because Spark can neither broadcast a small source into one nor split a hot key within it.
+    here, because Spark can neither broadcast a small side into one nor split a hot key within it.
     """
-    target_keys = target.select(*key)
+    updates, inserts = (changes.where(f"change_type = '{kind}'").drop("change_type") for kind in ("update", "insert"))
     outcomes = {
-        "kept": join_null_safe(target, source.select(*key), key, "left_anti"),
-        "updated": join_null_safe(target_keys, source, key),
-        "inserted": join_null_safe(source, target_keys.distinct(), key, "left_anti"),
+        "kept": join_null_safe(target, updates.selectExpr(*key), key, "left_anti"),
+        "updated": join_null_safe(target.selectExpr(*key), updates, key),
+        "inserted": inserts,
     }
-    kept, updated, inserted = (rows.withColumn("merge_action", F.lit(action)) for action, rows in outcomes.items())
+    kept, updated, inserted = (rows.selectExpr("*", f"'{action}' AS merge_action") for action, rows in outcomes.items())
     return kept.unionByName(updated).unionByName(inserted)
+
+
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
+    """What SQL's MERGE with `UPDATE SET *` and `INSERT *` leaves, for a source with one row per key."""
+    return apply_changes(target, with_change_type(source, target, key), key)

@@ -77,10 +77,11 @@ def gold_projection(scored: DataFrame, model_version: str, scored_at: datetime)
 
     `scored_from` keeps the rest of the silver row, which tells a later correction from a row that was sent again.
     """
+    change_type = ["change_type"] if "change_type" in scored.columns else []
     return (
         with_calls(scored)
         .selectExpr("*", f"string({model_version}) AS model_version", f"{literal(scored_at)} AS scored_at")
-        .selectExpr(*GOLD, f"{struct(SCORED_FROM)} AS scored_from")
+        .selectExpr(*GOLD, f"{struct(SCORED_FROM)} AS scored_from", *change_type)
     )
 
 

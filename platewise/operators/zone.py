@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.calls import agrees, threshold_predict
+from platewise.functions.calls import agrees, sigmoid, threshold_predict
 from platewise.functions.readings import is_finite, is_missing
 from platewise.functions.sql_text import literal
 from platewise.functions.zone import GRID_HEIGHT, GRID_POINTS, GRID_SIDE, in_nominal_zone
@@ -13,7 +13,7 @@ from platewise.models.ensemble import TreeEnsemble
 from platewise.operators.features import readings, taken_pitches
 from platewise.operators.merging import join_null_safe
 from platewise.operators.quantiles import medians
-from platewise.operators.scoring import predict_proba, predict_with_each
+from platewise.operators.scoring import margin, predict_proba, predict_with_each
 from platewise.schema import FEATURES
 
 _LOCATION = ("plate_loc_side", "plate_loc_height")
@@ -54,6 +54,20 @@ def zone_surface(typical: DataFrame, model: TreeEnsemble, points: int = GRID_POI
     )
 
 
+def zone_shift(typical: DataFrame, prod: TreeEnsemble, challenger: TreeEnsemble) -> DataFrame:
+    """Both models' `zone_surface` side by side; `call_change` is 1 where the challenger adds a strike, -1 a ball."""
+    scored = across_the_plate(typical).withColumns({"before": margin(prod), "after": margin(challenger)})
+    return scored.selectExpr(
+        "side_no",
+        "height_no",
+        *_LOCATION,
+        "in_nominal_zone",
+        f"{sigmoid('before')} AS prod_probability",
+        f"{sigmoid('after')} AS challenger_probability",
+        f"{threshold_predict('challenger_probability')} - {threshold_predict('prod_probability')} AS call_change",
+    )
+
+
 def zone_sizes(examples: DataFrame, models: Mapping[str, TreeEnsemble], group: str) -> DataFrame:
     """Per `model_version` and value of `group`, how much of the grid is a strike for the group's typical pitch."""
     sizes = examples.groupBy(group).agg(F.expr("count(*) AS taken_pitches"))

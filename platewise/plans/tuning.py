@@ -1,5 +1,6 @@
 """Fit and compare candidate models on one shared split."""
 
+import logging
 import math
 import random
 from collections.abc import Callable, Sequence
@@ -19,6 +20,8 @@ from platewise.schema import BOOSTING_PARAMETERS, Columns
 from platewise.session import run_concurrently, small_table
 from platewise.sources.experiments import TrainingRun
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Search:
@@ -109,6 +112,7 @@ def record_trial(run: TrainingRun, split: Split, part: str, trial: Trial) -> Non
     columns = {**BOOSTING_PARAMETERS, "train_rows": "bigint", f"{part}_rows": "bigint", **Metrics.columns(part)}
     row = (*astuple(trial.params), None, split.size("train"), split.size(part), *astuple(trial.metrics))
     run.write("trials", trial.trial_no, small_table(run.spark, [row], columns))
+    _log.info("Run %s, trial %d: %s with %s", run.run_id, trial.trial_no, trial.metrics, trial.params)
 
 
 def tune_classifier(

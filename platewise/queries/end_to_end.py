@@ -12,7 +12,6 @@ from platewise.queries.gold import SCORES
 from platewise.queries.training import REHEARSAL_SEARCH
 from platewise.schema import PITCH_KEY
 from platewise.session import small_table
-from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import PROD
 from platewise.sources.snapshot import Snapshot
 from platewise.streaming.gold import GoldReport, rescore_all
@@ -22,7 +21,7 @@ def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """A warm start: one run from files to gold with the snapshot's prod model."""
     snapshot = Snapshot(spark, folder)
     # Only a run that finds no prod model writes to the registry, and the snapshot's own must stay as it is.
-    lake = snapshot.lakehouse(writable_registry=PROD not in snapshot.registry.aliases())
+    lake = snapshot.lakehouse(registry="shared" if PROD in snapshot.registry.aliases() else "copied")
     landing = DeliveryReplay(lake, snapshot.table("landing_files")).deliver()
     run_all_stages(lake, landing.folder, landing.manifest(), REHEARSAL_SEARCH)
     return lake.gold.read().drop("scored_at")
@@ -30,8 +29,9 @@ def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_to_gold_cold_start(spark: SparkSession, folder: str, search: Search = REHEARSAL_SEARCH) -> DataFrame:
     """A cold start: the same run with an empty registry, which trains version 1 before it scores."""
-    lake = Lakehouse.scratch(spark)
-    landing = DeliveryReplay(lake, Snapshot(spark, folder).table("landing_files")).deliver()
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lakehouse(registry="empty")
+    landing = DeliveryReplay(lake, snapshot.table("landing_files")).deliver()
     run_all_stages(lake, landing.folder, landing.manifest(), search)
     return lake.gold.read().selectExpr(*PITCH_KEY, "pitch_call", *SCORES)
 
@@ -44,8 +44,9 @@ def model_lifecycle_runs(
     third_run_at: datetime = datetime(2025, 4, 29, tzinfo=UTC),
 ) -> DataFrame:
     """The state of every layer after five runs: cold, idle, with a challenger, after its promotion, and rescored."""
-    lake = Lakehouse.scratch(spark)
-    landing = DeliveryReplay(lake, Snapshot(spark, folder).table("landing_files"))
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lakehouse(registry="empty")
+    landing = DeliveryReplay(lake, snapshot.table("landing_files"))
     states = []
 
     def note(bronze_rows: int, silver_rows: int, gold: GoldReport) -> None:

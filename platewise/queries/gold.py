@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import gold_reports, layer_checks, zone
+from platewise.operators.calibration import calibration_curve
+from platewise.operators.features import taken_pitches
 from platewise.operators.scoring import with_calls
 from platewise.schema import PITCH_KEY
 from platewise.sources.snapshot import Snapshot
@@ -23,7 +25,7 @@ def score_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def promote_challenger(spark: SparkSession, folder: str) -> DataFrame:
     """Score silver, promote the challenger, then score the changes. Only new and corrected pitches get its scores."""
     snapshot = Snapshot(spark, folder)
-    lake = snapshot.lakehouse(writable_registry=True)
+    lake = snapshot.lakehouse(registry="copied")
     gold.score_to_gold(lake, snapshot.stream("silver_pitches"))
     lake.registry.promote_challenger(lake.model_name)
     gold.score_to_gold(lake, snapshot.stream("silver_pitches", "silver_updates"))
@@ -72,6 +74,17 @@ def gold_accuracy_by_slice(spark: SparkSession, folder: str) -> DataFrame:
     return gold_reports.accuracy_by_slice(Snapshot(spark, folder).table("gold_history"))
 
 
+def gold_metrics_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each deployed version's AUC, log loss, Brier score and accuracy month by month, to see a model wear out."""
+    return gold_reports.metrics_by_month(Snapshot(spark, folder).table("gold_history"))
+
+
+def gold_calibration_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each deployed version's reliability curve over the pitches that it really scored."""
+    scores = taken_pitches(Snapshot(spark, folder).table("gold_history"))
+    return calibration_curve(scores, ["model_version"]).drop("upper_edge")
+
+
 def observed_strike_zone(spark: SparkSession, folder: str) -> DataFrame:
     """The umpires' calls on the zone grid, beside the stored probabilities."""
     return zone.observed_strike_zone(Snapshot(spark, folder).table("gold_history"))

@@ -3,11 +3,16 @@
 from platewise.queries.common_sql import (
     ACCURACY,
     ALL_EDITIONS,
+    BRIER,
     GOLD_COLUMNS,
     KEY,
     LABEL,
+    LOG_LOSS,
     PREDICTION,
     SCORES,
+    auc,
+    decile,
+    decile_edges,
     model_id,
     newest,
     same_key,
@@ -82,6 +87,21 @@ GOLD_ACCURACY_BY_SLICE = f"""
           FROM {taken("gold_history")})
     GROUP BY model_version, slice_name, slice_value"""
 
+GOLD_METRICS_BY_MONTH = f"""
+    WITH scores AS (SELECT *, date_trunc('month', game_date)::date AS game_month FROM {taken("gold_history")})
+    SELECT s.model_version, s.game_month, count(*) AS taken_pitches, sum(is_strike)::bigint AS called_strikes, auc,
+           {LOG_LOSS} AS log_loss, {BRIER} AS brier, {ACCURACY} AS accuracy
+    FROM scores s JOIN {auc("scores", "model_version, game_month")} a
+    ON s.model_version = a.model_version AND s.game_month IS NOT DISTINCT FROM a.game_month GROUP BY ALL"""
+
+GOLD_CALIBRATION_BY_VERSION = f"""
+    SELECT model_version, {decile("strike_probability")} AS bin, count(*) AS examples,
+           sum(is_strike)::bigint AS called_strikes, avg(strike_probability) AS mean_predicted,
+           avg(is_strike) AS observed_rate
+    FROM {taken("gold_history")}
+    JOIN {decile_edges(taken("gold_history"), "model_version", "strike_probability")} USING (model_version)
+    GROUP BY ALL"""
+
 OBSERVED_STRIKE_ZONE = f"""
     SELECT x::int AS side_no, y::int AS height_no, count(*) AS pitches, sum(is_strike)::bigint AS called_strikes,
            avg(is_strike) AS observed_rate, avg(strike_probability) AS mean_probability

@@ -11,7 +11,6 @@ from platewise.operators.merging import newest
 from platewise.plans.replay import stop_once
 from platewise.schema import FEATURES, LINEAGE, PITCH, PITCH_KEY, SILVER
 from platewise.session import small_table, spread
-from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.snapshot import Snapshot
 from platewise.streaming import silver
 from platewise.streaming.bronze import import_records
@@ -23,8 +22,9 @@ SHOWN = tuple(column for column in PITCH if column in (*PITCH_KEY, "tagged_pitch
 
 def transform_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw records into an empty silver table and return it."""
-    lake = Lakehouse.scratch(spark)
-    silver.transform_to_silver(lake, Snapshot(spark, folder).stream("bronze_records"))
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lakehouse()
+    silver.transform_to_silver(lake, snapshot.stream("bronze_records"))
     return lake.silver.read().selectExpr("pitch_no", *SHOWN, *LINEAGE)
 
 
@@ -32,8 +32,8 @@ def silver_resume(
     spark: SparkSession, folder: str, first_run_at: datetime = datetime(2025, 4, 1, tzinfo=UTC)
 ) -> DataFrame:
     """A recovery drill in three runs: the early loads, then the rest with a stop and a restart, then nothing new."""
-    lake = Lakehouse.scratch(spark)
-    records = spread(Snapshot(spark, folder).table("bronze_records"))
+    snapshot = Snapshot(spark, folder)
+    lake, records = snapshot.lakehouse(), spread(snapshot.table("bronze_records"))
     early = f"file_batch_time < {literal(first_run_at)}"
     transform = partial(silver.transform_to_silver, lake, lake.bronze.stream())
 
@@ -48,7 +48,8 @@ def silver_resume(
 
 def silver_merge_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all raw records into a stored copy of the snapshot's silver; every row comes with what happened to it."""
-    snapshot, lake = Snapshot(spark, folder), Lakehouse.scratch(spark)
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lakehouse()
     lake.silver.overwrite(snapshot.table("silver_pitches"))
     silver.backfill_silver(lake, snapshot.table("bronze_records"), "backfill")
     merged = lake.silver.read_with_bookkeeping()
@@ -59,14 +60,15 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The real inserts and updates among the rows that silver's readers got, numbered per pitch."""
     snapshot = Snapshot(spark, folder)
     starting_state, updates = snapshot.table("silver_pitches"), snapshot.stream("silver_updates")
-    feed = publish_editions(Lakehouse.scratch(spark), starting_state, updates)
+    feed = publish_editions(snapshot.lakehouse(), starting_state, updates)
     return numbered_changes(feed.read()).selectExpr(*EDITION_KEY, "change_no", "change_type", "file_name", "pitch_call")
 
 
 def silver_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver from an older state and the changes since, store it and read it back by its name."""
-    rebuilt = Lakehouse.scratch(spark).merge_table("silver_rebuilt", {**SILVER, "rows_seen": "bigint"})
-    rebuilt.overwrite(newest(Snapshot(spark, folder).silver_editions(), count_as="rows_seen"))
+    snapshot = Snapshot(spark, folder)
+    rebuilt = snapshot.lakehouse().merge_table("silver_rebuilt", {**SILVER, "rows_seen": "bigint"})
+    rebuilt.overwrite(newest(snapshot.silver_editions(), count_as="rows_seen"))
     lineage = [column for column in LINEAGE if column != "file_name"]
     return spark.table(rebuilt.name).selectExpr(*SHOWN, *lineage, "silver_processed_time", "rows_seen")
 

@@ -119,6 +119,12 @@ def zone_surface(spark: SparkSession, folder: str) -> DataFrame:
     return _with_models(snapshot, [PROD], partial(zone.zone_surface, zone.typical_pitch(_taken(snapshot))))
 
 
+def challenger_zone_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Where across the plate the challenger would call a typical pitch differently from prod."""
+    snapshot = Snapshot(spark, folder)
+    return _with_models(snapshot, (PROD, CHALLENGER), partial(zone.zone_shift, zone.typical_pitch(_taken(snapshot))))
+
+
 def zone_size_by_pitch_type(spark: SparkSession, folder: str) -> DataFrame:
     """The size of the zone that each stored version calls for the typical pitch of each type."""
     snapshot = Snapshot(spark, folder)

@@ -143,6 +143,12 @@ ZONE_SURFACE = f"""
     SELECT side_no, height_no, plate_loc_side, plate_loc_height, strike_probability, {IN_ZONE} AS in_nominal_zone
     FROM {scored_by("prod", _grid("NULL"))}"""
 
+CHALLENGER_ZONE_SHIFT = f"""
+    SELECT p.* EXCLUDE (strike_probability), p.strike_probability AS prod_probability,
+           c.strike_probability AS challenger_probability,
+           (challenger_probability >= 0.5)::int - (prod_probability >= 0.5)::int AS call_change
+    FROM ({ZONE_SURFACE}) p JOIN {scored_by("challenger", _grid("NULL"))} c USING (side_no, height_no)"""
+
 ZONE_SIZE_BY_PITCH_TYPE = f"""
     WITH points AS (
         SELECT *, unnest((SELECT list(model_id) FROM model_versions WHERE model_name = 'strike_predictor')) AS model_id

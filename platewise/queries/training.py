@@ -37,7 +37,7 @@ _MODEL_INPUTS = ("pitch_call", *FEATURES)
 def train_strike_model(spark: SparkSession, folder: str, search: Search = REHEARSAL_SEARCH) -> DataFrame:
     """Tune, refit and evaluate a classifier and register it as challenger in a copy of the registry; one row."""
     snapshot = Snapshot(spark, folder)
-    lake = snapshot.lakehouse(writable_registry=True)
+    lake = snapshot.lakehouse(registry="copied")
     report = training.train_and_publish(lake, search, silver=snapshot.table("silver_pitches"))
     prod = lake.registry.aliases(lake.model_name).get(PROD)
     summary = {
@@ -132,7 +132,7 @@ def retrain_and_compare(spark: SparkSession, folder: str, params: BoostParams =
     """Retrain on the corrected silver and measure the new challenger beside prod on the same held-out pitches."""
     snapshot = Snapshot(spark, folder)
     current = newest(snapshot.silver_editions(), keep=_MODEL_INPUTS)
-    return training.retrain_and_compare(snapshot.lakehouse(writable_registry=True), params, current)
+    return training.retrain_and_compare(snapshot.lakehouse(registry="copied"), params, current)
 
 
 def bronze_to_umpire_agreement(spark: SparkSession, folder: str, params: BoostParams = REHEARSAL_FIT) -> DataFrame:

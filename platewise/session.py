@@ -23,12 +23,20 @@ T = TypeVar("T")
 # Lookup tables hold a key and a handful of numbers per row, so this many rows stay within tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
+# Settings of the jobs that write tables. A payload is written once and read once, whole, so splitting it into
+# columns costs more than it saves. Cached batches are sized like any other stage, which avoids tiny files.
+WRITE_SETTINGS = {
+    "spark.sql.variant.inferShreddingSchema": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **WRITE_SETTINGS,
 }
 
 

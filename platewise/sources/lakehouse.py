@@ -20,8 +20,8 @@ from platewise.sources.tables import AppendTable, MergeTable
 class Lakehouse:
     """Tables, stream progress and models below one `root` folder. Each is created when a job first needs it.
 
-    `partition_grain` trades file size against the cost of a merge: choose `day` once a day's pitches fill files of
-    their own. `max_files_per_batch` bounds the work that a failure in the middle of a large backlog can cost.
+    `partition_grain` trades file size against the cost of a correction: choose `month` if a day's pitches are too few
+    to fill a file. `max_files_per_batch` bounds the work that a failure in the middle of a large backlog can cost.
     `registry_folder` names an existing registry to use instead of the one below `root`.
     """
 
@@ -32,7 +32,7 @@ class Lakehouse:
     silver_table: str = "silver_pitches"
     gold_table: str = "gold_predictions"
     model_name: str = STRIKE_MODEL
-    partition_grain: str = "month"
+    partition_grain: str = "day"
     max_files_per_batch: int = 10_000
     registry_folder: str | None = None
 
@@ -91,6 +91,12 @@ class Lakehouse:
             return ModelRegistry(self.spark, self.registry_folder)
         return ModelRegistry.create_if_absent(self.spark, f"{self.root}/registry")
 
+    def set_up(self, landing_folder: str) -> list[str]:
+        """Create whatever is absent of the landing folder, namespace, registry and tables; return the table names."""
+        for folder in (landing_folder, self.registry.folder):
+            files.make_folder(self.spark, folder)
+        return [table.name for table in (self.bronze, self.quarantine, self.silver, self.silver_changes, self.gold)]
+
     def pitches(self, instead: DataFrame | None = None) -> DataFrame:
         """The silver rows that a batch job works on: all that are stored, unless it was given others `instead`."""
         if instead is not None:

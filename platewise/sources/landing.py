@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platewise.functions.csv_text import first_occurrences, is_filled, split_cells, without_carriage_return
 from platewise.functions.payload import variant_pack
 from platewise.functions.sql_text import literal
+from platewise.operators.merging import group_by_key
 from platewise.session import materialize
 from platewise.sources import files
 from platewise.sources.tables import ANY_FILE_AGE
@@ -37,16 +38,14 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
 
 def _in_file_order(lines: DataFrame) -> DataFrame:
     """The lines that count, each with a `position` that grows through its file and is the same on every scan."""
-    return lines.selectExpr(
-        "*", "struct(file.file_block_start AS block, monotonically_increasing_id() AS row) AS position"
-    ).where(is_filled("line"))
+    position = "struct(file.file_block_start AS block, monotonically_increasing_id() AS row)"
+    return lines.selectExpr("*", "file.file_path AS file_uri", f"{position} AS position").where(is_filled("line"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file in a batch of `stream_lines`: its header and what the file system knows about it."""
     return (
-        _in_file_order(lines)
-        .groupBy(F.expr("file.file_path AS file_uri"))
+        group_by_key(_in_file_order(lines), ["file_uri"])
         .agg(F.expr("min(struct(position, line, file)) AS top"))
         .selectExpr(
             "file_uri",
@@ -70,7 +69,7 @@ def csv_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     return (
         _in_file_order(lines)
-        .selectExpr("file.file_path AS file_uri", "position", "line")
+        .select("file_uri", "position", "line")
         .join(F.broadcast(named) if header_bytes <= MAX_BROADCAST_HEADER_BYTES else named, "file_uri")
         .where("position > header_position")
         .selectExpr(f"{variant_pack('names', split_cells('line'))} AS data", *envelope)

@@ -7,6 +7,7 @@ version an alias such as `prod` names. Promotions and rollbacks only ever add a
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -87,12 +88,9 @@ class ModelRegistry:
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         return reader.schema(ddl(_TABLES[name])).parquet(self._path(name))
 
-    def copy_to(self, folder: str) -> "ModelRegistry":
-        """A copy in a new folder, to try out training and promotions without touching this registry."""
-        copy = ModelRegistry(self.spark, folder)
-        writes = [lambda name=name: self.table(name).write.parquet(copy._path(name)) for name in _TABLES]
-        run_concurrently(self.spark, writes)
-        return copy
+    def copy_into(self, empty: "ModelRegistry") -> None:
+        """Fill an empty registry from this one, to try out training and promotions without touching the original."""
+        run_concurrently(self.spark, [partial(empty._append, name, self.table(name)) for name in _TABLES])
 
     def _versions_of(self, model_name: str) -> DataFrame:
         return self.table("model_versions").where(f"model_name = {literal(model_name)}")
@@ -197,15 +195,24 @@ class ModelRegistry:
         return self.spark.read.parquet(f"{self._artifacts(version)}/input_example")
 
     def set_alias(self, alias: str, version: int, model_name: str = STRIKE_MODEL, at: datetime | None = None) -> None:
-        """Point an alias at an existing version. The change is dated no earlier than any other, so it takes effect."""
+        """Point an alias at an existing version: a promotion, or a rollback if the version is an earlier one."""
         target = next((known for known in self.versions(model_name) if known.version == version), None)
         if target is None:
             raise ModelNotFoundError(f"{model_name!r} has no version {version}.")
+        self._log_change(alias, target, False, at)
+
+    def remove_alias(self, alias: str, model_name: str = STRIKE_MODEL, at: datetime | None = None) -> None:
+        """Have an alias name nothing, as when a challenger is turned down. The version itself stays."""
+        if target := self.aliases(model_name).get(alias):
+            self._log_change(alias, target, True, at)
+
+    def _log_change(self, alias: str, target: ModelVersion, removed: bool, at: datetime | None) -> None:
+        """Append one alias change. It is dated no earlier than any other, so it takes effect."""
         change = self.table("alias_changes").selectExpr(
             "coalesce(max(change_id), 0) + 1 AS change_id",
             f"{target.model_id} AS model_id",
             f"{literal(alias)} AS alias_name",
-            "false AS removed",
+            f"{removed} AS removed",
             f"greatest(max(changed_at), {literal(at or utc_now())}) AS changed_at",
         )
         self._append("alias_changes", change)

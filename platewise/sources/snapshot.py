@@ -2,11 +2,12 @@
 
 import re
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.schema import BRONZE, GOLD, LANDING_NOTICES, SILVER, TRIAL_SCORES, TUNING_TRIALS, ddl
-from platewise.session import scratch_folder
+from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import ModelRegistry
 from platewise.sources.tables import stream_parquet
@@ -21,6 +22,9 @@ SNAPSHOT_TABLES = {
     "trial_scores": TRIAL_SCORES,
 }
 
+# From this size on, each of a season's game days fills a Parquet file of its own.
+DAILY_PARTITIONS_FROM_BYTES = 32 * 2**30
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -47,7 +51,14 @@ class Snapshot:
         """The snapshot's registry, for reading."""
         return ModelRegistry(self.spark, self.folder)
 
-    def lakehouse(self, writable_registry: bool = False) -> Lakehouse:
-        """A scratch deployment with empty tables that uses this snapshot's models, or its own copy of them."""
-        registry = self.registry.copy_to(scratch_folder(self.spark, "registry")) if writable_registry else self.registry
-        return Lakehouse.scratch(self.spark, registry_folder=registry.folder)
+    def lakehouse(self, registry: Literal["shared", "copied", "empty"] = "shared") -> Lakehouse:
+        """A scratch deployment with empty tables, partitioned to suit the snapshot's size.
+
+        Jobs that only read models can share the snapshot's registry; those that change it get a copy or start empty.
+        """
+        grain = "day" if files.size(self.spark, self.folder) >= DAILY_PARTITIONS_FROM_BYTES else "month"
+        shared = self.folder if registry == "shared" else None
+        lake = Lakehouse.scratch(self.spark, partition_grain=grain, registry_folder=shared)
+        if registry == "copied":
+            self.registry.copy_into(lake.registry)
+        return lake

@@ -6,16 +6,20 @@ writing job at a time.
 
 import json
 import re
+import secrets
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.errors import PlatewiseError
-from platewise.functions.sql_text import identifier, literal
-from platewise.operators.merging import upsert
+from platewise.functions.sql_text import identifier, is_in, literal
+from platewise.operators.merging import apply_changes, narrowed_to, with_change_type
 from platewise.schema import Columns, ddl
+from platewise.session import cached
 from platewise.sources import files
 
 PARTITION_GRAINS = ("day", "week", "month")
@@ -34,8 +38,13 @@ def stream_parquet(spark: SparkSession, path: str, columns: Columns, max_files:
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def _marking_completion(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer that marks a finished folder, and whose commit passes over the task output that a killed job left."""
+    return (
+        rows.write.mode(mode)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    )
 
 
 class _Table:
@@ -100,12 +109,15 @@ class AppendTable(_Table):
         return files.exists(self.spark, f"{self._folder(load_id)}/{_COMPLETE}")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Store a load unless it is already there. It may have more columns than earlier loads."""
+        """Store a load unless it is already there. It may have more columns than earlier loads.
+
+        Loads are kept for good and seldom read twice, so they are compressed harder than Spark does by default.
+        """
         if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
             raise ValueError(f"A load id has only letters, digits, hyphens and underscores, unlike {load_id!r}.")
         if not self.holds(load_id):
             load = rows.selectExpr(*map(identifier, dict.fromkeys([*self.columns, *rows.columns])))
-            _marking_completion(load).mode("overwrite").parquet(self._folder(load_id))
+            _writer(load, "overwrite").parquet(self._folder(load_id), compression="zstd")
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (load_id = {literal(load_id)})")
 
     def widen(self, columns: Columns) -> None:
@@ -114,22 +126,17 @@ class AppendTable(_Table):
         if added := {name: sql_type for name, sql_type in columns.items() if name not in known}:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
 
-    def read_widened(self) -> DataFrame:
-        """All rows with every column that any load has, null where a load lacks it. This opens every file's footer."""
-        if not self.partitions():
-            return self.read()
-        return self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(self.path)
-
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as they are appended."""
         return stream_parquet(self.spark, self.path, self.columns, max_files)
 
 
 class MergeTable(_Table):
-    """A table partitioned by the day, week or month of `game_date`, where a merge rewrites only what it touches.
+    """A table partitioned by the day, week or month of `game_date`.
 
-    The date is part of every key, so a row never changes partition. Besides the declared columns the files keep
-    `bookkeeping` columns and `merge_action`, which says whether the last merge to write a row inserted or updated it.
+    New pitches are appended, and only the partitions in which a pitch is replaced are rewritten. The date is part of
+    every key, so a row never changes partition. Besides the declared columns the files keep `bookkeeping` columns and
+    `merge_action`, which says whether the last merge to write a row inserted or updated it.
     """
 
     def __init__(
@@ -138,7 +145,7 @@ class MergeTable(_Table):
         name: str,
         path: str,
         columns: Columns,
-        grain: str = "month",
+        grain: str = "day",
         bookkeeping: Columns | None = None,
     ):
         if grain not in PARTITION_GRAINS:
@@ -148,6 +155,7 @@ class MergeTable(_Table):
             raise PlatewiseError(f"The table at {path} is partitioned by {sorted(layouts)}, not by game_{grain}.")
         super().__init__(spark, name, path, columns, {f"game_{grain}": "date"})
         self._period = "game_date" if grain == "day" else f"trunc(game_date, '{grain}')"
+        self._period_name = f"coalesce(string({self._period}), '{_NULL_PARTITION}')"
         self._stored_columns = {**columns, **(bookkeeping or {}), "merge_action": "string"}
         self._staging = f"{path}.staging"
 
@@ -157,75 +165,103 @@ class MergeTable(_Table):
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to. There are no more of them than the calendar has."""
-        periods = rows.selectExpr(f"coalesce(string({self._period}), '{_NULL_PARTITION}')").distinct()
-        return {period for (period,) in periods.collect()}
+        return {period for (period,) in rows.selectExpr(self._period_name).distinct().collect()}
 
-    def stored_partitions_of(self, rows: DataFrame) -> set[str]:
-        """Those of `partitions_of` that already hold rows. An empty table need not look at `rows`."""
+    def candidates_for(self, rows: DataFrame) -> DataFrame | None:
+        """The stored rows, with bookkeeping, that may share a key with `rows`; None if they share no partition."""
         stored = self.partitions()
-        return stored & self.partitions_of(rows) if stored else set()
+        shared = stored and stored & self.partitions_of(rows)
+        return narrowed_to(self.read_with_bookkeeping(shared), rows) if shared else None
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that do not come from it."""
         self.recover()
-        self._write(self._clustered(rows), "static")
+        self._write(_writer(self._clustered(rows), "overwrite").option("partitionOverwriteMode", "static"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to and leave the others alone."""
-        self._write(self._clustered(rows), "dynamic")
+        self._replace(self._clustered(rows))
+
+    def insert(self, rows: DataFrame) -> None:
+        """Append pitches that the table is known to lack."""
+        self._write(_writer(self._clustered(rows.withColumn("merge_action", F.lit("inserted"))), "append"))
+
+    def classify(self, source: DataFrame) -> DataFrame:
+        """The source rows with the `change_type` that they have for the table as it is now."""
+        stored = self.candidates_for(source)
+        return source.withColumn("change_type", F.lit("insert")) if stored is None else with_change_type(source, stored)
+
+    def merge(self, source: DataFrame) -> None:
+        """Upsert a source with one row per pitch. Merging it again, after a failure or not, gives the same pitches."""
+        self.recover()
+        with cached(self.classify(source)) as changes:
+            self.apply(changes)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Like `merge`, for stored or cached rows whose `change_type` is already right for the table as it is now.
 
-    def merge(self, source: DataFrame, touched: Collection[str] | None = None) -> None:
-        """Upsert a source with one row per pitch. Pass its `stored_partitions_of` as `touched` if they are known.
+        No file is replaced until `changes` has been read for the last time, so they may derive from this table.
+        """
+        has_updates = F.expr("bool_or(change_type = 'update')")
+        periods = dict(changes.groupBy(F.expr(self._period_name)).agg(has_updates).collect())
+        corrected = sorted(period for period, updated in periods.items() if updated)
+        in_corrected = is_in(self._period_name, corrected)
+        with self._rewriting(corrected, changes.where(in_corrected)) if corrected else nullcontext():
+            if len(corrected) < len(periods):
+                self.insert(changes.where(f"NOT {in_corrected}"))
+
+    def recover(self) -> None:
+        """Finish a rewrite that stopped after it had staged its result. Jobs call this before they read the table."""
+        for name in files.list_names(self.spark, self._staging):
+            attempt = f"{self._staging}/{name}"
+            staged = files.exists(self.spark, f"{attempt}/rows/{_COMPLETE}")
+            if staged and not files.exists(self.spark, f"{attempt}/{_PUBLISHED}"):
+                self._publish(attempt)
+
+    @contextmanager
+    def _rewriting(self, partitions: Collection[str], changes: DataFrame) -> Iterator[None]:
+        """Write the partitions anew with the changes applied, and put them in place when the block ends.
 
-        Unless it touches no stored partition, the source is read several times and should be stored or cached.
         Spark replaces a partition by deleting it and then moving the new files in, and a stop between the two would
-        lose the kept rows. So the merged partitions are first written beside the table, where `recover` finds them.
+        lose the kept rows. So the result is first written beside the table, where `recover` finds it.
         """
-        self.recover()
-        touched = self.stored_partitions_of(source) if touched is None else touched
-        source = self._conformed(source).drop("merge_action")
-        if not touched:
-            self.replace_partitions(source.selectExpr("*", "'inserted' AS merge_action"))
-            return
-        target = self.read_with_bookkeeping(touched).withColumnRenamed("merge_action", "earlier_action")
-        merged = upsert(target, source.selectExpr("*", "string(NULL) AS earlier_action")).selectExpr(
-            *source.columns, "IF(merge_action = 'kept', earlier_action, merge_action) AS merge_action"
+        values = [column for column in self._stored_columns if column != "merge_action"]
+        target = self.read_with_bookkeeping(partitions).withColumnRenamed("merge_action", "earlier_action")
+        changes = self._conformed(changes, "change_type").withColumnRenamed("merge_action", "earlier_action")
+        merged = apply_changes(target, changes).selectExpr(
+            *values, "IF(merge_action = 'kept', earlier_action, merge_action) AS merge_action"
         )
-        staged = files.OwnFolder(self.spark, f"{self._staging}/{uuid.uuid4().hex}")
-        _marking_completion(self._clustered(merged)).mode("append").partitionBy(self.partition).parquet(staged.path)
-        self._publish(staged.path)
+        attempt = files.OwnFolder(self.spark, f"{self._staging}/{uuid.uuid4().hex}")
+        staged = files.OwnFolder(self.spark, f"{attempt.path}/rows")
+        _writer(self._clustered(merged), "append").partitionBy(self.partition).parquet(staged.path)
+        yield
+        self._publish(attempt.path)
+        # The rows go first, so that half-removed ones are never found without the note that they were published.
         staged.remove()
+        attempt.remove()
 
-    def recover(self) -> None:
-        """Finish a merge that stopped after it had staged its result. Jobs call this before they read the table."""
-        names = set(files.list_names(self.spark, self._staging))
-        for name in names:
-            pending = not name.endswith(_PUBLISHED) and f"{name}{_PUBLISHED}" not in names
-            if pending and files.exists(self.spark, f"{self._staging}/{name}/{_COMPLETE}"):
-                self._publish(f"{self._staging}/{name}")
-
-    def _publish(self, staged: str) -> None:
+    def _publish(self, attempt: str) -> None:
         """Copy staged partitions into the table, then note beside them that they must never be copied again."""
         schema = ddl({**self._stored_columns, self.partition: "date"})
-        self._write(self.spark.read.schema(schema).parquet(staged), "dynamic")
-        files.write_text(self.spark, f"{staged}{_PUBLISHED}", "")
+        self._replace(self.spark.read.schema(schema).parquet(f"{attempt}/rows"))
+        files.write_text(self.spark, f"{attempt}/{_PUBLISHED}", "")
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The rows with the stored columns and types. Only bookkeeping columns may be lacking."""
+    def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The stored columns with their types, then `extra`. Only bookkeeping columns may be lacking in `rows`."""
         present = {*rows.columns, *self.columns}
-        return rows.selectExpr(
-            *(
-                f"cast({name if name in present else 'NULL'} AS {sql_type}) AS {name}"
-                for name, sql_type in self._stored_columns.items()
-            )
+        typed = (
+            f"cast({name if name in present else 'NULL'} AS {sql_type}) AS {name}"
+            for name, sql_type in self._stored_columns.items()
         )
+        return rows.selectExpr(*typed, *extra)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together in well-sized files. Rebalancing splits a heavy one over many tasks."""
-        placed = self._conformed(rows).selectExpr("*", f"{self._period} AS {self.partition}")
-        return placed.hint("rebalance", self.partition)
+        return self._conformed(rows, f"{self._period} AS {self.partition}").hint("rebalance", self.partition)
+
+    def _replace(self, placed: DataFrame) -> None:
+        self._write(_writer(placed, "overwrite").option("partitionOverwriteMode", "dynamic"))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, writer: DataFrameWriter) -> None:
         writer.partitionBy(self.partition).parquet(self.path)
         self._sync_catalog()

@@ -1,5 +1,6 @@
 """Landing folder to bronze: keep every delivered record, raw and exactly once."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from platewise.functions.payload import payload_variant
 from platewise.functions.sql_text import literal
 from platewise.operators.projection import payload_type
-from platewise.session import session_settings, utc_now
+from platewise.session import WRITE_SETTINGS, session_settings, utc_now
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.landing import csv_records, file_headers, stream_lines
 from platewise.streaming.runner import Hook, run_available, same_stream
 
+_log = logging.getLogger(__name__)
+
 # A game is a small file. At Spark's default cost per file a task would take only 32 and write a tiny file itself.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
 
 
 @dataclass(frozen=True)
@@ -68,9 +71,12 @@ def ingest_to_bronze(
     with session_settings(spark, _SMALL_FILES):
         lines = stream_lines(spark, landing_folder, lake.max_files_per_batch)
         run_available(lines, store, lake.progress(lake.bronze_table), before_commit)
-    return BronzeReport(bronze.name, bronze.read().count())
+    report = BronzeReport(bronze.name, bronze.read().count())
+    _log.info("Ingestion finished: %s", report)
+    return report
 
 
 def import_records(lake: Lakehouse, records: DataFrame, load_id: str) -> None:
     """Add exported bronze records, with their own lineage, as one load. Importing the same load again does nothing."""
-    lake.bronze.append(records.withColumn("data", F.expr(payload_variant("data", payload_type(records)))), load_id)
+    with session_settings(lake.spark, WRITE_SETTINGS):
+        lake.bronze.append(records.withColumn("data", F.expr(payload_variant("data", payload_type(records)))), load_id)

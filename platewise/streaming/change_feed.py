@@ -7,7 +7,7 @@ This job keeps only the real editions: one row per pitch and merge that is later
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.merging import join_null_safe, newer_than, newest
+from platewise.operators.merging import join_null_safe, narrowed_to, newer_than, newest
 from platewise.schema import PITCH_KEY, SILVER, Columns
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.tables import AppendTable
@@ -26,9 +26,10 @@ def publish_editions(
     """
     table = f"{lake.silver_table}_editions"
     feed = lake.append_table(table, EDITIONS)
-    known = starting_state.groupBy(*PITCH_KEY).agg(F.expr("max(silver_processed_time) AS known_until"))
+    known_until = F.expr("max(silver_processed_time) AS known_until")
 
     def store(batch: DataFrame, load_id: str) -> None:
+        known = narrowed_to(starting_state, batch).groupBy(*PITCH_KEY).agg(known_until)
         editions = (
             join_null_safe(newest(batch, EDITION_KEY), known, PITCH_KEY, "left")
             .where("known_until IS NULL OR silver_processed_time > known_until")

@@ -1,5 +1,6 @@
 """Silver to gold: score new and corrected pitches. A new model leaves history alone until it is rescored."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,10 @@ from platewise.sources.registry import PROD, AliasChange, ModelVersion
 from platewise.sources.tables import MergeTable
 from platewise.streaming.runner import Hook, run_available
 
+_log = logging.getLogger(__name__)
+
 Scorer = Callable[[DataFrame], DataFrame]
-"""Turns silver rows into gold rows."""
+"""Turns silver rows into gold rows, passing on their `change_type` if they have one."""
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,9 @@ class VersionScorer:
 
     def report(self, gold: MergeTable) -> GoldReport:
         """What a run with this scorer left behind."""
-        return GoldReport(gold.name, self.version.version, gold.read().count())
+        report = GoldReport(gold.name, self.version.version, gold.read().count())
+        _log.info("Scoring finished: %s", report)
+        return report
 
 
 def silver_stream(lake: Lakehouse, changes: DataFrame | None) -> DataFrame:
@@ -55,14 +60,12 @@ def silver_stream(lake: Lakehouse, changes: DataFrame | None) -> DataFrame:
 def score_batch(gold: MergeTable, pitches: DataFrame, scorer: Scorer) -> None:
     """Score the pitches that are newer than the editions behind gold, and merge them. Other rows are not touched."""
     gold.recover()
-    editions = newest(pitches)
-    touched = gold.stored_partitions_of(pitches)
-    if not touched:
-        gold.merge(scorer(editions), touched)
+    editions, held = newest(pitches), gold.candidates_for(pitches)
+    if held is None:
+        gold.insert(scorer(editions))
         return
-    scored_editions = gold.read_with_bookkeeping(touched).selectExpr("*", "scored_from.*")
-    with cached(scorer(newer_than(editions, scored_editions))) as scored:
-        gold.merge(scored)
+    with cached(scorer(newer_than(editions, held.selectExpr("*", "scored_from.*")))) as changes:
+        gold.apply(changes)
 
 
 def score_to_gold(lake: Lakehouse, changes: DataFrame | None = None, before_commit: Hook | None = None) -> GoldReport:
@@ -125,8 +128,7 @@ def score_backlog(lake: Lakehouse, changes: DataFrame | None = None, before_comm
 def upsert_predictions(lake: Lakehouse, pitches: DataFrame) -> GoldReport:
     """Score a batch of silver rows with the prod model and replace their gold rows, changed or not."""
     scorer = VersionScorer.of_prod(lake)
-    with cached(scorer(newest(pitches))) as scored:
-        lake.gold.merge(scored)
+    lake.gold.merge(scorer(newest(pitches)))
     return scorer.report(lake.gold)
 
 

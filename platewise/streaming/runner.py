@@ -6,7 +6,7 @@ from typing import TypeVar
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from platewise.session import session_settings
+from platewise.session import WRITE_SETTINGS, session_settings
 
 T = TypeVar("T")
 
@@ -39,7 +39,7 @@ def run_available(
     # Spark checks a batch's files with one task each by default, which takes longer than reading small files does.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(context.defaultParallelism)}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    with session_settings(spark, listing):
+    with session_settings(spark, {**WRITE_SETTINGS, **listing}):
         query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()

@@ -4,21 +4,24 @@ A batch first appends its real changes to the change table and then merges them
 changes already stored, so it merges the very same rows and reports the same counts.
 """
 
+import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewise.errors import DataQualityError
 from platewise.functions.sql_text import literal
 from platewise.operators.layer_checks import table_preview
-from platewise.operators.merging import join_null_safe, newer_than, newest
+from platewise.operators.merging import newer_than, newest
 from platewise.operators.projection import accepted_records, rejected_records
-from platewise.schema import PITCH_KEY
 from platewise.session import cached, spread, utc_now
 from platewise.sources.lakehouse import Lakehouse
 from platewise.streaming.runner import Hook, run_available
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -26,7 +29,7 @@ class SilverReport:
 
     silver_table: str
     silver_rows: int
-    preview: DataFrame
+    preview: DataFrame = field(repr=False)
     records_read: int = 0
     rejected: int = 0
     keys_inserted: int = 0
@@ -47,10 +50,14 @@ def _set_aside_bad_dates(lake: Lakehouse, records: DataFrame, load_id: str, stri
 
 def _apply_changes(lake: Lakehouse, changes: DataFrame, load_id: str) -> DataFrame:
     """Store the changes once, merge them into silver and return them as stored."""
-    stamped = changes.selectExpr("*", f"{literal(utc_now())} AS silver_processed_time")
-    lake.silver_changes.append(stamped, load_id)
+    replayed = lake.silver_changes.holds(load_id)
+    lake.silver_changes.append(changes.selectExpr("*", f"{literal(utc_now())} AS silver_processed_time"), load_id)
     stored = lake.silver_changes.read([load_id])
-    lake.silver.merge(stored)
+    if replayed:
+        # Silver may hold any part of these changes already, so what was an insert then need not be one now.
+        lake.silver.merge(stored)
+    else:
+        lake.silver.apply(stored)
     return stored
 
 
@@ -59,7 +66,8 @@ def _merge_batch(lake: Lakehouse, records: DataFrame, load_id: str, strict: bool
     with cached(newest(accepted_records(spread(records)), count_as="records")) as counted:
         keys, accepted = counted.selectExpr("count(*)", "coalesce(sum(records), 0)").first()
         incoming = counted.drop("records")
-        changes = newer_than(incoming, lake.silver.read(lake.silver.stored_partitions_of(incoming)))
+        held = lake.silver.candidates_for(incoming)
+        changes = incoming.withColumn("change_type", F.lit("insert")) if held is None else newer_than(incoming, held)
         inserted = _apply_changes(lake, changes, load_id).where("change_type = 'insert'").count()
     return Counter(
         records_read=accepted + rejected,
@@ -86,7 +94,9 @@ def transform_to_silver(
         before_commit,
     )
     silver = lake.silver.read()
-    return SilverReport(lake.silver.name, silver.count(), table_preview(silver), **sum(counts, Counter()))
+    report = SilverReport(lake.silver.name, silver.count(), table_preview(silver), **sum(counts, Counter()))
+    _log.info("Transformation finished: %s", report)
+    return report
 
 
 def backfill_silver(lake: Lakehouse, records: DataFrame, load_id: str, strict: bool = False) -> None:
@@ -97,7 +107,4 @@ def backfill_silver(lake: Lakehouse, records: DataFrame, load_id: str, strict: b
     lake.silver.recover()
     _set_aside_bad_dates(lake, records, load_id, strict)
     with cached(newest(accepted_records(spread(records)))) as incoming:
-        stored = lake.silver.read(lake.silver.stored_partitions_of(incoming))
-        known = stored.selectExpr(*PITCH_KEY, "'update' AS change_type").distinct()
-        changes = join_null_safe(incoming, known, PITCH_KEY, "left").fillna({"change_type": "insert"})
-        _apply_changes(lake, changes, load_id)
+        _apply_changes(lake, lake.silver.classify(incoming), load_id)
