@@ -1,5 +1,7 @@
 """Safe building blocks for SQL expressions."""
 
+import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -11,10 +13,13 @@ def literal(value: Scalar) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would put a setting's value in the place of ${name}, even within quotes, so that brace is escaped too.
+        return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_LTZ '{value.astimezone(UTC).isoformat()}'"
-    return f"{value!r}D" if isinstance(value, float) else str(value)
+    if isinstance(value, float):
+        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
+    return str(value)
 
 
 def identifier(name: str) -> str:

@@ -23,8 +23,8 @@ class TreeEnsemble:
         """Index `nodes`, which has the columns of the registry's tree table."""
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         self.base_margin = base_margin
-        self.tree_no = nodes["tree_no"].to_numpy()
-        self.node_no = nodes["node_no"].to_numpy()
+        self.tree_no = nodes["tree_no"].cast(pa.int32()).to_numpy()
+        self.node_no = nodes["node_no"].cast(pa.int32()).to_numpy()
         self.is_leaf = nodes["is_leaf"].to_numpy()
         self.threshold = nodes["threshold"].to_numpy()
         self.missing_left = nodes["missing_left"].to_numpy()
