@@ -13,7 +13,7 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _comparable(table: pa.Table) -> pa.Table:
