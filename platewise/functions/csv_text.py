@@ -53,6 +53,12 @@ def split_cells(line: str) -> str:
                ELSE split({line}, ',', -1) END"""
 
 
+def cell_count(line: str) -> str:
+    """How many cells a line has. Without quotes, its commas are counted and nothing is split."""
+    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    return f"""CASE WHEN contains({line}, '"') THEN size({split_cells(line)}) ELSE {commas} + 1 END"""
+
+
 def first_occurrences(names: str) -> str:
     """An array of header names with null in place of each repeat, so that a name's first column counts."""
     return f"transform({names}, (name, i) -> CASE WHEN array_position({names}, name) = i + 1 THEN name END)"

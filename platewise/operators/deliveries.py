@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.csv_text import (
+    cell_count,
     header_line,
     is_filled,
     raw_lines,
@@ -19,6 +20,7 @@ from platewise.functions.csv_text import (
 )
 from platewise.functions.sql_text import array, literal, struct
 from platewise.schema import PITCH_FIELDS
+from platewise.session import materialize
 
 ANNOUNCED_FOLDER = "/landing/"
 FILE_NAME = "substring_index(file_path, '/', -1)"
@@ -41,16 +43,17 @@ def file_lineage(notices: DataFrame) -> DataFrame:
     """Every arrival with its lineage values, its `status`, the `records` it gave and the file it is a `copy_of`.
 
     The status is `ingested` for the first arrival of an ingestible path, `already_read` for later ones and `ignored`
-    for other paths. Copies are recognized by the SHA-256 of their content.
+    for other paths. Contents are read once, and copies are recognized by their SHA-256.
     """
-    arrivals = notices.selectExpr(
+    summaries = notices.selectExpr(
         "file_path",
         "arrived_at",
         "file_modification_time",
         "bigint(octet_length(content)) AS file_size",
         "sha2(content, 256) AS digest",
         f"{record_count('content')} AS records",
-    ).distinct()
+    )
+    arrivals = materialize(summaries.distinct())
     ingested = first_arrivals(arrivals, ["digest", "records"])
     originals = ingested.groupBy("digest").agg(F.expr("min(struct(arrived_at, file_path)).file_path AS original"))
     loads = ingested.join(originals, "digest").selectExpr(
@@ -100,10 +103,10 @@ def ragged_csv_records(notices: DataFrame) -> DataFrame:
     ragged = (
         notices.where(_INGESTIBLE)
         .selectExpr("*", f"{header_line('content')} AS header_line")
-        .selectExpr("*", f"size({split_cells('header_line')}) AS header_cells")
+        .selectExpr("*", f"{cell_count('header_line')} AS header_cells")
         .selectExpr("file_path", "arrived_at", "header_cells", f"posexplode({raw_lines('content')}) AS (place, line)")
         .selectExpr("*", "place + 1L AS line_no", f"{without_carriage_return('line')} AS line_text")
-        .selectExpr("*", f"size({split_cells('line_text')}) AS record_cells")
+        .selectExpr("*", f"{cell_count('line_text')} AS record_cells")
         .where(f"{is_filled('line_text')} AND record_cells != header_cells")
     )
     return (

@@ -23,9 +23,9 @@ def taken_pitches(pitches: DataFrame) -> DataFrame:
     return pitches.where(is_taken()).selectExpr("*", f"{actual_label()} AS is_strike")
 
 
-def training_set(silver: DataFrame) -> DataFrame:
+def training_set(silver: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The pitch key, features and label of every taken pitch. Gaps stay as they are and no row is dropped for them."""
-    return taken_pitches(silver).selectExpr(*PITCH_KEY, *FEATURES, "is_strike")
+    return taken_pitches(silver).selectExpr(*PITCH_KEY, *features, "is_strike")
 
 
 def label_balance(examples: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewise.functions.calls import agrees, threshold_predict
 from platewise.functions.sql_text import literal, rows_of
 from platewise.operators.features import taken_pitches
-from platewise.operators.merging import join_null_safe, newest
+from platewise.operators.merging import edition_order, side_by_side
 from platewise.operators.metrics import evaluate
 from platewise.schema import PITCH_KEY
 
@@ -95,21 +95,22 @@ def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
 def catcher_extra_strikes(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """Per catcher, the called strikes beyond those that the scores expected: the value of pitch framing.
 
-    Gold has no catcher, so it comes from each pitch's newest silver row. Both sides have one row per key by the time
-    that they are joined.
+    Gold has no catcher, so it comes from each pitch's newest silver row.
     """
+    sides = {
+        "taken": (taken_pitches(gold), ["is_strike", "strike_probability"]),
+        "edition": (silver, edition_order(silver.columns, keep=["catcher_id"])),
+    }
     totals = ("taken_pitches", "called_strikes", "expected_strikes")
-    per_pitch = (
-        taken_pitches(gold)
-        .groupBy(*PITCH_KEY)
+    return (
+        side_by_side(sides)
         .agg(
-            F.expr("count(*) AS taken_pitches"),
-            F.expr("count_if(is_strike = 1) AS called_strikes"),
-            F.expr("sum(strike_probability) AS expected_strikes"),
+            F.expr("max(edition).catcher_id AS catcher_id"),
+            F.expr("count(taken) AS taken_pitches"),
+            F.expr("sum(taken.is_strike) AS called_strikes"),
+            F.expr("sum(taken.strike_probability) AS expected_strikes"),
         )
-    )
-    return (
-        join_null_safe(per_pitch, newest(silver, keep=["catcher_id"]), PITCH_KEY, "left")
+        .where("taken_pitches > 0")
         .groupBy("catcher_id")
         .agg(*(F.expr(f"sum({total}) AS {total}") for total in totals))
         .selectExpr("*", "called_strikes - expected_strikes AS extra_strikes")

@@ -1,12 +1,10 @@
 """Checks on the stored layers and on how they relate to each other."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.sql_text import fingerprint, literal, rows_of, struct
-from platewise.operators.merging import edition_order, group_by_key, narrowed_to
+from platewise.operators.merging import edition_order, narrowed_to, side_by_side
 from platewise.schema import FEATURES, GOLD_IDENTIFIERS, PITCH, PITCH_KEY
 from platewise.session import small_table
 
@@ -59,17 +57,6 @@ def approx_distinct_pitches(pitches: DataFrame) -> DataFrame:
     )
 
 
-def _side_by_side(sides: dict[str, tuple[DataFrame, Sequence[str]]]) -> GroupedData:
-    """Two tables as one, grouped by pitch key: per side, a struct of its columns that is null in the other's rows.
-
-    Aggregating this pairs the tables in a single shuffle, with a hot key reduced beforehand.
-    """
-    first, second = (
-        rows.selectExpr(*PITCH_KEY, f"{struct(columns)} AS {side}") for side, (rows, columns) in sides.items()
-    )
-    return group_by_key(first.unionByName(second, allowMissingColumns=True))
-
-
 def correction_impact(silver: DataFrame, updates: DataFrame) -> DataFrame:
     """Per pitch column, how many corrected pitches had its value `changed`, `filled` in or `blanked`."""
     columns = [column for column in PITCH if column not in PITCH_KEY]
@@ -88,7 +75,7 @@ def correction_impact(silver: DataFrame, updates: DataFrame) -> DataFrame:
         silver.sparkSession, [(column, None, None, None) for column in columns], {"column_name": "string", **outcomes}
     )
     return (
-        _side_by_side({"old": (narrowed_to(silver, updates), order), "new": (updates, order)})
+        side_by_side({"old": (narrowed_to(silver, updates), order), "new": (updates, order)})
         .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
         .where("new.silver_processed_time > old.silver_processed_time")
         .selectExpr(rows_of(every_column.columns, per_column))
@@ -111,7 +98,7 @@ def silver_gold_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
                      ELSE 'stale' END"""
     states = ("up_to_date", "stale", "unscored", "orphaned")
     return (
-        _side_by_side({"silver": (silver, edition_order(silver.columns, keep=shared)), "gold": (gold, shared)})
+        side_by_side({"silver": (silver, edition_order(silver.columns, keep=shared)), "gold": (gold, shared)})
         .agg(F.expr("max(silver) AS silver"), F.expr("min(gold) AS least_gold"), F.expr("max(gold) AS greatest_gold"))
         .selectExpr("game_date", f"{state} AS state")
         .groupBy("game_date")

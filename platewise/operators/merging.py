@@ -1,6 +1,6 @@
 """Null-safe joins, the newest edition of a pitch, and the upsert built from them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -30,6 +30,15 @@ def group_by_key(rows: DataFrame, key: Sequence[str] = PITCH_KEY) -> GroupedData
     return rows.groupBy(F.expr(f"xxhash64({', '.join(key)}) AS key_hash"), *key)
 
 
+def side_by_side(sides: Mapping[str, tuple[DataFrame, Sequence[str]]], key: Sequence[str] = PITCH_KEY) -> GroupedData:
+    """Two tables as one, grouped by key: per side, a struct of the given columns that is null in the other's rows.
+
+    Aggregating this pairs the tables in a single shuffle and, unlike a join, reduces a hot key beforehand.
+    """
+    first, second = (rows.selectExpr(*key, f"{struct(columns)} AS {side}") for side, (rows, columns) in sides.items())
+    return group_by_key(first.unionByName(second, allowMissingColumns=True), key)
+
+
 def narrowed_to(
     rows: DataFrame, wanted: DataFrame, key: Sequence[str] = PITCH_KEY, max_keys: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -72,16 +81,16 @@ def newest(
 
 
 def newer_than(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
-    """The incoming rows that change `stored`, with a `change_type` of `insert` or `update`.
+    """The newest incoming row of each key if it changes `stored`, with a `change_type` of `insert` or `update`.
 
-    `incoming` has one row per key. Rows that are equal to a stored edition, or older than one, are left out.
+    A row that is equal to a stored edition, or older than one, is left out.
     """
-    edition = struct(edition_order(incoming.columns, key))
-    held = group_by_key(stored, key).agg(F.expr(f"max({edition}) AS held"))
+    order = edition_order(incoming.columns, key)
     return (
-        join_null_safe(incoming, held, key, "left")
-        .where(f"held IS NULL OR {edition} > held")
-        .selectExpr(*incoming.columns, "IF(held IS NULL, 'insert', 'update') AS change_type")
+        side_by_side({"incoming": (incoming, order), "stored": (stored, order)}, key)
+        .agg(F.expr("max(incoming) AS incoming"), F.expr("max(stored) AS stored"))
+        .where("stored IS NULL OR incoming > stored")
+        .selectExpr(*key, "incoming.*", "IF(stored IS NULL, 'insert', 'update') AS change_type")
     )
 
 

@@ -39,6 +39,26 @@ CURRENT_ALIASES = """(
 
 STRIKE_ALIASES = f"(FROM {CURRENT_ALIASES} WHERE model_name = 'strike_predictor')"
 
+_NODES = "(SELECT *, row_number() OVER (ORDER BY model_id, tree_no, node_no) AS id FROM tree_nodes)"
+
+_ROOTS = f"(SELECT model_id, list(id ORDER BY id) AS roots FROM {_NODES} WHERE node_no = 0 GROUP BY model_id)"
+
+# One row that holds all trees as lists by node id, and a level for each step down the deepest. A leaf is its own child.
+_FOREST = f"""(
+    WITH RECURSIVE node AS MATERIALIZED (
+        SELECT n.*, IF(n.is_leaf, n.id, l.id) AS left_id, IF(n.is_leaf, n.id, r.id) AS right_id
+        FROM {_NODES} n
+        LEFT JOIN {_NODES} l ON (l.model_id, l.tree_no, l.node_no) = (n.model_id, n.tree_no, n.left_no)
+        LEFT JOIN {_NODES} r ON (r.model_id, r.tree_no, r.node_no) = (n.model_id, n.tree_no, n.right_no)),
+    descent AS (
+        SELECT id, 0 AS level FROM node WHERE node_no = 0
+        UNION ALL SELECT unnest([left_id, right_id]), level + 1 FROM descent JOIN node USING (id) WHERE NOT is_leaf)
+    SELECT list(list_position({texts(FEATURES)}, feature) ORDER BY id) AS feature_at,
+           list(threshold ORDER BY id) AS threshold_at, list(missing_left ORDER BY id) AS missing_left_at,
+           list(left_id ORDER BY id) AS left_at, list(right_id ORDER BY id) AS right_at,
+           list(leaf_value ORDER BY id) AS leaf_value_at, range(max(level)) AS levels
+    FROM node JOIN descent USING (id))"""
+
 
 def same_key(left: str, right: str) -> str:
     """The condition that two rows are of one pitch."""
@@ -97,24 +117,14 @@ def merged_records(records: str) -> str:
 
 def scored(rows: str) -> str:
     """Rows that have a model_id, with that model's margin, strike_probability and model_version."""
+    reading = "readings[feature_at[place]]"
+    goes_left = f"IF(coalesce(isnan({reading}), true), missing_left_at[place], {reading} <= threshold_at[place])"
+    leaf = f"list_reduce(levels, lambda place, level: IF({goes_left}, left_at[place], right_at[place]), root)"
     return f"""(
-    WITH RECURSIVE
-    pitch AS MATERIALIZED (SELECT *, row_number() OVER () AS pitch_id FROM {rows}),
-    reading AS MATERIALIZED (SELECT pitch_id, feature, feature_value FROM {by_feature("pitch")}),
-    walk AS (
-        SELECT pitch_id, model_id, tree_no, node_no FROM pitch JOIN tree_nodes USING (model_id) WHERE node_no = 0
-        UNION ALL
-        SELECT pitch_id, model_id, tree_no,
-               IF(IF(feature_value IS NULL OR isnan(feature_value), missing_left, feature_value <= threshold),
-                  left_no, right_no)
-        FROM walk JOIN tree_nodes USING (model_id, tree_no, node_no) JOIN reading USING (pitch_id, feature)
-        WHERE NOT is_leaf),
-    total AS (
-        SELECT pitch_id, list_sum(list(leaf_value ORDER BY tree_no)) AS leaves
-        FROM walk JOIN tree_nodes USING (model_id, tree_no, node_no) WHERE is_leaf GROUP BY pitch_id)
-    SELECT pitch.*, base_margin + leaves AS margin, 1 / (1 + exp(-margin)) AS strike_probability,
-           model_versions.version::varchar AS model_version
-    FROM pitch JOIN total USING (pitch_id) JOIN model_versions USING (model_id))"""
+    SELECT pitch.*, base_margin + list_sum([leaf_value_at[{leaf}] FOR root IN roots]) AS margin,
+           1 / (1 + exp(-margin)) AS strike_probability, model_versions.version::varchar AS model_version
+    FROM (SELECT *, [{names(FEATURES)}] AS readings FROM {rows}) pitch
+    JOIN model_versions USING (model_id) JOIN {_ROOTS} USING (model_id), {_FOREST})"""
 
 
 def model_id(alias: str) -> str:

@@ -1,5 +1,6 @@
 """Turn a log of delivery notices, each with its file's content, back into a landing folder."""
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -27,7 +28,8 @@ def deliver(notices: DataFrame, folder: str) -> None:
     """
     spark = notices.sparkSession
     files.make_folder(spark, folder)
-    address = files.uri(spark, folder)
+    # Arrow and Hadoop have different names for the same object store.
+    address = re.sub(r"\As3a:", "s3:", files.uri(spark, folder))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(address)

@@ -4,7 +4,9 @@ Some readers of an upserted table get whole rewritten files, unchanged neighbour
 This job keeps only the real editions: one row per pitch and merge that is later than a known starting state.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.merging import join_null_safe, narrowed_to, newer_than, newest
@@ -16,6 +18,9 @@ from platewise.streaming.runner import Hook, run_available
 EDITION_KEY = (*PITCH_KEY, "silver_processed_time")
 EDITIONS: Columns = {**SILVER, "new_pitch": "boolean"}
 
+# The most editions of one pitch that a task numbers: as many as a second has distinct instants.
+MAX_NUMBERED_AT_ONCE = 1_000_000
+
 
 def publish_editions(
     lake: Lakehouse, starting_state: DataFrame, updates: DataFrame, before_commit: Hook | None = None
@@ -45,15 +50,29 @@ def publish_editions(
     return feed
 
 
-def numbered_changes(editions: DataFrame) -> DataFrame:
+def _numbered(editions: DataFrame, scope: Sequence[str] = PITCH_KEY) -> DataFrame:
+    in_order = Window.partitionBy(*scope).orderBy("silver_processed_time")
+    return editions.withColumn("change_no", F.row_number().over(in_order))
+
+
+def _numbered_by_second(editions: DataFrame) -> DataFrame:
+    """Like `_numbered`, with each second of a pitch numbered by itself, after the count of the earlier ones."""
+    scope = (*PITCH_KEY, "second")
+    timed = editions.selectExpr("*", "unix_seconds(silver_processed_time) AS second")
+    earlier = F.sum("editions").over(Window.partitionBy(*PITCH_KEY).orderBy("second")) - F.col("editions")
+    offsets = timed.groupBy(*scope).agg(F.expr("count(*) AS editions")).select(*scope, earlier.alias("earlier"))
+    numbered = join_null_safe(_numbered(timed, scope), offsets, scope)
+    return numbered.withColumn("change_no", F.expr("int(earlier + change_no)"))
+
+
+def numbered_changes(editions: DataFrame, max_at_once: int = MAX_NUMBERED_AT_ONCE) -> DataFrame:
     """The stored editions with each pitch's `change_no` and the `change_type`.
 
-    Numbers are given on reading, since a late edition renumbers those after it. The window holds at most one row
-    per merge, however often a pitch was sent.
+    Numbers are given on reading, since a late edition renumbers those after it. A pitch has at most one edition per
+    merge, however often it was sent, so the number of merges decides whether one task can number them all.
     """
-    change_no = f"row_number() OVER (PARTITION BY {', '.join(PITCH_KEY)} ORDER BY silver_processed_time)"
-    return (
-        newest(editions, (*EDITION_KEY, "new_pitch"))
-        .selectExpr("*", f"{change_no} AS change_no")
-        .selectExpr(*SILVER, "change_no", "IF(new_pitch AND change_no = 1, 'insert', 'update') AS change_type")
+    merges = editions.select("silver_processed_time").distinct().count()
+    number = _numbered if merges <= max_at_once else _numbered_by_second
+    return number(newest(editions, (*EDITION_KEY, "new_pitch"))).selectExpr(
+        *SILVER, "change_no", "IF(new_pitch AND change_no = 1, 'insert', 'update') AS change_type"
     )

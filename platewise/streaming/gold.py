@@ -60,11 +60,11 @@ def silver_stream(lake: Lakehouse, changes: DataFrame | None) -> DataFrame:
 def score_batch(gold: MergeTable, pitches: DataFrame, scorer: Scorer) -> None:
     """Score the pitches that are newer than the editions behind gold, and merge them. Other rows are not touched."""
     gold.recover()
-    editions, held = newest(pitches), gold.candidates_for(pitches)
+    held = gold.candidates_for(pitches)
     if held is None:
-        gold.insert(scorer(editions))
+        gold.insert(scorer(newest(pitches)))
         return
-    with cached(scorer(newer_than(editions, held.selectExpr("*", "scored_from.*")))) as changes:
+    with cached(scorer(newer_than(pitches, held.selectExpr("*", "scored_from.*")))) as changes:
         gold.apply(changes)
 
 

@@ -3,7 +3,7 @@
 import json
 from itertools import product
 
-from platewise.functions.csv_text import first_occurrences, header_line, record_count, split_cells
+from platewise.functions.csv_text import cell_count, first_occurrences, header_line, record_count, split_cells
 from platewise.functions.payload import payload_json, variant_pack
 from platewise.session import small_table
 
@@ -45,6 +45,7 @@ def applied(spark, texts, expression):
 def test_every_short_line_splits_as_read_by_hand(spark):
     lines = every_text(['"', ",", "a", " "], 6)
     assert applied(spark, lines, split_cells("text")) == [read_cells(line) for line in lines]
+    assert applied(spark, lines, cell_count("text")) == [len(read_cells(line)) for line in lines]
 
 
 def test_every_short_file_has_the_header_and_records_read_by_hand(spark):

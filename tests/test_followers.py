@@ -5,7 +5,7 @@ from functools import partial
 from platewise.plans.replay import stop_once
 from platewise.queries import bronze_sql, gold_sql, silver_sql
 from platewise.schema import SILVER
-from platewise.streaming.change_feed import numbered_changes, publish_editions
+from platewise.streaming.change_feed import EDITIONS, numbered_changes, publish_editions
 from platewise.streaming.monitors import track_arrival_lag, track_gold_accuracy
 from platewise.streaming.runner import run_available
 from tests.awkward_snapshot import TABLES, awkward_tables
@@ -27,6 +27,12 @@ def test_change_feed(spark, awkward, tmp_path):
     assert_same_rows(numbered_changes(feed.read()).select(expected.column_names).toArrow(), expected)
 
 
+def test_a_pitch_with_very_many_editions_is_numbered_in_parts(spark):
+    rows = [pitch(number, loaded=step / 300_000, new_pitch=True) for number in (None, 1) for step in range(40)]
+    editions = table(spark, rows, EDITIONS)
+    assert values(numbered_changes(editions, max_at_once=1)) == values(numbered_changes(editions))
+
+
 def test_another_stream_gets_each_edition_once(spark, lake, tmp_path):
     updates = Feed(spark, tmp_path)
     for _ in range(2):
