@@ -1,5 +1 @@
-"""Scalar rules as Spark SQL expressions.
-
-Each function takes SQL text, usually a column name, and returns SQL text for `selectExpr`, `where` or `expr`.
-Tables here are wide, and a projection given as text reaches the JVM in one call instead of several per column.
-"""
+"""Scalar rules as Spark columns. All are made of built-in functions, so they run in the JVM."""

@@ -1,9 +1,14 @@
 """The umpire's call, the model's call and what a wrong probability costs."""
 
-from platewise.functions.sql_text import is_in, literal, lookup
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from platewise.functions.columns import ColumnOrName, as_column, clamp, lookup
+
+BALL, STRIKE = LABELS = (0, 1)
 
 # The pitch calls that an umpire decides, with their labels. Every other call is a swing or a non-decision.
-CALL_LABELS = {"StrikeCalled": 1, "BallCalled": 0, "BallinDirt": 0}
+CALL_LABELS = {"StrikeCalled": STRIKE, "BallCalled": BALL, "BallinDirt": BALL}
 
 STRIKE_THRESHOLD = 0.5
 
@@ -11,52 +16,53 @@ STRIKE_THRESHOLD = 0.5
 LOG_LOSS_CLIP = 1e-15
 
 
-def is_taken(call: str = "pitch_call") -> str:
+def is_taken(call: ColumnOrName = "pitch_call") -> Column:
     """Whether the batter took the pitch and the umpire called it. Spelling and case must match exactly."""
-    return is_in(call, CALL_LABELS)
+    return as_column(call).isin(*CALL_LABELS)
 
 
-def actual_label(call: str = "pitch_call") -> str:
+def actual_label(call: ColumnOrName = "pitch_call") -> Column:
     """1 for a called strike, 0 for a called ball and null for anything else."""
     return lookup(call, CALL_LABELS)
 
 
-def threshold_predict(probability: str = "strike_probability", cut: float = STRIKE_THRESHOLD) -> str:
-    """1 if the probability reaches the cut, else 0."""
-    return f"int({probability} >= {literal(cut)})"
+def count_called(label: int) -> Column:
+    """An aggregate: the number of rows whose `is_strike` is the label."""
+    return F.count_if(F.col("is_strike") == label)
 
 
-def sigmoid(margin: str) -> str:
-    """The probability that belongs to a margin in log-odds."""
-    return f"(1D / (1D + exp(-({margin}))))"
+def threshold_predict(probability: ColumnOrName = "strike_probability", cut: float = STRIKE_THRESHOLD) -> Column:
+    """1 if the probability reaches the cut, else 0."""
+    return (as_column(probability) >= cut).cast("int")
 
 
-def clipped(probability: str, margin: float) -> str:
-    """The probability, kept at least `margin` away from 0 and 1."""
-    return f"least(greatest({probability}, {literal(margin)}), {literal(1 - margin)})"
+def sigmoid(margin: ColumnOrName) -> Column:
+    """The probability that belongs to a margin in log-odds."""
+    return 1 / (1 + F.exp(F.negative(margin)))
 
 
-def log_odds(probability: str) -> str:
+def log_odds(probability: Column) -> Column:
     """The inverse of `sigmoid`."""
-    return f"ln({probability} / (1D - {probability}))"
+    return F.ln(probability / (1 - probability))
 
 
-def is_usable(probability: str = "strike_probability") -> str:
+def is_usable(probability: ColumnOrName = "strike_probability") -> Column:
     """Whether a stored score is a probability at all; false for null and NaN."""
-    return f"({probability} IS NOT NULL AND {probability} >= 0D AND {probability} <= 1D)"
+    return F.isnotnull(probability) & as_column(probability).between(0.0, 1.0)
 
 
-def log_loss(label: str, probability: str = "strike_probability") -> str:
+def log_loss(label: ColumnOrName = "is_strike", probability: ColumnOrName = "strike_probability") -> Column:
     """One prediction's log loss."""
-    kept = clipped(probability, LOG_LOSS_CLIP)
-    return f"(-ln(IF({label} = 1, {kept}, 1D - {kept})))"
+    kept = clamp(probability, LOG_LOSS_CLIP, 1 - LOG_LOSS_CLIP)
+    return -F.ln(F.when(as_column(label) == STRIKE, kept).otherwise(1 - kept))
 
 
-def squared_error(label: str, probability: str = "strike_probability") -> str:
+def squared_error(label: ColumnOrName = "is_strike", probability: ColumnOrName = "strike_probability") -> Column:
     """One prediction's share of the Brier score."""
-    return f"(({probability} - {label}) * ({probability} - {label}))"
+    error = as_column(probability) - as_column(label)
+    return error * error
 
 
-def agrees(label: str, probability: str = "strike_probability") -> str:
+def agrees(label: ColumnOrName = "is_strike", probability: ColumnOrName = "strike_probability") -> Column:
     """1 if the model's call is the umpire's, else 0."""
-    return f"int({threshold_predict(probability)} = {label})"
+    return (threshold_predict(probability) == as_column(label)).cast("int")

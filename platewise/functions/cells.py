@@ -4,7 +4,9 @@ Spark's own casts accept more than a tracking export should contain (`1d`, `0x1p
 each cast is guarded by the exact spelling that it allows. Text that fails gives null, whatever the ANSI setting.
 """
 
-from platewise.functions.sql_text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType
 
 # The spellings accepted per type. Numbers may have spaces around them; a date is M/d/yyyy and nothing else.
 INTEGER_TEXT = r"\A *+[+-]?[0-9]++ *+\z"
@@ -12,36 +14,35 @@ DOUBLE_TEXT = r"\A *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 DATE_TEXT = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 
-def parse_int(text: str) -> str:
+def parse_int(text: Column) -> Column:
     """A 32-bit integer, or null. `1.0` is not an integer."""
-    return f"CASE WHEN {text} RLIKE {literal(INTEGER_TEXT)} THEN try_cast({text} AS int) END"
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(IntegerType()))
 
 
-def parse_double(text: str) -> str:
+def parse_double(text: Column) -> Column:
     """A double, or null. `NaN` and `Inf` are values; `NA` and blanks are not."""
-    return f"CASE WHEN {text} RLIKE {literal(DOUBLE_TEXT)} THEN try_cast({text} AS double) END"
+    return F.when(text.rlike(DOUBLE_TEXT), text.try_cast(DoubleType()))
 
 
-def parse_game_date(text: str) -> str:
+def parse_game_date(text: Column) -> Column:
     """The real day that M/d/yyyy text names, or null."""
-    iso_text = f"regexp_replace({text}, {literal(DATE_TEXT)}, '$3-$1-$2')"
-    return f"CASE WHEN {text} RLIKE {literal(DATE_TEXT)} THEN try_cast({iso_text} AS date) END"
+    return F.when(text.rlike(DATE_TEXT), F.regexp_replace(text, DATE_TEXT, "$3-$1-$2").try_cast(DateType()))
 
 
 _PARSERS = {"int": parse_int, "double": parse_double, "date": parse_game_date}
 
 
-def parse(text: str, sql_type: str) -> str:
+def parse(text: Column, sql_type: str) -> Column:
     """The text as `sql_type`, or null if it is not one. Strings stay as they are."""
     return text if sql_type == "string" else _PARSERS[sql_type](text)
 
 
-def fails_to_parse(text: str, sql_type: str) -> str:
+def fails_to_parse(text: Column, sql_type: str) -> Column:
     """Whether a cell holds text that `parse` would turn into null."""
-    return f"({text} IS NOT NULL AND {parse(text, sql_type)} IS NULL)"
+    return F.isnotnull(text) & F.isnull(parse(text, sql_type))
 
 
-def parse_strict(text: str, sql_type: str, context: str) -> str:
-    """Like `parse`, but bad text fails the query with a message that starts with the expression `context`."""
-    message = f"""concat({context}, ': "', {text}, '" is not a valid {sql_type}')"""
-    return f"CASE WHEN {fails_to_parse(text, sql_type)} THEN raise_error({message}) ELSE {parse(text, sql_type)} END"
+def parse_strict(text: Column, sql_type: str, place: Column) -> Column:
+    """Like `parse`, but bad text fails the query with a message that starts with the cell's `place`."""
+    message = F.format_string(f'%s: "%s" is not a valid {sql_type}', place, text)
+    return F.when(fails_to_parse(text, sql_type), F.raise_error(message)).otherwise(parse(text, sql_type))

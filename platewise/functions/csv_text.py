@@ -4,7 +4,8 @@ Spark's CSV reader binds one fixed schema to all files by position, which silent
 whose columns were reordered. These expressions pair each line with its own file's header instead.
 """
 
-from platewise.functions.sql_text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CELL_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT})?[^,]*+)'
@@ -13,52 +14,56 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIRST_FILLED_LINE = rf"{_BYTE_ORDER_MARK}?+(?: *+\r?(?:\n|\z))*+([^\n]*+)"
 
 
-def without_carriage_return(line: str) -> str:
+def without_carriage_return(line: Column) -> Column:
     """A line that was split at LF, less the CR of a CRLF ending."""
-    return f"CASE WHEN endswith({line}, '\\r') THEN left({line}, length({line}) - 1) ELSE {line} END"
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def raw_lines(content: str) -> str:
+def raw_lines(content: Column) -> Column:
     """The pieces of a whole file between its LFs, without a leading byte-order mark."""
-    return f"split(regexp_replace({content}, {literal(_BYTE_ORDER_MARK)}, ''), '\\n', -1)"
+    return F.split(F.regexp_replace(content, _BYTE_ORDER_MARK, ""), "\n")
 
 
-def is_filled(line: str) -> str:
+def is_filled(line: Column) -> Column:
     """Whether a line counts: those that are empty or all spaces are skipped."""
-    return f"(trim({line}) != '')"
+    return F.trim(line) != ""
 
 
-def header_line(content: str) -> str:
+def header_line(content: Column) -> Column:
     """The first line of a whole file that counts, or null if there is none."""
-    first = f"regexp_extract({content}, {literal(_FIRST_FILLED_LINE)}, 1)"
-    return f"nullif({without_carriage_return(first)}, '')"
+    return F.nullif(without_carriage_return(F.regexp_extract(content, _FIRST_FILLED_LINE, 1)), F.lit(""))
 
 
-def record_count(content: str) -> str:
+def record_count(content: Column) -> Column:
     """How many records follow the header of a whole file."""
-    filled = f"filter({raw_lines(content)}, line -> {is_filled(without_carriage_return('line'))})"
-    return f"greatest(size({filled}) - 1L, 0L)"
+    filled = F.filter(raw_lines(content), lambda line: is_filled(without_carriage_return(line)))
+    return F.greatest(F.size(filled) - 1, F.lit(0)).cast("bigint")
 
 
-def split_cells(line: str) -> str:
+def _unquoted(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
+
+
+def _cells_as_written(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
+
+
+def split_cells(line: Column) -> Column:
     """The cells of one line, untrimmed.
 
     A cell in double quotes may hold commas and doubled quotes; a quote left open runs to the end of the line.
     Lines without any quote, which are nearly all, skip the regular expressions.
     """
-    inside, after = (f"regexp_extract(cell, {literal(_QUOTED_CELL)}, {group})" for group in (1, 2))
-    unquoted = f"""CASE WHEN startswith(cell, '"') THEN concat(replace({inside}, '""', '"'), {after}) ELSE cell END"""
-    cells = f"regexp_extract_all(concat(',', {line}), {literal(_CELL_AFTER_COMMA)}, 1)"
-    return f"""CASE WHEN contains({line}, '"') THEN transform({cells}, cell -> {unquoted})
-               ELSE split({line}, ',', -1) END"""
+    return F.when(line.contains('"'), F.transform(_cells_as_written(line), _unquoted)).otherwise(F.split(line, ","))
 
 
-def cell_count(line: str) -> str:
+def cell_count(line: Column) -> Column:
     """How many cells a line has. Without quotes, its commas are counted and nothing is split."""
-    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"""CASE WHEN contains({line}, '"') THEN size({split_cells(line)}) ELSE {commas} + 1 END"""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_cells_as_written(line))).otherwise(commas + 1)
 
 
-def first_occurrences(names: str) -> str:
+def first_occurrences(names: Column) -> Column:
     """An array of header names with null in place of each repeat, so that a name's first column counts."""
-    return f"transform({names}, (name, i) -> CASE WHEN array_position({names}, name) = i + 1 THEN name END)"
+    return F.transform(names, lambda name, index: F.when(F.array_position(names, name) == index + 1, name))

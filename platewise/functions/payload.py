@@ -1,42 +1,49 @@
-"""The bronze payload: a flat object from header names to cell text.
+"""The bronze payload `data`: a flat object from header names to cell text.
 
-Bronze stores it as a VARIANT. Exports carry it as JSON text, and every reader here takes either.
+Bronze stores it as a VARIANT and exports carry it as JSON text. The readers here take the table, to see which it is.
 """
 
 from collections.abc import Iterable
 
-from platewise.functions.sql_text import identifier, literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 
-def variant_pack(names: str, cells: str) -> str:
+def variant_pack(names: Column, cells: Column) -> Column:
     """The payload of one record, from parallel arrays of header names and cells.
 
     Empty and lacking cells become null. Cells without a name, such as those beyond the header, are dropped.
     """
-    pairs = f"zip_with({names}, {cells}, (name, cell) -> struct(name AS key, IF(cell = '', NULL, cell) AS value))"
-    return f"to_variant_object(map_from_entries(filter({pairs}, pair -> pair.key IS NOT NULL)))"
+    pairs = F.zip_with(names, cells, lambda name, cell: F.struct(name.alias("name"), F.when(cell != "", cell)))
+    return F.to_variant_object(F.map_from_entries(F.filter(pairs, lambda pair: F.isnotnull(pair["name"]))))
 
 
-def _read_as(payload: str, payload_type: str, target: str) -> str:
-    return f"cast({payload} AS {target})" if payload_type == "variant" else f"from_json({payload}, {literal(target)})"
+def _is_variant(bronze: DataFrame) -> bool:
+    return isinstance(bronze.schema["data"].dataType, VariantType)
 
 
-def payload_struct(payload: str, payload_type: str, headers: Iterable[str]) -> str:
+def _read_as(bronze: DataFrame, target: StructType | MapType) -> Column:
+    return F.col("data").cast(target) if _is_variant(bronze) else F.from_json("data", target)
+
+
+def payload_struct(bronze: DataFrame, headers: Iterable[str]) -> Column:
     """The text under each of the headers, decoded in one pass. Keys match exactly; an absent one gives null."""
-    fields = ", ".join(f"{identifier(header)}: string" for header in headers)
-    return _read_as(payload, payload_type, f"struct<{fields}>")
+    return _read_as(bronze, StructType([StructField(header, StringType()) for header in headers]))
 
 
-def payload_map(payload: str, payload_type: str) -> str:
+def payload_map(bronze: DataFrame) -> Column:
     """All keys of the payload with their text."""
-    return _read_as(payload, payload_type, "map<string, string>")
+    return _read_as(bronze, MapType(StringType(), StringType()))
 
 
-def payload_variant(payload: str, payload_type: str) -> str:
+def payload_variant(bronze: DataFrame) -> Column:
     """The payload as bronze stores it."""
-    return payload if payload_type == "variant" else f"parse_json({payload})"
+    return F.col("data") if _is_variant(bronze) else F.parse_json("data")
 
 
-def payload_json(payload: str, payload_type: str) -> str:
-    """The payload as compact JSON with keys in code-point order, so that equal records give equal text."""
-    return f"to_json(map_from_entries(sort_array(map_entries({payload_map(payload, payload_type)}))))"
+def payload_json(bronze: DataFrame) -> Column:
+    """The payload as JSON text: an export's own, or compact with keys in code-point order."""
+    if not _is_variant(bronze):
+        return F.col("data")
+    return F.to_json(F.map_from_entries(F.sort_array(F.map_entries(payload_map(bronze)))))

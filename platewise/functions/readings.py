@@ -1,30 +1,42 @@
 """Rules for numeric readings: gaps, bins and order-preserving bands."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from platewise.functions.columns import ColumnOrName, as_column
+
 # Bands per factor of e. All doubles fit in fewer than 750,000 coarse bands, a coarse band holds 2**20 fine ones,
 # and a fine band holds at most 2**25 distinct doubles. These bounds hold for any data, at any size.
 COARSE_BANDS = 2**8
 FINE_BANDS = 2**28
 
+# The natural logarithm of every positive, finite double lies strictly between these two.
+_LEAST_LOG, _GREATEST_LOG = -746.0, 710.0
+
 
-def is_missing(value: str) -> str:
+def is_missing(value: ColumnOrName) -> Column:
     """Whether there is no reading: null or NaN."""
-    return f"({value} IS NULL OR isnan({value}))"
+    return F.isnull(value) | F.isnan(value)
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """Whether there is a reading and it is not infinite."""
-    return f"({value} IS NOT NULL AND abs({value}) < double('Infinity'))"
+    return F.isnotnull(value) & (F.abs(value) < math.inf)
 
 
-def band(value: str, resolution: int) -> str:
+def band(value: ColumnOrName, resolution: int) -> Column:
     """The number of a narrow range around the value, on a logarithmic scale. Greater values never get a lower one.
 
     Bands let ordered work be split over tasks without sampling the data first.
     """
-    magnitude = f"(least(ln(abs(double({value}))), 710D) + 746D)"
-    return f"IF({value} = 0, 0L, floor(signum(double({value})) * {magnitude} * {resolution}D))"
+    number = as_column(value).cast("double")
+    magnitude = F.least(F.ln(F.abs(number)), F.lit(_GREATEST_LOG)) - _LEAST_LOG
+    return F.floor(F.signum(number) * magnitude * resolution)
 
 
-def bin_number(value: str, edges: str, edge_count: int) -> str:
-    """How many of the edges lie strictly below the value, so that a value on an edge goes to the lower bin."""
-    return "(" + " + ".join(f"IF({edges}[{k}] < {value}, 1, 0)" for k in range(edge_count)) + ")"
+def bin_number(value: Column, edges: Column, edge_count: int) -> Column:
+    """How many of the ascending edges lie strictly below the value, so that one on an edge goes to the lower bin."""
+    passed = (F.when(F.get(edges, index) < value, index + 1) for index in reversed(range(edge_count)))
+    return F.coalesce(*passed, F.lit(0))

@@ -2,7 +2,10 @@
 
 from typing import NamedTuple
 
-from platewise.functions.sql_text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from platewise.functions.columns import ColumnOrName, as_column
 
 
 class Span(NamedTuple):
@@ -11,17 +14,18 @@ class Span(NamedTuple):
     low: float
     high: float
 
-    def holds(self, value: str) -> str:
+    def holds(self, value: ColumnOrName) -> Column:
         """Whether the value lies in the span."""
-        return f"({value} >= {literal(self.low)} AND {value} <= {literal(self.high)})"
+        return as_column(value).between(self.low, self.high)
 
-    def point(self, number: str, points: int) -> str:
+    def point(self, number: ColumnOrName, points: int) -> Column:
         """The place of one of `points` evenly spaced points, numbered from 0."""
-        return f"({literal(self.low)} + {literal(self.high - self.low)} * {number} / {points - 1})"
+        return self.low + (self.high - self.low) * as_column(number) / (points - 1)
 
-    def nearest_point(self, value: str, points: int) -> str:
+    def nearest_point(self, value: ColumnOrName, points: int) -> Column:
         """The number of the point nearest to the value; outside the span it is below 0 or at least `points`."""
-        return f"floor(({value} - {literal(self.low)}) * {literal((points - 1) / (self.high - self.low))} + 0.5D)"
+        points_per_foot = (points - 1) / (self.high - self.low)
+        return F.floor((as_column(value) - self.low) * points_per_foot + 0.5)
 
 
 # The nominal zone: the width of the plate, from the knees to the chest of a typical batter.
@@ -34,6 +38,6 @@ GRID_HEIGHT = Span(0.5, 4.5)
 GRID_POINTS = 60
 
 
-def in_nominal_zone(side: str = "plate_loc_side", height: str = "plate_loc_height") -> str:
+def in_nominal_zone(side: ColumnOrName = "plate_loc_side", height: ColumnOrName = "plate_loc_height") -> Column:
     """Whether a place over the plate is a strike by the nominal zone."""
-    return f"({ZONE_SIDE.holds(side)} AND {ZONE_HEIGHT.holds(height)})"
+    return ZONE_SIDE.holds(side) & ZONE_HEIGHT.holds(height)

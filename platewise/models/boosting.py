@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.errors import MissingClassError
+from platewise.functions.calls import BALL, STRIKE
+from platewise.functions.columns import clamp, lookup
 from platewise.functions.readings import is_missing
-from platewise.functions.sql_text import array, literal
 from platewise.models.ensemble import TreeEnsemble
 from platewise.operators.splits import DEFAULT_SEED, class_weights
 from platewise.schema import FEATURES
@@ -62,14 +63,16 @@ class TrainingMatrix:
     total_weight: float
 
 
-def encoded_features() -> str:
-    """The learner's input array: all features with gaps at the low end, then all with gaps at the high end."""
-    low, high = literal(-_BEYOND_READINGS), literal(_BEYOND_READINGS)
-    return array(
-        f"IF({is_missing(feature)}, {gap}, least(greatest({feature}, {low}), {high}))"
-        for gap in (low, high)
-        for feature in FEATURES
-    )
+def encoded_features() -> Column:
+    """The learner's input vector: all features with gaps at the low end, then all with gaps at the high end."""
+
+    def with_gaps_at(gap: float) -> Column:
+        def encode(value: Column) -> Column:
+            return F.when(is_missing(value), gap).otherwise(clamp(value, -_BEYOND_READINGS, _BEYOND_READINGS))
+
+        return F.transform(F.array(*FEATURES), encode)
+
+    return array_to_vector(F.concat(with_gaps_at(-_BEYOND_READINGS), with_gaps_at(_BEYOND_READINGS)))
 
 
 @contextmanager
@@ -81,9 +84,8 @@ def training_matrix(train: DataFrame, label_counts: Mapping[int, int]) -> Iterat
     """
     weights = class_weights(label_counts)
     if weights is None:
-        raise MissingClassError(
-            f"Training needs both classes, but got {label_counts[1]} called strikes and {label_counts[0]} called balls."
-        )
+        found = f"{label_counts[STRIKE]} called strikes and {label_counts[BALL]} called balls"
+        raise MissingClassError(f"Training needs both classes, but got {found}.")
     size = sum(label_counts.values())
     tasks = max(math.ceil(size / _ROWS_PER_TASK), min(math.ceil(size / _SMALL_SET_ROWS_PER_TASK), _SMALL_SET_TASKS))
     encoded = (
@@ -91,9 +93,9 @@ def training_matrix(train: DataFrame, label_counts: Mapping[int, int]) -> Iterat
         .repartition(tasks, "draw")
         .sortWithinPartitions("draw")
         .select(
-            array_to_vector(F.expr(encoded_features())).alias("features"),
-            F.expr("double(is_strike) AS label"),
-            F.expr(f"IF(is_strike = 1, {literal(weights[1])}, {literal(weights[0])}) AS weight"),
+            encoded_features().alias("features"),
+            F.col("is_strike").cast("double").alias("label"),
+            lookup("is_strike", weights).alias("weight"),
         )
     )
     with cached(encoded) as rows:
@@ -121,25 +123,23 @@ def export_trees(spark: SparkSession, booster: GBTClassificationModel) -> TreeEn
 
     MLlib's saved form is the one place that lists every node with its row count. Its margin is half the log-odds.
     """
-    scale = array(literal(2 * weight) for weight in booster.treeWeights)
-    names = array(map(literal, FEATURES))
+    is_leaf, learner_input = F.col("leftChild") < 0, F.col("split.featureIndex")
+    feature = F.get(F.lit(list(FEATURES)), learner_input % len(FEATURES))
+    log_odds = 2 * F.get(F.lit(booster.treeWeights), "treeID") * F.col("prediction")
     with files.temporary_folder(spark, "booster") as folder:
         booster.save(f"{folder}/model")
-        nodes = (
-            spark.read.parquet(f"{folder}/model/data")
-            .selectExpr("treeID AS tree_no", "nodeData.*", "nodeData.leftChild < 0 AS is_leaf")
-            .selectExpr(
-                "tree_no",
-                "id AS node_no",
-                "is_leaf",
-                f"IF(is_leaf, '', {names}[split.featureIndex % {len(FEATURES)}]) AS feature",
-                "IF(is_leaf, 0D, split.leftCategoriesOrThreshold[0]) AS threshold",
-                f"NOT is_leaf AND split.featureIndex < {len(FEATURES)} AS missing_left",
-                "leftChild AS left_no",
-                "rightChild AS right_no",
-                f"IF(is_leaf, prediction * {scale}[tree_no], 0D) AS leaf_value",
-                "greatest(rawCount, 1L) AS cover",
-            )
+        saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        nodes = saved.select(
+            F.col("treeID").alias("tree_no"),
+            F.col("id").alias("node_no"),
+            is_leaf.alias("is_leaf"),
+            F.when(is_leaf, "").otherwise(feature).alias("feature"),
+            F.when(is_leaf, 0.0).otherwise(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+            (~is_leaf & (learner_input < len(FEATURES))).alias("missing_left"),
+            F.col("leftChild").alias("left_no"),
+            F.col("rightChild").alias("right_no"),
+            F.when(is_leaf, log_odds).otherwise(0.0).alias("leaf_value"),
+            F.greatest("rawCount", F.lit(1)).alias("cover"),
         )
         return TreeEnsemble(collect_nodes(nodes), base_margin=0.0)
 

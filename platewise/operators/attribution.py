@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import literal, rows_of
+from platewise.functions.columns import unzip
 from platewise.models.ensemble import TreeEnsemble, feature_matrix
 from platewise.models.shapley import shapley_values
 from platewise.operators.features import with_decile_bins
@@ -31,29 +31,26 @@ def tree_attributions(pitches: DataFrame, model: TreeEnsemble, carry: Sequence[s
         values = shapley_values(model, feature_matrix(features))
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(features)), values.T.ravel())
 
-    per_feature = [(literal(feature), feature, f"shap[{position}]") for position, feature in enumerate(FEATURES)]
-    return pitches.withColumn("shap", tree_shap(*FEATURES)).selectExpr(
-        *carry,
-        rows_of(["feature", "feature_value", "shap_value"], per_feature),
-        f"{literal(model.expected_margin())} AS base_value",
-    )
+    per_feature = unzip(feature=F.lit(list(FEATURES)), feature_value=F.array(*FEATURES), shap_value=F.col("shap"))
+    base_value = F.lit(model.expected_margin()).alias("base_value")
+    return pitches.withColumn("shap", tree_shap(*FEATURES)).select(*carry, per_feature, base_value)
 
 
 def mean_abs_attribution(attributions: DataFrame) -> DataFrame:
     """Per feature: `pitches`, `mean_abs_shap` with its `standard_error`, and the signed `mean_shap`."""
+    size, pitches = F.abs("shap_value"), F.count("*")
     return attributions.groupBy("feature").agg(
-        F.expr("count(*) AS pitches"),
-        F.expr("avg(abs(shap_value)) AS mean_abs_shap"),
-        F.expr("stddev_samp(abs(shap_value)) / sqrt(count(*)) AS standard_error"),
-        F.expr("avg(shap_value) AS mean_shap"),
+        pitches.alias("pitches"),
+        F.avg(size).alias("mean_abs_shap"),
+        (F.stddev_samp(size) / F.sqrt(pitches)).alias("standard_error"),
+        F.avg("shap_value").alias("mean_shap"),
     )
 
 
 def importance_ranking(attributions: DataFrame) -> DataFrame:
     """`mean_abs_attribution` with an `importance_rank` from 1. The ranking window sees one row per feature."""
-    return mean_abs_attribution(attributions).selectExpr(
-        "*", "row_number() OVER (ORDER BY mean_abs_shap DESC, feature) AS importance_rank"
-    )
+    rank = F.row_number().over(Window.orderBy(F.desc("mean_abs_shap"), "feature"))
+    return mean_abs_attribution(attributions).withColumn("importance_rank", rank)
 
 
 def sampled_importance(
@@ -70,14 +67,13 @@ def sampled_importance(
     depends on the model and not on the size of the table.
     """
     population = pitches.count()
-    allowed = f"{literal(relative_error)} * mean_abs_shap + {literal(absolute_error)}"
-    precise = f"{_STANDARD_ERRORS} * standard_error <= {allowed}"
+    precise = _STANDARD_ERRORS * F.col("standard_error") <= relative_error * F.col("mean_abs_shap") + absolute_error
     size = first_sample
     while True:
         sample = pitches if size >= population else pitches.sample(fraction=size / population, seed=seed)
         ranking = materialize(importance_ranking(tree_attributions(spread(sample), model)))
         if size >= population or ranking.where(precise).count() == len(FEATURES):
-            return ranking.selectExpr("*", f"{population}L AS population")
+            return ranking.withColumn("population", F.lit(population).cast("bigint"))
         size *= _SAMPLE_GROWTH
 
 
@@ -87,9 +83,9 @@ def attribution_by_feature_value(pitches: DataFrame, model: TreeEnsemble) -> Dat
         with_decile_bins(tree_attributions(spread(pitches), model), pitches)
         .groupBy("feature", "value_bin")
         .agg(
-            F.expr("count(*) AS pitches"),
-            F.expr("avg(shap_value) AS mean_shap"),
-            F.expr("min(shap_value) AS min_shap"),
-            F.expr("max(shap_value) AS max_shap"),
+            F.count("*").alias("pitches"),
+            F.avg("shap_value").alias("mean_shap"),
+            F.min("shap_value").alias("min_shap"),
+            F.max("shap_value").alias("max_shap"),
         )
     )

@@ -1,11 +1,14 @@
 """What the raw records hold, and what typing and merging them would lose."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.errors import DataQualityError
 from platewise.functions.cells import fails_to_parse, parse_game_date
-from platewise.functions.sql_text import is_in, lookup, struct
+from platewise.functions.columns import lookup
+from platewise.operators.merging import group_by_key
 from platewise.operators.projection import accepted_records, date_texts, payload_entries
 from platewise.schema import PITCH, PITCH_FIELDS, PITCH_KEY, Columns
 from platewise.session import small_table
@@ -16,80 +19,82 @@ LATE_DAYS = 30
 
 ARRIVAL_COUNTS: Columns = {"file_batch_time": "timestamp", "game_date": "date", "records": "bigint"}
 
+_SECONDS_PER_DAY = 86_400
+
 
 def payload_key_inventory(bronze: DataFrame) -> DataFrame:
     """Every payload key: how often it occurs and is filled, in how many files, since when, and its silver column."""
     return (
         payload_entries(bronze, ["file_path", "file_batch_time"])
-        .groupBy("header", "file_path")
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count(cell_text) AS filled"),
-            F.expr("min(file_batch_time) AS first_seen"),
-            F.expr("max(file_batch_time) AS last_seen"),
-        )
-        .groupBy(F.expr("header AS payload_key"))
+        .groupBy(F.col("header").alias("payload_key"))
         .agg(
-            F.expr("sum(records) AS records"),
-            F.expr("sum(filled) AS filled"),
-            F.expr("count(*) AS files"),
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
+            F.count("*").alias("records"),
+            F.count("cell_text").alias("filled"),
+            F.count_distinct("file_path").alias("files"),
+            F.min("file_batch_time").alias("first_seen"),
+            F.max("file_batch_time").alias("last_seen"),
         )
-        .withColumn("silver_column", F.expr(lookup("payload_key", {f.header: f.column for f in PITCH_FIELDS})))
+        .withColumn("silver_column", lookup("payload_key", {field.header: field.column for field in PITCH_FIELDS}))
     )
 
 
-def _checked_cells(bronze: DataFrame, types: tuple[str, ...], carry: tuple[str, ...] = ()) -> DataFrame:
+def _checked_cells(bronze: DataFrame, types: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """The cells of the fields of the given types, with their `target_type` and whether the text `fails` it."""
-    has_type = {kind: is_in("header", [field.header for field in PITCH_FIELDS if field.type == kind]) for kind in types}
-    target_type = " ".join(f"WHEN {test} THEN '{kind}'" for kind, test in has_type.items())
-    fails = " ".join(f"WHEN {test} THEN {fails_to_parse('cell_text', kind)}" for kind, test in has_type.items())
-    return (
-        payload_entries(bronze, carry)
-        .where(" OR ".join(has_type.values()))
-        .selectExpr("*", f"CASE {target_type} END AS target_type", f"CASE {fails} END AS fails")
-    )
+    header, text = F.col("header"), F.col("cell_text")
+    has_type = {kind: header.isin([field.header for field in PITCH_FIELDS if field.type == kind]) for kind in types}
+    target_type = F.coalesce(*(F.when(has_type[kind], kind) for kind in types))
+    fails = F.coalesce(*(F.when(has_type[kind], fails_to_parse(text, kind)) for kind in types))
+    cells = payload_entries(bronze, carry).withColumns({"target_type": target_type, "fails": fails})
+    return cells.where(F.isnotnull("target_type"))
 
 
 def numeric_cast_losses(bronze: DataFrame) -> DataFrame:
     """Per numeric field, how many records lack it, leave it null, give a number or give text that typing loses."""
-    types = ("int", "double")
-    fields = [(field.header, field.type) for field in PITCH_FIELDS if field.type in types]
+    types = ("double", "int")
+    text, fails, is_lost = F.col("cell_text"), F.col("fails"), F.isnotnull("lost_text")
     one_row_per_field = (
         _checked_cells(bronze, types)
-        .groupBy("header", F.expr("IF(fails, cell_text, NULL) AS lost_text"))
+        .groupBy("header", F.when(fails, text).alias("lost_text"))
         .agg(
-            F.expr("count(*) AS cells"),
-            F.expr("count(cell_text) AS filled"),
-            F.expr("count_if(lower(trim(cell_text)) = 'nan' AND NOT fails) AS nans"),
+            F.count("*").alias("cells"),
+            F.count(text).alias("filled"),
+            F.count_if(F.lower(F.trim(text)) == "nan").alias("nans"),
         )
         .groupBy("header")
         .agg(
-            F.expr("sum(cells) AS present"),
-            F.expr("sum(cells - filled) AS null_cells"),
-            F.expr("sum(IF(lost_text IS NULL, filled, 0)) AS parsed"),
-            F.expr("sum(IF(lost_text IS NULL, 0, filled)) AS lost"),
-            F.expr("sum(nans) AS parsed_nan"),
-            F.expr("min_by(lost_text, struct(lost_text IS NULL, -cells, lost_text)) AS top_lost_text"),
+            F.sum("cells").alias("present"),
+            F.sum("filled").alias("filled"),
+            F.sum(F.when(is_lost, F.col("cells"))).alias("lost"),
+            F.sum("nans").alias("parsed_nan"),
+            F.min_by("lost_text", F.when(is_lost, F.struct(F.negative("cells"), "lost_text"))).alias("top_lost_text"),
         )
     )
-    key_absent = f"{bronze.count()}L - present AS key_absent"
+    fields = [(field.header, field.type) for field in PITCH_FIELDS if field.type in types]
+    records, present, filled = bronze.select(F.count("*")).scalar(), F.col("present"), F.col("filled")
     return (
         small_table(bronze.sparkSession, fields, {"header": "string", "target_type": "string"})
         .join(F.broadcast(one_row_per_field), "header", "left")
         .fillna(0)
-        .selectExpr("header", "target_type", key_absent, "null_cells", "parsed", "lost", "parsed_nan", "top_lost_text")
+        .select(
+            "header",
+            "target_type",
+            (records - present).alias("key_absent"),
+            (present - filled).alias("null_cells"),
+            (filled - F.col("lost")).alias("parsed"),
+            "lost",
+            "parsed_nan",
+            "top_lost_text",
+        )
     )
 
 
 def strict_cast_failures(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """Each value that is not of its column's type, counted per file and header. With `strict`, finding one raises."""
     failures = (
-        _checked_cells(bronze, ("int", "double", "date"), ("file_path",))
+        _checked_cells(bronze, ["double", "int", "date"], ["file_path"])
         .where("fails")
         .groupBy("file_path", "header", "cell_text", "target_type")
-        .agg(F.expr("count(*) AS records"))
+        .agg(F.count("*").alias("records"))
     )
     if strict and (bad := failures.first()):
         raise DataQualityError(f"{bad.file_path}, {bad.header}: {bad.cell_text!r} is not a valid {bad.target_type}.")
@@ -98,13 +103,13 @@ def strict_cast_failures(bronze: DataFrame, strict: bool = False) -> DataFrame:
 
 def game_date_validation(bronze: DataFrame) -> DataFrame:
     """Each spelling of the game date with the day it names, its `status`, and the records and files that use it."""
-    status = "CASE WHEN date_text IS NULL THEN 'missing' WHEN game_date IS NULL THEN 'invalid' ELSE 'valid' END"
+    status = F.when(F.isnull("date_text"), "missing").when(F.isnull("game_date"), "invalid").otherwise("valid")
     return (
         date_texts(bronze, ["file_path"])
         .groupBy("date_text")
-        .agg(F.expr("count(*) AS records"), F.expr("count(DISTINCT file_path) AS files"))
-        .selectExpr("*", f"{parse_game_date('date_text')} AS game_date")
-        .selectExpr("date_text", "game_date", f"{status} AS status", "records", "files")
+        .agg(F.count("*").alias("records"), F.count_distinct("file_path").alias("files"))
+        .withColumn("game_date", parse_game_date(F.col("date_text")))
+        .select("date_text", "game_date", status.alias("status"), "records", "files")
     )
 
 
@@ -113,18 +118,17 @@ def pitch_key_collisions(bronze: DataFrame, strict: bool = False) -> DataFrame:
 
     One edition means harmless repeats; more mean that the merge keeps the record from `winning_file` and drops values.
     """
-    readings = struct(column for column in PITCH if column not in PITCH_KEY)
+    edition = F.struct(*(column for column in PITCH if column not in PITCH_KEY))
     collisions = (
-        accepted_records(bronze)
-        .selectExpr("file_batch_time", *PITCH_KEY, "file_modification_time", "file_path", f"{readings} AS edition")
-        .groupBy("file_batch_time", *PITCH_KEY)
+        group_by_key(accepted_records(bronze).withColumn("edition", edition), ["file_batch_time", *PITCH_KEY])
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count(DISTINCT edition) AS editions"),
-            F.expr("count(DISTINCT file_path) AS files"),
-            F.expr("max(struct(file_modification_time, file_path)).file_path AS winning_file"),
+            F.count("*").alias("records"),
+            F.count_distinct("edition").alias("editions"),
+            F.count_distinct("file_path").alias("files"),
+            F.max_by("file_path", F.struct("file_modification_time", "file_path")).alias("winning_file"),
         )
-        .where("records > 1")
+        .where(F.col("records") > 1)
+        .drop("key_hash")
     )
     if strict and (clash := collisions.first()):
         key = {column: clash[column] for column in PITCH_KEY}
@@ -136,24 +140,24 @@ def arrival_counts(bronze: DataFrame) -> DataFrame:
     """Records per load and game date. Counts of different batches can simply be put together for `arrival_lag`."""
     return (
         date_texts(bronze, ["file_batch_time"])
-        .groupBy("file_batch_time", F.expr(f"{parse_game_date('date_text')} AS game_date"))
-        .agg(F.expr("count(*) AS records"))
+        .groupBy("file_batch_time", "date_text")
+        .agg(F.count("*").alias("records"))
+        .select("file_batch_time", parse_game_date(F.col("date_text")).alias("game_date"), "records")
     )
 
 
 def arrival_lag(counts: DataFrame) -> DataFrame:
     """Per load and class of lateness: the records, their distinct game dates and the longest lag in UTC days."""
-    lag_class = f"""CASE WHEN lag IS NULL THEN 'unknown'
-                         WHEN lag < 0 THEN 'future'
-                         WHEN lag <= {ON_TIME_DAYS} THEN 'on_time'
-                         WHEN lag <= {LATE_DAYS} THEN 'late'
-                         ELSE 'very_late' END"""
-    return (
-        counts.selectExpr("*", "int(floor(unix_seconds(file_batch_time) / 86400)) - unix_date(game_date) AS lag")
-        .groupBy("file_batch_time", F.expr(f"{lag_class} AS lag_class"))
-        .agg(
-            F.expr("sum(records) AS records"),
-            F.expr("count(DISTINCT game_date) AS game_dates"),
-            F.expr("max(lag) AS max_lag_days"),
-        )
+    lag = (F.floor(F.unix_seconds("file_batch_time") / _SECONDS_PER_DAY) - F.unix_date("game_date")).cast("int")
+    lag_class = (
+        F.when(F.isnull(lag), "unknown")
+        .when(lag < 0, "future")
+        .when(lag <= ON_TIME_DAYS, "on_time")
+        .when(lag <= LATE_DAYS, "late")
+        .otherwise("very_late")
+    )
+    return counts.groupBy("file_batch_time", lag_class.alias("lag_class")).agg(
+        F.sum("records").alias("records"),
+        F.count_distinct("game_date").alias("game_dates"),
+        F.max(lag).alias("max_lag_days"),
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.calls import STRIKE, count_called
 from platewise.functions.readings import bin_number
 from platewise.operators.merging import join_null_safe
 from platewise.operators.quantiles import DECILES, approx_quantile_edges, quantile_edges
@@ -23,13 +24,13 @@ def calibration_curve(
     edges = lookup_table(find_edges(scores, groups, "strike_probability", bins))
     return (
         join_null_safe(scores, edges, groups)
-        .selectExpr("*", f"{bin_number('strike_probability', 'edges', bins - 1)} AS bin")
+        .withColumn("bin", bin_number(F.col("strike_probability"), F.col("edges"), bins - 1))
         .groupBy(*groups, "bin")
         .agg(
-            F.expr("max(coalesce(get(edges, bin), 1D)) AS upper_edge"),
-            F.expr("count(*) AS examples"),
-            F.expr("count_if(is_strike = 1) AS called_strikes"),
-            F.expr("avg(strike_probability) AS mean_predicted"),
-            F.expr("avg(is_strike) AS observed_rate"),
+            F.max(F.coalesce(F.get("edges", "bin"), F.lit(1.0))).alias("upper_edge"),
+            F.count("*").alias("examples"),
+            count_called(STRIKE).alias("called_strikes"),
+            F.avg("strike_probability").alias("mean_predicted"),
+            F.avg("is_strike").alias("observed_rate"),
         )
     )

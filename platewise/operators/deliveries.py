@@ -6,9 +6,10 @@ Each audit reduces a notice to what it needs before any shuffle, so contents nev
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.columns import ColumnOrName
 from platewise.functions.csv_text import (
     cell_count,
     header_line,
@@ -18,24 +19,29 @@ from platewise.functions.csv_text import (
     split_cells,
     without_carriage_return,
 )
-from platewise.functions.sql_text import array, literal, struct
 from platewise.schema import PITCH_FIELDS
 from platewise.session import materialize
 
 ANNOUNCED_FOLDER = "/landing/"
-FILE_NAME = "substring_index(file_path, '/', -1)"
 
-_INGESTIBLE = "file_path RLIKE " + literal(rf"\A{re.escape(ANNOUNCED_FOLDER)}[^/._][^/]*\.csv\z")
 
+def announced_name() -> Column:
+    """The last segment of a notice's path."""
+    return F.substring_index("file_path", "/", -1)
 
-def first_arrivals(notices: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """Each ingestible `file_path` with its first `arrived_at` and that notice's `details`, which may be expressions."""
+
+def _is_ingestible() -> Column:
+    return F.col("file_path").rlike(rf"\A{re.escape(ANNOUNCED_FOLDER)}[^/._][^/]*\.csv\z")
+
+
+def first_arrivals(notices: DataFrame, details: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Each ingestible `file_path` with its first `arrived_at` and that notice's `details`."""
     return (
-        notices.where(_INGESTIBLE)
-        .selectExpr("file_path", f"{struct(['arrived_at', *details])} AS notice")
+        notices.where(_is_ingestible())
+        .select("file_path", F.struct("arrived_at", *details).alias("notice"))
         .groupBy("file_path")
-        .agg(F.expr("min(notice) AS notice"))
-        .selectExpr("file_path", "notice.*")
+        .agg(F.min("notice").alias("notice"))
+        .select("file_path", "notice.*")
     )
 
 
@@ -45,32 +51,33 @@ def file_lineage(notices: DataFrame) -> DataFrame:
     The status is `ingested` for the first arrival of an ingestible path, `already_read` for later ones and `ignored`
     for other paths. Contents are read once, and copies are recognized by their SHA-256.
     """
-    summaries = notices.selectExpr(
+    summaries = notices.select(
         "file_path",
         "arrived_at",
         "file_modification_time",
-        "bigint(octet_length(content)) AS file_size",
-        "sha2(content, 256) AS digest",
-        f"{record_count('content')} AS records",
+        F.octet_length("content").cast("bigint").alias("file_size"),
+        F.sha2("content", 256).alias("digest"),
+        record_count(F.col("content")).alias("records"),
     )
     arrivals = materialize(summaries.distinct())
     ingested = first_arrivals(arrivals, ["digest", "records"])
-    originals = ingested.groupBy("digest").agg(F.expr("min(struct(arrived_at, file_path)).file_path AS original"))
-    loads = ingested.join(originals, "digest").selectExpr(
-        "file_path", "arrived_at", "records", "IF(records > 0 AND original != file_path, original, NULL) AS copy_of"
+    earliest = F.min_by("file_path", F.struct("arrived_at", "file_path"))
+    copy_of = F.when(F.col("records") > 0, F.nullif("original", "file_path"))
+    loads = ingested.join(ingested.groupBy("digest").agg(earliest.alias("original")), "digest").select(
+        "file_path", "arrived_at", "records", copy_of.alias("copy_of")
     )
-    status = f"CASE WHEN records IS NOT NULL THEN 'ingested' WHEN {_INGESTIBLE} THEN 'already_read' ELSE 'ignored' END"
+    status = F.when(F.isnotnull("records"), "ingested").when(_is_ingestible(), "already_read").otherwise("ignored")
     return (
         arrivals.drop("records")
         .join(loads, ["file_path", "arrived_at"], "left")
-        .selectExpr(
+        .select(
             "file_path",
             "arrived_at",
-            f"{FILE_NAME} AS file_name",
+            announced_name().alias("file_name"),
             "file_size",
             "file_modification_time",
-            f"{status} AS status",
-            "coalesce(records, 0L) AS records",
+            status.alias("status"),
+            F.zeroifnull("records").alias("records"),
             "copy_of",
         )
     )
@@ -81,33 +88,37 @@ def header_drift(notices: DataFrame) -> DataFrame:
 
     Order is compared among the expected headers that the file has, so added or lacking columns move nothing.
     """
-    expected = array(literal(field.header) for field in PITCH_FIELDS)
-    in_file_order, in_silver_order = f"array_intersect(names, {expected})", f"array_intersect({expected}, names)"
+    names, expected = F.col("names"), F.lit([field.header for field in PITCH_FIELDS])
+    in_file_order, in_silver_order = F.array_intersect(names, expected), F.array_intersect(expected, names)
     kinds = {
-        "missing": f"array_except({expected}, names)",
-        "extra": f"array_except(names, {expected})",
-        "moved": f"array_compact(zip_with({in_file_order}, {in_silver_order}, (has, due) -> IF(has = due, NULL, has)))",
+        "missing": F.array_except(expected, names),
+        "extra": F.array_except(names, expected),
+        "moved": F.array_compact(F.zip_with(in_file_order, in_silver_order, lambda has, due: F.when(has != due, has))),
     }
-    found = (f"transform({names}, name -> struct(name AS header, '{kind}' AS drift))" for kind, names in kinds.items())
+    column_no = F.nullifzero(F.array_position(names, F.col("header"))).cast("int")
     return (
-        first_arrivals(notices, [f"{header_line('content')} AS header_line"])
-        .where("header_line IS NOT NULL")
-        .selectExpr("file_path", f"{split_cells('header_line')} AS names")
-        .selectExpr("*", f"inline(concat({', '.join(found)}))")
-        .selectExpr("file_path", "header", "drift", "nullif(int(array_position(names, header)), 0) AS column_no")
+        first_arrivals(notices, [header_line(F.col("content")).alias("header_line")])
+        .where(F.isnotnull("header_line"))
+        .withColumn("names", split_cells(F.col("header_line")))
+        .withColumns(kinds)
+        .unpivot(["file_path", "names"], list(kinds), "drift", "headers")
+        .withColumn("header", F.explode("headers"))
+        .select("file_path", "header", "drift", column_no.alias("column_no"))
     )
 
 
 def ragged_csv_records(notices: DataFrame) -> DataFrame:
     """The records of ingested files that have more or fewer cells than their header, with their line numbers."""
+    content, line_text = F.col("content"), F.col("line_text")
     ragged = (
-        notices.where(_INGESTIBLE)
-        .selectExpr("*", f"{header_line('content')} AS header_line")
-        .selectExpr("*", f"{cell_count('header_line')} AS header_cells")
-        .selectExpr("file_path", "arrived_at", "header_cells", f"posexplode({raw_lines('content')}) AS (place, line)")
-        .selectExpr("*", "place + 1L AS line_no", f"{without_carriage_return('line')} AS line_text")
-        .selectExpr("*", f"{cell_count('line_text')} AS record_cells")
-        .where(f"{is_filled('line_text')} AND record_cells != header_cells")
+        notices.where(_is_ingestible())
+        .withColumn("header_line", header_line(content))
+        .withColumn("header_cells", cell_count(F.col("header_line")))
+        .select("file_path", "arrived_at", "header_cells", F.posexplode(raw_lines(content)).alias("index", "line"))
+        .withColumn("line_no", F.col("index").cast("bigint") + 1)
+        .withColumn("line_text", without_carriage_return(F.col("line")))
+        .withColumn("record_cells", cell_count(line_text))
+        .where(is_filled(line_text) & (F.col("record_cells") != F.col("header_cells")))
     )
     return (
         ragged.join(first_arrivals(notices), ["file_path", "arrived_at"], "left_semi")

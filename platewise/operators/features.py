@@ -1,13 +1,15 @@
 """The modelling set and what its features look like."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.calls import CALL_LABELS, actual_label, is_taken
+from platewise.functions.calls import BALL, CALL_LABELS, STRIKE, actual_label, count_called, is_taken
 from platewise.functions.readings import bin_number, is_finite, is_missing
-from platewise.functions.sql_text import is_in, literal, rows_of
 from platewise.operators.quantiles import DECILES, medians, quantile_edges
 from platewise.schema import FEATURES, PITCH_KEY
 from platewise.session import small_table
@@ -20,89 +22,86 @@ _DRIFT_SMOOTHING = 0.5
 
 def taken_pitches(pitches: DataFrame) -> DataFrame:
     """The pitches that the umpire called, with the call as the label `is_strike`."""
-    return pitches.where(is_taken()).selectExpr("*", f"{actual_label()} AS is_strike")
+    return pitches.where(is_taken()).withColumn("is_strike", actual_label())
 
 
 def training_set(silver: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The pitch key, features and label of every taken pitch. Gaps stay as they are and no row is dropped for them."""
-    return taken_pitches(silver).selectExpr(*PITCH_KEY, *features, "is_strike")
+    return taken_pitches(silver).select(*PITCH_KEY, *features, "is_strike")
 
 
 def label_balance(examples: DataFrame) -> DataFrame:
     """One row with the size of the modelling set, its classes and how many rows lack a feature."""
-    return examples.selectExpr(
-        "count(*) AS n_rows",
-        "count_if(is_strike = 1) AS called_strikes",
-        "count_if(is_strike = 0) AS called_balls",
-        "avg(is_strike) AS strike_rate",
-        f"count_if({' OR '.join(map(is_missing, FEATURES))}) AS incomplete_rows",
+    return examples.agg(
+        F.count("*").alias("n_rows"),
+        count_called(STRIKE).alias("called_strikes"),
+        count_called(BALL).alias("called_balls"),
+        F.avg("is_strike").alias("strike_rate"),
+        F.count_if(reduce(or_, map(is_missing, FEATURES))).alias("incomplete_rows"),
     )
 
 
 def pitch_call_labels(silver: DataFrame) -> DataFrame:
     """Each spelling of the pitch call with its label and share; `near_miss` marks taken pitches lost to a typo."""
-    letters = "lower(regexp_replace(pitch_call, '[^A-Za-z]', ''))"
-    resembles_taken = is_in(letters, [call.lower() for call in CALL_LABELS])
-    calls = silver.groupBy("pitch_call").agg(F.expr("count(*) AS pitches"))
-    return calls.selectExpr(
-        "pitch_call",
-        f"{actual_label()} AS actual_is_strike",
-        f"coalesce({resembles_taken} AND NOT {is_taken()}, false) AS near_miss",
-        "pitches",
-    ).withColumn("share", F.col("pitches") / calls.selectExpr("sum(pitches)").scalar())
+    letters = F.lower(F.regexp_replace("pitch_call", "[^A-Za-z]", ""))
+    resembles_taken = letters.isin([call.lower() for call in CALL_LABELS])
+    return (
+        silver.groupBy("pitch_call")
+        .agg(F.count("*").alias("pitches"))
+        .select(
+            "pitch_call",
+            actual_label().alias("actual_is_strike"),
+            (F.isnotnull("pitch_call") & resembles_taken & ~is_taken()).alias("near_miss"),
+            "pitches",
+            (F.col("pitches") / silver.select(F.count("*")).scalar()).alias("share"),
+        )
+    )
 
 
 def feature_values(rows: DataFrame, carry: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per pitch and feature, as `feature` and `feature_value`, beside the `carry` columns."""
-    pairs = [(literal(feature), feature) for feature in features]
-    return rows.selectExpr(*carry, rows_of(["feature", "feature_value"], pairs))
+    return rows.unpivot(list(carry), list(features), "feature", "feature_value")
 
 
 def readings(rows: DataFrame, carry: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
     """The `feature_values` that are not missing."""
-    return feature_values(rows, carry, features).where(f"NOT {is_missing('feature_value')}")
+    return feature_values(rows, carry, features).where(~is_missing("feature_value"))
 
 
 def _for_every_feature(per_feature: DataFrame) -> DataFrame:
-    """Complete a table that has at most one row per feature with null rows for the features that it lacks."""
+    """Complete a table with at most one row per feature: a feature that it lacks has nulls and `n_values` 0."""
     names = small_table(per_feature.sparkSession, [(feature,) for feature in FEATURES], {"feature": "string"})
-    return names.join(F.broadcast(per_feature), "feature", "left")
+    return names.join(F.broadcast(per_feature), "feature", "left").fillna({"n_values": 0})
 
 
 def feature_medians(rows: DataFrame) -> DataFrame:
     """Each feature's exact median and number of readings. Gaps are skipped; infinite readings count."""
-    return _for_every_feature(medians(readings(rows), ["feature"], "feature_value")).fillna({"n_values": 0})
+    return _for_every_feature(medians(readings(rows), ["feature"], "feature_value"))
 
 
 def approx_feature_medians(rows: DataFrame, rank_error: float = 2e-4) -> DataFrame:
     """Each feature's median from a mergeable sketch, in one pass, and its exact number of readings."""
-    summaries = [
-        f"struct(count({feature}) AS n, percentile_approx({feature}, 0.5, {round(1 / rank_error)}) AS mid) AS {feature}"
-        for feature in FEATURES
-    ]
-    per_feature = [(literal(feature), f"{feature}.n", f"{feature}.mid") for feature in FEATURES]
-    return (
-        rows.selectExpr(*(f"nanvl({feature}, NULL) AS {feature}" for feature in FEATURES))
-        .selectExpr(*summaries)
-        .selectExpr(rows_of(["feature", "n_values", "approx_median"], per_feature))
-    )
+    median = F.percentile_approx("feature_value", 0.5, round(1 / rank_error))
+    sketched = readings(rows).groupBy("feature").agg(F.count("*").alias("n_values"), median.alias("approx_median"))
+    return _for_every_feature(sketched)
 
 
 def feature_profile(examples: DataFrame) -> DataFrame:
     """Per feature and label, the counts of null, NaN, infinite and finite values, and the spread of the finite."""
+    value = F.col("feature_value")
+    finite = F.when(is_finite(value), value)
     return (
         feature_values(examples, ["is_strike"])
-        .selectExpr("*", f"IF({is_finite('feature_value')}, feature_value, NULL) AS finite")
         .groupBy("feature", "is_strike")
         .agg(
-            F.expr("count_if(feature_value IS NULL) AS null_values"),
-            F.expr("count_if(isnan(feature_value)) AS nan_values"),
-            F.expr("count_if(abs(feature_value) = double('Infinity')) AS infinite_values"),
-            F.expr("count(finite) AS finite_values"),
-            F.expr("min(finite) AS min_value"),
-            F.expr("max(finite) AS max_value"),
-            F.expr("avg(finite) AS mean_value"),
-            F.expr("stddev_samp(finite) AS stddev_value"),
+            F.count_if(F.isnull(value)).alias("null_values"),
+            F.count_if(F.isnan(value)).alias("nan_values"),
+            F.count_if(F.abs(value) == math.inf).alias("infinite_values"),
+            F.count(finite).alias("finite_values"),
+            F.min(finite).alias("min_value"),
+            F.max(finite).alias("max_value"),
+            F.avg(finite).alias("mean_value"),
+            F.stddev_samp(finite).alias("stddev_value"),
         )
     )
 
@@ -110,9 +109,30 @@ def feature_profile(examples: DataFrame) -> DataFrame:
 def with_decile_bins(values: DataFrame, baseline: DataFrame) -> DataFrame:
     """Add `value_bin` to `feature_values`: the decile among the baseline pitches, or `MISSING_BIN` for a gap."""
     one_row_per_feature = quantile_edges(readings(baseline), ["feature"], "feature_value")
-    decile = bin_number("feature_value", "edges", DECILES - 1)
-    return values.join(F.broadcast(one_row_per_feature), "feature", "left").selectExpr(
-        *values.columns, f"IF({is_missing('feature_value')}, {MISSING_BIN}, {decile}) AS value_bin"
+    decile = bin_number(F.col("feature_value"), F.col("edges"), DECILES - 1)
+    return (
+        values.join(F.broadcast(one_row_per_feature), "feature", "left")
+        .withColumn("value_bin", F.when(is_missing("feature_value"), MISSING_BIN).otherwise(decile))
+        .drop("edges")
+    )
+
+
+def _bin_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `old` and `new` pitches in every bin of every feature, empty bins included."""
+    both = old.select(*FEATURES, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        new.select(*FEATURES, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    empty_bins = small_table(
+        old.sparkSession,
+        [(feature, value_bin, 0, 0) for feature in FEATURES for value_bin in (MISSING_BIN, *range(DECILES))],
+        {"feature": "string", "value_bin": "int", "old": "int", "new": "int"},
+    )
+    return (
+        with_decile_bins(feature_values(both, ["old", "new"]), old)
+        .drop("feature_value")
+        .unionByName(empty_bins)
+        .groupBy("feature", "value_bin")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     )
 
 
@@ -121,36 +141,22 @@ def feature_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Gaps form a bin of their own, since a sensor that stops reporting is drift too.
     """
-    bins = [MISSING_BIN, *range(DECILES)]
-    both = old.selectExpr(*FEATURES, "'old' AS side").unionByName(new.selectExpr(*FEATURES, "'new' AS side"))
-    counts = (
-        with_decile_bins(feature_values(both, ["side"]), old)
-        .groupBy("feature", "value_bin")
-        .agg(F.expr("count_if(side = 'old') AS old"), F.expr("count_if(side = 'new') AS new"))
-    )
-    empty_bins = small_table(
-        old.sparkSession,
-        [(feature, value_bin, 0, 0) for feature in FEATURES for value_bin in bins],
-        {"feature": "string", "value_bin": "int", "old": "bigint", "new": "bigint"},
-    )
 
-    def share(side: str) -> str:
-        smoothed = f"({side} + {literal(_DRIFT_SMOOTHING)})"
-        return f"{smoothed} / sum({smoothed}) OVER (PARTITION BY feature) AS {side}_share"
+    def share(side: str) -> Column:
+        smoothed = F.col(side) + _DRIFT_SMOOTHING
+        return smoothed / F.sum(smoothed).over(Window.partitionBy("feature"))
 
-    def missing_rate(side: str) -> str:
-        return f"try_divide(sum(IF(value_bin = {MISSING_BIN}, {side}, 0)), sum({side})) AS {side}_missing_rate"
+    def missing_rate(side: str) -> Column:
+        return F.try_divide(F.sum(F.when(F.col("value_bin") == MISSING_BIN, F.col(side))), F.sum(side))
 
+    old_share, new_share = F.col("old_share"), F.col("new_share")
     return (
-        counts.unionByName(empty_bins)
-        .repartition("feature")
-        .groupBy("feature", "value_bin")
-        .agg(F.expr("sum(old) AS old"), F.expr("sum(new) AS new"))
-        .selectExpr("*", share("old"), share("new"))
+        _bin_counts(old, new)
+        .withColumns({"old_share": share("old"), "new_share": share("new")})
         .groupBy("feature")
         .agg(
-            F.expr("sum((new_share - old_share) * ln(new_share / old_share)) AS psi"),
-            F.expr(missing_rate("old")),
-            F.expr(missing_rate("new")),
+            F.sum((new_share - old_share) * F.ln(new_share / old_share)).alias("psi"),
+            missing_rate("old").alias("old_missing_rate"),
+            missing_rate("new").alias("new_missing_rate"),
         )
     )

@@ -1,62 +1,56 @@
 """What the stored scores say about the model, the umpires and the players."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.calls import agrees, threshold_predict
-from platewise.functions.sql_text import literal, rows_of
 from platewise.operators.features import taken_pitches
 from platewise.operators.merging import edition_order, side_by_side
 from platewise.operators.metrics import evaluate
 from platewise.schema import PITCH_KEY
 
-_SLICES = {
-    "week": "string(trunc(game_date, 'week'))",
-    "pitcher_team": "pitcher_team",
-    "tagged_pitch_type": "tagged_pitch_type",
-    "all": "'all'",
-}
-
 
 def umpire_agreement(gold: DataFrame) -> DataFrame:
     """One row over all taken pitches: their count, strike rate, the model's accuracy and its mean probability.
 
     The rates are given to three places. Training rows count too, so this is no held-out figure.
     """
-    return taken_pitches(gold).selectExpr(
-        "count(*) AS taken_pitches",
-        "round(avg(is_strike), 3) AS strike_rate",
-        f"round(avg({agrees('is_strike')}), 3) AS accuracy",
-        "round(avg(strike_probability), 3) AS avg_pred_prob",
+    return taken_pitches(gold).agg(
+        F.count("*").alias("taken_pitches"),
+        F.round(F.avg("is_strike"), 3).alias("strike_rate"),
+        F.round(F.avg(agrees()), 3).alias("accuracy"),
+        F.round(F.avg("strike_probability"), 3).alias("avg_pred_prob"),
     )
 
 
 def accuracy_by_slice(gold: DataFrame) -> DataFrame:
     """Each model version's errors per week, pitching team and pitch type, and overall, from one scan."""
-    slices = rows_of(["slice_name", "slice_value"], [(literal(name), value) for name, value in _SLICES.items()])
+    slices = ["week", "pitcher_team", "tagged_pitch_type", "all"]
+    predicted, actual = threshold_predict(), F.col("is_strike")
     return (
         taken_pitches(gold)
-        .selectExpr("model_version", "is_strike", "strike_probability", f"{agrees('is_strike')} AS agreed", slices)
+        .withColumns({"week": F.trunc("game_date", "week").cast("string"), "all": F.lit("all")})
+        .unpivot(["model_version", "is_strike", "strike_probability"], slices, "slice_name", "slice_value")
         .groupBy("model_version", "slice_name", "slice_value")
         .agg(
-            F.expr("count(*) AS taken_pitches"),
-            F.expr("count_if(agreed = 0 AND is_strike = 0) AS false_strikes"),
-            F.expr("count_if(agreed = 0 AND is_strike = 1) AS false_balls"),
-            F.expr("avg(agreed) AS accuracy"),
-            F.expr("avg(is_strike) AS strike_rate"),
-            F.expr("avg(strike_probability) AS avg_pred_prob"),
+            F.count("*").alias("taken_pitches"),
+            F.count_if(predicted > actual).alias("false_strikes"),
+            F.count_if(predicted < actual).alias("false_balls"),
+            F.avg(agrees()).alias("accuracy"),
+            F.avg(actual).alias("strike_rate"),
+            F.avg("strike_probability").alias("avg_pred_prob"),
         )
     )
 
 
 def metrics_by_month(gold: DataFrame) -> DataFrame:
     """The four training metrics as each model version has kept them up in use, per month of the game date."""
-    scores = taken_pitches(gold).selectExpr("*", "trunc(game_date, 'month') AS game_month")
-    return evaluate(scores, ["model_version", "game_month"]).selectExpr(
+    scores = taken_pitches(gold).withColumn("game_month", F.trunc("game_date", "month"))
+    return evaluate(scores, ["model_version", "game_month"]).select(
         "model_version",
         "game_month",
-        "examples AS taken_pitches",
-        "positives AS called_strikes",
+        F.col("examples").alias("taken_pitches"),
+        F.col("positives").alias("called_strikes"),
         "auc",
         "log_loss",
         "brier",
@@ -66,28 +60,29 @@ def metrics_by_month(gold: DataFrame) -> DataFrame:
 
 def daily_accuracy(gold: DataFrame) -> DataFrame:
     """Per game date, all pitches, the taken ones and the model's agreement with the umpire on those."""
+    agreed = F.col("predicted_is_strike") == F.col("actual_is_strike")
     return gold.groupBy("game_date").agg(
-        F.expr("count(*) AS pitches"),
-        F.expr("count(actual_is_strike) AS taken_pitches"),
-        F.expr("count_if(predicted_is_strike = actual_is_strike) AS agreed"),
-        F.expr("avg(int(predicted_is_strike = actual_is_strike)) AS accuracy"),
-        F.expr("avg(strike_probability) FILTER (WHERE actual_is_strike IS NOT NULL) AS avg_pred_prob"),
+        F.count("*").alias("pitches"),
+        F.count("actual_is_strike").alias("taken_pitches"),
+        F.count_if(agreed).alias("agreed"),
+        F.avg(agreed.cast("int")).alias("accuracy"),
+        F.avg(F.when(F.isnotnull("actual_is_strike"), F.col("strike_probability"))).alias("avg_pred_prob"),
     )
 
 
 def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per game date in either of two gold tables: its rows, predicted strikes and mean probability in each."""
-    old = before.selectExpr("game_date", "strike_probability AS before")
-    new = after.selectExpr("game_date", "strike_probability AS after", "model_version")
+    old = before.select("game_date", F.col("strike_probability").alias("before"))
+    new = after.select("game_date", F.col("strike_probability").alias("after"), "model_version")
     sides = ("before", "after")
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy("game_date")
         .agg(
-            *(F.expr(f"count({side}) AS rows_{side}") for side in sides),
-            *(F.expr(f"count_if({threshold_predict(side)} = 1) AS strikes_{side}") for side in sides),
-            *(F.expr(f"avg({side}) AS mean_probability_{side}") for side in sides),
-            F.expr("string(max(int(model_version))) AS model_version"),
+            *(F.count(side).alias(f"rows_{side}") for side in sides),
+            *(F.zeroifnull(F.sum(threshold_predict(side))).alias(f"strikes_{side}") for side in sides),
+            *(F.avg(side).alias(f"mean_probability_{side}") for side in sides),
+            F.max(F.col("model_version").cast("int")).cast("string").alias("model_version"),
         )
     )
 
@@ -101,20 +96,18 @@ def catcher_extra_strikes(gold: DataFrame, silver: DataFrame) -> DataFrame:
         "taken": (taken_pitches(gold), ["is_strike", "strike_probability"]),
         "edition": (silver, edition_order(silver.columns, keep=["catcher_id"])),
     }
-    totals = ("taken_pitches", "called_strikes", "expected_strikes")
+    per_pitch = side_by_side(sides).agg(
+        F.max("edition")["catcher_id"].alias("catcher_id"),
+        F.count("taken").alias("taken_pitches"),
+        F.sum("taken.is_strike").alias("called_strikes"),
+        F.sum("taken.strike_probability").alias("expected_strikes"),
+    )
     return (
-        side_by_side(sides)
-        .agg(
-            F.expr("max(edition).catcher_id AS catcher_id"),
-            F.expr("count(taken) AS taken_pitches"),
-            F.expr("sum(taken.is_strike) AS called_strikes"),
-            F.expr("sum(taken.strike_probability) AS expected_strikes"),
-        )
-        .where("taken_pitches > 0")
+        per_pitch.where(F.col("taken_pitches") > 0)
         .groupBy("catcher_id")
-        .agg(*(F.expr(f"sum({total}) AS {total}") for total in totals))
-        .selectExpr("*", "called_strikes - expected_strikes AS extra_strikes")
-        .selectExpr("*", "100 * extra_strikes / taken_pitches AS extra_per_100")
+        .agg(*(F.sum(total).alias(total) for total in ("taken_pitches", "called_strikes", "expected_strikes")))
+        .withColumn("extra_strikes", F.col("called_strikes") - F.col("expected_strikes"))
+        .withColumn("extra_per_100", 100 * F.col("extra_strikes") / F.col("taken_pitches"))
     )
 
 
@@ -123,17 +116,13 @@ def surprising_calls(gold: DataFrame, per_pitcher: int = 5) -> DataFrame:
 
     Spark applies the limit within each task before it shuffles, so a busy pitcher costs no more than any other.
     """
-    tie_breakers = ", ".join(column for column in (*PITCH_KEY, "strike_probability") if column != "pitcher_id")
+    tie_breakers = [column for column in (*PITCH_KEY, "strike_probability") if column != "pitcher_id"]
+    most_disputed_first = Window.partitionBy("pitcher_id").orderBy(F.desc("surprise"), *tie_breakers)
     return (
         taken_pitches(gold)
-        .where(f"{agrees('is_strike')} = 0")
-        .selectExpr("*", "abs(is_strike - strike_probability) AS surprise")
-        .selectExpr(
-            *PITCH_KEY,
-            f"row_number() OVER (PARTITION BY pitcher_id ORDER BY surprise DESC, {tie_breakers}) AS call_rank",
-            "is_strike AS actual_is_strike",
-            "strike_probability",
-            "surprise",
-        )
-        .where(f"call_rank <= {per_pitcher}")
+        .where(agrees() == 0)
+        .withColumn("surprise", F.abs(F.col("is_strike") - F.col("strike_probability")))
+        .withColumn("call_rank", F.row_number().over(most_disputed_first))
+        .where(F.col("call_rank") <= per_pitcher)
+        .select(*PITCH_KEY, "call_rank", F.col("is_strike").alias("actual_is_strike"), "strike_probability", "surprise")
     )

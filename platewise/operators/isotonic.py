@@ -6,7 +6,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from platewise.operators.metrics import score_counts
 
@@ -66,20 +67,20 @@ def isotonic_recalibration(scores: DataFrame, group: str) -> DataFrame:
     first, and only the surviving blocks of a group meet in one task. Their rates are distinct fractions, which
     leaves on the order of m^(2/3) blocks at most from a range of m rows. Close rates are compared as exact integers.
     """
-    points = score_counts(scores, [group]).selectExpr(
+    points = score_counts(scores, [group]).select(
         group,
-        "strike_probability AS min_probability",
-        "strike_probability AS max_probability",
-        "positives + negatives AS examples",
-        "positives AS called_strikes",
+        F.col("strike_probability").alias("min_probability"),
+        F.col("strike_probability").alias("max_probability"),
+        (F.col("positives") + F.col("negatives")).alias("examples"),
+        F.col("positives").alias("called_strikes"),
     )
     within_ranges = _pool_partitions(points.repartitionByRange(group, "min_probability"), group)
-    return _pool_partitions(within_ranges.repartition(group), group).selectExpr(
+    return _pool_partitions(within_ranges.repartition(group), group).select(
         group,
-        f"row_number() OVER (PARTITION BY {group} ORDER BY min_probability) AS block_no",
+        F.row_number().over(Window.partitionBy(group).orderBy("min_probability")).alias("block_no"),
         "min_probability",
         "max_probability",
         "examples",
         "called_strikes",
-        "called_strikes / examples AS calibrated_probability",
+        (F.col("called_strikes") / F.col("examples")).alias("calibrated_probability"),
     )

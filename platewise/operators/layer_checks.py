@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import fingerprint, literal, rows_of, struct
+from platewise.functions.columns import fingerprint, unzip
 from platewise.operators.merging import edition_order, narrowed_to, side_by_side
 from platewise.schema import FEATURES, GOLD_IDENTIFIERS, PITCH, PITCH_KEY
 from platewise.session import small_table
@@ -16,22 +16,21 @@ def layer_counts(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
     """Per layer, its rows, its distinct pitches (bronze has no key) and the time of its last write."""
 
     def keyed(layer: str, rows: DataFrame, written: str) -> DataFrame:
-        per_key = rows.groupBy(*PITCH_KEY).agg(F.expr("count(*) AS copies"), F.expr(f"max({written}) AS written"))
-        return per_key.selectExpr(literal(layer), "coalesce(sum(copies), 0L)", "count(*)", "max(written)")
-
-    raw = bronze.selectExpr(
-        "'bronze' AS layer",
-        "count(*) AS row_count",
-        "bigint(NULL) AS distinct_pitches",
-        "max(last_update_time) AS last_written",
+        per_key = rows.groupBy(*PITCH_KEY).agg(F.count("*").alias("copies"), F.max(written).alias("written"))
+        return per_key.agg(F.lit(layer), F.zeroifnull(F.sum("copies")), F.count("*"), F.max("written"))
+
+    return (
+        bronze.agg(F.lit("bronze"), F.count("*"), F.lit(None), F.max("last_update_time"))
+        .union(keyed("silver", silver, "silver_processed_time"))
+        .union(keyed("gold", gold, "scored_at"))
+        .toDF("layer", "row_count", "distinct_pitches", "last_written")
     )
-    return raw.union(keyed("silver", silver, "silver_processed_time")).union(keyed("gold", gold, "scored_at"))
 
 
 def table_preview(table: DataFrame, rows: int = 20) -> DataFrame:
     """The first pitches by key, latest game first. Each task keeps only that many rows."""
-    tie_breaker = struct(column for column in table.columns if column not in PITCH_KEY)
-    return table.orderBy(F.desc("game_date"), *PITCH_KEY[1:], F.expr(tie_breaker)).limit(rows)
+    tie_breaker = F.struct(*(column for column in table.columns if column not in PITCH_KEY))
+    return table.orderBy(F.desc("game_date"), *PITCH_KEY[1:], tie_breaker).limit(rows)
 
 
 def approx_distinct_pitches(pitches: DataFrame) -> DataFrame:
@@ -41,19 +40,20 @@ def approx_distinct_pitches(pitches: DataFrame) -> DataFrame:
     """
     counted = {
         "approx_pitches": fingerprint(PITCH_KEY),
-        "approx_pitchers": "IF(pitcher_id IS NULL, NULL, xxhash64(pitcher_id))",
-        "approx_batters": "IF(batter_id IS NULL, NULL, xxhash64(batter_id))",
+        "approx_pitchers": F.when(F.isnotnull("pitcher_id"), F.xxhash64("pitcher_id")),
+        "approx_batters": F.when(F.isnotnull("batter_id"), F.xxhash64("batter_id")),
     }
-    sketches = (F.expr(f"theta_sketch_agg({value}, {_SKETCH_BITS}) AS {name}") for name, value in counted.items())
-    unions = (F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS {name}") for name in counted)
+    sketches = (F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items())
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in counted)
+    own_period = F.coalesce(F.substring(F.col("month").cast("string"), 1, len("yyyy-MM")), F.lit("unknown"))
     even_if_empty = small_table(pitches.sparkSession, [("all", 0)], {"period": "string", "row_count": "bigint"})
     return (
-        pitches.groupBy(F.expr("trunc(game_date, 'month') AS month"))
-        .agg(F.expr("count(*) AS row_count"), *sketches)
-        .selectExpr("*", "explode(array(coalesce(left(string(month), 7), 'unknown'), 'all')) AS period")
+        pitches.groupBy(F.trunc("game_date", "month").alias("month"))
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .withColumn("period", F.explode(F.array(own_period, F.lit("all"))))
         .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("period")
-        .agg(F.expr("sum(row_count) AS row_count"), *unions)
+        .agg(F.sum("row_count").alias("row_count"), *estimates)
     )
 
 
@@ -61,27 +61,29 @@ def correction_impact(silver: DataFrame, updates: DataFrame) -> DataFrame:
     """Per pitch column, how many corrected pitches had its value `changed`, `filled` in or `blanked`."""
     columns = [column for column in PITCH if column not in PITCH_KEY]
     order = edition_order(silver.columns)
-    outcomes = {"changed": "boolean", "filled": "boolean", "blanked": "boolean"}
-    per_column = [
-        (
-            literal(column),
-            f"old.{column} != new.{column}",
-            f"old.{column} IS NULL AND new.{column} IS NOT NULL",
-            f"old.{column} IS NOT NULL AND new.{column} IS NULL",
-        )
-        for column in columns
-    ]
-    every_column = small_table(
-        silver.sparkSession, [(column, None, None, None) for column in columns], {"column_name": "string", **outcomes}
+    corrections = (
+        side_by_side({"old": (narrowed_to(silver, updates), order), "new": (updates, order)})
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where(F.col("new.silver_processed_time") > F.col("old.silver_processed_time"))
+    )
+    per_column = unzip(
+        column_name=F.lit(columns),
+        was_null=F.array([F.isnull(f"old.{column}") for column in columns]),
+        is_null=F.array([F.isnull(f"new.{column}") for column in columns]),
+        same=F.array([F.equal_null(f"old.{column}", f"new.{column}") for column in columns]),
     )
+    even_if_empty = small_table(silver.sparkSession, [(column,) for column in columns], {"column_name": "string"})
+    was_null, is_null, differs = F.col("was_null"), F.col("is_null"), ~F.col("same")
     return (
-        side_by_side({"old": (narrowed_to(silver, updates), order), "new": (updates, order)})
-        .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
-        .where("new.silver_processed_time > old.silver_processed_time")
-        .selectExpr(rows_of(every_column.columns, per_column))
-        .unionByName(every_column)
+        corrections.select(per_column)
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(F.expr("count(filled) AS compared"), *(F.expr(f"count_if({name}) AS {name}") for name in outcomes))
+        .agg(
+            F.count("same").alias("compared"),
+            F.count_if(differs & ~was_null & ~is_null).alias("changed"),
+            F.count_if(differs & was_null).alias("filled"),
+            F.count_if(differs & is_null).alias("blanked"),
+        )
     )
 
 
@@ -91,16 +93,18 @@ def silver_gold_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
     All of a key's gold rows match silver exactly if the least and the greatest of them do.
     """
     shared = [column for column in (*GOLD_IDENTIFIERS, *FEATURES) if column not in PITCH_KEY]
-    current = struct(f"silver.{column} AS {column}" for column in shared)
-    state = f"""CASE WHEN silver IS NULL THEN 'orphaned'
-                     WHEN least_gold IS NULL THEN 'unscored'
-                     WHEN least_gold = greatest_gold AND least_gold = {current} THEN 'up_to_date'
-                     ELSE 'stale' END"""
+    current = F.struct(*(f"silver.{column}" for column in shared))
+    state = (
+        F.when(F.isnull("silver"), "orphaned")
+        .when(F.isnull("least_gold"), "unscored")
+        .when((current == F.col("least_gold")) & (current == F.col("greatest_gold")), "up_to_date")
+        .otherwise("stale")
+    )
     states = ("up_to_date", "stale", "unscored", "orphaned")
     return (
         side_by_side({"silver": (silver, edition_order(silver.columns, keep=shared)), "gold": (gold, shared)})
-        .agg(F.expr("max(silver) AS silver"), F.expr("min(gold) AS least_gold"), F.expr("max(gold) AS greatest_gold"))
-        .selectExpr("game_date", f"{state} AS state")
+        .agg(F.max("silver").alias("silver"), F.min("gold").alias("least_gold"), F.max("gold").alias("greatest_gold"))
+        .select("game_date", state.alias("state"))
         .groupBy("game_date")
-        .agg(*(F.expr(f"count_if(state = '{name}') AS {name}") for name in states))
+        .agg(*(F.count_if(F.col("state") == name).alias(name) for name in states))
     )

@@ -5,10 +5,12 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import struct
 from platewise.schema import PITCH_KEY, SILVER
 from platewise.session import MAX_BROADCAST_ROWS
 
+# The values of `change_type`.
+INSERT, UPDATE = "insert", "update"
+
 # What makes one edition of a pitch newer than another. The remaining columns break ties, so the winner never
 # depends on row order or on how rows were cut into batches.
 _RECENCY = ("silver_processed_time", "file_batch_time", "file_modification_time", "file_path")
@@ -18,7 +20,7 @@ _EDITION_ORDER = (*_RECENCY, *(column for column in SILVER if column not in _REC
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on `keys` in which null equals null. The key columns of the result are the left side's."""
     renamed = {key: f"right_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -27,7 +29,7 @@ def group_by_key(rows: DataFrame, key: Sequence[str] = PITCH_KEY) -> GroupedData
 
     Spark aggregates whole rows by sorting them, and a leading hash settles nearly every comparison in one step.
     """
-    return rows.groupBy(F.expr(f"xxhash64({', '.join(key)}) AS key_hash"), *key)
+    return rows.groupBy(F.xxhash64(*key).alias("key_hash"), *key)
 
 
 def side_by_side(sides: Mapping[str, tuple[DataFrame, Sequence[str]]], key: Sequence[str] = PITCH_KEY) -> GroupedData:
@@ -35,7 +37,7 @@ def side_by_side(sides: Mapping[str, tuple[DataFrame, Sequence[str]]], key: Sequ
 
     Aggregating this pairs the tables in a single shuffle and, unlike a join, reduces a hot key beforehand.
     """
-    first, second = (rows.selectExpr(*key, f"{struct(columns)} AS {side}") for side, (rows, columns) in sides.items())
+    first, second = (rows.select(*key, F.struct(*columns).alias(side)) for side, (rows, columns) in sides.items())
     return group_by_key(first.unionByName(second, allowMissingColumns=True), key)
 
 
@@ -47,7 +49,7 @@ def narrowed_to(
     If `wanted` is small enough to broadcast, the other rows are dropped at the scan and never shuffled. Otherwise
     all rows stay: a shuffled filter would cost as much as the aggregate and, unlike it, gather a hot key in one task.
     """
-    keys = wanted.selectExpr(*key)
+    keys = wanted.select(*key)
     return join_null_safe(rows, F.broadcast(keys), key, "left_semi") if keys.count() <= max_keys else rows
 
 
@@ -70,34 +72,40 @@ def newest(
 
     This is an aggregate rather than a window, so a key with millions of editions shrinks before the shuffle.
     """
-    columns = rows.columns
-    order = edition_order(columns, key, keep)
-    kept = [column for column in columns if column in key or column in (keep or order)]
-    winners = group_by_key(rows.selectExpr(*key, f"{struct(order)} AS edition"), key).agg(
-        F.expr("max(edition) AS edition"), F.expr("count(*) AS editions")
+    order = edition_order(rows.columns, key, keep)
+    kept = [column for column in rows.columns if column in key or column in (keep or order)]
+    return (
+        group_by_key(rows.withColumn("edition", F.struct(*order)), key)
+        .agg(F.max("edition").alias("edition"), F.count("*").alias("editions"))
+        .select("*", "edition.*")
+        .select(*kept, *([F.col("editions").alias(count_as)] if count_as else []))
     )
-    outputs = [column if column in key else f"edition.{column} AS {column}" for column in kept]
-    return winners.selectExpr(*outputs, *([f"editions AS {count_as}"] if count_as else []))
 
 
 def newer_than(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
-    """The newest incoming row of each key if it changes `stored`, with a `change_type` of `insert` or `update`.
+    """The newest incoming row of each key if it changes `stored`, with its `change_type`.
 
     A row that is equal to a stored edition, or older than one, is left out.
     """
     order = edition_order(incoming.columns, key)
+    is_new = F.isnull("stored")
     return (
         side_by_side({"incoming": (incoming, order), "stored": (stored, order)}, key)
-        .agg(F.expr("max(incoming) AS incoming"), F.expr("max(stored) AS stored"))
-        .where("stored IS NULL OR incoming > stored")
-        .selectExpr(*key, "incoming.*", "IF(stored IS NULL, 'insert', 'update') AS change_type")
+        .agg(F.max("incoming").alias("incoming"), F.max("stored").alias("stored"))
+        .where(is_new | (F.col("incoming") > F.col("stored")))
+        .select(*key, "incoming.*", F.when(is_new, INSERT).otherwise(UPDATE).alias("change_type"))
     )
 
 
+def as_inserts(source: DataFrame) -> DataFrame:
+    """Rows whose keys are known to be new, with that `change_type`."""
+    return source.withColumn("change_type", F.lit(INSERT))
+
+
 def with_change_type(source: DataFrame, target: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
-    """Every source row with a `change_type`: `update` if the target has its key, else `insert`."""
-    known = target.selectExpr(*key, "'update' AS change_type").distinct()
-    return join_null_safe(source.drop("change_type"), known, key, "left").fillna({"change_type": "insert"})
+    """Every source row with a `change_type`: an update if the target has its key, else an insert."""
+    known = target.select(*key).distinct().withColumn("change_type", F.lit(UPDATE))
+    return join_null_safe(source.drop("change_type"), known, key, "left").fillna({"change_type": INSERT})
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
@@ -107,16 +115,16 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: Sequence[str] = PI
     stay (`kept`). Nothing is deleted, so a key that the target repeats stays repeated. There is no full outer join
     here, because Spark can neither broadcast a small side into one nor split a hot key within it.
     """
-    updates, inserts = (changes.where(f"change_type = '{kind}'").drop("change_type") for kind in ("update", "insert"))
+    updates, inserts = (changes.where(F.col("change_type") == kind).drop("change_type") for kind in (UPDATE, INSERT))
     outcomes = {
-        "kept": join_null_safe(target, updates.selectExpr(*key), key, "left_anti"),
-        "updated": join_null_safe(target.selectExpr(*key), updates, key),
+        "kept": join_null_safe(target, updates.select(*key), key, "left_anti"),
+        "updated": join_null_safe(target.select(*key), updates, key),
         "inserted": inserts,
     }
-    kept, updated, inserted = (rows.selectExpr("*", f"'{action}' AS merge_action") for action, rows in outcomes.items())
+    kept, updated, inserted = (rows.withColumn("merge_action", F.lit(action)) for action, rows in outcomes.items())
     return kept.unionByName(updated).unionByName(inserted)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
-    """What SQL's MERGE with `UPDATE SET *` and `INSERT *` leaves, for a source with one row per key."""
+    """Merge a source with one row per key into the target, as `apply_changes` describes."""
     return apply_changes(target, with_change_type(source, target, key), key)

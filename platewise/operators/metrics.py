@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.calls import agrees, is_usable, log_loss, log_odds, squared_error
+from platewise.functions.calls import BALL, STRIKE, agrees, count_called, is_usable, log_loss, log_odds, squared_error
 from platewise.functions.readings import COARSE_BANDS, FINE_BANDS, band
-from platewise.functions.sql_text import literal, struct
 from platewise.operators.merging import join_null_safe
 from platewise.session import broadcast_if_small, materialize
 
 _PER_ROW_METRICS = {"log_loss": log_loss, "brier": squared_error, "accuracy": agrees}
 
-# Bins per unit of log-odds for the AUC estimate.
+# Bins per unit of log-odds for the AUC estimate, and the log-odds that stand for a probability of exactly 1.
 _APPROX_AUC_BINS = 64
+_CERTAIN = 750.0
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -24,128 +24,146 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 def losses(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group, `examples` and the unweighted `log_loss`, `brier` score and `accuracy`, in one aggregate."""
-    means = (F.expr(f"avg({metric('is_strike')}) AS {name}") for name, metric in _PER_ROW_METRICS.items())
-    return scores.groupBy(*groups).agg(F.expr("count(*) AS examples"), *means)
+    means = (F.avg(metric()).alias(name) for name, metric in _PER_ROW_METRICS.items())
+    return scores.groupBy(*groups).agg(F.count("*").alias("examples"), *means)
+
+
+def _class_counts() -> list[Column]:
+    return [count_called(STRIKE).alias("positives"), count_called(BALL).alias("negatives")]
 
 
 def score_counts(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """`positives` and `negatives` per group and distinct probability. However heavy a tie is, it becomes one row."""
-    return scores.groupBy(*groups, "strike_probability").agg(
-        F.expr("count_if(is_strike = 1) AS positives"), F.expr("count_if(is_strike = 0) AS negatives")
-    )
+    return scores.groupBy(*groups, "strike_probability").agg(*_class_counts())
+
+
+def _pairs_with(negatives: Column) -> Column:
+    """The pairs that a row's `positives` form. Exact decimals, as pairs outgrow 64 bits and equal scores must tie."""
+    return F.col("positives").cast("decimal(18)") * negatives
 
 
 def _join_runs(runs: DataFrame, scope: Sequence[str], order: str, sums: Sequence[str] = ()) -> DataFrame:
     """Merge adjacent runs of scores into one per `scope`.
 
-    `half_wins` counts 2 for each positive above a negative and 1 for each tie. It is an exact decimal, since pairs
-    outgrow 64 bits and equal scores must give equal results.
+    `half_wins` counts 2 for each positive above a negative and 1 for each tie. To those within each run are added
+    the wins of its positives over the negatives of all lower runs.
     """
-    partition = f"PARTITION BY {', '.join(scope)}" if scope else ""
-    lower = f"sum(negatives) OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - negatives"
+    lower_runs = Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    lower_negatives = F.zeroifnull(F.sum("negatives").over(lower_runs))
     return (
-        runs.selectExpr("*", f"{lower} AS lower_negatives")
+        runs.withColumn("half_wins", F.col("half_wins") + _pairs_with(2 * lower_negatives))
         .groupBy(*scope)
-        .agg(
-            F.expr("sum(half_wins + cast(2 * positives AS decimal(18)) * lower_negatives) AS half_wins"),
-            *(F.expr(f"sum({column}) AS {column}") for column in ("positives", "negatives", *sums)),
-        )
+        .agg(*(F.sum(column).alias(column) for column in ("half_wins", "positives", "negatives", *sums)))
     )
 
 
-def _share_of_pairs(half_pairs: str) -> str:
-    return f"try_divide(double({half_pairs}), 2D * positives * negatives)"
+def _share_of_pairs(half_pairs: Column) -> Column:
+    return F.try_divide(half_pairs.cast("double"), 2.0 * F.col("positives") * F.col("negatives"))
 
 
-def evaluate(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group: `examples`, `positives`, `negatives`, the exact `auc`, `log_loss`, `brier` and `accuracy`.
+def _with_auc(counts: DataFrame, groups: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """Reduce `score_counts` to one row per group with the class sizes, the totals of `sums` and the `auc`.
 
-    The AUC is the share of positive-negative pairs in the right order, ties counting one half, and null if a class
-    is empty. Scores are ranked within fine bands, then bands within coarse bands, then those within the group, so no
-    window grows with the data. The input is read once.
+    Scores are ranked within fine bands, then bands within coarse bands, then those within the group, so no window
+    grows with the data.
     """
-    totals = list(_PER_ROW_METRICS)
-    runs = score_counts(scores, groups).selectExpr(
-        "*",
-        f"{band('strike_probability', COARSE_BANDS)} AS coarse_band",
-        f"{band('strike_probability', FINE_BANDS)} AS fine_band",
-        "cast(positives AS decimal(18)) * negatives AS half_wins",
-        *(f"positives * {cost('1')} + negatives * {cost('0')} AS {name}" for name, cost in _PER_ROW_METRICS.items()),
+    runs = counts.withColumns(
+        {
+            "coarse_band": band("strike_probability", COARSE_BANDS),
+            "fine_band": band("strike_probability", FINE_BANDS),
+            "half_wins": _pairs_with(F.col("negatives")),
+        }
     )
-    runs = _join_runs(runs, [*groups, "coarse_band", "fine_band"], "strike_probability", totals)
-    runs = _join_runs(runs, [*groups, "coarse_band"], "fine_band", totals)
-    return _join_runs(runs, groups, "coarse_band", totals).selectExpr(
+    runs = _join_runs(runs, [*groups, "coarse_band", "fine_band"], "strike_probability", sums)
+    runs = _join_runs(runs, [*groups, "coarse_band"], "fine_band", sums)
+    runs = _join_runs(runs, groups, "coarse_band", sums)
+    return runs.withColumn("auc", _share_of_pairs(F.col("half_wins"))).drop("half_wins")
+
+
+def roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, `positives`, `negatives` and the exact `auc`.
+
+    That is the share of positive-negative pairs in the right order, ties counting one half; null if a class is empty.
+    """
+    return _with_auc(score_counts(scores, groups), groups)
+
+
+def evaluate(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The columns of both `roc_auc` and `losses`, from a single pass over scores that may be costly to compute."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    totals = {
+        name: positives * metric(F.lit(STRIKE)) + negatives * metric(F.lit(BALL))
+        for name, metric in _PER_ROW_METRICS.items()
+    }
+    summary = _with_auc(score_counts(scores, groups).withColumns(totals), groups, list(totals))
+    examples = positives + negatives
+    return summary.withColumns({"examples": examples, **{name: F.col(name) / examples for name in totals}})
+
+
+def _auc_from_histogram(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Bounds on the AUC from bins of log-odds, which order all pairs but those with unequal scores in one bin."""
+    probability = F.col("strike_probability")
+    position = F.when(probability == 0, -_CERTAIN).when(probability == 1, _CERTAIN).otherwise(log_odds(probability))
+    half_wins, open_pairs = F.col("half_wins"), F.col("open_pairs")
+    bins = (
+        scores.groupBy(*groups, F.floor(position * _APPROX_AUC_BINS).alias("bin"))
+        .agg(*_class_counts(), (F.min(probability) < F.max(probability)).alias("mixed"))
+        .withColumn("half_wins", _pairs_with(F.col("negatives")))
+        .withColumn("open_pairs", F.when(F.col("mixed"), half_wins).otherwise(0))
+    )
+    return _join_runs(bins, groups, "bin", ["open_pairs"]).select(
         *groups,
-        "positives + negatives AS examples",
         "positives",
         "negatives",
-        f"{_share_of_pairs('half_wins')} AS auc",
-        *(f"{name} / (positives + negatives) AS {name}" for name in totals),
+        _share_of_pairs(half_wins).alias("approx_auc"),
+        _share_of_pairs(half_wins - open_pairs).alias("auc_low"),
+        _share_of_pairs(half_wins + open_pairs).alias("auc_high"),
     )
 
 
-def roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group, `positives`, `negatives` and the exact `auc` of `evaluate`."""
-    return evaluate(scores, groups).select(*groups, "positives", "negatives", "auc")
-
-
 def approx_roc_auc(scores: DataFrame, groups: Sequence[str], max_width: float = 0.005) -> DataFrame:
     """Per group, `approx_auc` between sure bounds `auc_low` and `auc_high` that are at most `max_width` apart.
 
-    One histogram over the log-odds orders all pairs but those that share a bin, so only bin counts are shuffled.
-    A group so crowded that too many pairs stay open gets its exact AUC instead.
+    Only the counts of one histogram are shuffled. A group so crowded that its bounds stay too far apart gets its
+    exact AUC instead.
     """
-    position = f"CASE strike_probability WHEN 0 THEN -750D WHEN 1 THEN 750D ELSE {log_odds('strike_probability')} END"
-    bins = (
-        scores.groupBy(*groups, F.expr(f"floor({position} * {_APPROX_AUC_BINS}) AS bin"))
-        .agg(
-            F.expr("count_if(is_strike = 1) AS positives"),
-            F.expr("count_if(is_strike = 0) AS negatives"),
-            F.expr("min(strike_probability) < max(strike_probability) AS mixed"),
-        )
-        .selectExpr("*", "cast(positives AS decimal(18)) * negatives AS half_wins")
-        .selectExpr("*", "IF(mixed, half_wins, 0) AS open_pairs")
-    )
-    estimates = materialize(
-        _join_runs(bins, groups, "bin", ["open_pairs"]).selectExpr(
-            *groups,
-            "positives",
-            "negatives",
-            f"{_share_of_pairs('half_wins')} AS approx_auc",
-            f"{_share_of_pairs('half_wins - open_pairs')} AS auc_low",
-            f"{_share_of_pairs('half_wins + open_pairs')} AS auc_high",
-        )
-    )
-    too_wide = f"coalesce(auc_high - auc_low > {literal(max_width)}, false)"
+    estimates = materialize(_auc_from_histogram(scores, groups))
+    too_wide = F.zeroifnull(F.col("auc_high") - F.col("auc_low")) > max_width
     crowded = estimates.where(too_wide).select(*groups)
     crowded_count = crowded.count()
     if not crowded_count:
         return estimates
     exact = roc_auc(join_null_safe(scores, broadcast_if_small(crowded, crowded_count), groups, "left_semi"), groups)
-    return estimates.where(f"NOT {too_wide}").unionByName(
-        exact.selectExpr(*groups, "positives", "negatives", "auc AS approx_auc", "auc AS auc_low", "auc AS auc_high")
-    )
+    without_slack = exact.withColumns(dict.fromkeys(("approx_auc", "auc_low", "auc_high"), F.col("auc"))).drop("auc")
+    return estimates.where(~too_wide).unionByName(without_slack)
 
 
 def threshold_sweep(scores: DataFrame, groups: Sequence[str], step_percent: int = 5) -> DataFrame:
     """Per group and `cut_percent` from 0 to 100, the confusion counts and accuracy with that strike threshold.
 
-    Rows are counted by the highest cut that they reach; only those counts are repeated per cut.
+    Rows are counted by the highest whole percent that they reach; only those counts are repeated per cut. Multiplying
+    by 100 can be off in the last digit, so the nearest percent is checked by the same division that defines a cut.
     """
-    cuts = range(0, 101, step_percent)
-    highest_cut = " ".join(f"WHEN strike_probability >= {literal(cut / 100)} THEN {cut}" for cut in reversed(cuts))
-    outcomes = {"true_strikes": (">=", 1), "false_strikes": (">=", 0), "true_balls": ("<", 0), "false_balls": ("<", 1)}
-    counts = (
-        F.expr(f"sum(IF(highest_cut {side} cut_percent AND is_strike = {label}, examples, 0)) AS {name}")
-        for name, (side, label) in outcomes.items()
-    )
+    probability, examples = F.col("strike_probability"), F.col("examples")
+    nearest = F.rint(probability * 100)
+    reached = F.when(probability >= nearest / 100, nearest).otherwise(nearest - 1)
+    says_strike, is_strike = F.col("reached") >= F.col("cut_percent"), F.col("is_strike") == STRIKE
+
+    def count_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, examples)))
+
     return (
-        scores.groupBy(*groups, "is_strike", F.expr(f"CASE {highest_cut} END AS highest_cut"))
-        .agg(F.expr("count(*) AS examples"))
-        .selectExpr("*", f"explode(sequence(0, 100, {step_percent})) AS cut_percent")
+        scores.groupBy(*groups, "is_strike", reached.alias("reached"))
+        .agg(F.count("*").alias("examples"))
+        .withColumn("cut_percent", F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(step_percent))))
         .groupBy(*groups, "cut_percent")
-        .agg(*counts)
-        .selectExpr("*", f"(true_strikes + true_balls) / ({' + '.join(outcomes)}) AS accuracy")
+        .agg(
+            count_where(says_strike & is_strike).alias("true_strikes"),
+            count_where(says_strike & ~is_strike).alias("false_strikes"),
+            count_where(~says_strike & ~is_strike).alias("true_balls"),
+            count_where(~says_strike & is_strike).alias("false_balls"),
+            (count_where(says_strike == is_strike) / F.sum(examples)).alias("accuracy"),
+        )
     )
 
 
@@ -154,14 +172,14 @@ def best_trial(trials: DataFrame, scores: DataFrame) -> DataFrame:
 
     The lowest `trial_no` wins a tie. Trials without an AUC do not compete.
     """
-    details = [column for column in trials.columns if column != "study_id"]
+    details = F.struct(*(column for column in trials.columns if column != "study_id"))
     return (
-        trials.join(roc_auc(scores, ["trial_id"]).where("auc IS NOT NULL"), "trial_id")
+        trials.join(roc_auc(scores, ["trial_id"]).where(F.isnotnull("auc")), "trial_id")
         .groupBy("study_id")
         .agg(
-            F.expr(f"min_by({struct(details)}, struct(-auc, trial_no, trial_id)) AS winner"),
-            F.expr("max(auc) AS best_test_auc"),
-            F.expr("count(*) AS trials_compared"),
+            F.min_by(details, F.struct(F.negative("auc"), "trial_no", "trial_id")).alias("winner"),
+            F.max("auc").alias("best_test_auc"),
+            F.count("*").alias("trials_compared"),
         )
         .select("study_id", "winner.*", "best_test_auc", "trials_compared")
     )

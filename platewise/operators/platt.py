@@ -5,14 +5,17 @@ penalty so that the minimum is finite even with a single class. All groups take
 a step is one aggregate over the scores, and the search state is a table with one row per group.
 """
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.errors import PlatewiseError
-from platewise.functions.calls import clipped, log_odds, sigmoid
-from platewise.functions.sql_text import literal
+from platewise.functions.calls import STRIKE, log_odds, sigmoid
+from platewise.functions.columns import clamp
 from platewise.operators.merging import join_null_safe
 from platewise.session import broadcast_if_small, materialize
 
@@ -56,80 +59,66 @@ def _first_estimates(points: DataFrame, group: str, bins: int) -> DataFrame:
         return pa.table({group: histogram[group][:1], "slope": [slope], "intercept": [intercept]})
 
     return (
-        points.groupBy(group, "is_strike", F.expr(f"floor(x * {bins}) AS bin"))
-        .agg(F.expr("avg(x) AS x"), F.expr("count(*) AS weight"))
+        points.groupBy(group, "is_strike", F.floor(F.col("x") * bins))
+        .agg(F.avg("x").alias("x"), F.count("*").alias("weight"))
+        .select(group, "is_strike", "x", "weight")
         .groupBy(group)
         .applyInArrow(fit, f"{group} {dict(points.dtypes)[group]}, slope double, intercept double")
     )
 
 
-def _loss(margin: str) -> str:
-    against_label = f"IF(is_strike = 1, -({margin}), {margin})"
-    return f"(greatest({against_label}, 0D) + log1p(exp(-abs({margin}))))"
-
-
-def _newton_step(points: DataFrame, state: DataFrame, group: str) -> DataFrame:
-    """Measure every group at its current point and move on: forward if the objective fell, else half-way back."""
-    measured = (
-        join_null_safe(points, state, [group])
-        .selectExpr("*", "slope * x + intercept AS margin")
-        .selectExpr("*", f"{sigmoid('margin')} AS q")
-        .groupBy(*state.columns)
-        .agg(
-            F.expr("count(*) AS examples"),
-            F.expr(f"avg({_loss('x')}) AS log_loss_before"),
-            F.expr(f"avg({_loss('margin')}) AS log_loss_after"),
-            F.expr("sum((q - is_strike) * x) + slope - 1 AS g_slope"),
-            F.expr("sum(q - is_strike) + intercept AS g_intercept"),
-            F.expr("sum(q * (1 - q) * x * x) + 1 AS h_slope"),
-            F.expr("sum(q * (1 - q) * x) AS h_mixed"),
-            F.expr("sum(q * (1 - q)) + 1 AS h_intercept"),
-        )
-    )
-    determinant = "(h_slope * h_intercept - h_mixed * h_mixed)"
-    judged = measured.selectExpr(
-        "*",
-        "examples * log_loss_after + (pow(slope - 1, 2) + pow(intercept, 2)) / 2 AS objective",
-        f"objective <= best_objective * {literal(1 + _LOSS_NOISE)} AS fell",
-        f"(h_mixed * g_intercept - h_intercept * g_slope) / {determinant} AS newton_slope",
-        f"(h_mixed * g_slope - h_slope * g_intercept) / {determinant} AS newton_intercept",
-        f"hypot(newton_slope, newton_intercept) < {literal(_TOLERANCE)} * (1 + hypot(slope, intercept)) AS done",
-    )
-    moves = [
-        move
-        for name in ("slope", "intercept")
-        for move in (
-            f"{name} + CASE WHEN done THEN 0 WHEN fell THEN newton_{name} ELSE -step_{name} / 2 END AS {name}",
-            f"IF(fell, newton_{name}, step_{name} / 2) AS step_{name}",
-        )
+def _loss(margin: Column) -> Column:
+    """The log loss of a margin, in a form that cannot overflow."""
+    against_label = F.when(F.col("is_strike") == STRIKE, -margin).otherwise(margin)
+    return F.greatest(against_label, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+
+
+def _measurements() -> list[Column]:
+    """Aggregates over a group's points at its current estimate: the losses, the objective and the Newton step."""
+    x, slope, intercept = F.col("x"), F.col("slope"), F.col("intercept")
+    margin = slope * x + intercept
+    fitted, loss = sigmoid(margin), _loss(margin)
+    error, variance = fitted - F.col("is_strike"), fitted * (1 - fitted)
+    g_slope, g_intercept = F.sum(error * x) + slope - 1, F.sum(error) + intercept
+    h_slope, h_mixed, h_intercept = F.sum(variance * x * x) + 1, F.sum(variance * x), F.sum(variance) + 1
+    determinant = h_slope * h_intercept - h_mixed * h_mixed
+    return [
+        F.count("*").alias("examples"),
+        F.avg(_loss(x)).alias("log_loss_before"),
+        F.avg(loss).alias("log_loss_after"),
+        (F.sum(loss) + F.hypot(slope - 1, intercept) ** 2 / 2).alias("objective"),
+        ((h_mixed * g_intercept - h_intercept * g_slope) / determinant).alias("newton_slope"),
+        ((h_mixed * g_slope - h_slope * g_intercept) / determinant).alias("newton_intercept"),
     ]
-    return judged.selectExpr(
-        group,
-        *moves,
-        "IF(fell, objective, best_objective) AS best_objective",
-        "done",
-        "examples",
-        "log_loss_before",
-        "log_loss_after",
-    )
+
+
+def _moves() -> dict[str, Column]:
+    """The next state of a measured group: at rest if `done`, forward if the objective fell, else half-way back."""
+    done = F.hypot("newton_slope", "newton_intercept") < _TOLERANCE * (1 + F.hypot("slope", "intercept"))
+    fell = F.col("objective") <= F.col("best_objective") * (1 + _LOSS_NOISE)
+    moves = {"done": done, "best_objective": F.when(fell, F.col("objective")).otherwise(F.col("best_objective"))}
+    for name in ("slope", "intercept"):
+        forward, half_step = F.col(f"newton_{name}"), F.col(f"step_{name}") / 2
+        moves[name] = F.col(name) + F.when(done, 0.0).when(fell, forward).otherwise(-half_step)
+        moves[f"step_{name}"] = F.when(fell, forward).otherwise(half_step)
+    return moves
 
 
 def sigmoid_recalibration(scores: DataFrame, group: str, start_bins: int = START_BINS) -> DataFrame:
     """Per group: `examples`, the best `slope` and `intercept`, and the mean log loss before and after applying them."""
-    x = log_odds(clipped("strike_probability", PROBABILITY_CLIP))
-    points = scores.selectExpr(group, "is_strike", f"{x} AS x")
-    state = materialize(
-        _first_estimates(points, group, start_bins).selectExpr(
-            "*", "0D AS step_slope", "0D AS step_intercept", "double('Infinity') AS best_objective"
-        )
-    )
-    open_groups = state.count()
-    fitted = None
+    x = log_odds(clamp("strike_probability", PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
+    points = scores.select(group, "is_strike", x.alias("x"))
+    at_rest = {"step_slope": F.lit(0.0), "step_intercept": F.lit(0.0), "best_objective": F.lit(math.inf)}
+    state = materialize(_first_estimates(points, group, start_bins).withColumns(at_rest))
+    measurements, moves = _measurements(), _moves()
+    finished, open_groups = [], state.count()
     for _ in range(_MAX_STEPS):
-        stepped = materialize(_newton_step(points, broadcast_if_small(state, open_groups), group))
-        fitted = stepped.where("done") if fitted is None else fitted.unionByName(stepped.where("done"))
-        state = stepped.where("NOT done").select(*state.columns)
+        placed = join_null_safe(points, broadcast_if_small(state, open_groups), [group])
+        stepped = materialize(placed.groupBy(*state.columns).agg(*measurements).withColumns(moves))
+        finished.append(stepped.where("done"))
+        state = stepped.where(~F.col("done")).select(*state.columns)
         open_groups = state.count()
         if not open_groups:
-            return fitted.select(group, "examples", "slope", "intercept", "log_loss_before", "log_loss_after")
+            fits = reduce(DataFrame.unionByName, finished)
+            return fits.select(group, "examples", "slope", "intercept", "log_loss_before", "log_loss_after")
     raise PlatewiseError(f"Recalibration of {open_groups} groups did not converge in {_MAX_STEPS} steps.")

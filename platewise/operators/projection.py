@@ -2,33 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from platewise.functions.cells import fails_to_parse, parse, parse_strict
+from platewise.functions.cells import fails_to_parse, parse, parse_double, parse_int, parse_strict
 from platewise.functions.payload import payload_json, payload_map, payload_struct, payload_variant
-from platewise.functions.sql_text import literal
 from platewise.schema import LINEAGE, PITCH_FIELDS, Field, fields_for
 
 
-def payload_type(bronze: DataFrame) -> str:
-    """`variant` for stored bronze and `string` for an export."""
-    return bronze.schema["data"].dataType.typeName()
-
-
 def cell_texts(bronze: DataFrame, fields: Sequence[Field], carry: Sequence[str] = ()) -> DataFrame:
     """The unchanged text of each field under its silver column name, beside the `carry` columns.
 
     The payload is decoded inside a generator. Spark would otherwise push later filters below the projection and
     decode it again for every mention of a field.
     """
-    cells = payload_struct("data", payload_type(bronze), [field.header for field in fields])
-    names = ", ".join(field.column for field in fields)
-    return bronze.selectExpr(f"inline(array({cells})) AS ({names})", *carry)
+    cells = payload_struct(bronze, [field.header for field in fields])
+    return bronze.select(F.inline(F.array(cells)).alias(*(field.column for field in fields)), *carry)
 
 
 def payload_entries(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per key of each payload, as `header` and `cell_text`, beside the `carry` columns."""
-    return bronze.selectExpr(f"explode({payload_map('data', payload_type(bronze))}) AS (header, cell_text)", *carry)
+    return bronze.select(F.explode(payload_map(bronze)).alias("header", "cell_text"), *carry)
 
 
 def typed_projection(bronze: DataFrame, fields: Sequence[Field] = PITCH_FIELDS, strict: bool = False) -> DataFrame:
@@ -38,21 +32,19 @@ def typed_projection(bronze: DataFrame, fields: Sequence[Field] = PITCH_FIELDS,
     and value. `date_rejected` marks records whose date is filled in but unreadable; `fields` must include the date.
     """
 
-    def typed(field: Field) -> str:
+    def typed(field: Field) -> Column:
         if strict:
-            return parse_strict(field.column, field.type, f"concat(file_path, ', ', {literal(field.header)})")
-        return parse(field.column, field.type)
+            return parse_strict(F.col(field.column), field.type, F.concat_ws(", ", "file_path", F.lit(field.header)))
+        return parse(F.col(field.column), field.type)
 
-    return cell_texts(bronze, fields, list(LINEAGE)).selectExpr(
-        *(f"{typed(field)} AS {field.column}" for field in fields),
-        *LINEAGE,
-        f"{fails_to_parse('game_date', 'date')} AS date_rejected",
-    )
+    columns = {field.column: typed(field) for field in fields if field.type != "string"}
+    date_rejected = fails_to_parse(F.col("game_date"), "date")
+    return cell_texts(bronze, fields, list(LINEAGE)).withColumns({**columns, "date_rejected": date_rejected})
 
 
 def accepted_records(bronze: DataFrame) -> DataFrame:
     """The typed records that may be merged. One with an unreadable date could overwrite a pitch of another game."""
-    return typed_projection(bronze).where("NOT date_rejected").drop("date_rejected")
+    return typed_projection(bronze).where(~F.col("date_rejected")).drop("date_rejected")
 
 
 def date_texts(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -64,25 +56,25 @@ def rejected_records(bronze: DataFrame) -> DataFrame:
     """The records that `accepted_records` leaves out, still raw, with the offending `date_text`."""
     return (
         date_texts(bronze, ["data", *LINEAGE])
-        .where(fails_to_parse("date_text", "date"))
-        .selectExpr(f"{payload_variant('data', payload_type(bronze))} AS data", "date_text", *LINEAGE)
+        .where(fails_to_parse(F.col("date_text"), "date"))
+        .select(payload_variant(bronze).alias("data"), "date_text", *LINEAGE)
     )
 
 
 def bronze_preview(bronze: DataFrame, rows: int = 20) -> DataFrame:
     """The most recently loaded records with a few fields pulled out, and a flag on numbers that cannot be read."""
-    text = "data" if payload_type(bronze) == "string" else payload_json("data", "variant")
     latest = (
-        bronze.selectExpr("file_name", "last_update_time", f"{text} AS data")
-        .orderBy(["last_update_time", "file_name", "data"], ascending=[False, True, True])
+        bronze.select("file_name", "last_update_time", payload_json(bronze).alias("data"))
+        .orderBy(F.desc("last_update_time"), "file_name", "data")
         .limit(rows)
     )
     shown = fields_for(["pitch_no", "game_date", "pitcher_team", "rel_speed"])
-    return cell_texts(latest, shown, latest.columns).selectExpr(
-        f"{parse('pitch_no', 'int')} AS pitch_no",
+    pitch_no, speed = F.col("pitch_no"), F.col("rel_speed")
+    return cell_texts(latest, shown, latest.columns).select(
+        parse_int(pitch_no).alias("pitch_no"),
         "game_date",
         "pitcher_team",
-        f"{parse('rel_speed', 'double')} AS release_speed",
-        f"{fails_to_parse('pitch_no', 'int')} OR {fails_to_parse('rel_speed', 'double')} AS cast_failed",
+        parse_double(speed).alias("release_speed"),
+        (fails_to_parse(pitch_no, "int") | fails_to_parse(speed, "double")).alias("cast_failed"),
         *latest.columns,
     )

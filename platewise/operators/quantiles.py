@@ -6,12 +6,13 @@ The input is read twice, or three times if a band is crowded, so cache it if it
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.readings import COARSE_BANDS, FINE_BANDS, band
-from platewise.functions.sql_text import array
 from platewise.operators.merging import join_null_safe
 from platewise.session import broadcast_if_small, materialize
 
@@ -21,62 +22,54 @@ DECILES = 10
 MAX_SORTED_ROWS = 2_000_000
 
 
-def _holds(rank: str) -> str:
-    return f"(({rank}) >= below AND ({rank}) < below + members)"
+def _histogram(values: DataFrame, groups: Sequence[str], step: Column) -> DataFrame:
+    """Per group and value of `step`, which must preserve order: the group's size `n` and the ranks that it covers.
 
-
-def _ranked_steps(values: DataFrame, groups: Sequence[str], step: str) -> DataFrame:
-    """Count values per `step`, an order-preserving expression, and give each count the number of values below it.
-
-    Values that were already narrowed to bands carry their group's size `n` and their band's `below`.
+    They run from `below` up to, but not including, `through`. Values that were already narrowed to bands bring their
+    group's `n` and their band's `below` with them.
     """
     narrowed = "below" in values.columns
     scope = [*groups, "n", "below"] if narrowed else list(groups)
-    within_scope = f"PARTITION BY {', '.join(scope)}"
-    earlier = f"sum(members) OVER ({within_scope} ORDER BY step ROWS UNBOUNDED PRECEDING) - members"
+    whole_scope = Window.partitionBy(*scope)
+    so_far = F.sum("members").over(whole_scope.orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
+    size, through = (F.col("n"), so_far + F.col("below")) if narrowed else (F.sum("members").over(whole_scope), so_far)
     return (
-        values.groupBy(*scope, F.expr(f"{step} AS step"))
-        .agg(F.expr("count(*) AS members"))
-        .selectExpr(
-            *groups,
-            "step",
-            "members",
-            "n" if narrowed else f"sum(members) OVER ({within_scope}) AS n",
-            f"{'below' if narrowed else '0'} + {earlier} AS below",
-        )
+        values.groupBy(*scope, step.alias("step"))
+        .agg(F.count("*").alias("members"))
+        .withColumns({"n": size, "through": through})
+        .withColumn("below", F.col("through") - F.col("members"))
     )
 
 
 def values_at_ranks(
-    rows: DataFrame, groups: Sequence[str], value: str, ranks: Sequence[str], max_sorted_rows: int = MAX_SORTED_ROWS
+    rows: DataFrame, groups: Sequence[str], value: str, ranks: Sequence[Column], max_sorted_rows: int = MAX_SORTED_ROWS
 ) -> DataFrame:
     """Per group, its size `n` and the array `picks` of the values at the given zero-based ranks.
 
-    Each rank is a SQL expression over `n` and the group columns. `value` must be neither null nor NaN.
+    Each rank may refer to `n` and the group columns. `value` must be neither null nor NaN.
     """
-    values = rows.selectExpr(*groups, f"{value} AS value")
-    wanted = " OR ".join(map(_holds, ranks))
-    candidates = values
+    below, through = F.col("below"), F.col("through")
+    covers_rank = [(rank >= below) & (rank < through) for rank in ranks]
+    candidates = values = rows.select(*groups, F.col(value).alias("value"))
     for resolution in (COARSE_BANDS, FINE_BANDS):
         step = band("value", resolution)
-        bands = materialize(_ranked_steps(candidates, groups, step).where(wanted))
-        band_count, largest = bands.selectExpr("count(*)", "coalesce(max(members), 0)").first()
-        candidates = join_null_safe(
-            values.selectExpr("*", f"{step} AS step"),
-            broadcast_if_small(bands.drop("members"), band_count),
-            [*groups, "step"],
-        ).drop("step")
+        bands = materialize(_histogram(candidates, groups, step).where(reduce(or_, covers_rank)))
+        band_count, largest = bands.select(F.count("*"), F.zeroifnull(F.max("members"))).first()
+        wanted = broadcast_if_small(bands.drop("members", "through"), band_count)
+        candidates = join_null_safe(values.withColumn("step", step), wanted, [*groups, "step"]).drop("step")
         if largest <= max_sorted_rows:
             break
-    picks = array(f"max(IF({_holds(rank)}, step, NULL))" for rank in ranks)
-    return _ranked_steps(candidates, groups, "value").groupBy(*groups, "n").agg(F.expr(f"{picks} AS picks"))
+    exact = _histogram(candidates, groups, F.col("value"))
+    picks = F.array(*(F.max(F.when(covered, exact["step"])) for covered in covers_rank))
+    return exact.groupBy(*groups, "n").agg(picks.alias("picks"))
 
 
 def medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Per group, `n_values` and `median_value`: the middle value, or the mean of the two middle ones."""
-    return values_at_ranks(rows, groups, value, ["(n - 1) div 2", "n div 2"]).selectExpr(
-        *groups, "n AS n_values", "IF(n % 2 = 1, picks[0], (picks[0] + picks[1]) / 2) AS median_value"
-    )
+    size, lower, upper = F.col("n"), F.get("picks", 0), F.get("picks", 1)
+    median = F.when(size % 2 == 1, lower).otherwise((lower + upper) / 2)
+    middles = values_at_ranks(rows, groups, value, [F.floor((size - 1) / 2), F.floor(size / 2)])
+    return middles.select(*groups, size.alias("n_values"), median.alias("median_value"))
 
 
 def quantile_edges(rows: DataFrame, groups: Sequence[str], value: str, bins: int = DECILES) -> DataFrame:
@@ -85,13 +78,14 @@ def quantile_edges(rows: DataFrame, groups: Sequence[str], value: str, bins: int
     An edge is the value at or just below the interpolated quantile. No value lies between the two, so the bins are
     the same and no rounding is involved.
     """
-    ranks = [f"{k} * (n - 1) div {bins}" for k in range(1, bins)]
-    return values_at_ranks(rows, groups, value, ranks).selectExpr(*groups, "picks AS edges")
+    last_rank = F.col("n") - 1
+    ranks = [F.floor(k * last_rank / bins) for k in range(1, bins)]
+    return values_at_ranks(rows, groups, value, ranks).drop("n").withColumnRenamed("picks", "edges")
 
 
 def approx_quantile_edges(
     rows: DataFrame, groups: Sequence[str], value: str, bins: int = DECILES, rank_error: float = 1e-4
 ) -> DataFrame:
     """Like `quantile_edges`, from a mergeable sketch in a single pass."""
-    shares = array(f"{k}D / {bins}" for k in range(1, bins))
-    return rows.groupBy(*groups).agg(F.expr(f"percentile_approx({value}, {shares}, {round(1 / rank_error)}) AS edges"))
+    shares = [k / bins for k in range(1, bins)]
+    return rows.groupBy(*groups).agg(F.percentile_approx(value, shares, round(1 / rank_error)).alias("edges"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.calls import LOG_LOSS_CLIP, STRIKE_THRESHOLD, actual_label, sigmoid, threshold_predict
-from platewise.functions.sql_text import literal, rows_of, struct
+from platewise.functions.columns import unzip
 from platewise.models.ensemble import TreeEnsemble, feature_matrix
 from platewise.schema import FEATURES, GOLD, SCORED_FROM
 
@@ -29,7 +29,7 @@ def margin(model: TreeEnsemble) -> Column:
 
 
 def _with_probability(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{sigmoid('margin')} AS strike_probability")
+    return rows.withColumn("strike_probability", sigmoid("margin"))
 
 
 def predict_proba(pitches: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -42,11 +42,11 @@ def predict_with_each(
 ) -> DataFrame:
     """One row per pitch and model, in one pass: `carry`, the model's key as `name`, `margin`, `strike_probability`."""
     if not models:
-        return _with_probability(pitches.selectExpr(*carry, f"'' AS {name}", "0D AS margin").where("false"))
+        return predict_with_each(pitches, {"": TreeEnsemble.constant()}, name, carry).limit(0)
     columns = {model: f"margin_{position}" for position, model in enumerate(models.values())}
     scored = pitches.withColumns({column: margin(model) for model, column in columns.items()})
-    per_model = rows_of([name, "margin"], [(literal(key), columns[model]) for key, model in models.items()])
-    return _with_probability(scored.selectExpr(*carry, per_model))
+    per_model = unzip(**{name: F.lit(list(models)), "margin": F.array([columns[model] for model in models.values()])})
+    return _with_probability(scored.select(*carry, per_model))
 
 
 def predict_with_chosen(pitches: DataFrame, models: Mapping[int, TreeEnsemble], choice: str) -> DataFrame:
@@ -67,21 +67,19 @@ def predict_with_chosen(pitches: DataFrame, models: Mapping[int, TreeEnsemble],
 
 def with_calls(scored: DataFrame) -> DataFrame:
     """Add the model's call, `predicted_is_strike`, and the umpire's, `actual_is_strike`, which is null for swings."""
-    return scored.withColumns(
-        {"predicted_is_strike": F.expr(threshold_predict()), "actual_is_strike": F.expr(actual_label())}
-    )
+    return scored.withColumns({"predicted_is_strike": threshold_predict(), "actual_is_strike": actual_label()})
 
 
-def gold_projection(scored: DataFrame, model_version: str, scored_at: datetime) -> DataFrame:
-    """Scored silver rows as gold stores them; `model_version` is a SQL expression.
+def gold_projection(scored: DataFrame, model_version: Column, scored_at: datetime) -> DataFrame:
+    """Scored silver rows as gold stores them, with their `change_type` if they have one.
 
     `scored_from` keeps the rest of the silver row, which tells a later correction from a row that was sent again.
     """
     change_type = ["change_type"] if "change_type" in scored.columns else []
     return (
         with_calls(scored)
-        .selectExpr("*", f"string({model_version}) AS model_version", f"{literal(scored_at)} AS scored_at")
-        .selectExpr(*GOLD, f"{struct(SCORED_FROM)} AS scored_from", *change_type)
+        .withColumns({"model_version": model_version.cast("string"), "scored_at": F.lit(scored_at)})
+        .select(*GOLD, F.struct(*SCORED_FROM).alias("scored_from"), *change_type)
     )
 
 
@@ -104,26 +102,29 @@ def boosting_curve(examples: DataFrame, model: TreeEnsemble) -> DataFrame:
             yield pa.RecordBatch.from_pylist(sums)
 
     return (
-        examples.selectExpr("is_strike", *FEATURES)
+        examples.select("is_strike", *FEATURES)
         .mapInArrow(stage_sums, "trees bigint, pitches bigint, loss double, agreed bigint")
-        .groupBy(F.expr("int(trees) AS trees"))
-        .agg(F.expr("sum(loss) / sum(pitches) AS log_loss"), F.expr("sum(agreed) / sum(pitches) AS accuracy"))
+        .groupBy(F.col("trees").cast("int").alias("trees"))
+        .agg(
+            (F.sum("loss") / F.sum("pitches")).alias("log_loss"),
+            (F.sum("agreed") / F.sum("pitches")).alias("accuracy"),
+        )
     )
 
 
 def promotion_impact(pitches: DataFrame, prod: TreeEnsemble, challenger: TreeEnsemble) -> DataFrame:
     """Pitches counted by prod's call, the challenger's and the umpire's, with how far the probability would move."""
-    before, after = sigmoid("prod_margin"), sigmoid("challenger_margin")
+    change = F.abs(F.col("after") - F.col("before"))
     return (
-        pitches.withColumns({"prod_margin": margin(prod), "challenger_margin": margin(challenger)})
+        pitches.withColumns({"before": sigmoid(margin(prod)), "after": sigmoid(margin(challenger))})
         .groupBy(
-            F.expr(f"{threshold_predict(before)} AS prod_is_strike"),
-            F.expr(f"{threshold_predict(after)} AS challenger_is_strike"),
-            F.expr(f"{actual_label()} AS actual_is_strike"),
+            threshold_predict("before").alias("prod_is_strike"),
+            threshold_predict("after").alias("challenger_is_strike"),
+            actual_label().alias("actual_is_strike"),
         )
         .agg(
-            F.expr("count(*) AS pitches"),
-            F.expr(f"avg(abs({after} - {before})) AS mean_abs_change"),
-            F.expr(f"max(abs({after} - {before})) AS max_abs_change"),
+            F.count("*").alias("pitches"),
+            F.avg(change).alias("mean_abs_change"),
+            F.max(change).alias("max_abs_change"),
         )
     )

@@ -4,18 +4,19 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import fingerprint, literal, lookup
+from platewise.functions.calls import BALL, LABELS, STRIKE, count_called
+from platewise.functions.columns import fingerprint, lookup
 from platewise.operators.quantiles import values_at_ranks
 from platewise.schema import PITCH_KEY
 from platewise.session import materialize
 
 DEFAULT_SEED = 42
 HOLDOUT_SHARE = Fraction(1, 4)
-LABELS = (0, 1)
 
 # The copies of one row are numbered in runs of this length, which go to different tasks.
 COPIES_PER_RUN = 100_000
@@ -33,7 +34,7 @@ class Split:
 
     def part(self, name: str) -> DataFrame:
         """The rows of one part."""
-        return self.rows.where(f"split = {literal(name)}")
+        return self.rows.where(F.col("split") == name)
 
     def size(self, name: str) -> int:
         """The number of rows in one part."""
@@ -42,14 +43,14 @@ class Split:
 
 def count_labels(rows: DataFrame) -> dict[int, int]:
     """Rows per value of `is_strike`."""
-    counts = rows.selectExpr(*(f"count_if(is_strike = {label})" for label in LABELS)).first()
+    counts = rows.agg(*map(count_called, LABELS)).first()
     return dict(zip(LABELS, counts, strict=True))
 
 
 def class_weights(label_counts: Mapping[int, int]) -> dict[int, float] | None:
     """The weights that give strikes the same total as balls, or None if a class is empty."""
-    balls, strikes = label_counts[0], label_counts[1]
-    return {0: 1.0, 1: balls / strikes} if balls and strikes else None
+    balls, strikes = label_counts[BALL], label_counts[STRIKE]
+    return {BALL: 1.0, STRIKE: balls / strikes} if balls and strikes else None
 
 
 def part_sizes(
@@ -79,19 +80,21 @@ def with_draws(rows: DataFrame, seed: int = DEFAULT_SEED, copies_per_run: int =
     Equal rows are counted and then numbered, so each copy draws for itself. Counting happens before the shuffle,
     and a row with very many copies is unfolded by many tasks.
     """
-    columns = rows.columns
-    counted = rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
-    rare = counted.where(f"copies <= {copies_per_run}").selectExpr("*", "0L AS first_copy")
+    columns, copies = rows.columns, F.col("copies")
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+    first_copies = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_run)))
+    rare = counted.where(copies <= copies_per_run).withColumn("first_copy", F.lit(0))
     frequent = (
-        counted.where(f"copies > {copies_per_run}")
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {copies_per_run}L)) AS first_copy")
+        counted.where(copies > copies_per_run)
+        .withColumn("first_copy", first_copies)
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy", *columns)
     )
-    last_copy = f"least(first_copy + {copies_per_run}, copies) - 1"
+    last_copy = F.least(F.col("first_copy") + copies_per_run, copies) - 1
     return (
         rare.unionByName(frequent)
-        .selectExpr(*columns, f"explode(sequence(first_copy, {last_copy})) AS copy_no")
-        .selectExpr(*columns, f"{fingerprint([*columns, 'copy_no'], seed)} AS draw")
+        .withColumn("copy_no", F.explode(F.sequence("first_copy", last_copy)))
+        .withColumn("draw", fingerprint([*columns, "copy_no"], seed))
+        .drop("copies", "first_copy", "copy_no")
     )
 
 
@@ -105,17 +108,15 @@ def stratified_split(
     """
     drawn = materialize(with_draws(examples, seed))
     sizes = part_sizes(count_labels(drawn), holdouts, share)
-    last_ranks = [
-        " + ".join(lookup("is_strike", sizes[name]) for name in holdouts[: position + 1]) + " - 1"
-        for position in range(len(holdouts))
-    ]
+    last_ranks = [taken - 1 for taken in accumulate(lookup("is_strike", sizes[name]) for name in holdouts)]
+    one_row_per_class = values_at_ranks(drawn, ["is_strike"], "draw", last_ranks).collect()
     cases = [
-        f"IF(is_strike = {boundaries.is_strike} AND draw <= {last_draw}L, {literal(name)}, NULL)"
-        for boundaries in values_at_ranks(drawn, ["is_strike"], "draw", last_ranks).collect()
+        F.when((F.col("is_strike") == boundaries.is_strike) & (F.col("draw") <= last_draw), name)
+        for boundaries in one_row_per_class
         for name, last_draw in zip(holdouts, boundaries.picks, strict=True)
         if last_draw is not None
     ]
-    return Split(drawn.selectExpr("*", f"coalesce({', '.join([*cases, literal('train')])}) AS split"), sizes)
+    return Split(drawn.withColumn("split", F.coalesce(*cases, F.lit("train"))), sizes)
 
 
 def stable_holdout_split(rows: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -124,5 +125,5 @@ def stable_holdout_split(rows: DataFrame, share: Fraction = HOLDOUT_SHARE, seed:
     Proportions are only approximate, but a pitch keeps its side as silver grows and is corrected, and nothing is
     shuffled.
     """
-    held_out = f"pmod({fingerprint(PITCH_KEY, seed)}, {share.denominator}) < {share.numerator}"
-    return rows.selectExpr("*", f"IF({held_out}, 'test', 'train') AS split")
+    held_out = F.pmod(fingerprint(PITCH_KEY, seed), F.lit(share.denominator)) < share.numerator
+    return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))

@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.calls import agrees, sigmoid, threshold_predict
+from platewise.functions.calls import STRIKE, agrees, count_called, sigmoid, threshold_predict
 from platewise.functions.readings import is_finite, is_missing
-from platewise.functions.sql_text import literal
 from platewise.functions.zone import GRID_HEIGHT, GRID_POINTS, GRID_SIDE, in_nominal_zone
 from platewise.models.ensemble import TreeEnsemble
 from platewise.operators.features import readings, taken_pitches
@@ -16,8 +15,9 @@ from platewise.operators.quantiles import medians
 from platewise.operators.scoring import margin, predict_proba, predict_with_each
 from platewise.schema import FEATURES
 
-_LOCATION = ("plate_loc_side", "plate_loc_height")
-_HELD_FEATURES = tuple(feature for feature in FEATURES if feature not in _LOCATION)
+_SIDE, _HEIGHT = "plate_loc_side", "plate_loc_height"
+_GRID_POINT = ("side_no", "height_no", _SIDE, _HEIGHT)
+_HELD_FEATURES = [feature for feature in FEATURES if feature not in (_SIDE, _HEIGHT)]
 
 
 def typical_pitch(pitches: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -25,97 +25,92 @@ def typical_pitch(pitches: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     Without groups there is always one row. A feature without readings is null.
     """
-    columns = (f"max(IF(feature = {literal(name)}, median_value, NULL)) AS {name}" for name in _HELD_FEATURES)
     return (
         medians(readings(pitches, groups, _HELD_FEATURES), [*groups, "feature"], "feature_value")
         .groupBy(*groups)
-        .agg(*map(F.expr, columns))
+        .pivot("feature", _HELD_FEATURES)
+        .agg(F.max("median_value"))
     )
 
 
 def across_the_plate(typical: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     """Move each typical pitch to every point of the grid."""
+    numbers = F.sequence(F.lit(0), F.lit(points - 1))
     return (
-        typical.selectExpr("*", f"explode(sequence(0, {points - 1})) AS side_no")
-        .selectExpr("*", f"explode(sequence(0, {points - 1})) AS height_no")
-        .selectExpr(
-            "*",
-            f"{GRID_SIDE.point('side_no', points)} AS plate_loc_side",
-            f"{GRID_HEIGHT.point('height_no', points)} AS plate_loc_height",
-        )
-        .selectExpr("*", f"{in_nominal_zone()} AS in_nominal_zone")
+        typical.withColumn("side_no", F.explode(numbers))
+        .withColumn("height_no", F.explode(numbers))
+        .withColumns({_SIDE: GRID_SIDE.point("side_no", points), _HEIGHT: GRID_HEIGHT.point("height_no", points)})
+        .withColumn("in_nominal_zone", in_nominal_zone())
     )
 
 
 def zone_surface(typical: DataFrame, model: TreeEnsemble, points: int = GRID_POINTS) -> DataFrame:
     """The model's strike probability at every grid point for a `typical_pitch`."""
-    return predict_proba(across_the_plate(typical, points), model).select(
-        "side_no", "height_no", *_LOCATION, "strike_probability", "in_nominal_zone"
-    )
+    scored = predict_proba(across_the_plate(typical, points), model)
+    return scored.select(*_GRID_POINT, "strike_probability", "in_nominal_zone")
 
 
 def zone_shift(typical: DataFrame, prod: TreeEnsemble, challenger: TreeEnsemble) -> DataFrame:
     """Both models' `zone_surface` side by side; `call_change` is 1 where the challenger adds a strike, -1 a ball."""
-    scored = across_the_plate(typical).withColumns({"before": margin(prod), "after": margin(challenger)})
-    return scored.selectExpr(
-        "side_no",
-        "height_no",
-        *_LOCATION,
+    both = across_the_plate(typical).select(
+        *_GRID_POINT,
         "in_nominal_zone",
-        f"{sigmoid('before')} AS prod_probability",
-        f"{sigmoid('after')} AS challenger_probability",
-        f"{threshold_predict('challenger_probability')} - {threshold_predict('prod_probability')} AS call_change",
+        sigmoid(margin(prod)).alias("prod_probability"),
+        sigmoid(margin(challenger)).alias("challenger_probability"),
     )
+    call_change = threshold_predict("challenger_probability") - threshold_predict("prod_probability")
+    return both.withColumn("call_change", call_change)
 
 
 def zone_sizes(examples: DataFrame, models: Mapping[str, TreeEnsemble], group: str) -> DataFrame:
     """Per `model_version` and value of `group`, how much of the grid is a strike for the group's typical pitch."""
-    sizes = examples.groupBy(group).agg(F.expr("count(*) AS taken_pitches"))
+    sizes = examples.groupBy(group).agg(F.count("*").alias("taken_pitches"))
     # Each of these few rows becomes a whole grid per model, so they are dealt out by count rather than by size.
     typical = join_null_safe(sizes, typical_pitch(examples, [group]), [group], "left").repartition(
         examples.sparkSession.sparkContext.defaultParallelism, group
     )
+    says_strike = threshold_predict() == STRIKE
     return (
         predict_with_each(across_the_plate(typical), models, "model_version", [*sizes.columns, "in_nominal_zone"])
         .groupBy("model_version", *sizes.columns)
         .agg(
-            F.expr(f"count_if({threshold_predict()} = 1) AS strike_points"),
-            F.expr(f"count_if({threshold_predict()} = 1 AND in_nominal_zone) AS strike_points_in_zone"),
-            F.expr("avg(strike_probability) AS mean_probability"),
+            F.count_if(says_strike).alias("strike_points"),
+            F.count_if(says_strike & F.col("in_nominal_zone")).alias("strike_points_in_zone"),
+            F.avg("strike_probability").alias("mean_probability"),
         )
     )
 
 
 def observed_strike_zone(gold: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     """Per grid point, the umpires' strike rate on the nearest taken pitches beside their mean stored probability."""
+    side_no, height_no = GRID_SIDE.nearest_point(_SIDE, points), GRID_HEIGHT.nearest_point(_HEIGHT, points)
     return (
         taken_pitches(gold)
-        .where(" AND ".join(map(is_finite, _LOCATION)))
-        .selectExpr(
-            f"{GRID_SIDE.nearest_point('plate_loc_side', points)} AS side",
-            f"{GRID_HEIGHT.nearest_point('plate_loc_height', points)} AS height",
-            "is_strike",
-            "strike_probability",
-        )
-        .where(f"least(side, height) >= 0 AND greatest(side, height) < {points}")
-        .groupBy(F.expr("int(side) AS side_no"), F.expr("int(height) AS height_no"))
+        .where(is_finite(_SIDE) & is_finite(_HEIGHT))
+        .where(side_no.between(0, points - 1) & height_no.between(0, points - 1))
+        .groupBy(side_no.cast("int").alias("side_no"), height_no.cast("int").alias("height_no"))
         .agg(
-            F.expr("count(*) AS pitches"),
-            F.expr("count_if(is_strike = 1) AS called_strikes"),
-            F.expr("avg(is_strike) AS observed_rate"),
-            F.expr("avg(strike_probability) AS mean_probability"),
+            F.count("*").alias("pitches"),
+            count_called(STRIKE).alias("called_strikes"),
+            F.avg("is_strike").alias("observed_rate"),
+            F.avg("strike_probability").alias("mean_probability"),
         )
     )
 
 
 def nominal_zone_agreement(examples: DataFrame, model: TreeEnsemble | None, groups: Sequence[str]) -> DataFrame:
     """Per group, how well the nominal zone and the model, if any, predict the calls on pitches with a location."""
-    located = examples.where(" AND ".join(f"NOT {is_missing(axis)}" for axis in _LOCATION))
-    scored = predict_proba(located, model) if model else located.selectExpr("*", "double(NULL) AS strike_probability")
-    return scored.groupBy(*groups).agg(
-        F.expr("count(*) AS taken_pitches"),
-        F.expr(f"count_if(is_strike = 1 AND NOT {in_nominal_zone()}) AS strikes_outside"),
-        F.expr(f"count_if(is_strike = 0 AND {in_nominal_zone()}) AS balls_inside"),
-        F.expr(f"avg(int(is_strike = int({in_nominal_zone()}))) AS zone_accuracy"),
-        F.expr(f"avg({agrees('is_strike')}) AS model_accuracy"),
+    probability = sigmoid(margin(model)) if model else F.lit(None).cast("double")
+    is_strike, inside = F.col("is_strike") == STRIKE, in_nominal_zone()
+    return (
+        examples.where(~is_missing(_SIDE) & ~is_missing(_HEIGHT))
+        .withColumn("strike_probability", probability)
+        .groupBy(*groups)
+        .agg(
+            F.count("*").alias("taken_pitches"),
+            F.count_if(is_strike & ~inside).alias("strikes_outside"),
+            F.count_if(~is_strike & inside).alias("balls_inside"),
+            F.avg((is_strike == inside).cast("int")).alias("zone_accuracy"),
+            F.avg(agrees()).alias("model_accuracy"),
+        )
     )

@@ -31,7 +31,7 @@ class Diagnostics:
         run_concurrently(self._run.spark, [partial(step, trial) for step in steps])
 
     def _store_calibration(self, trial: Trial) -> None:
-        scores = predict_proba(self._test, trial.model).selectExpr("split", "is_strike", "strike_probability")
+        scores = predict_proba(self._test, trial.model).select("split", "is_strike", "strike_probability")
         with cached(scores):
             self._run.write("calibration", trial.trial_no, calibration_curve(scores, ["split"]))
 
@@ -47,16 +47,20 @@ class Diagnostics:
 
 def summarize_diagnostics(run: TrainingRun) -> DataFrame:
     """One row per inspected model, from the stored tables: its test AUC and a headline of each diagnostic."""
+    miss = F.abs(F.col("mean_predicted") - F.col("observed_rate"))
     headlines = {
         "calibration": [
-            "count(*) AS calibration_bins",
-            "sum(examples * abs(mean_predicted - observed_rate)) / sum(examples) AS calibration_error",
+            F.count("*").alias("calibration_bins"),
+            (F.sum(miss * F.col("examples")) / F.sum("examples")).alias("calibration_error"),
         ],
-        "attributions": ["count(*) AS attribution_rows"],
-        "importance": ["min_by(feature, importance_rank) AS top_feature", "max(mean_abs_shap) AS top_mean_abs_shap"],
-        "zone_surface": ["count(*) AS zone_points", f"count_if({threshold_predict()} = 1) AS strike_points"],
+        "attributions": [F.count("*").alias("attribution_rows")],
+        "importance": [
+            F.min_by("feature", "importance_rank").alias("top_feature"),
+            F.max("mean_abs_shap").alias("top_mean_abs_shap"),
+        ],
+        "zone_surface": [F.count("*").alias("zone_points"), F.sum(threshold_predict()).alias("strike_points")],
     }
     summary = run.read("trials").select("trial_no", "test_rows", "test_auc")
     for table, aggregates in headlines.items():
-        summary = summary.join(run.read(table).groupBy("trial_no").agg(*map(F.expr, aggregates)), "trial_no")
+        summary = summary.join(run.read(table).groupBy("trial_no").agg(*aggregates), "trial_no")
     return summary

@@ -5,8 +5,8 @@ from datetime import datetime
 from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import literal
 from platewise.sources import deliveries
 from platewise.sources.lakehouse import Lakehouse
 
@@ -39,9 +39,9 @@ class DeliveryReplay:
 
     def deliver(self, until: datetime | None = None) -> Self:
         """Deliver the files that arrived since the last call and before `until`, or all that are left."""
-        due = f"arrived_at < {literal(until)}" if until else "true"
+        due = F.col("arrived_at") < until if until else F.lit(True)
         deliveries.deliver(self._pending.where(due), self.folder)
-        self._pending = self._pending.where(f"NOT ({due})")
+        self._pending = self._pending.where(~due)
         return self
 
     def manifest(self, with_arrival: bool = False) -> DataFrame:

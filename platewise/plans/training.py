@@ -8,12 +8,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import lookup
+from platewise.functions.calls import LABELS, STRIKE, count_called
+from platewise.functions.columns import lookup
 from platewise.models.boosting import BoostParams, train_classifier, training_matrix
 from platewise.operators.features import training_set
 from platewise.operators.metrics import evaluate
 from platewise.operators.scoring import predict_with_each
-from platewise.operators.splits import LABELS, stratified_split, with_draws
+from platewise.operators.splits import stratified_split, with_draws
 from platewise.plans.diagnostics import Diagnostics
 from platewise.plans.tuning import (
     Metrics,
@@ -100,15 +101,15 @@ def retrain_and_compare(lake: Lakehouse, params: BoostParams, silver: DataFrame
     models = {alias: trees for alias, (_, trees) in rivals.items()}
     versions = {alias: saved.version for alias, (saved, _) in rivals.items()}
     scores = predict_with_each(split.part("test"), models, "alias_name", ["is_strike"])
-    return evaluate(scores, ["alias_name"]).selectExpr(
+    return evaluate(scores, ["alias_name"]).select(
         "alias_name",
-        f"{lookup('alias_name', versions)} AS model_version",
-        "examples AS test_rows",
-        "positives AS test_strikes",
-        "auc AS test_auc",
-        "log_loss AS test_logloss",
-        "brier AS test_brier",
-        "accuracy AS test_accuracy",
+        lookup("alias_name", versions).alias("model_version"),
+        F.col("examples").alias("test_rows"),
+        F.col("positives").alias("test_strikes"),
+        F.col("auc").alias("test_auc"),
+        F.col("log_loss").alias("test_logloss"),
+        F.col("brier").alias("test_brier"),
+        F.col("accuracy").alias("test_accuracy"),
     )
 
 
@@ -117,19 +118,19 @@ def retraining_backtest(silver: DataFrame, params: BoostParams, parallelism: int
 
     Quarters whose past lacks a class are left out, as are pitches without a date.
     """
-    dated = training_set(silver).where("game_date IS NOT NULL")
-    examples = materialize(with_draws(dated)).selectExpr("*", "trunc(game_date, 'quarter') AS quarter_start")
-    counts = examples.groupBy("quarter_start").agg(*(F.expr(f"count_if(is_strike = {label})") for label in LABELS))
+    dated = training_set(silver).where(F.isnotnull("game_date"))
+    examples, quarter = materialize(with_draws(dated)), F.trunc("game_date", "quarter")
+    one_row_per_quarter = examples.groupBy(quarter).agg(*map(count_called, LABELS))
 
     def replay(start: date, past: dict[int, int], present: dict[int, int]) -> tuple:
-        with training_matrix(examples.where(f"game_date < DATE '{start}'"), past) as matrix:
+        with training_matrix(examples.where(quarter < start), past) as matrix:
             model = train_classifier(matrix, params)
-        metrics = measure(model, examples.where(f"quarter_start = DATE '{start}'"))
-        return start, sum(past.values()), sum(present.values()), present[1], *astuple(metrics)
+        metrics = measure(model, examples.where(quarter == start))
+        return start, sum(past.values()), sum(present.values()), present[STRIKE], *astuple(metrics)
 
     replays = []
     past = dict.fromkeys(LABELS, 0)
-    for start, *per_label in sorted(counts.collect()):
+    for start, *per_label in sorted(one_row_per_quarter.collect()):
         present = dict(zip(LABELS, per_label, strict=True))
         if all(past.values()):
             replays.append(partial(replay, start, past, present))

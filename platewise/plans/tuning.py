@@ -8,8 +8,8 @@ from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import literal
 from platewise.models.boosting import BoostParams, TrainingMatrix, train_classifier, training_matrix
 from platewise.models.ensemble import TreeEnsemble
 from platewise.operators.features import training_set
@@ -147,7 +147,7 @@ def search_on_test(run: TrainingRun, silver: DataFrame, search: Search) -> DataF
     split = stratified_split(training_set(silver), seed=search.seed)
     with training_matrix(split.part("train"), split.sizes["train"]) as matrix:
         best = best_of(tune_classifier(run, split, matrix, search))
-    return run.read("trials").selectExpr("trial_no", "* EXCEPT (trial_no)", f"trial_no = {best.trial_no} AS is_best")
+    return run.read("trials").withColumn("is_best", F.col("trial_no") == best.trial_no)
 
 
 def search_on_validation(run: TrainingRun, silver: DataFrame, search: Search) -> DataFrame:
@@ -156,9 +156,11 @@ def search_on_validation(run: TrainingRun, silver: DataFrame, search: Search) ->
     with training_matrix(split.part("train"), split.sizes["train"]) as matrix:
         best = best_of(tune_classifier(run, split, matrix, search, "validation"))
     test_auc = measure(best.model, split.part("test")).auc
-    return run.read("trials").selectExpr(
-        "*",
-        f"{split.size('test')}L AS test_rows",
-        f"trial_no = {best.trial_no} AS is_best",
-        f"IF(is_best, double({literal(test_auc)}), NULL) AS test_auc",
+    is_best = F.col("trial_no") == best.trial_no
+    return run.read("trials").withColumns(
+        {
+            "test_rows": F.lit(split.size("test")).cast("bigint"),
+            "is_best": is_best,
+            "test_auc": F.when(is_best, test_auc).cast("double"),
+        }
     )

@@ -151,7 +151,8 @@ def decile_edges(rows: str, group: str, value: str) -> str:
     """The nine inner edges per group, skipping missing values."""
     return f"""(
     SELECT {group}, [sorted[k * (len(sorted) - 1) // 10 + 1] FOR k IN range(1, 10)] AS edges
-    FROM (SELECT {group}, list({value} ORDER BY {value}) AS sorted FROM {rows} WHERE NOT isnan({value}) GROUP BY ALL))"""
+    FROM (SELECT {group}, list({value} ORDER BY {value}) AS sorted
+          FROM {rows} WHERE NOT isnan({value}) GROUP BY ALL))"""
 
 
 def decile(value: str) -> str:

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.plans.replay import DeliveryReplay
 from platewise.plans.scheduled_run import run_all_stages
@@ -33,7 +34,7 @@ def landing_to_gold_cold_start(spark: SparkSession, folder: str, search: Search
     lake = snapshot.lakehouse(registry="empty")
     landing = DeliveryReplay(lake, snapshot.table("landing_files")).deliver()
     run_all_stages(lake, landing.folder, landing.manifest(), search)
-    return lake.gold.read().selectExpr(*PITCH_KEY, "pitch_call", *SCORES)
+    return lake.gold.read().select(*PITCH_KEY, "pitch_call", *SCORES)
 
 
 def model_lifecycle_runs(
@@ -50,7 +51,7 @@ def model_lifecycle_runs(
     states = []
 
     def note(bronze_rows: int, silver_rows: int, gold: GoldReport) -> None:
-        by_version = lake.gold.read().selectExpr(*(f"count_if(model_version = '{n}')" for n in (1, 2))).first()
+        by_version = lake.gold.read().agg(*(F.count_if(F.col("model_version") == n) for n in ("1", "2"))).first()
         states.append((len(states) + 1, bronze_rows, silver_rows, gold.gold_rows, gold.model_version, *by_version))
 
     def run() -> None:

@@ -1,8 +1,9 @@
 """The modelling set: its rows, balance, splits and features."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import literal
+from platewise.functions.calls import LABELS
 from platewise.operators import features, splits
 from platewise.schema import PITCH_KEY
 from platewise.session import small_table
@@ -31,14 +32,14 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_split(spark: SparkSession, folder: str, seed: int = splits.DEFAULT_SEED) -> DataFrame:
     """Each taken pitch's side in a repeatable 75/25 split with exact class proportions."""
     split = splits.stratified_split(_examples(spark, folder), seed=seed)
-    return split.rows.selectExpr(*PITCH_KEY, "is_strike", "split")
+    return split.rows.select(*PITCH_KEY, "is_strike", "split")
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Per label, its rows on each side of the split and its training weight. The counts alone decide these."""
     sizes = splits.part_sizes(splits.count_labels(_examples(spark, folder)))
     weights = splits.class_weights(sizes["train"]) or {}
-    rows = [(label, sizes["train"][label], sizes["test"][label], weights.get(label)) for label in splits.LABELS]
+    rows = [(label, sizes["train"][label], sizes["test"][label], weights.get(label)) for label in LABELS]
     columns = {"is_strike": "int", "train_rows": "bigint", "test_rows": "bigint", "weight": "double"}
     return small_table(spark, rows, columns)
 
@@ -46,7 +47,7 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def stable_holdout_split(spark: SparkSession, folder: str, seed: int = splits.DEFAULT_SEED) -> DataFrame:
     """The side of every taken pitch in silver and its changes under a split that follows the pitch key."""
     old, new = (
-        _examples(spark, folder, table).selectExpr(*PITCH_KEY, f"{literal(table)} AS source_table", "is_strike")
+        _examples(spark, folder, table).select(*PITCH_KEY, F.lit(table).alias("source_table"), "is_strike")
         for table in ("silver_pitches", "silver_updates")
     )
     return splits.stable_holdout_split(old.unionByName(new), seed=seed)

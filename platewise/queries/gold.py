@@ -29,7 +29,7 @@ def promote_challenger(spark: SparkSession, folder: str) -> DataFrame:
     gold.score_to_gold(lake, snapshot.stream("silver_pitches"))
     lake.registry.promote_challenger(lake.model_name)
     gold.score_to_gold(lake, snapshot.stream("silver_pitches", "silver_updates"))
-    return lake.gold.read().selectExpr(*PITCH_KEY, "pitch_call", *SCORES)
+    return lake.gold.read().select(*PITCH_KEY, "pitch_call", *SCORES)
 
 
 def rescore_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,14 +48,14 @@ def gold_merge_updates(spark: SparkSession, folder: str) -> DataFrame:
     lake.gold.overwrite(with_calls(snapshot.table("gold_history")))
     gold.upsert_predictions(lake, snapshot.table("silver_updates"))
     merged = lake.gold.read_with_bookkeeping()
-    return merged.selectExpr(*PITCH_KEY, "pitch_call", *SCORES, "coalesce(merge_action, 'kept') AS merge_action")
+    return merged.select(*PITCH_KEY, "pitch_call", *SCORES, "merge_action").fillna({"merge_action": "kept"})
 
 
 def gold_across_promotions(spark: SparkSession, folder: str) -> DataFrame:
     """Work off the backlog of changes, giving each pitch the model that was prod when it was loaded."""
     snapshot = Snapshot(spark, folder)
     scored = gold.score_backlog(snapshot.lakehouse(), snapshot.stream("silver_updates"))
-    return scored.selectExpr(*PITCH_KEY, "silver_processed_time", *SCORES)
+    return scored.select(*PITCH_KEY, "silver_processed_time", *SCORES)
 
 
 def stream_gold_accuracy(spark: SparkSession, folder: str) -> DataFrame:

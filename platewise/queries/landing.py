@@ -21,9 +21,8 @@ def ingest_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     landing = DeliveryReplay(lake, Snapshot(spark, folder).table("landing_files")).deliver()
     bronze.ingest_to_bronze(lake, landing.folder, landing.manifest())
-    return lake.bronze.read().selectExpr(
-        f"{payload_json('data', 'variant')} AS data", "file_path", "file_name", "file_size", "file_modification_time"
-    )
+    stored = lake.bronze.read()
+    return stored.withColumn("data", payload_json(stored)).drop("file_batch_time", "last_update_time")
 
 
 def ingest_resume(
@@ -35,7 +34,7 @@ def ingest_resume(
     ingest = partial(bronze.ingest_to_bronze, lake, landing.folder, landing.manifest())
 
     def totals() -> tuple[int, int]:
-        return tuple(lake.bronze.read().selectExpr("count(DISTINCT file_path)", "count(*)").first())
+        return tuple(lake.bronze.read().agg(F.count_distinct("file_path"), F.count("*")).first())
 
     after = [(0, 0)]
     landing.deliver(until=first_run_at)
@@ -64,8 +63,8 @@ def bronze_append_new_files(spark: SparkSession, folder: str) -> DataFrame:
         spark.table(lake.bronze.name)
         .groupBy("file_path")
         .agg(
-            F.expr("count(*) AS records"),
-            *(F.expr(f"max({name}) AS {name}") for name in ("file_size", "file_modification_time", "arrived_at")),
+            F.count("*").alias("records"),
+            *(F.max(name).alias(name) for name in ("file_size", "file_modification_time", "arrived_at")),
         )
     )
 

@@ -4,8 +4,8 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import literal
 from platewise.operators import layer_checks
 from platewise.operators.merging import newest
 from platewise.plans.replay import stop_once
@@ -25,7 +25,7 @@ def transform_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lakehouse()
     silver.transform_to_silver(lake, snapshot.stream("bronze_records"))
-    return lake.silver.read().selectExpr("pitch_no", *SHOWN, *LINEAGE)
+    return lake.silver.read().select("pitch_no", *SHOWN, *LINEAGE)
 
 
 def silver_resume(
@@ -34,12 +34,12 @@ def silver_resume(
     """A recovery drill in three runs: the early loads, then the rest with a stop and a restart, then nothing new."""
     snapshot = Snapshot(spark, folder)
     lake, records = snapshot.lakehouse(), spread(snapshot.table("bronze_records"))
-    early = f"file_batch_time < {literal(first_run_at)}"
+    early = F.col("file_batch_time") < first_run_at
     transform = partial(silver.transform_to_silver, lake, lake.bronze.stream())
 
     import_records(lake, records.where(early), "early")
     first = transform()
-    import_records(lake, records.where(f"NOT {early}"), "late")
+    import_records(lake, records.where(~early), "late")
     reports = [first, stop_once(transform), transform()]
     counts = ("records_read", "rejected", "keys_inserted", "keys_updated", "superseded", "silver_rows")
     runs = [(run_no, *(getattr(report, count) for count in counts)) for run_no, report in enumerate(reports, start=1)]
@@ -53,7 +53,7 @@ def silver_merge_backfill(spark: SparkSession, folder: str) -> DataFrame:
     lake.silver.overwrite(snapshot.table("silver_pitches"))
     silver.backfill_silver(lake, snapshot.table("bronze_records"), "backfill")
     merged = lake.silver.read_with_bookkeeping()
-    return merged.selectExpr(*SHOWN, *LINEAGE, "coalesce(merge_action, 'kept') AS merge_action")
+    return merged.select(*SHOWN, *LINEAGE, "merge_action").fillna({"merge_action": "kept"})
 
 
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     starting_state, updates = snapshot.table("silver_pitches"), snapshot.stream("silver_updates")
     feed = publish_editions(snapshot.lakehouse(), starting_state, updates)
-    return numbered_changes(feed.read()).selectExpr(*EDITION_KEY, "change_no", "change_type", "file_name", "pitch_call")
+    return numbered_changes(feed.read()).select(*EDITION_KEY, "change_no", "change_type", "file_name", "pitch_call")
 
 
 def silver_current_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def silver_current_state(spark: SparkSession, folder: str) -> DataFrame:
     rebuilt = snapshot.lakehouse().merge_table("silver_rebuilt", {**SILVER, "rows_seen": "bigint"})
     rebuilt.overwrite(newest(snapshot.silver_editions(), count_as="rows_seen"))
     lineage = [column for column in LINEAGE if column != "file_name"]
-    return spark.table(rebuilt.name).selectExpr(*SHOWN, *lineage, "silver_processed_time", "rows_seen")
+    return spark.table(rebuilt.name).select(*SHOWN, *lineage, "silver_processed_time", "rows_seen")
 
 
 def correction_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import lookup
+from platewise.functions.columns import lookup
 from platewise.models.ensemble import TreeEnsemble
 from platewise.operators import attribution, scoring, zone
 from platewise.operators.features import taken_pitches
@@ -50,8 +50,8 @@ def score_by_alias(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     models, versions = _aliased_models(snapshot)
     scores = scoring.predict_with_each(spread(snapshot.table("silver_pitches")), models, "alias_name", PITCH_KEY)
-    model_version = f"string({lookup('alias_name', versions)}) AS model_version"
-    return scores.selectExpr(*PITCH_KEY, "alias_name", model_version, "margin", "strike_probability")
+    model_version = lookup("alias_name", versions).cast("string").alias("model_version")
+    return scores.select(*PITCH_KEY, "alias_name", model_version, "margin", "strike_probability")
 
 
 def challenger_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def challenger_review(spark: SparkSession, folder: str) -> DataFrame:
     return (
         small_table(spark, versions.items(), {"alias_name": "string", "model_version": "string"})
         .join(F.broadcast(one_row_per_alias), "alias_name", "left")
-        .selectExpr("*", "coalesce(examples, 0L) AS taken_pitches")
+        .withColumn("taken_pitches", F.zeroifnull("examples"))
         .select("alias_name", "model_version", "taken_pitches", "auc", "log_loss", "brier", "accuracy")
     )
 
@@ -98,11 +98,11 @@ def importance_ranking(spark: SparkSession, folder: str, csv_path: str | None =
 def sampled_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The challenger's importance ranking from a sample, for when explaining every pitch costs too much."""
     snapshot = Snapshot(spark, folder)
-    return _with_models(snapshot, [CHALLENGER], partial(attribution.sampled_importance, _taken(snapshot))).selectExpr(
+    return _with_models(snapshot, [CHALLENGER], partial(attribution.sampled_importance, _taken(snapshot))).select(
         "feature",
-        "population AS taken_pitches",
-        "pitches AS sampled_pitches",
-        "mean_abs_shap AS approx_mean_abs_shap",
+        F.col("population").alias("taken_pitches"),
+        F.col("pitches").alias("sampled_pitches"),
+        F.col("mean_abs_shap").alias("approx_mean_abs_shap"),
         "importance_rank",
     )
 

@@ -7,8 +7,8 @@ These queries train on every row but default to a rehearsal's budget of trees an
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import literal
 from platewise.models.boosting import BoostParams, training_matrix
 from platewise.operators.attribution import importance_ranking, tree_attributions
 from platewise.operators.calibration import calibration_curve
@@ -60,7 +60,7 @@ def fit_strike_classifier(spark: SparkSession, folder: str, params: BoostParams
     registry = Lakehouse.scratch(spark).registry
     saved = registry.register(model, split.part("test"))
     scored = predict_proba(split.rows, registry.load([saved])[saved])
-    return scored.selectExpr(*PITCH_KEY, "is_strike", "split", "strike_probability")
+    return scored.select(*PITCH_KEY, "is_strike", "split", "strike_probability")
 
 
 def tune_strike_classifier(spark: SparkSession, folder: str, search: Search = REHEARSAL_SEARCH) -> DataFrame:
@@ -91,13 +91,13 @@ def learned_calibration(spark: SparkSession, folder: str, params: BoostParams =
     """A new classifier's reliability curve on its test split."""
     split, model = split_and_fit(Snapshot(spark, folder).table("silver_pitches"), params)
     scores = materialize(predict_proba(split.part("test"), model).select("split", "is_strike", "strike_probability"))
-    return calibration_curve(scores, ["split"]).selectExpr(
+    return calibration_curve(scores, ["split"]).select(
         "bin",
-        "examples AS pitches",
+        F.col("examples").alias("pitches"),
         "called_strikes",
         "mean_predicted",
         "observed_rate",
-        f"{split.size('test')}L AS test_rows",
+        F.lit(split.size("test")).cast("bigint").alias("test_rows"),
     )
 
 
@@ -105,15 +105,15 @@ def learned_importance(spark: SparkSession, folder: str, params: BoostParams = R
     """A new classifier's importance ranking on its test split, with the margin that the mean values add up to."""
     split, model = split_and_fit(Snapshot(spark, folder).table("silver_pitches"), params)
     test = split.part("test")
-    (mean_margin,) = predict_proba(test, model).selectExpr("avg(margin)").first()
-    return importance_ranking(tree_attributions(test, model)).selectExpr(
+    (mean_margin,) = predict_proba(test, model).agg(F.avg("margin")).first()
+    return importance_ranking(tree_attributions(test, model)).select(
         "feature",
         "mean_abs_shap",
         "mean_shap",
         "importance_rank",
-        "pitches AS test_rows",
-        f"{literal(model.expected_margin())} AS base_value",
-        f"{literal(mean_margin)} AS mean_margin",
+        F.col("pitches").alias("test_rows"),
+        F.lit(model.expected_margin()).alias("base_value"),
+        F.lit(mean_margin).alias("mean_margin"),
     )
 
 

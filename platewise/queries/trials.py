@@ -21,11 +21,11 @@ def _trials(spark: SparkSession, folder: str) -> DataFrame:
 
 def trial_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Every trial's exact AUC, with its class sizes and the number of scores that were no probabilities."""
-    unusable = Snapshot(spark, folder).table("trial_scores").where(f"NOT {is_usable()}")
+    unusable = Snapshot(spark, folder).table("trial_scores").where(~is_usable())
     return (
         _trials(spark, folder)
         .join(metrics.roc_auc(_scores(spark, folder), _BY_TRIAL), _BY_TRIAL, "left")
-        .join(unusable.groupBy(_BY_TRIAL).agg(F.expr("count(*) AS skipped")), _BY_TRIAL, "left")
+        .join(unusable.groupBy(_BY_TRIAL).agg(F.count("*").alias("skipped")), _BY_TRIAL, "left")
         .select("trial_id", "positives", "negatives", "skipped", "auc")
         .fillna(0, ["positives", "negatives", "skipped"])
     )

@@ -6,19 +6,23 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.sql_text import literal
-from platewise.operators.deliveries import ANNOUNCED_FOLDER, FILE_NAME, first_arrivals
+from platewise.operators.deliveries import ANNOUNCED_FOLDER, announced_name, first_arrivals
 from platewise.sources import files
 
-# File names are escaped, and long ones shortened, because a notice may use names that storage refuses. The first and
-# last characters survive both, so hidden files and other suffixes stay recognizable.
-_ESCAPED = f"url_encode({FILE_NAME})"
-_STORED_NAME = (
-    f"IF(length({_ESCAPED}) <= 200, {_ESCAPED}, left({_ESCAPED}, 64) || sha2(file_path, 256) || right({_ESCAPED}, 64))"
-)
+_LONGEST_STORED_NAME = 200
+
+
+def _stored_name() -> Column:
+    """The announced name, escaped and if need be shortened, because a notice may use a name that storage refuses.
+
+    The first and last characters survive both, so hidden files and other suffixes stay recognizable.
+    """
+    escaped, kept = F.url_encode(announced_name()), F.lit(64)
+    shortened = F.concat(F.left(escaped, kept), F.sha2("file_path", 256), F.right(escaped, kept))
+    return F.when(F.length(escaped) <= _LONGEST_STORED_NAME, escaped).otherwise(shortened)
 
 
 def deliver(notices: DataFrame, folder: str) -> None:
@@ -41,10 +45,12 @@ def deliver(notices: DataFrame, folder: str) -> None:
                 storage.move(partial, f"{root}/{name}")
             yield batch.select(["stored_name"])
 
+    name = announced_name()
+    in_the_folder = (F.col("file_path") == F.concat(F.lit(ANNOUNCED_FOLDER), name)) & ~name.isin("", ".", "..")
     (
-        notices.where(f"file_path = {literal(ANNOUNCED_FOLDER)} || {FILE_NAME} AND {FILE_NAME} NOT IN ('', '.', '..')")
-        .groupBy(F.expr(f"{_STORED_NAME} AS stored_name"))
-        .agg(F.expr("min_by(content, arrived_at) AS content"))
+        notices.where(in_the_folder)
+        .groupBy(_stored_name().alias("stored_name"))
+        .agg(F.min_by("content", "arrived_at").alias("content"))
         .mapInArrow(write_files, "stored_name string")
         .write.format("noop")
         .mode("append")
@@ -54,6 +60,5 @@ def deliver(notices: DataFrame, folder: str) -> None:
 
 def manifest(notices: DataFrame) -> DataFrame:
     """Per `stored_name` that `deliver` gives an ingestible file: its path, name and times as first announced."""
-    return first_arrivals(notices, ["file_modification_time"]).selectExpr(
-        f"{_STORED_NAME} AS stored_name", f"{FILE_NAME} AS file_name", "*"
-    )
+    announced = first_arrivals(notices, ["file_modification_time"])
+    return announced.withColumns({"stored_name": _stored_name(), "file_name": announced_name()})

@@ -38,4 +38,5 @@ class TrainingRun:
 
     def read(self, table: str) -> DataFrame:
         """All that this run stored in a table, with `trial_no`."""
-        return self.spark.read.parquet(f"{self.folder}/{table}/run_id={self.run_id}")
+        stored = self.spark.read.parquet(f"{self.folder}/{table}/run_id={self.run_id}")
+        return stored.select("trial_no", *stored.drop("trial_no").columns)

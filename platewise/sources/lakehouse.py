@@ -7,7 +7,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.functions.sql_text import literal
 from platewise.schema import BRONZE, GOLD, QUARANTINE, SCORED_FROM, SILVER, SILVER_CHANGES, Columns, ddl
 from platewise.session import scratch_folder
 from platewise.sources import files
@@ -47,8 +46,8 @@ class Lakehouse:
         return cls(spark, scratch_folder(spark, "lakehouse"), f"scratch_{uuid.uuid4().hex[:16]}", **settings)
 
     def _place(self, table: str) -> tuple[SparkSession, str, str]:
-        location = literal(files.qualified(self.spark, self.root))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {location}")
+        location = files.qualified(self.spark, self.root)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION :location", {"location": location})
         return self.spark, f"{self.namespace}.{table}", f"{self.root}/{table}"
 
     def append_table(self, table: str, columns: Columns) -> AppendTable:

@@ -1,11 +1,10 @@
 """Read the landing folder: CSV files that each have a header of their own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.csv_text import first_occurrences, is_filled, split_cells, without_carriage_return
 from platewise.functions.payload import variant_pack
-from platewise.functions.sql_text import literal
 from platewise.operators.merging import group_by_key
 from platewise.session import materialize
 from platewise.sources import files
@@ -15,8 +14,8 @@ from platewise.sources.tables import ANY_FILE_AGE
 MAX_BROADCAST_HEADER_BYTES = 16 * 2**20
 
 
-def _decoded(uri_text: str) -> str:
-    return f"url_decode(replace({uri_text}, '+', '%2B'))"
+def _decoded(uri_column: str) -> Column:
+    return F.url_decode(F.replace(uri_column, F.lit("+"), F.lit("%2B")))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
@@ -25,34 +24,35 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
     Hidden files and subfolders are passed over, and so is a known path that was overwritten. Files are read as
     lines and not whole, so Spark splits a large one over many tasks.
     """
-    prefix = literal(f"{files.qualified(spark, folder).rstrip('/')}/")
+    prefix = F.lit(f"{files.qualified(spark, folder).rstrip('/')}/")
     return (
         spark.readStream.options(
             pathGlobFilter="[!._]*.csv", recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=max_files
         )
         .text(folder, lineSep="\n")
-        .where(f"{_decoded('_metadata.file_path')} = concat({prefix}, {_decoded('_metadata.file_name')})")
-        .selectExpr("_metadata AS file", f"{without_carriage_return('value')} AS line")
+        .where(_decoded("_metadata.file_path") == F.concat(prefix, _decoded("_metadata.file_name")))
+        .select(F.col("_metadata").alias("file"), without_carriage_return(F.col("value")).alias("line"))
     )
 
 
 def _in_file_order(lines: DataFrame) -> DataFrame:
     """The lines that count, each with a `position` that grows through its file and is the same on every scan."""
-    position = "struct(file.file_block_start AS block, monotonically_increasing_id() AS row)"
-    return lines.selectExpr("*", "file.file_path AS file_uri", f"{position} AS position").where(is_filled("line"))
+    position = F.struct("file.file_block_start", F.monotonically_increasing_id().alias("row"))
+    placed = lines.withColumns({"file_uri": F.col("file.file_path"), "position": position})
+    return placed.where(is_filled(F.col("line")))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file in a batch of `stream_lines`: its header and what the file system knows about it."""
     return (
         group_by_key(_in_file_order(lines), ["file_uri"])
-        .agg(F.expr("min(struct(position, line, file)) AS top"))
-        .selectExpr(
+        .agg(F.min(F.struct("position", "line", "file")).alias("top"))
+        .select(
             "file_uri",
-            "top.position AS header_position",
-            "top.line AS header_line",
-            f"{_decoded('file_uri')} AS file_path",
-            f"{_decoded('top.file.file_name')} AS file_name",
+            F.col("top.position").alias("header_position"),
+            F.col("top.line").alias("header_line"),
+            _decoded("file_uri").alias("file_path"),
+            _decoded("top.file.file_name").alias("file_name"),
             "top.file.file_size",
             "top.file.file_modification_time",
         )
@@ -63,14 +63,14 @@ def csv_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per record of the files in `headers`: the payload `data` and the file's other columns."""
     headers = materialize(headers)
     envelope = [column for column in headers.columns if column not in ("file_uri", "header_position", "header_line")]
-    (header_bytes,) = headers.selectExpr("coalesce(sum(octet_length(header_line || file_uri)), 0)").first()
-    named = headers.selectExpr("*", f"{split_cells('header_line')} AS cells").selectExpr(
-        "file_uri", "header_position", f"{first_occurrences('cells')} AS names", *envelope
+    (header_bytes,) = headers.agg(F.zeroifnull(F.sum(F.octet_length(F.concat("header_line", "file_uri"))))).first()
+    named = headers.withColumn("cells", split_cells(F.col("header_line"))).select(
+        "file_uri", "header_position", first_occurrences(F.col("cells")).alias("names"), *envelope
     )
     return (
         _in_file_order(lines)
         .select("file_uri", "position", "line")
         .join(F.broadcast(named) if header_bytes <= MAX_BROADCAST_HEADER_BYTES else named, "file_uri")
-        .where("position > header_position")
-        .selectExpr(f"{variant_pack('names', split_cells('line'))} AS data", *envelope)
+        .where(F.col("position") > F.col("header_position"))
+        .select(variant_pack(F.col("names"), split_cells(F.col("line"))).alias("data"), *envelope)
     )

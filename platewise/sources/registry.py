@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.errors import ModelNotFoundError, SizeLimitError
-from platewise.functions.sql_text import is_in, literal
 from platewise.models.ensemble import TreeEnsemble
 from platewise.schema import ALIAS_CHANGES, FEATURES, MODEL_VERSIONS, TREE_NODES, ddl
 from platewise.session import collect_bounded, run_concurrently, small_table, utc_now
@@ -80,8 +80,7 @@ class ModelRegistry:
         return f"{self.folder}/{table}.parquet"
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        typed = rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in _TABLES[table].items()))
-        typed.write.mode("append").parquet(self._path(table))
+        rows.to(StructType.fromDDL(ddl(_TABLES[table]))).write.mode("append").parquet(self._path(table))
 
     def table(self, name: str) -> DataFrame:
         """One of the three tables."""
@@ -93,39 +92,40 @@ class ModelRegistry:
         run_concurrently(self.spark, [partial(empty._append, name, self.table(name)) for name in _TABLES])
 
     def _versions_of(self, model_name: str) -> DataFrame:
-        return self.table("model_versions").where(f"model_name = {literal(model_name)}")
+        return self.table("model_versions").where(F.col("model_name") == model_name)
 
     def current_aliases(self) -> DataFrame:
         """Per `model_name` and `alias_name`, the version that its latest change names; removed aliases are absent."""
-        latest = "max(struct(changed_at, change_id, removed, model_id, version, base_margin)) AS latest"
+        latest = F.max(F.struct("changed_at", "change_id", "removed", "model_id", "version", "base_margin"))
         return (
             self.table("alias_changes")
             .join(self.table("model_versions"), "model_id")
             .groupBy("model_name", "alias_name")
-            .agg(F.expr(latest))
-            .where("NOT latest.removed")
-            .selectExpr("model_name", "alias_name", "latest.model_id", "latest.version", "latest.base_margin")
+            .agg(latest.alias("latest"))
+            .where(~F.col("latest.removed"))
+            .select("model_name", "alias_name", "latest.model_id", "latest.version", "latest.base_margin")
         )
 
     def status(self) -> DataFrame:
         """Per model name: whether it has a prod version, and its prod, challenger and latest version numbers."""
-        named = self.current_aliases().select("model_name", "alias_name", "version")
+        prod_version, challenger_version = (
+            F.max(F.when(F.col("alias_name") == alias, F.col("version"))) for alias in (PROD, CHALLENGER)
+        )
         return (
             self.table("model_versions")
-            .selectExpr("model_name", "string(NULL) AS alias_name", "version")
-            .unionByName(named)
+            .unionByName(self.current_aliases(), allowMissingColumns=True)
             .groupBy("model_name")
             .agg(
-                F.expr(f"count_if(alias_name = '{PROD}') > 0 AS model_exists"),
-                F.expr(f"max(version) FILTER (WHERE alias_name = '{PROD}') AS prod_version"),
-                F.expr(f"max(version) FILTER (WHERE alias_name = '{CHALLENGER}') AS challenger_version"),
-                F.expr("max(version) AS latest_version"),
+                F.isnotnull(prod_version).alias("model_exists"),
+                prod_version.alias("prod_version"),
+                challenger_version.alias("challenger_version"),
+                F.max("version").alias("latest_version"),
             )
         )
 
     def aliases(self, model_name: str = STRIKE_MODEL) -> dict[str, ModelVersion]:
         """What each alias of a model names now."""
-        current = self.current_aliases().where(f"model_name = {literal(model_name)}")
+        current = self.current_aliases().where(F.col("model_name") == model_name)
         rows = collect_bounded(current, MAX_REGISTRY_ROWS, "aliases")
         return {row.alias_name: ModelVersion(row.model_id, row.version, row.base_margin) for row in sorted(rows)}
 
@@ -139,9 +139,9 @@ class ModelRegistry:
         """Every change of one alias, in order."""
         changes = (
             self.table("alias_changes")
-            .where(f"alias_name = {literal(alias)}")
+            .where(F.col("alias_name") == alias)
             .join(self._versions_of(model_name), "model_id")
-            .selectExpr("unix_micros(changed_at)", "change_id", "removed", "model_id", "version", "base_margin")
+            .select(F.unix_micros("changed_at"), "change_id", "removed", "model_id", "version", "base_margin")
         )
         rows = sorted(collect_bounded(changes, MAX_REGISTRY_ROWS, "alias changes"))
         return [AliasChange(at, None if removed else ModelVersion(*target)) for at, _, removed, *target in rows]
@@ -149,7 +149,7 @@ class ModelRegistry:
     def load(self, versions: Iterable[ModelVersion]) -> dict[ModelVersion, TreeEnsemble]:
         """The trees of the given versions, in one read."""
         versions = list(dict.fromkeys(versions))
-        nodes = collect_nodes(self.table("tree_nodes").where(is_in("model_id", [v.model_id for v in versions])))
+        nodes = collect_nodes(self.table("tree_nodes").where(F.col("model_id").isin([v.model_id for v in versions])))
         return {v: TreeEnsemble(nodes.filter(pc.equal(nodes["model_id"], v.model_id)), v.base_margin) for v in versions}
 
     def find(self, alias: str = PROD, model_name: str = STRIKE_MODEL) -> tuple[ModelVersion, TreeEnsemble] | None:
@@ -170,19 +170,19 @@ class ModelRegistry:
         The version row is written last, so a version is never visible without its trees. The new id also passes
         over the trees of an attempt that stopped before that row.
         """
+        own_version = F.when(F.col("model_name") == model_name, F.col("version"))
         last_id, last_version = (
             self.table("model_versions")
-            .selectExpr("model_id", f"IF(model_name = {literal(model_name)}, version, NULL) AS version")
             .unionByName(self.table("tree_nodes").select("model_id"), allowMissingColumns=True)
-            .selectExpr("coalesce(max(model_id), 0)", "coalesce(max(version), 0)")
+            .agg(F.zeroifnull(F.max("model_id")), F.zeroifnull(F.max(own_version)))
             .first()
         )
         saved = ModelVersion(last_id + 1, last_version + 1, model.base_margin)
-        nodes = self.spark.createDataFrame(model.nodes()).selectExpr("*", f"{saved.model_id} AS model_id")
+        nodes = self.spark.createDataFrame(model.nodes()).withColumn("model_id", F.lit(saved.model_id))
         self._append("tree_nodes", nodes.coalesce(1))
         artifacts = self._artifacts(saved)
         files.write_text(self.spark, f"{artifacts}/features.txt", "".join(f"{feature}\n" for feature in FEATURES))
-        examples.selectExpr(*FEATURES).limit(INPUT_EXAMPLE_ROWS).write.parquet(f"{artifacts}/input_example")
+        examples.select(*FEATURES).limit(INPUT_EXAMPLE_ROWS).write.parquet(f"{artifacts}/input_example")
         row = (saved.model_id, model_name, saved.version, utc_now(), saved.base_margin)
         self._append("model_versions", small_table(self.spark, [row], MODEL_VERSIONS))
         return saved
@@ -208,12 +208,12 @@ class ModelRegistry:
 
     def _log_change(self, alias: str, target: ModelVersion, removed: bool, at: datetime | None) -> None:
         """Append one alias change. It is dated no earlier than any other, so it takes effect."""
-        change = self.table("alias_changes").selectExpr(
-            "coalesce(max(change_id), 0) + 1 AS change_id",
-            f"{target.model_id} AS model_id",
-            f"{literal(alias)} AS alias_name",
-            f"{removed} AS removed",
-            f"greatest(max(changed_at), {literal(at or utc_now())}) AS changed_at",
+        change = self.table("alias_changes").agg(
+            (F.zeroifnull(F.max("change_id")) + 1).alias("change_id"),
+            F.lit(target.model_id).alias("model_id"),
+            F.lit(alias).alias("alias_name"),
+            F.lit(removed).alias("removed"),
+            F.greatest(F.max("changed_at"), F.lit(at or utc_now())).alias("changed_at"),
         )
         self._append("alias_changes", change)
 

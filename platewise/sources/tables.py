@@ -12,12 +12,12 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager, nullcontext
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.errors import PlatewiseError
-from platewise.functions.sql_text import identifier, is_in, literal
-from platewise.operators.merging import apply_changes, narrowed_to, with_change_type
+from platewise.operators.merging import UPDATE, apply_changes, as_inserts, narrowed_to, with_change_type
 from platewise.schema import Columns, ddl
 from platewise.session import cached
 from platewise.sources import files
@@ -68,7 +68,8 @@ class _Table:
         files.make_folder(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl({**self.columns, **partition})}) USING parquet "
-            f"PARTITIONED BY ({self.partition}) LOCATION {literal(location)}"
+            f"PARTITIONED BY ({self.partition}) LOCATION :location",
+            {"location": location},
         )
         if self.partitions():
             self._sync_catalog()
@@ -116,9 +117,9 @@ class AppendTable(_Table):
         if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
             raise ValueError(f"A load id has only letters, digits, hyphens and underscores, unlike {load_id!r}.")
         if not self.holds(load_id):
-            load = rows.selectExpr(*map(identifier, dict.fromkeys([*self.columns, *rows.columns])))
+            load = rows.select(*self.columns, *(column for column in rows.columns if column not in self.columns))
             _writer(load, "overwrite").parquet(self._folder(load_id), compression="zstd")
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (load_id = {literal(load_id)})")
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (load_id = :id)", {"id": load_id})
 
     def widen(self, columns: Columns) -> None:
         """Add to the catalog those of `columns` that it lacks. Old loads are not rewritten and read as null in them."""
@@ -154,8 +155,7 @@ class MergeTable(_Table):
         if layouts - {f"game_{grain}"}:
             raise PlatewiseError(f"The table at {path} is partitioned by {sorted(layouts)}, not by game_{grain}.")
         super().__init__(spark, name, path, columns, {f"game_{grain}": "date"})
-        self._period = "game_date" if grain == "day" else f"trunc(game_date, '{grain}')"
-        self._period_name = f"coalesce(string({self._period}), '{_NULL_PARTITION}')"
+        self._grain = grain
         self._stored_columns = {**columns, **(bookkeeping or {}), "merge_action": "string"}
         self._staging = f"{path}.staging"
 
@@ -165,7 +165,7 @@ class MergeTable(_Table):
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to. There are no more of them than the calendar has."""
-        return {period for (period,) in rows.selectExpr(self._period_name).distinct().collect()}
+        return {period for (period,) in rows.select(self._period_name()).distinct().collect()}
 
     def candidates_for(self, rows: DataFrame) -> DataFrame | None:
         """The stored rows, with bookkeeping, that may share a key with `rows`; None if they share no partition."""
@@ -189,7 +189,7 @@ class MergeTable(_Table):
     def classify(self, source: DataFrame) -> DataFrame:
         """The source rows with the `change_type` that they have for the table as it is now."""
         stored = self.candidates_for(source)
-        return source.withColumn("change_type", F.lit("insert")) if stored is None else with_change_type(source, stored)
+        return as_inserts(source) if stored is None else with_change_type(source, stored)
 
     def merge(self, source: DataFrame) -> None:
         """Upsert a source with one row per pitch. Merging it again, after a failure or not, gives the same pitches."""
@@ -202,13 +202,13 @@ class MergeTable(_Table):
 
         No file is replaced until `changes` has been read for the last time, so they may derive from this table.
         """
-        has_updates = F.expr("bool_or(change_type = 'update')")
-        periods = dict(changes.groupBy(F.expr(self._period_name)).agg(has_updates).collect())
-        corrected = sorted(period for period, updated in periods.items() if updated)
-        in_corrected = is_in(self._period_name, corrected)
+        period = self._period_name()
+        has_updates = dict(changes.groupBy(period).agg(F.bool_or(F.col("change_type") == UPDATE)).collect())
+        corrected = [name for name, updated in has_updates.items() if updated]
+        in_corrected = period.isin(corrected)
         with self._rewriting(corrected, changes.where(in_corrected)) if corrected else nullcontext():
-            if len(corrected) < len(periods):
-                self.insert(changes.where(f"NOT {in_corrected}"))
+            if len(corrected) < len(has_updates):
+                self.insert(changes.where(~in_corrected))
 
     def recover(self) -> None:
         """Finish a rewrite that stopped after it had staged its result. Jobs call this before they read the table."""
@@ -225,12 +225,12 @@ class MergeTable(_Table):
         Spark replaces a partition by deleting it and then moving the new files in, and a stop between the two would
         lose the kept rows. So the result is first written beside the table, where `recover` finds it.
         """
-        values = [column for column in self._stored_columns if column != "merge_action"]
-        target = self.read_with_bookkeeping(partitions).withColumnRenamed("merge_action", "earlier_action")
-        changes = self._conformed(changes, "change_type").withColumnRenamed("merge_action", "earlier_action")
-        merged = apply_changes(target, changes).selectExpr(
-            *values, "IF(merge_action = 'kept', earlier_action, merge_action) AS merge_action"
+        target, changes = (
+            rows.withColumnRenamed("merge_action", "earlier_action")
+            for rows in (self.read_with_bookkeeping(partitions), self._conformed(changes, {"change_type": "string"}))
         )
+        last_action = F.coalesce(F.nullif("merge_action", F.lit("kept")), "earlier_action")
+        merged = apply_changes(target, changes).withColumn("merge_action", last_action)
         attempt = files.OwnFolder(self.spark, f"{self._staging}/{uuid.uuid4().hex}")
         staged = files.OwnFolder(self.spark, f"{attempt.path}/rows")
         _writer(self._clustered(merged), "append").partitionBy(self.partition).parquet(staged.path)
@@ -246,18 +246,22 @@ class MergeTable(_Table):
         self._replace(self.spark.read.schema(schema).parquet(f"{attempt}/rows"))
         files.write_text(self.spark, f"{attempt}/{_PUBLISHED}", "")
 
-    def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
+    def _period(self) -> Column:
+        return F.col("game_date") if self._grain == "day" else F.trunc("game_date", self._grain)
+
+    def _period_name(self) -> Column:
+        return F.coalesce(self._period().cast("string"), F.lit(_NULL_PARTITION))
+
+    def _conformed(self, rows: DataFrame, extra: Columns) -> DataFrame:
         """The stored columns with their types, then `extra`. Only bookkeeping columns may be lacking in `rows`."""
-        present = {*rows.columns, *self.columns}
-        typed = (
-            f"cast({name if name in present else 'NULL'} AS {sql_type}) AS {name}"
-            for name, sql_type in self._stored_columns.items()
-        )
-        return rows.selectExpr(*typed, *extra)
+        if lacking := self.columns.keys() - set(rows.columns):
+            raise PlatewiseError(f"Rows for {self.name} lack the columns {sorted(lacking)}.")
+        return rows.to(StructType.fromDDL(ddl({**self._stored_columns, **extra})))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together in well-sized files. Rebalancing splits a heavy one over many tasks."""
-        return self._conformed(rows, f"{self._period} AS {self.partition}").hint("rebalance", self.partition)
+        placed = self._conformed(rows.withColumn(self.partition, self._period()), {self.partition: "date"})
+        return placed.hint("rebalance", self.partition)
 
     def _replace(self, placed: DataFrame) -> None:
         self._write(_writer(placed, "overwrite").option("partitionOverwriteMode", "dynamic"))

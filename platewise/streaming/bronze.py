@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.payload import payload_variant
-from platewise.functions.sql_text import literal
-from platewise.operators.projection import payload_type
 from platewise.session import WRITE_SETTINGS, session_settings, utc_now
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
@@ -32,20 +30,18 @@ class BronzeReport:
 
 def audit_stamps(records: DataFrame, run_time: datetime, write_time: datetime) -> DataFrame:
     """Add the time at which the run started and the time at which these records are written."""
-    return records.selectExpr(
-        "*", f"{literal(run_time)} AS file_batch_time", f"{literal(write_time)} AS last_update_time"
-    )
+    return records.withColumns({"file_batch_time": F.lit(run_time), "last_update_time": F.lit(write_time)})
 
 
 def _as_announced(headers: DataFrame, manifest: DataFrame) -> DataFrame:
     """Prefer what the manifest says about each file to what the file system says."""
-    notices = manifest.selectExpr("stored_name", "struct(*) AS notice")
+    described = [name for name in manifest.columns if name != "stored_name"]
+    notices = manifest.select(F.col("stored_name").alias("file_name"), F.struct(*described).alias("notice"))
     values = {
-        name: F.expr(f"coalesce(notice.{name}, {name})" if name in headers.columns else f"notice.{name}")
-        for name in manifest.columns
-        if name != "stored_name"
+        name: F.coalesce(f"notice.{name}", name) if name in headers.columns else F.col(f"notice.{name}")
+        for name in described
     }
-    return headers.join(notices, F.expr("file_name = stored_name"), "left").withColumns(values).drop(*notices.columns)
+    return headers.join(notices, "file_name", "left").withColumns(values).drop("notice")
 
 
 def ingest_to_bronze(
@@ -79,4 +75,4 @@ def ingest_to_bronze(
 def import_records(lake: Lakehouse, records: DataFrame, load_id: str) -> None:
     """Add exported bronze records, with their own lineage, as one load. Importing the same load again does nothing."""
     with session_settings(lake.spark, WRITE_SETTINGS):
-        lake.bronze.append(records.withColumn("data", F.expr(payload_variant("data", payload_type(records)))), load_id)
+        lake.bronze.append(records.withColumn("data", payload_variant(records)), load_id)

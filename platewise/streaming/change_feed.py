@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.operators.merging import join_null_safe, narrowed_to, newer_than, newest
+from platewise.operators.merging import INSERT, UPDATE, join_null_safe, narrowed_to, newer_than, newest
 from platewise.schema import PITCH_KEY, SILVER, Columns
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.tables import AppendTable
@@ -31,20 +31,23 @@ def publish_editions(
     """
     table = f"{lake.silver_table}_editions"
     feed = lake.append_table(table, EDITIONS)
-    known_until = F.expr("max(silver_processed_time) AS known_until")
+    processed = F.col("silver_processed_time")
+
+    def unpublished(batch: DataFrame, earlier_loads: set[str]) -> DataFrame:
+        if not earlier_loads:
+            return newest(batch, EDITION_KEY)
+        (oldest,) = batch.agg(F.zeroifnull(F.unix_micros(F.min(processed)))).first()
+        published = feed.read(earlier_loads).where(processed >= F.timestamp_micros(F.lit(oldest)))
+        return newer_than(batch, published, EDITION_KEY)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        known = narrowed_to(starting_state, batch).groupBy(*PITCH_KEY).agg(known_until)
+        known = narrowed_to(starting_state, batch).groupBy(*PITCH_KEY).agg(F.max(processed).alias("known_until"))
         editions = (
-            join_null_safe(newest(batch, EDITION_KEY), known, PITCH_KEY, "left")
-            .where("known_until IS NULL OR silver_processed_time > known_until")
-            .selectExpr(*SILVER, "known_until IS NULL AS new_pitch")
+            join_null_safe(unpublished(batch, feed.partitions() - {load_id}), known, PITCH_KEY, "left")
+            .withColumn("new_pitch", F.isnull("known_until"))
+            .where(F.col("new_pitch") | (processed > F.col("known_until")))
         )
-        if earlier_loads := feed.partitions() - {load_id}:
-            (oldest,) = batch.selectExpr("coalesce(unix_micros(min(silver_processed_time)), 0)").first()
-            published = feed.read(earlier_loads).where(f"silver_processed_time >= timestamp_micros({oldest}L)")
-            editions = newer_than(editions, published, EDITION_KEY).drop("change_type")
-        feed.append(editions, load_id)
+        feed.append(editions.select(*EDITIONS), load_id)
 
     run_available(updates, store, lake.progress(table), before_commit)
     return feed
@@ -58,11 +61,11 @@ def _numbered(editions: DataFrame, scope: Sequence[str] = PITCH_KEY) -> DataFram
 def _numbered_by_second(editions: DataFrame) -> DataFrame:
     """Like `_numbered`, with each second of a pitch numbered by itself, after the count of the earlier ones."""
     scope = (*PITCH_KEY, "second")
-    timed = editions.selectExpr("*", "unix_seconds(silver_processed_time) AS second")
+    timed = editions.withColumn("second", F.unix_seconds("silver_processed_time"))
     earlier = F.sum("editions").over(Window.partitionBy(*PITCH_KEY).orderBy("second")) - F.col("editions")
-    offsets = timed.groupBy(*scope).agg(F.expr("count(*) AS editions")).select(*scope, earlier.alias("earlier"))
+    offsets = timed.groupBy(*scope).agg(F.count("*").alias("editions")).select(*scope, earlier.alias("earlier"))
     numbered = join_null_safe(_numbered(timed, scope), offsets, scope)
-    return numbered.withColumn("change_no", F.expr("int(earlier + change_no)"))
+    return numbered.withColumn("change_no", (F.col("earlier") + F.col("change_no")).cast("int"))
 
 
 def numbered_changes(editions: DataFrame, max_at_once: int = MAX_NUMBERED_AT_ONCE) -> DataFrame:
@@ -73,6 +76,6 @@ def numbered_changes(editions: DataFrame, max_at_once: int = MAX_NUMBERED_AT_ONC
     """
     merges = editions.select("silver_processed_time").distinct().count()
     number = _numbered if merges <= max_at_once else _numbered_by_second
-    return number(newest(editions, (*EDITION_KEY, "new_pitch"))).selectExpr(
-        *SILVER, "change_no", "IF(new_pitch AND change_no = 1, 'insert', 'update') AS change_type"
-    )
+    change_type = F.when(F.col("new_pitch") & (F.col("change_no") == 1), INSERT).otherwise(UPDATE)
+    numbered = number(newest(editions, (*EDITION_KEY, "new_pitch")))
+    return numbered.select(*SILVER, "change_no", change_type.alias("change_type"))

@@ -4,7 +4,8 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from platewise.models.ensemble import TreeEnsemble
 from platewise.operators.merging import newer_than, newest
@@ -43,7 +44,7 @@ class VersionScorer:
         return cls(*lake.registry.require(PROD, lake.model_name))
 
     def __call__(self, pitches: DataFrame) -> DataFrame:
-        return gold_projection(predict_proba(pitches, self.model), str(self.version.version), utc_now())
+        return gold_projection(predict_proba(pitches, self.model), F.lit(self.version.version), utc_now())
 
     def report(self, gold: MergeTable) -> GoldReport:
         """What a run with this scorer left behind."""
@@ -64,7 +65,7 @@ def score_batch(gold: MergeTable, pitches: DataFrame, scorer: Scorer) -> None:
     if held is None:
         gold.insert(scorer(newest(pitches)))
         return
-    with cached(scorer(newer_than(pitches, held.selectExpr("*", "scored_from.*")))) as changes:
+    with cached(scorer(newer_than(pitches, held.select("*", "scored_from.*")))) as changes:
         gold.apply(changes)
 
 
@@ -80,8 +81,8 @@ def score_to_gold(lake: Lakehouse, changes: DataFrame | None = None, before_comm
     return scorer.report(lake.gold)
 
 
-def version_in_force(history: Sequence[AliasChange], moment: str) -> str:
-    """A SQL expression for the version that an alias named at `moment`.
+def version_in_force(history: Sequence[AliasChange], moment: Column) -> Column:
+    """The version that an alias named at `moment`.
 
     While it named none, the version that it was set to next applies; after a final removal the result is null.
     The history is searched by halves, so each row costs a few comparisons and no join.
@@ -90,12 +91,12 @@ def version_in_force(history: Sequence[AliasChange], moment: str) -> str:
     for position in reversed(range(len(history))):
         targets[position] = targets[position] or targets[position + 1]
 
-    def among(first: int, last: int) -> str:
+    def among(first: int, last: int) -> Column:
         if first == last:
-            return str(targets[first].version) if targets[first] else "int(NULL)"
+            return F.lit(targets[first].version if targets[first] else None).cast("int")
         middle = (first + last) // 2
-        earlier = f"unix_micros({moment}) < {history[middle].micros}L"
-        return f"IF({earlier}, {among(first, middle)}, {among(middle + 1, last)})"
+        earlier = F.unix_micros(moment) < history[middle].micros
+        return F.when(earlier, among(first, middle)).otherwise(among(middle + 1, last))
 
     return among(0, len(history))
 
@@ -107,22 +108,22 @@ def score_backlog(lake: Lakehouse, changes: DataFrame | None = None, before_comm
     so that it still displaces its older editions.
     """
     history = lake.registry.alias_history(PROD, lake.model_name)
-    in_force = f"{version_in_force(history, 'silver_processed_time')} AS version"
+    in_force = version_in_force(history, F.col("silver_processed_time"))
 
     def store(batch: DataFrame, _: str) -> None:
-        needed = {row.version for row in batch.selectExpr(in_force).distinct().collect()}
+        needed = {version for (version,) in batch.select(in_force).distinct().collect()}
         loaded = lake.registry.load(c.target for c in history if c.target and c.target.version in needed)
         models = {version.version: model for version, model in loaded.items()}
 
         def scorer(pitches: DataFrame) -> DataFrame:
-            scored = predict_with_chosen(pitches.selectExpr("*", in_force), models, "version")
-            return gold_projection(scored, "version", utc_now())
+            scored = predict_with_chosen(pitches.withColumn("version", in_force), models, "version")
+            return gold_projection(scored, F.col("version"), utc_now())
 
         score_batch(lake.gold, batch, scorer)
 
     run_available(silver_stream(lake, changes), store, lake.progress(lake.gold_table), before_commit)
-    scored = lake.gold.read_with_bookkeeping().where("model_version IS NOT NULL")
-    return scored.selectExpr(*lake.gold.columns, "scored_from.silver_processed_time")
+    scored = lake.gold.read_with_bookkeeping().where(F.isnotnull("model_version"))
+    return scored.select(*lake.gold.columns, "scored_from.silver_processed_time")
 
 
 def upsert_predictions(lake: Lakehouse, pitches: DataFrame) -> GoldReport:

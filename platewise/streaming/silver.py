@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.errors import DataQualityError
-from platewise.functions.sql_text import literal
 from platewise.operators.layer_checks import table_preview
-from platewise.operators.merging import newer_than, newest
+from platewise.operators.merging import INSERT, as_inserts, newer_than, newest
 from platewise.operators.projection import accepted_records, rejected_records
 from platewise.session import cached, spread, utc_now
 from platewise.sources.lakehouse import Lakehouse
@@ -51,7 +50,7 @@ def _set_aside_bad_dates(lake: Lakehouse, records: DataFrame, load_id: str, stri
 def _apply_changes(lake: Lakehouse, changes: DataFrame, load_id: str) -> DataFrame:
     """Store the changes once, merge them into silver and return them as stored."""
     replayed = lake.silver_changes.holds(load_id)
-    lake.silver_changes.append(changes.selectExpr("*", f"{literal(utc_now())} AS silver_processed_time"), load_id)
+    lake.silver_changes.append(changes.withColumn("silver_processed_time", F.lit(utc_now())), load_id)
     stored = lake.silver_changes.read([load_id])
     if replayed:
         # Silver may hold any part of these changes already, so what was an insert then need not be one now.
@@ -64,11 +63,11 @@ def _apply_changes(lake: Lakehouse, changes: DataFrame, load_id: str) -> DataFra
 def _merge_batch(lake: Lakehouse, records: DataFrame, load_id: str, strict: bool) -> Counter:
     rejected = _set_aside_bad_dates(lake, records, load_id, strict)
     with cached(newest(accepted_records(spread(records)), count_as="records")) as counted:
-        keys, accepted = counted.selectExpr("count(*)", "coalesce(sum(records), 0)").first()
+        keys, accepted = counted.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
         incoming = counted.drop("records")
         held = lake.silver.candidates_for(incoming)
-        changes = incoming.withColumn("change_type", F.lit("insert")) if held is None else newer_than(incoming, held)
-        inserted = _apply_changes(lake, changes, load_id).where("change_type = 'insert'").count()
+        changes = as_inserts(incoming) if held is None else newer_than(incoming, held)
+        inserted = _apply_changes(lake, changes, load_id).where(F.col("change_type") == INSERT).count()
     return Counter(
         records_read=accepted + rejected,
         rejected=rejected,

@@ -9,7 +9,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.models.ensemble import TreeEnsemble
 from platewise.schema import SILVER, Columns
@@ -31,9 +32,10 @@ def table(spark: SparkSession, rows: Iterable[Mapping], columns: Columns = SILVE
     return small_table(spark, ([row.get(column) for column in columns] for row in rows), columns)
 
 
-def values(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The values of some expressions, or of all columns, as tuples in order with nulls first."""
-    found = [tuple(row) for row in rows.selectExpr(*columns or ["*"]).collect()]
+def values(rows: DataFrame, *columns: Column | str) -> list[tuple]:
+    """The values of some columns or SQL expressions, or of all columns, as tuples in order with nulls first."""
+    chosen = [F.expr(column) if isinstance(column, str) else column for column in columns or ["*"]]
+    found = [tuple(row) for row in rows.select(chosen).collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 

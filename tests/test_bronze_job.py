@@ -95,5 +95,6 @@ def test_the_envelope_can_gain_a_column_without_rewriting_old_loads(spark, lake,
     (landing / "new.csv").write_text("Id\n1\n")
     manifest = spark.sql("SELECT 'new.csv' AS stored_name, 'north field' AS sender")
     ingest_to_bronze(lake, str(landing), manifest)
-    assert values(spark.table(lake.bronze.name), "file_name", "sender") == [("new.csv", "north field"), ("old.csv", None)]
+    senders = dict(values(spark.table(lake.bronze.name), "file_name", "sender"))
+    assert senders == {"new.csv": "north field", "old.csv": None}
     assert old_files < set(lake.bronze.read().inputFiles())

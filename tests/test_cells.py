@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from platewise.errors import DataQualityError
 from platewise.functions.cells import parse
-from platewise.functions.sql_text import fingerprint, identifier, is_in, literal
+from platewise.functions.columns import fingerprint, lookup
 from platewise.operators.bronze_checks import pitch_key_collisions, strict_cast_failures
 from platewise.operators.projection import bronze_preview, typed_projection
 from platewise.schema import LINEAGE, PITCH
@@ -35,7 +36,7 @@ def test_only_the_allowed_spellings_parse(spark, sql_type, ansi):
     expected = {**ACCEPTED[sql_type], **dict.fromkeys([*REFUSED[sql_type], None])}
     cells = small_table(spark, [(text,) for text in expected], {"text": "string"})
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert dict(values(cells, "text", parse("text", sql_type))) == expected
+        assert dict(values(cells, "text", parse(F.col("text"), sql_type))) == expected
 
 
 @pytest.mark.parametrize("payload", ["data", "parse_json(data)"])
@@ -78,18 +79,14 @@ def test_preview_of_stored_payloads_shows_the_latest_and_flags_bad_numbers(spark
     assert shown == [(None, None, True), (3, 88.5, False)]
 
 
-def test_values_and_names_survive_being_written_as_sql(spark):
-    originals = ["it's", "back\\slash\\", "'; --", "${spark.app.name}", "\n", 0.1, -1e-300, math.inf, 2**40, None]
-    assert list(spark.range(1).selectExpr(*map(literal, originals)).first()) == originals
-    assert spark.range(1).selectExpr(f"1 AS {identifier('a.b`c d')}").columns == ["a.b`c d"]
-
-
-def test_membership_can_include_null(spark):
-    rows = small_table(spark, [("a",), ("b",), (None,)], {"text": "string"})
-    assert values(rows.where(is_in("text", ["a", None]))) == [(None,), ("a",)]
-    assert values(rows.where(is_in("text", []))) == []
+def test_a_lookup_matches_any_text_exactly(spark):
+    known = {"it's": 1, "back\\slash": 2, "${spark.app.name}": 3, "": 4}
+    expected = {**known, "IT'S": None, None: None}
+    rows = small_table(spark, [(text,) for text in expected], {"text": "string"})
+    assert dict(values(rows, "text", lookup("text", known))) == expected
+    assert dict(values(rows, "text", lookup("text", {}))) == dict.fromkeys(expected)
 
 
 def test_fingerprint_tells_apart_where_the_null_is(spark):
     rows = small_table(spark, [(1, None), (None, 1)], {"a": "int", "b": "int"})
-    assert rows.selectExpr(fingerprint(["a", "b"])).distinct().count() == 2
+    assert rows.select(fingerprint(["a", "b"])).distinct().count() == 2

@@ -3,6 +3,8 @@
 import json
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from platewise.functions.csv_text import cell_count, first_occurrences, header_line, record_count, split_cells
 from platewise.functions.payload import payload_json, variant_pack
 from platewise.session import small_table
@@ -37,31 +39,33 @@ def every_text(pieces: list[str], longest: int) -> list[str]:
     return ["".join(chosen) for length in range(longest + 1) for chosen in product(pieces, repeat=length)]
 
 
-def applied(spark, texts, expression):
+def applied(spark, texts, function):
     rows = small_table(spark, [(text,) for text in texts], {"text": "string"})
-    return rows.selectExpr(expression).toArrow().column(0).to_pylist()
+    return rows.select(function(F.col("text"))).toArrow().column(0).to_pylist()
 
 
 def test_every_short_line_splits_as_read_by_hand(spark):
     lines = every_text(['"', ",", "a", " "], 6)
-    assert applied(spark, lines, split_cells("text")) == [read_cells(line) for line in lines]
-    assert applied(spark, lines, cell_count("text")) == [len(read_cells(line)) for line in lines]
+    assert applied(spark, lines, split_cells) == [read_cells(line) for line in lines]
+    assert applied(spark, lines, cell_count) == [len(read_cells(line)) for line in lines]
 
 
 def test_every_short_file_has_the_header_and_records_read_by_hand(spark):
     contents = every_text([MARK, "\n", "\r\n", " ", "a,"], 5)
     lines = [read_lines(content) for content in contents]
-    assert applied(spark, contents, header_line("text")) == [found[0] if found else None for found in lines]
-    assert applied(spark, contents, record_count("text")) == [len(found[1:]) for found in lines]
+    assert applied(spark, contents, header_line) == [found[0] if found else None for found in lines]
+    assert applied(spark, contents, record_count) == [len(found[1:]) for found in lines]
 
 
 def test_a_quoted_cell_of_megabytes_is_kept_whole(spark):
     note = 'low, "away" ' * 200_000
-    assert applied(spark, ['1,"' + note.replace('"', '""') + '",2'], split_cells("text")) == [["1", note, "2"]]
+    assert applied(spark, ['1,"' + note.replace('"', '""') + '",2'], split_cells) == [["1", note, "2"]]
 
 
 def test_payload_pads_cuts_and_takes_the_first_of_a_repeated_name(spark):
-    payload = variant_pack(first_occurrences("array('b', 'a', 'b')"), split_cells("text"))
-    packed = applied(spark, ["8:15,007,x,surplus", "1", ", "], payload_json(payload, "variant"))
+    lines = small_table(spark, [("8:15,007,x,surplus",), ("1",), (", ",)], {"text": "string"})
+    payload = variant_pack(first_occurrences(F.lit(["b", "a", "b"])), split_cells(F.col("text")))
+    stored = lines.select(payload.alias("data"))
+    packed = [text for (text,) in stored.select(payload_json(stored)).collect()]
     assert packed[0] == '{"a":"007","b":"8:15"}'
     assert [json.loads(text) for text in packed[1:]] == [{"a": None, "b": "1"}, {"a": " ", "b": None}]

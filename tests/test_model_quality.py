@@ -32,7 +32,8 @@ def versions(spark, medium_snapshot):
 
 def test_one_fit(spark, medium_snapshot):
     scored = training.fit_strike_classifier(spark, medium_snapshot)
-    assert_same_rows(scored.drop("strike_probability").toArrow(), features.stratified_split(spark, medium_snapshot).toArrow())
+    split = features.stratified_split(spark, medium_snapshot)
+    assert_same_rows(scored.drop("strike_probability").toArrow(), split.toArrow())
     pitches = scored.toPandas()
     test = pitches[pitches.split == "test"]
     assert pitches.strike_probability.between(0, 1).all()

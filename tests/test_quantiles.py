@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from platewise.functions.readings import COARSE_BANDS, FINE_BANDS, band
 from platewise.operators.quantiles import MAX_SORTED_ROWS, medians, values_at_ranks
@@ -29,7 +30,7 @@ def readings(spark):
 
 @pytest.mark.parametrize("max_sorted_rows", [MAX_SORTED_ROWS, 1])
 def test_values_at_ranks_are_those_of_the_sorted_group(readings, max_sorted_rows):
-    ranks = [f"{k} * (n - 1) div 10" for k in range(11)]
+    ranks = [F.expr(f"{k} * (n - 1) div 10") for k in range(11)]
     found = values_at_ranks(readings, ["name"], "reading", ranks, max_sorted_rows).collect()
     assert {row.name: row.picks for row in found} == {
         name: [sorted(group)[k * (len(group) - 1) // 10] for k in range(11)] for name, group in GROUPS.items()

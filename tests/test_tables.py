@@ -54,7 +54,8 @@ def test_a_merge_rewrites_only_the_partitions_that_it_corrects(spark, grain):
     silver = Lakehouse.scratch(spark, partition_grain=grain).silver
     silver.overwrite(table(spark, [pitch(1), pitch(2, game_date=None, outs=1), pitch(3, game_date=None, outs=1)]))
     untouched = {name for name in silver.read().inputFiles() if "=2025" in name}
-    silver.merge(table(spark, [pitch(2, game_date=None), pitch(4), pitch(5, game_date=APRIL), pitch(6, game_date=None)]))
+    source = [pitch(2, game_date=None), pitch(4), pitch(5, game_date=APRIL), pitch(6, game_date=None)]
+    silver.merge(table(spark, source))
     assert untouched and untouched < set(silver.read().inputFiles())
     assert values(silver.read_with_bookkeeping(), "pitch_of_pa", "outs", "merge_action") == [
         (1, None, None),
@@ -114,6 +115,8 @@ def test_settings_that_contradict_what_is_stored_are_refused(spark, lake, tmp_pa
         replace(lake, partition_grain="month").pitches()
     with pytest.raises(PlatewiseError, match="is stored at"):
         replace(lake, root=str(tmp_path)).pitches()
+    with pytest.raises(PlatewiseError, match="lack the columns.*outs"):
+        lake.silver.merge(table(spark, [pitch(1)]).drop("outs"))
 
 
 def test_names_cannot_escape_their_folder(spark, lake):

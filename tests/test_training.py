@@ -7,8 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import functions as F
+from pyspark.ml.functions import vector_to_array
 
 from platewise.errors import MissingClassError
 from platewise.models.boosting import BoostParams, encoded_features, export_trees, fit_booster, training_matrix
@@ -49,7 +48,7 @@ def test_exported_trees_predict_what_the_learner_does(spark, awkward):
         class_totals = [total for _, total in values(matrix.rows.groupBy("label").sum("weight"))]
         booster = fit_booster(matrix, replace(QUICK_FIT, subsample=0.8, colsample_bytree=0.7, gamma=0.1))
     assert class_totals == pytest.approx([matrix.total_weight / 2] * 2)
-    encoded = examples.withColumn("features", array_to_vector(F.expr(encoded_features())))
+    encoded = examples.withColumn("features", encoded_features())
     learned = booster.transform(encoded).select(*FEATURES, vector_to_array("probability")[1].alias("learned"))
     compared = predict_proba(learned, export_trees(spark, booster))
     assert values(compared, "max(abs(learned - strike_probability)) < 1e-12", "std(learned) > 0.1") == [(True, True)]
