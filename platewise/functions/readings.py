@@ -29,7 +29,7 @@ def is_finite(value: ColumnOrName) -> Column:
 def band(value: ColumnOrName, resolution: int) -> Column:
     """The number of a narrow range around the value, on a logarithmic scale. Greater values never get a lower one.
 
-    Bands let ordered work be split over tasks without sampling the data first.
+    Bands let ordered work be split over tasks without sampling the data first. Zero has a band of its own.
     """
     number = as_column(value).cast("double")
     magnitude = F.least(F.ln(F.abs(number)), F.lit(_GREATEST_LOG)) - _LEAST_LOG

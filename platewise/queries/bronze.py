@@ -35,9 +35,9 @@ def numeric_cast_losses(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_checks.numeric_cast_losses(spread(_records(spark, folder)))
 
 
-def strict_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bad value per file, for the sender to correct."""
-    return bronze_checks.strict_cast_failures(spread(_records(spark, folder)))
+def strict_cast_failures(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Every bad value per file, for the sender to correct; with `strict`, the first one fails the check."""
+    return bronze_checks.strict_cast_failures(spread(_records(spark, folder)), strict)
 
 
 def game_date_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +45,9 @@ def game_date_validation(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_checks.game_date_validation(_records(spark, folder))
 
 
-def pitch_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The pitches that came more than once in one load."""
-    return bronze_checks.pitch_key_collisions(spread(_records(spark, folder)))
+def pitch_key_collisions(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The pitches that came more than once in one load; with `strict`, the first one fails the check."""
+    return bronze_checks.pitch_key_collisions(spread(_records(spark, folder)), strict)
 
 
 def stream_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:

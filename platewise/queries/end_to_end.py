@@ -17,6 +17,9 @@ from platewise.sources.registry import PROD
 from platewise.sources.snapshot import Snapshot
 from platewise.streaming.gold import GoldReport, rescore_all
 
+# The lifecycle drill follows which version scored each row, not how well, so its models can be the smallest.
+DRILL_SEARCH = Search(trials=2, n_estimators=(1, 3))
+
 
 def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """A warm start: one run from files to gold with the snapshot's prod model."""
@@ -40,7 +43,7 @@ def landing_to_gold_cold_start(spark: SparkSession, folder: str, search: Search
 def model_lifecycle_runs(
     spark: SparkSession,
     folder: str,
-    search: Search = REHEARSAL_SEARCH,
+    search: Search = DRILL_SEARCH,
     first_run_at: datetime = datetime(2025, 4, 27, tzinfo=UTC),
     third_run_at: datetime = datetime(2025, 4, 29, tzinfo=UTC),
 ) -> DataFrame:

@@ -20,11 +20,11 @@ from platewise.streaming.change_feed import EDITION_KEY, numbered_changes, publi
 SHOWN = tuple(column for column in PITCH if column in (*PITCH_KEY, "tagged_pitch_type", "pitch_call", *FEATURES))
 
 
-def transform_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the raw records into an empty silver table and return it."""
+def transform_to_silver(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Stream the raw records into an empty silver table and return it; with `strict`, a bad date fails the run."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lakehouse()
-    silver.transform_to_silver(lake, snapshot.stream("bronze_records"))
+    silver.transform_to_silver(lake, snapshot.stream("bronze_records"), strict)
     return lake.silver.read().select("pitch_no", *SHOWN, *LINEAGE)
 
 

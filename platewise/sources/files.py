@@ -1,11 +1,13 @@
 """Folder housekeeping on any file system that Spark can reach. No table rows pass through here."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from platewise.errors import PlatewiseError
 from platewise.session import scratch_folder
 
 
@@ -53,6 +55,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def _file_name_encoding(spark: SparkSession) -> str:
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+
+
+def require_readable_names(spark: SparkSession, folder: str) -> None:
+    """Fail if a local folder holds a name that the JVM's locale cannot spell. Spark would skip that file in silence."""
+    scheme, _, local_path = qualified(spark, folder).partition(":")
+    if scheme == "file" and _file_name_encoding(spark) != "UTF-8":
+        for name in os.listdir(local_path):
+            if not name.isascii():
+                raise PlatewiseError(f"Spark cannot see {name!r} in {folder}. Start it with LC_ALL=C.UTF-8.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file that does not exist yet."""
     file_system, location = _locate(spark, path)

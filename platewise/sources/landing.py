@@ -24,6 +24,7 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
     Hidden files and subfolders are passed over, and so is a known path that was overwritten. Files are read as
     lines and not whole, so Spark splits a large one over many tasks.
     """
+    files.require_readable_names(spark, folder)
     prefix = F.lit(f"{files.qualified(spark, folder).rstrip('/')}/")
     return (
         spark.readStream.options(

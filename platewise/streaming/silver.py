@@ -47,8 +47,8 @@ def _set_aside_bad_dates(lake: Lakehouse, records: DataFrame, load_id: str, stri
     return lake.quarantine.read([load_id]).count()
 
 
-def _apply_changes(lake: Lakehouse, changes: DataFrame, load_id: str) -> DataFrame:
-    """Store the changes once, merge them into silver and return them as stored."""
+def _apply_changes(lake: Lakehouse, changes: DataFrame, load_id: str) -> int:
+    """Store the changes once, merge them into silver and return how many of them were inserts."""
     replayed = lake.silver_changes.holds(load_id)
     lake.silver_changes.append(changes.withColumn("silver_processed_time", F.lit(utc_now())), load_id)
     stored = lake.silver_changes.read([load_id])
@@ -57,23 +57,30 @@ def _apply_changes(lake: Lakehouse, changes: DataFrame, load_id: str) -> DataFra
         lake.silver.merge(stored)
     else:
         lake.silver.apply(stored)
-    return stored
+    return stored.where(F.col("change_type") == INSERT).count()
+
+
+def _merge_newer(lake: Lakehouse, pitches: DataFrame, load_id: str) -> tuple[int, int]:
+    """Merge the pitches that are newer than silver's. Returns the number of all of them, and of the inserted."""
+    if not lake.silver.partitions():
+        # The first load tends to be the largest. With nothing to compare it to, it is read once and not cached.
+        inserted = _apply_changes(lake, as_inserts(pitches), load_id)
+        return inserted, inserted
+    with cached(pitches):
+        held = lake.silver.candidates_for(pitches)
+        changes = as_inserts(pitches) if held is None else newer_than(pitches, held)
+        return pitches.count(), _apply_changes(lake, changes, load_id)
 
 
 def _merge_batch(lake: Lakehouse, records: DataFrame, load_id: str, strict: bool) -> Counter:
-    rejected = _set_aside_bad_dates(lake, records, load_id, strict)
-    with cached(newest(accepted_records(spread(records)), count_as="records")) as counted:
-        keys, accepted = counted.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
-        incoming = counted.drop("records")
-        held = lake.silver.candidates_for(incoming)
-        changes = as_inserts(incoming) if held is None else newer_than(incoming, held)
-        inserted = _apply_changes(lake, changes, load_id).where(F.col("change_type") == INSERT).count()
+    records_read, rejected = records.count(), _set_aside_bad_dates(lake, records, load_id, strict)
+    keys, inserted = _merge_newer(lake, newest(accepted_records(spread(records))), load_id)
     return Counter(
-        records_read=accepted + rejected,
+        records_read=records_read,
         rejected=rejected,
         keys_inserted=inserted,
         keys_updated=keys - inserted,
-        superseded=accepted - keys,
+        superseded=records_read - rejected - keys,
     )
 
 

@@ -6,8 +6,10 @@ from functools import partial
 
 import pytest
 
+from platewise.errors import PlatewiseError
 from platewise.plans.replay import stop_once
 from platewise.session import session_settings
+from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.streaming.bronze import import_records, ingest_to_bronze
 from tests.builders import BRONZE_EXPORT, day, record, table, values
@@ -50,6 +52,15 @@ def test_only_visible_top_level_csv_files_count_and_keep_their_lineage(spark, la
     ]
 
 
+def test_a_name_that_the_locale_would_hide_fails_the_run(lake, landing, monkeypatch):
+    monkeypatch.setattr(files, "_file_name_encoding", lambda _: "US-ASCII")
+    (landing / "plain.csv").write_text("Id\n1\n")
+    assert ingest_to_bronze(lake, str(landing)).bronze_rows == 1
+    (landing / "caf\N{LATIN SMALL LETTER E WITH ACUTE}.csv").write_text("Id\n2\n")
+    with pytest.raises(PlatewiseError, match="LC_ALL"):
+        ingest_to_bronze(lake, str(landing))
+
+
 def test_later_runs_take_late_files_but_not_overwritten_ones(lake, tmp_path):
     landing = tmp_path / "not there yet"
     assert ingest_to_bronze(lake, str(landing)).bronze_rows == 0
