@@ -62,7 +62,7 @@ def correction_impact(silver: DataFrame, updates: DataFrame) -> DataFrame:
     columns = [column for column in PITCH if column not in PITCH_KEY]
     order = edition_order(silver.columns)
     corrections = (
-        side_by_side({"old": (narrowed_to(silver, updates), order), "new": (updates, order)})
+        side_by_side({"old": (narrowed_to(silver, updates, updates.count()), order), "new": (updates, order)})
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .where(F.col("new.silver_processed_time") > F.col("old.silver_processed_time"))
     )

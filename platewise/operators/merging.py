@@ -41,16 +41,15 @@ def side_by_side(sides: Mapping[str, tuple[DataFrame, Sequence[str]]], key: Sequ
     return group_by_key(first.unionByName(second, allowMissingColumns=True), key)
 
 
-def narrowed_to(
-    rows: DataFrame, wanted: DataFrame, key: Sequence[str] = PITCH_KEY, max_keys: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, wanted_count: int, key: Sequence[str] = PITCH_KEY) -> DataFrame:
     """At least those of `rows` that share a key with `wanted`, ahead of an aggregate by that key.
 
-    If `wanted` is small enough to broadcast, the other rows are dropped at the scan and never shuffled. Otherwise
+    If `wanted` has few enough rows to broadcast, the others are dropped at the scan and never shuffled. Otherwise
     all rows stay: a shuffled filter would cost as much as the aggregate and, unlike it, gather a hot key in one task.
     """
-    keys = wanted.select(*key)
-    return join_null_safe(rows, F.broadcast(keys), key, "left_semi") if keys.count() <= max_keys else rows
+    if wanted_count > MAX_BROADCAST_ROWS:
+        return rows
+    return join_null_safe(rows, F.broadcast(wanted.select(*key)), key, "left_semi")
 
 
 def edition_order(

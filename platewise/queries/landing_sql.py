@@ -28,12 +28,15 @@ _HEADERS = f"""(
     GROUP BY ALL)"""
 
 LANDED_RECORDS = f"""(
-    SELECT data, file_path, file_name, file_size, file_modification_time, arrived_at
-    FROM (SELECT file_path, line_no,
-                 '{{' || string_agg(to_json(header) || ':' || IF(cells[column_no] != '', to_json(cells[column_no]),
-                                    'null'), ',' ORDER BY header) || '}}' AS data
-          FROM {_LINES} JOIN {_HEADERS} USING (file_path) WHERE NOT is_header GROUP BY file_path, line_no)
-    JOIN {_FILES} USING (file_path))"""
+    WITH envelope AS MATERIALIZED (SELECT * EXCLUDE (content) FROM {_FILES}),
+    layout AS MATERIALIZED (
+        SELECT file_path, list(struct_pack(header, column_no) ORDER BY header) AS fields FROM {_HEADERS} GROUP BY ALL),
+    payload AS MATERIALIZED (
+        SELECT file_path,
+               to_json(map([f.header FOR f IN fields], [nullif(cells[f.column_no], '') FOR f IN fields])) AS cells
+        FROM {_LINES} JOIN layout USING (file_path) WHERE NOT is_header)
+    SELECT cells::varchar AS data, file_path, file_name, file_size, file_modification_time, arrived_at
+    FROM payload JOIN envelope USING (file_path))"""
 
 INGEST_TO_BRONZE = f"SELECT * EXCLUDE (arrived_at) FROM {LANDED_RECORDS}"
 

@@ -1,11 +1,12 @@
-"""Folder housekeeping on any file system that Spark can reach. No table rows pass through here."""
+"""Folder housekeeping on any file system that Spark can reach."""
 
 import os
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from platewise.errors import PlatewiseError
 from platewise.session import scratch_folder
@@ -78,6 +79,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer that marks a finished folder, and whose commit passes over the task output that a killed job left."""
+    return (
+        rows.write.mode(mode)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    )
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a `writer` has finished the folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 class OwnFolder:
     """A new folder that this run created. It is the only kind of path that the library ever removes."""
 

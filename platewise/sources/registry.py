@@ -80,7 +80,7 @@ class ModelRegistry:
         return f"{self.folder}/{table}.parquet"
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        rows.to(StructType.fromDDL(ddl(_TABLES[table]))).write.mode("append").parquet(self._path(table))
+        files.writer(rows.to(StructType.fromDDL(ddl(_TABLES[table]))), "append").parquet(self._path(table))
 
     def table(self, name: str) -> DataFrame:
         """One of the three tables."""

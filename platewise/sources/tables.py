@@ -6,7 +6,6 @@ writing job at a time.
 
 import json
 import re
-import secrets
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager, nullcontext
@@ -27,7 +26,6 @@ PARTITION_GRAINS = ("day", "week", "month")
 # Spark's file stream would otherwise ignore a late file that is a week older than the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
 
-_COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,15 +36,6 @@ def stream_parquet(spark: SparkSession, path: str, columns: Columns, max_files:
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer that marks a finished folder, and whose commit passes over the task output that a killed job left."""
-    return (
-        rows.write.mode(mode)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    )
-
-
 class _Table:
     """A folder of Parquet files with one partition column, known to the catalog as `name`."""
 
@@ -107,7 +96,7 @@ class AppendTable(_Table):
 
     def holds(self, load_id: str) -> bool:
         """Whether the load is stored completely."""
-        return files.exists(self.spark, f"{self._folder(load_id)}/{_COMPLETE}")
+        return files.is_complete(self.spark, self._folder(load_id))
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store a load unless it is already there. It may have more columns than earlier loads.
@@ -118,7 +107,7 @@ class AppendTable(_Table):
             raise ValueError(f"A load id has only letters, digits, hyphens and underscores, unlike {load_id!r}.")
         if not self.holds(load_id):
             load = rows.select(*self.columns, *(column for column in rows.columns if column not in self.columns))
-            _writer(load, "overwrite").parquet(self._folder(load_id), compression="zstd")
+            files.writer(load, "overwrite").parquet(self._folder(load_id), compression="zstd")
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (load_id = :id)", {"id": load_id})
 
     def widen(self, columns: Columns) -> None:
@@ -163,20 +152,21 @@ class MergeTable(_Table):
         """Like `read`, with the columns that only the files have."""
         return self._scan(self._stored_columns, partitions)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to. There are no more of them than the calendar has."""
-        return {period for (period,) in rows.select(self._period_name()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of `rows` belong to each partition. There are no more partitions than the calendar has."""
+        return dict(rows.groupBy(self._period_name()).count().collect())
 
     def candidates_for(self, rows: DataFrame) -> DataFrame | None:
         """The stored rows, with bookkeeping, that may share a key with `rows`; None if they share no partition."""
         stored = self.partitions()
-        shared = stored and stored & self.partitions_of(rows)
-        return narrowed_to(self.read_with_bookkeeping(shared), rows) if shared else None
+        incoming = self.partitions_of(rows) if stored else {}
+        shared = stored.intersection(incoming)
+        return narrowed_to(self.read_with_bookkeeping(shared), rows, sum(incoming.values())) if shared else None
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that do not come from it."""
         self.recover()
-        self._write(_writer(self._clustered(rows), "overwrite").option("partitionOverwriteMode", "static"))
+        self._write(files.writer(self._clustered(rows), "overwrite").option("partitionOverwriteMode", "static"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to and leave the others alone."""
@@ -184,7 +174,7 @@ class MergeTable(_Table):
 
     def insert(self, rows: DataFrame) -> None:
         """Append pitches that the table is known to lack."""
-        self._write(_writer(self._clustered(rows.withColumn("merge_action", F.lit("inserted"))), "append"))
+        self._write(files.writer(self._clustered(rows.withColumn("merge_action", F.lit("inserted"))), "append"))
 
     def classify(self, source: DataFrame) -> DataFrame:
         """The source rows with the `change_type` that they have for the table as it is now."""
@@ -214,7 +204,7 @@ class MergeTable(_Table):
         """Finish a rewrite that stopped after it had staged its result. Jobs call this before they read the table."""
         for name in files.list_names(self.spark, self._staging):
             attempt = f"{self._staging}/{name}"
-            staged = files.exists(self.spark, f"{attempt}/rows/{_COMPLETE}")
+            staged = files.is_complete(self.spark, f"{attempt}/rows")
             if staged and not files.exists(self.spark, f"{attempt}/{_PUBLISHED}"):
                 self._publish(attempt)
 
@@ -233,7 +223,7 @@ class MergeTable(_Table):
         merged = apply_changes(target, changes).withColumn("merge_action", last_action)
         attempt = files.OwnFolder(self.spark, f"{self._staging}/{uuid.uuid4().hex}")
         staged = files.OwnFolder(self.spark, f"{attempt.path}/rows")
-        _writer(self._clustered(merged), "append").partitionBy(self.partition).parquet(staged.path)
+        files.writer(self._clustered(merged), "append").partitionBy(self.partition).parquet(staged.path)
         yield
         self._publish(attempt.path)
         # The rows go first, so that half-removed ones are never found without the note that they were published.
@@ -264,7 +254,7 @@ class MergeTable(_Table):
         return placed.hint("rebalance", self.partition)
 
     def _replace(self, placed: DataFrame) -> None:
-        self._write(_writer(placed, "overwrite").option("partitionOverwriteMode", "dynamic"))
+        self._write(files.writer(placed, "overwrite").option("partitionOverwriteMode", "dynamic"))
 
     def _write(self, writer: DataFrameWriter) -> None:
         writer.partitionBy(self.partition).parquet(self.path)

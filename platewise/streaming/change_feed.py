@@ -33,17 +33,15 @@ def publish_editions(
     feed = lake.append_table(table, EDITIONS)
     processed = F.col("silver_processed_time")
 
-    def unpublished(batch: DataFrame, earlier_loads: set[str]) -> DataFrame:
-        if not earlier_loads:
-            return newest(batch, EDITION_KEY)
-        (oldest,) = batch.agg(F.zeroifnull(F.unix_micros(F.min(processed)))).first()
-        published = feed.read(earlier_loads).where(processed >= F.timestamp_micros(F.lit(oldest)))
-        return newer_than(batch, published, EDITION_KEY)
-
     def store(batch: DataFrame, load_id: str) -> None:
-        known = narrowed_to(starting_state, batch).groupBy(*PITCH_KEY).agg(F.max(processed).alias("known_until"))
+        batch_rows, oldest = batch.agg(F.count("*"), F.unix_micros(F.min(processed))).first()
+        if not batch_rows:
+            return
+        published = feed.read(feed.partitions() - {load_id}).where(processed >= F.timestamp_micros(F.lit(oldest)))
+        candidates = narrowed_to(starting_state, batch, batch_rows)
+        known = candidates.groupBy(*PITCH_KEY).agg(F.max(processed).alias("known_until"))
         editions = (
-            join_null_safe(unpublished(batch, feed.partitions() - {load_id}), known, PITCH_KEY, "left")
+            join_null_safe(newer_than(batch, published, EDITION_KEY), known, PITCH_KEY, "left")
             .withColumn("new_pitch", F.isnull("known_until"))
             .where(F.col("new_pitch") | (processed > F.col("known_until")))
         )

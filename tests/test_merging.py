@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from platewise.operators.merging import narrowed_to, newer_than, newest, upsert
-from platewise.session import small_table
+from platewise.session import MAX_BROADCAST_ROWS, small_table
 from tests.builders import day, pitch, table, values
 
 COLUMNS = {"a": "string", "b": "int", "value": "int"}
@@ -53,7 +53,7 @@ def test_only_strictly_newer_rows_are_changes(spark):
     assert values(newer_than(incoming, stored), "pitch_of_pa", "change_type") == [(None, "update"), (3, "insert")]
 
 
-@pytest.mark.parametrize(("max_keys", "expected"), [(2, [None, 1]), (1, [None, 1, 2])])
-def test_narrowing_never_loses_a_wanted_row(spark, max_keys, expected):
+@pytest.mark.parametrize(("wanted_count", "expected"), [(2, [None, 1]), (MAX_BROADCAST_ROWS + 1, [None, 1, 2])])
+def test_narrowing_never_loses_a_wanted_row(spark, wanted_count, expected):
     rows, wanted = (table(spark, map(pitch, numbers)) for numbers in ([None, 1, 2], [None, 1]))
-    assert values(narrowed_to(rows, wanted, max_keys=max_keys), "pitch_of_pa") == [(number,) for number in expected]
+    assert values(narrowed_to(rows, wanted, wanted_count), "pitch_of_pa") == [(number,) for number in expected]
