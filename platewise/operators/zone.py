@@ -1,6 +1,7 @@
 """The strike zone as a model has learned it and as umpires call it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from platewise.operators.merging import join_null_safe
 from platewise.operators.quantiles import medians
 from platewise.operators.scoring import margin, predict_proba, predict_with_each
 from platewise.schema import FEATURES
+from platewise.session import materialize
 
 _SIDE, _HEIGHT = "plate_loc_side", "plate_loc_height"
 _GRID_POINT = ("side_no", "height_no", _SIDE, _HEIGHT)
@@ -62,23 +64,29 @@ def zone_shift(typical: DataFrame, prod: TreeEnsemble, challenger: TreeEnsemble)
     return both.withColumn("call_change", call_change)
 
 
-def zone_sizes(examples: DataFrame, models: Mapping[str, TreeEnsemble], group: str) -> DataFrame:
-    """Per `model_version` and value of `group`, how much of the grid is a strike for the group's typical pitch."""
+def zone_sizes(examples: DataFrame, turns: Iterable[Mapping[str, TreeEnsemble]], group: str) -> DataFrame:
+    """Per `model_version` and value of `group`, how much of the grid is a strike for the group's typical pitch.
+
+    The models come in `turns`. Each turn is finished before the next is fetched, so they need not all fit at once.
+    """
     sizes = examples.groupBy(group).agg(F.count("*").alias("taken_pitches"))
+    typical = materialize(join_null_safe(sizes, typical_pitch(examples, [group]), [group], "left"))
     # Each of these few rows becomes a whole grid per model, so they are dealt out by count rather than by size.
-    typical = join_null_safe(sizes, typical_pitch(examples, [group]), [group], "left").repartition(
-        examples.sparkSession.sparkContext.defaultParallelism, group
-    )
+    grids = across_the_plate(typical.repartition(examples.sparkSession.sparkContext.defaultParallelism))
     says_strike = threshold_predict() == STRIKE
-    return (
-        predict_with_each(across_the_plate(typical), models, "model_version", [*sizes.columns, "in_nominal_zone"])
-        .groupBy("model_version", *sizes.columns)
-        .agg(
-            F.count_if(says_strike).alias("strike_points"),
-            F.count_if(says_strike & F.col("in_nominal_zone")).alias("strike_points_in_zone"),
-            F.avg("strike_probability").alias("mean_probability"),
+
+    def measure(models: Mapping[str, TreeEnsemble]) -> DataFrame:
+        return (
+            predict_with_each(grids, models, "model_version", [*sizes.columns, "in_nominal_zone"])
+            .groupBy("model_version", *sizes.columns)
+            .agg(
+                F.count_if(says_strike).alias("strike_points"),
+                F.count_if(says_strike & F.col("in_nominal_zone")).alias("strike_points_in_zone"),
+                F.avg("strike_probability").alias("mean_probability"),
+            )
         )
-    )
+
+    return reduce(DataFrame.unionByName, (materialize(measure(models)) for models in turns))
 
 
 def observed_strike_zone(gold: DataFrame, points: int = GRID_POINTS) -> DataFrame:

@@ -128,9 +128,9 @@ def challenger_zone_shift(spark: SparkSession, folder: str) -> DataFrame:
 def zone_size_by_pitch_type(spark: SparkSession, folder: str) -> DataFrame:
     """The size of the zone that each stored version calls for the typical pitch of each type."""
     snapshot = Snapshot(spark, folder)
-    loaded = snapshot.registry.load(snapshot.registry.versions())
-    models = {str(version.version): model for version, model in loaded.items()}
-    return zone.zone_sizes(_taken(snapshot), models, "tagged_pitch_type")
+    turns = snapshot.registry.load_in_turns(snapshot.registry.versions())
+    by_number = ({str(version.version): model for version, model in turn.items()} for turn in turns)
+    return zone.zone_sizes(_taken(snapshot), by_number, "tagged_pitch_type")
 
 
 def nominal_zone_agreement(spark: SparkSession, folder: str) -> DataFrame:

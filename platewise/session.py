@@ -36,6 +36,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Beyond 2,000 partitions Spark otherwise averages the sizes of shuffle blocks, which hides the skewed ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **WRITE_SETTINGS,

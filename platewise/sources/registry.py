@@ -4,7 +4,7 @@
 version an alias such as `prod` names. Promotions and rollbacks only ever add a row.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -152,6 +152,20 @@ class ModelRegistry:
         nodes = collect_nodes(self.table("tree_nodes").where(F.col("model_id").isin([v.model_id for v in versions])))
         return {v: TreeEnsemble(nodes.filter(pc.equal(nodes["model_id"], v.model_id)), v.base_margin) for v in versions}
 
+    def load_in_turns(
+        self, versions: Iterable[ModelVersion], max_nodes: int = MAX_LOADED_NODES
+    ) -> Iterator[dict[ModelVersion, TreeEnsemble]]:
+        """Like `load` for any number of versions, as many at a time as fit. There is always at least one turn."""
+        sizes = dict(collect_bounded(self.table("tree_nodes").groupBy("model_id").count(), MAX_REGISTRY_ROWS, "models"))
+        turn, nodes = [], 0
+        for version in versions:
+            if turn and nodes + sizes.get(version.model_id, 0) > max_nodes:
+                yield self.load(turn)
+                turn, nodes = [], 0
+            turn.append(version)
+            nodes += sizes.get(version.model_id, 0)
+        yield self.load(turn)
+
     def find(self, alias: str = PROD, model_name: str = STRIKE_MODEL) -> tuple[ModelVersion, TreeEnsemble] | None:
         """The version that an alias names and its trees, or None. One lookup decides both, so they always match."""
         version = self.aliases(model_name).get(alias)

@@ -26,6 +26,9 @@ PARTITION_GRAINS = ("day", "week", "month")
 # Spark's file stream would otherwise ignore a late file that is a week older than the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A partition's rows are dealt into this many shares on their way to the writer.
+_WRITE_SALTS = 8
+
 _PUBLISHED = "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -249,9 +252,13 @@ class MergeTable(_Table):
         return rows.to(StructType.fromDDL(ddl({**self._stored_columns, **extra})))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together in well-sized files. Rebalancing splits a heavy one over many tasks."""
+        """Bring each partition's rows together in a few files, without leaving a heavy one to a single task.
+
+        Rebalancing joins the salted shares again where they are small, and splits those that are still large.
+        """
         placed = self._conformed(rows.withColumn(self.partition, self._period()), {self.partition: "date"})
-        return placed.hint("rebalance", self.partition)
+        salted = placed.withColumn("salt", F.pmod(F.hash("*"), F.lit(_WRITE_SALTS)))
+        return salted.hint("rebalance", self.partition, "salt").drop("salt")
 
     def _replace(self, placed: DataFrame) -> None:
         self._write(files.writer(placed, "overwrite").option("partitionOverwriteMode", "dynamic"))

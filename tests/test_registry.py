@@ -9,10 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from platewise.errors import ModelNotFoundError, SizeLimitError
+from platewise.operators.features import taken_pitches
+from platewise.operators.zone import zone_sizes
 from platewise.plans.scheduled_run import has_prod_model
 from platewise.schema import FEATURES
 from platewise.sources.registry import collect_nodes
 from tests.builders import day, model_of, pitch, publish, random_tree, table, values
+from tests.comparison import assert_same_rows
 
 
 def named_versions(lake):
@@ -51,6 +54,16 @@ def test_promotion_rollback_and_removal_each_add_one_change(lake):
     assert values(lake.registry.table("alias_changes"), "change_id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_versions_that_do_not_fit_at_once_are_compared_in_turns(awkward):
+    taken, registry = taken_pitches(awkward.table("silver_pitches")), awkward.registry
+    at_once, one_by_one = (
+        [{str(version.version): model for version, model in turn.items()} for turn in turns]
+        for turns in (registry.load_in_turns(registry.versions(), max_nodes) for max_nodes in (10_000, 1))
+    )
+    assert (len(at_once), len(one_by_one)) == (1, 2)
+    assert_same_rows(*(zone_sizes(taken, turns, "pitch_call").toArrow() for turns in (at_once, one_by_one)))
+
+
 def test_an_absent_registry_is_an_error(lake, tmp_path):
     mistyped = replace(lake, registry_folder=str(tmp_path / "mistyped"))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
