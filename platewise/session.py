@@ -38,7 +38,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Beyond 2,000 partitions Spark otherwise averages the sizes of shuffle blocks, which hides the skewed ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Plans here are wide: noting a call site per column is slow, and a run compiles more than Spark keeps by default.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **WRITE_SETTINGS,
 }

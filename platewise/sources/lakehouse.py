@@ -91,9 +91,12 @@ class Lakehouse:
         return ModelRegistry.create_if_absent(self.spark, f"{self.root}/registry")
 
     def set_up(self, landing_folder: str) -> list[str]:
-        """Create whatever is absent of the landing folder, namespace, registry and tables; return the table names."""
-        for folder in (landing_folder, self.registry.folder):
-            files.make_folder(self.spark, folder)
+        """Create whatever is absent of the landing folder, namespace, registry and tables; return the table names.
+
+        The registry is read once, so that a mistyped `registry_folder` fails here and not in the first scheduled run.
+        """
+        self.registry.aliases(self.model_name)
+        files.make_folder(self.spark, landing_folder)
         return [table.name for table in (self.bronze, self.quarantine, self.silver, self.silver_changes, self.gold)]
 
     def pitches(self, instead: DataFrame | None = None) -> DataFrame:

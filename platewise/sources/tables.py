@@ -254,10 +254,11 @@ class MergeTable(_Table):
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together in a few files, without leaving a heavy one to a single task.
 
-        Rebalancing joins the salted shares again where they are small, and splits those that are still large.
+        Rebalancing joins the salted shares again where they are small, and splits those that are still large. The
+        task's number, which a retry keeps, is part of the salt so that even copies of one row are spread.
         """
         placed = self._conformed(rows.withColumn(self.partition, self._period()), {self.partition: "date"})
-        salted = placed.withColumn("salt", F.pmod(F.hash("*"), F.lit(_WRITE_SALTS)))
+        salted = placed.withColumn("salt", F.pmod(F.hash("*", F.spark_partition_id()), F.lit(_WRITE_SALTS)))
         return salted.hint("rebalance", self.partition, "salt").drop("salt")
 
     def _replace(self, placed: DataFrame) -> None:

@@ -86,9 +86,12 @@ def test_a_merge_splits_a_key_that_holds_a_third_of_the_target(spark, plan_of):
         assert "skew=true" in plan_of(merged)
 
 
-@pytest.mark.parametrize(("adaptive", "least_files"), [("false", 4), ("true", 16)])
-def test_a_day_that_holds_a_third_of_the_rows_is_written_by_many_tasks(spark, lake, adaptive, least_files):
+@pytest.mark.parametrize(
+    ("adaptive", "value", "least_files"), [("false", "value", 4), ("false", "0", 4), ("true", "value", 16)]
+)
+def test_a_day_that_holds_a_third_of_the_rows_is_written_by_many_tasks(spark, lake, adaptive, value, least_files):
     days = lake.merge_table("days", {"game_date": "date", "value": "int"})
+    rows = with_a_hot_key(spark).selectExpr("DATE '2025-03-01' + int(key % 20) AS game_date", f"{value} AS value")
     with session_settings(spark, {**LIKE_A_CLUSTER, "spark.sql.adaptive.enabled": adaptive}):
-        days.overwrite(with_a_hot_key(spark).selectExpr("DATE '2025-03-01' + int(key % 20) AS game_date", "value"))
+        days.overwrite(rows)
     assert sum("=2025" not in name for name in days.read().inputFiles()) >= least_files

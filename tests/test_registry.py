@@ -68,6 +68,8 @@ def test_an_absent_registry_is_an_error(lake, tmp_path):
     mistyped = replace(lake, registry_folder=str(tmp_path / "mistyped"))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         has_prod_model(mistyped)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        mistyped.set_up(str(tmp_path / "landing"))
 
 
 def test_a_damaged_registry_is_an_error(lake):
