@@ -1,10 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.shuffles import Lookup
 from platewise.session import materialize
+from platewise.sources import files
 
 
 def _inner_nodes(edges: DataFrame) -> Lookup:
@@ -27,9 +30,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The number of edges never grows, and the number of passes grows with the logarithm of a component's size.
     """
+    spark = links.sparkSession
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = materialize(ordered.where("node > root").distinct())
-    while (inner := _inner_nodes(edges)).size:
-        large_star = inner.join(edges, spread_by="node").select("node", F.coalesce("lowest", "root").alias("root"))
-        edges = materialize(_small_star(large_star).distinct())
-    return edges
+    with files.temporary_folder(spark, "components") as folder:
+        paths = (f"{folder}/{step}" for step in count())
+
+        # A checkpoint would keep the optimizer's estimate of the size, whose digits multiply with every pass.
+        def stored(edges: DataFrame) -> DataFrame:
+            edges.distinct().write.parquet(path := next(paths))
+            return spark.read.schema(edges.schema).parquet(path)
+
+        edges = stored(ordered.where("node > root"))
+        while (inner := _inner_nodes(edges)).size:
+            large_star = inner.join(edges, spread_by="node").select("node", F.coalesce("lowest", "root").alias("root"))
+            edges = stored(_small_star(large_star))
+        return materialize(edges)
