@@ -10,6 +10,7 @@ The state at a cut is the piece that covers the first character after it.
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -88,6 +89,13 @@ class PieceModel:
     def _encode(self, normalized: list[str]) -> list[list[int]]:
         return self._verbatim.encode(normalized, num_threads=1) if normalized else []
 
+    def windows(self, text: str, chunk_chars: int) -> Iterator[tuple[str, int, int]]:
+        """Normalize a text and cut it into at least one chunk, each given as the arguments of `Chunk`."""
+        normalized = self.normalize(text)
+        for start in range(0, max(len(normalized), 1), chunk_chars):
+            left, stop = max(start - self.longest, 0), min(start + chunk_chars, len(normalized))
+            yield normalized[left : stop + self.longest], start - left, stop - left
+
     def ids_of(self, piece: str) -> list[int]:
         """A piece's id, or those of its bytes if it is a character outside the vocabulary."""
         return [self._ids[piece]] if piece in self._ids else self._verbatim.encode(piece)

@@ -47,10 +47,8 @@ def _chunks(texts: DataFrame, model: PerWorker[PieceModel], chunk_chars: int) ->
 
     def cut(rows: Iterator[tuple[Any, ...]]) -> Iterator[tuple[Any, ...]]:
         for doc_id, text, digest in rows:
-            normalized, context = model.get().normalize(text), model.get().longest
-            for link, start in enumerate(range(0, max(len(normalized), 1), chunk_chars)):
-                left, stop = max(start - context, 0), min(start + chunk_chars, len(normalized))
-                yield doc_id, digest, link, normalized[left : stop + context], start - left, stop - left
+            for link, window in enumerate(model.get().windows(text, chunk_chars)):
+                yield doc_id, digest, link, *window
 
     chunks = map_rows(texts, cut, f"{_DOCUMENT}, link bigint, window string, start int, stop int")
     distinct = chunks.groupBy(chunks.columns).agg(F.count("*").cast("int").alias("copies"))

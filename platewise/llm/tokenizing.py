@@ -92,7 +92,8 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _build_encoder(definition: bytes) -> WordCache:
+def build_encoder(definition: bytes) -> WordCache:
+    """An encoder for the content of a `tokenizers` JSON file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
@@ -115,4 +116,4 @@ def _build_encoder(definition: bytes) -> WordCache:
 
 def load_tokenizer(spark: SparkSession, path: str) -> PerWorker[WordCache]:
     """Ship a `tokenizers` JSON file to the tasks. It adds no special tokens, and takes their names as plain text."""
-    return PerWorker(spark, Path(path).read_bytes(), _build_encoder)
+    return PerWorker(spark, Path(path).read_bytes(), build_encoder)
