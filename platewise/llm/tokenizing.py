@@ -1,26 +1,28 @@
-"""Turn batches of texts into token ids, encoding each distinct word only once.
+"""Turn batches of texts into token ids, encoding a repeated word only once.
 
 Most tokenizers never join two words, and most words of a corpus are repeats. So texts are cut where the tokenizer
-would cut them anyway, and it sees only the words that the worker has not met yet.
+would cut them anyway, and it sees only the words that the worker has not met lately.
 """
 
 import os
 import string
-from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice, product
+from functools import reduce
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from platewise.llm.batches import PerWorker, binary_column, byte_values
+from platewise.llm.batches import PerWorker, binary_column, byte_values, list_values, offsets_of
+from platewise.llm.ngrams import chain_hash
 
-# Bounds on what one worker remembers, which come to some 150 MB.
-_MAX_WORDS = 1_200_000
-_MAX_WORD_BYTES = 48
+# A slot of the cache has a word, padded with zeros up to a last byte for its length, and its ids. All take 64 MB.
+_KEY_BYTES, _SLOT_IDS, _SLOTS = 24, 9, 2**20
+_SLOT = np.dtype([("key", np.uint64, _KEY_BYTES // 8), ("count", np.int32), ("ids", np.int32, _SLOT_IDS)])
 
 _WORDS_PER_CALL = 2_000
 
@@ -38,25 +40,43 @@ def no_cuts(data: np.ndarray) -> np.ndarray:
     return np.zeros(len(data), bool)
 
 
+def _keys(words: pa.Array) -> np.ndarray:
+    data, offsets = byte_values(words)
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES).astype(np.uint8)
+    keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]]
+    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
+
+
 class WordCache:
     """An encoder that remembers words. `cuts` marks the bytes of UTF-8 text at which a new word may start."""
 
     def __init__(self, encode: Encode, cuts: Cuts):
         self._encode, self._cuts = encode, cuts
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        if len(self._known) > _MAX_WORDS:
-            # The words that came first are mostly the frequent ones, so the latest make room.
-            for word in list(islice(reversed(self._known), _MAX_WORDS // 4)):
-                del self._known[word]
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode([words[at].decode() for at in missing]), strict=True):
-            found[at] = array("i", ids).tobytes()
-            if len(words[at]) <= _MAX_WORD_BYTES:
-                self._known[words[at]] = found[at]
-        return pa.array(found, pa.large_binary())
+        self._slots = np.zeros(_SLOTS, _SLOT)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        fits = (keys.view(np.uint8)[:, -1] < _KEY_BYTES) & (counts <= _SLOT_IDS)
+        entries = np.zeros(fits.sum(), _SLOT)
+        entries["key"], entries["count"] = keys[fits], counts[fits]
+        entries["ids"][np.arange(_SLOT_IDS) < counts[fits, None]] = ids[np.repeat(fits, counts)]
+        self._slots[slots[fits]] = entries
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. A word has one slot, which it takes from whatever word is there."""
+        keys = _keys(words)
+        slots = (reduce(chain_hash, keys.T, np.uint64(0)) % _SLOTS).astype(np.int64)
+        entries = self._slots.take(slots)
+        is_new = (entries["key"] != keys).any(axis=1)
+        encoded = self._encode(words.filter(is_new).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        new_ids, new_offsets = list_values(pa.array(encoded, pa.large_list(pa.int32())))
+        self._remember(slots[is_new], keys[is_new], new_ids, np.diff(new_offsets))
+
+        counts = np.where(is_new, 0, entries["count"])
+        ids = np.concatenate((entries["ids"][np.arange(_SLOT_IDS) < counts[:, None]], new_ids))
+        known_then_new = binary_column(ids, offsets_of(np.concatenate((counts, np.diff(new_offsets)))) * ids.itemsize)
+        return known_then_new.take(np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words))))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by `end_id` if that is given, and the texts' offsets."""
@@ -65,7 +85,7 @@ class WordCache:
         is_edge[text_offsets] = True
         edges = np.flatnonzero(is_edge)
         words = binary_column(data, edges).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
+        distinct = self._ids_of(words.dictionary)
         id_bytes, word_offsets = byte_values(distinct.take(words.indices))
         ids = id_bytes.view(np.int32)
         offsets = word_offsets[np.searchsorted(edges, text_offsets)] // ids.itemsize

@@ -95,7 +95,8 @@ def test_control_ids_broken_bytes_and_null_decode_to_something_defined(spark, mo
     _, library = models("byte pairs")
     lists = [None, [], [1, *library.encode("one two"), 2], [library.piece_to_id("<0xFF>")]]
     rows = small_table(spark, enumerate(lists), {"number": "int", "ids": "array<int>"})
-    assert values(rows, "number", sentence_pieces.decoded("ids", model)) == list(enumerate([None, "", "one two", "\ufffd"]))
+    found = values(rows, "number", sentence_pieces.decoded("ids", model))
+    assert found == list(enumerate([None, "", "one two", "\ufffd"]))
 
 
 def test_the_query_gives_every_text_back(spark, medium_snapshot):
