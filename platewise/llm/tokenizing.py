@@ -5,9 +5,10 @@ would cut them anyway, and it sees only the words that the worker has not met la
 """
 
 import os
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from pathlib import Path
 
@@ -26,6 +27,12 @@ _SLOT = np.dtype([("key", np.uint64, _KEY_BYTES // 8), ("count", np.int32), ("id
 
 _WORDS_PER_CALL = 2_000
 
+# The letters of Latin-1, perhaps after a space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+_PROBE_WORDS = ("of", "the", "It's", "Été", "iPhone", "McDonald", "unprecedentedly", "42", ")")
+_PROBE_GAPS = (" ", "  ", "\n", "\n\n", ". ", ", ", "!?", "#", ".\n", " \n")
+
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 Cuts = Callable[[np.ndarray], np.ndarray]
 
@@ -112,26 +119,53 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _whole_pipeline(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    for start in range(0, len(texts), _WORDS_PER_CALL):
+        some = texts[start : start + _WORDS_PER_CALL]
+        yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+
+def _with_shortcut(tokenizer: Tokenizer) -> Encode:
+    """An encoder that gives plain words straight to the tokenizer's model, spelled as its earlier steps spell them.
+
+    Those steps take most of the time, as they track where each character came from.
+    """
+
+    def prepared(character: str) -> str:
+        text = tokenizer.normalizer.normalize_str(character) if tokenizer.normalizer else character
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+        return "".join(part for part, _ in parts)
+
+    spelling = [prepared(chr(code)) for code in range(256)]
+    tokenize = tokenizer.model.tokenize
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        plain = list(map(_PLAIN_WORD.fullmatch, words))
+        others = _whole_pipeline(tokenizer, [word for word, is_plain in zip(words, plain, strict=True) if not is_plain])
+        for word, is_plain in zip(words, plain, strict=True):
+            yield [token.id for token in tokenize(word.translate(spelling))] if is_plain else next(others)
+
+    return encode
+
+
 def build_encoder(definition: bytes) -> WordCache:
-    """An encoder for the content of a `tokenizers` JSON file."""
+    """An encoder for the content of a `tokenizers` JSON file.
+
+    It is the quickest that agrees with the tokenizer on a probe of all kinds of words and gaps. So a tokenizer that
+    joins or marks words across a cut is given whole texts.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL]
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-    # A tokenizer that joins or marks words across a cut shows it on these pairs, and is given whole texts.
-    words = ("of", "the", "It's", "né", "42", ")")
-    gaps = (" ", "  ", "\n", "\n\n", ". ", ", ", "!?", "#", ".\n", " \n")
-    probe = " ".join(map("".join, product(words, gaps, words)))
-    by_word = WordCache(encode, _word_cuts)
-    agrees = by_word.encode(pa.array([probe]))[0].tolist() == next(encode([probe]))
-    return by_word if agrees else WordCache(encode, no_cuts)
+    encode = partial(_whole_pipeline, tokenizer)
+    if all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        probe = " ".join(map("".join, product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)))
+        for by_word in (WordCache(_with_shortcut(tokenizer), _word_cuts), WordCache(encode, _word_cuts)):
+            if by_word.encode(pa.array([probe]))[0].tolist() == next(encode([probe])):
+                return by_word
+    return WordCache(encode, no_cuts)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> PerWorker[WordCache]:
