@@ -11,7 +11,7 @@ from platewise.functions.columns import unzip
 from platewise.models.ensemble import TreeEnsemble, feature_matrix
 from platewise.models.shapley import shapley_values
 from platewise.operators.features import with_decile_bins
-from platewise.operators.splits import DEFAULT_SEED
+from platewise.operators.splits import DEFAULT_SEED, with_draws
 from platewise.schema import FEATURES
 from platewise.session import materialize, spread
 
@@ -64,13 +64,14 @@ def sampled_importance(
     """The `importance_ranking` of a uniform sample, with the size of the whole as `population`.
 
     The sample grows until each feature's mean is safely within the errors allowed, so the cost of explaining
-    depends on the model and not on the size of the table.
+    depends on the model and not on the size of the table. It depends on the seed and the rows, not on their layout.
     """
     population = pitches.count()
+    drawn = materialize(with_draws(pitches.select(*FEATURES), seed)) if population > first_sample else None
     precise = _STANDARD_ERRORS * F.col("standard_error") <= relative_error * F.col("mean_abs_shap") + absolute_error
     size = first_sample
     while True:
-        sample = pitches if size >= population else pitches.sample(fraction=size / population, seed=seed)
+        sample = pitches if size >= population else drawn.where(F.pmod("draw", F.lit(population)) < size)
         ranking = materialize(importance_ranking(tree_attributions(spread(sample), model)))
         if size >= population or ranking.where(precise).count() == len(FEATURES):
             return ranking.withColumn("population", F.lit(population).cast("bigint"))

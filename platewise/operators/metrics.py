@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.calls import BALL, STRIKE, agrees, count_called, is_usable, log_loss, log_odds, squared_error
-from platewise.functions.readings import COARSE_BANDS, FINE_BANDS, band
 from platewise.operators.merging import join_null_safe
 from platewise.session import broadcast_if_small, materialize
 
 _PER_ROW_METRICS = {"log_loss": log_loss, "brier": squared_error, "accuracy": agrees}
 
-# Bins per unit of log-odds for the AUC estimate, and the log-odds that stand for a probability of exactly 1.
+# Bins per unit of log-odds for the exact and the estimated AUC, and the log-odds that stand for a probability of 1.
+_EXACT_AUC_BINS = 1024
 _APPROX_AUC_BINS = 64
 _CERTAIN = 750.0
 
@@ -61,31 +61,33 @@ def _share_of_pairs(half_pairs: Column) -> Column:
     return F.try_divide(half_pairs.cast("double"), 2.0 * F.col("positives") * F.col("negatives"))
 
 
+def _log_odds_bin(bins_per_unit: int) -> Column:
+    """A range of probabilities. The ranges narrow towards 0 and 1, where a good model's scores crowd."""
+    probability = F.col("strike_probability")
+    position = F.when(probability == 0, -_CERTAIN).when(probability == 1, _CERTAIN).otherwise(log_odds(probability))
+    return F.floor(position * bins_per_unit).alias("bin")
+
+
 def _with_auc(counts: DataFrame, groups: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Reduce `score_counts` to one row per group with the class sizes, the totals of `sums` and the `auc`.
 
-    Scores are ranked within fine bands, then bands within coarse bands, then those within the group, so no window
-    grows with the data.
+    Scores are ranked within narrow bins, side by side, and then the bins within the group. However many the scores
+    are, a group has fewer than a million bins.
     """
-    runs = counts.withColumns(
-        {
-            "coarse_band": band("strike_probability", COARSE_BANDS),
-            "fine_band": band("strike_probability", FINE_BANDS),
-            "half_wins": _pairs_with(F.col("negatives")),
-        }
-    )
-    runs = _join_runs(runs, [*groups, "coarse_band", "fine_band"], "strike_probability", sums)
-    runs = _join_runs(runs, [*groups, "coarse_band"], "fine_band", sums)
-    runs = _join_runs(runs, groups, "coarse_band", sums)
+    runs = counts.select("*", _log_odds_bin(_EXACT_AUC_BINS), _pairs_with(F.col("negatives")).alias("half_wins"))
+    runs = _join_runs(_join_runs(runs, [*groups, "bin"], "strike_probability", sums), groups, "bin", sums)
     return runs.withColumn("auc", _share_of_pairs(F.col("half_wins"))).drop("half_wins")
 
 
 def roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group, `positives`, `negatives` and the exact `auc`.
+    """Per group, `positives`, `negatives` and the exact `auc`, and how many scores were `skipped` as no probabilities.
 
     That is the share of positive-negative pairs in the right order, ties counting one half; null if a class is empty.
     """
-    return _with_auc(score_counts(scores, groups), groups)
+    if_usable = {name: F.when(is_usable(), F.col(name)) for name in ("is_strike", "strike_probability")}
+    blanked = scores.withColumns(if_usable)
+    skipped = F.count_if(F.isnull("strike_probability")).alias("skipped")
+    return _with_auc(blanked.groupBy(*groups, "strike_probability").agg(*_class_counts(), skipped), groups, ["skipped"])
 
 
 def evaluate(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -103,10 +105,9 @@ def evaluate(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _auc_from_histogram(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Bounds on the AUC from bins of log-odds, which order all pairs but those with unequal scores in one bin."""
     probability = F.col("strike_probability")
-    position = F.when(probability == 0, -_CERTAIN).when(probability == 1, _CERTAIN).otherwise(log_odds(probability))
     half_wins, open_pairs = F.col("half_wins"), F.col("open_pairs")
     bins = (
-        scores.groupBy(*groups, F.floor(position * _APPROX_AUC_BINS).alias("bin"))
+        scores.groupBy(*groups, _log_odds_bin(_APPROX_AUC_BINS))
         .agg(*_class_counts(), (F.min(probability) < F.max(probability)).alias("mixed"))
         .withColumn("half_wins", _pairs_with(F.col("negatives")))
         .withColumn("open_pairs", F.when(F.col("mixed"), half_wins).otherwise(0))
@@ -134,8 +135,8 @@ def approx_roc_auc(scores: DataFrame, groups: Sequence[str], max_width: float =
     if not crowded_count:
         return estimates
     exact = roc_auc(join_null_safe(scores, broadcast_if_small(crowded, crowded_count), groups, "left_semi"), groups)
-    without_slack = exact.withColumns(dict.fromkeys(("approx_auc", "auc_low", "auc_high"), F.col("auc"))).drop("auc")
-    return estimates.where(~too_wide).unionByName(without_slack)
+    without_slack = exact.withColumns(dict.fromkeys(("approx_auc", "auc_low", "auc_high"), F.col("auc")))
+    return estimates.where(~too_wide).union(without_slack.select(estimates.columns))
 
 
 def threshold_sweep(scores: DataFrame, groups: Sequence[str], step_percent: int = 5) -> DataFrame:

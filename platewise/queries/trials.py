@@ -1,9 +1,7 @@
 """The held-out predictions of earlier searches: comparing, calibrating and correcting their trials."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from platewise.functions.calls import is_usable
 from platewise.operators import calibration, isotonic, metrics, platt
 from platewise.schema import BOOSTING_PARAMETERS
 from platewise.sources.snapshot import Snapshot
@@ -21,11 +19,9 @@ def _trials(spark: SparkSession, folder: str) -> DataFrame:
 
 def trial_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Every trial's exact AUC, with its class sizes and the number of scores that were no probabilities."""
-    unusable = Snapshot(spark, folder).table("trial_scores").where(~is_usable())
     return (
         _trials(spark, folder)
-        .join(metrics.roc_auc(_scores(spark, folder), _BY_TRIAL), _BY_TRIAL, "left")
-        .join(unusable.groupBy(_BY_TRIAL).agg(F.count("*").alias("skipped")), _BY_TRIAL, "left")
+        .join(metrics.roc_auc(Snapshot(spark, folder).table("trial_scores"), _BY_TRIAL), _BY_TRIAL, "left")
         .select("trial_id", "positives", "negatives", "skipped", "auc")
         .fillna(0, ["positives", "negatives", "skipped"])
     )

@@ -104,6 +104,8 @@ def test_a_sample_grows_until_it_is_precise_enough(spark):
     exact = attribution.importance_ranking(attribution.tree_attributions(pitches, model))
     sampled = attribution.sampled_importance(pitches, model, first_sample=200)
     assert 2_000 < sampled.first().pitches < 100_000
+    dealt_otherwise = attribution.sampled_importance(pitches.repartition(3), model, first_sample=200)
+    assert dealt_otherwise.first().pitches == sampled.first().pitches
     assert dict(values(sampled, "feature", "mean_abs_shap")) == pytest.approx(
         dict(values(exact, "feature", "mean_abs_shap")), rel=0.05
     )
