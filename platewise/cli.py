@@ -11,19 +11,23 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from platewise.errors import ModelNotFoundError, PlatewiseError
+from platewise.models.boosting import BoostParams
 from platewise.operators.gold_reports import umpire_agreement
 from platewise.operators.projection import bronze_preview
+from platewise.plans.evidence import evidence_for
+from platewise.plans.repairs import release_quarantine, withdraw_deliveries
 from platewise.plans.scheduled_run import has_prod_model, run_all_stages
 from platewise.plans.training import FULL_SEARCH, train_and_publish
 from platewise.plans.tuning import Search
 from platewise.queries.catalog import all_queries
-from platewise.session import build_session
+from platewise.schema import FILE_PATHS
+from platewise.session import build_session, small_table
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import CHALLENGER, PROD
 from platewise.sources.tables import PARTITION_GRAINS
 from platewise.streaming.bronze import ingest_to_bronze
 from platewise.streaming.gold import rescore_all, score_to_gold
-from platewise.streaming.monitors import track_arrival_lag, track_gold_accuracy
+from platewise.streaming.monitors import track_arrival_lag
 from platewise.streaming.silver import transform_to_silver
 
 Options = argparse.Namespace
@@ -79,6 +83,18 @@ def _transform(options: Options) -> object:
     return report
 
 
+def _release(options: Options) -> object:
+    """Merge the quarantined records whose dates the senders have explained into silver."""
+    lake = _lakehouse(options)
+    return release_quarantine(lake, lake.spark.read.parquet(options.corrections))
+
+
+def _withdraw(options: Options) -> object:
+    """Take faulty files back out of silver and gold, restoring what they overwrote."""
+    lake = _lakehouse(options)
+    return withdraw_deliveries(lake, small_table(lake.spark, zip(options.paths), FILE_PATHS))
+
+
 def _check_model(options: Options) -> object:
     """Tell whether there is a prod model."""
     return {"model_exists": has_prod_model(_lakehouse(options))}
@@ -89,6 +105,15 @@ def _train(options: Options) -> object:
     return train_and_publish(_lakehouse(options), _search(options), options.alias, diagnostics=options.diagnostics)
 
 
+def _evidence(options: Options) -> object:
+    """Give the run, parameters and test metrics of the version that an alias names, and show its diagnostics."""
+    lake = _lakehouse(options)
+    evidence = evidence_for(lake.registry, options.alias, lake.model_name)
+    for table in evidence.diagnostics.values():
+        table.show()
+    return evidence
+
+
 def _promote(options: Options) -> object:
     """Make the challenger prod, or roll prod to a given version."""
     lake = _lakehouse(options)
@@ -114,10 +139,10 @@ def _rescore(options: Options) -> object:
 
 
 def _monitor(options: Options) -> None:
-    """Update the reports on late arrivals and on daily accuracy, and show their latest rows."""
+    """Update the report on late arrivals, and show its latest rows and those of the daily accuracy."""
     lake = _lakehouse(options)
     track_arrival_lag(lake).orderBy("file_batch_time", ascending=False).show()
-    track_gold_accuracy(lake).orderBy("game_date", ascending=False).show()
+    lake.daily_accuracy.read().orderBy("game_date", ascending=False).show()
 
 
 def _queries(_: Options) -> None:
@@ -127,8 +152,11 @@ def _queries(_: Options) -> None:
 
 
 def _query(options: Options) -> None:
-    """Run a ready-made query on a snapshot folder."""
-    result = all_queries()[options.name](_session(options), options.snapshot)
+    """Run a ready-made query on a snapshot folder. One that trains has the jobs' budget unless told otherwise."""
+    query = all_queries()[options.name]
+    budgets = {"search": _search(options), "params": BoostParams(options.fit_trees, options.fit_depth)}
+    wanted = {name: budget for name, budget in budgets.items() if name in inspect.signature(query).parameters}
+    result = query(_session(options), options.snapshot, **wanted)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -152,6 +180,7 @@ def _deployment_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="the folder of the tables, their progress and the models")
     for name in ("namespace", "bronze_table", "silver_table", "gold_table", "model_name"):
         parser.add_argument(f"--{name.replace('_', '-')}", default=getattr(Lakehouse, name), help="(%(default)s)")
+    parser.add_argument("--quarantine-table", help="(SILVER_TABLE_quarantine)")
     parser.add_argument("--partition-grain", choices=PARTITION_GRAINS, default=Lakehouse.partition_grain)
     parser.add_argument("--max-files-per-batch", type=int, default=Lakehouse.max_files_per_batch, metavar="N")
     parser.add_argument("--registry-folder", help="an existing registry to use instead of the one below the root")
@@ -174,6 +203,10 @@ def _search_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--parallel-trials", type=int, default=FULL_SEARCH.parallelism, metavar="N")
     parser.add_argument("--trees", type=int, nargs=2, default=FULL_SEARCH.n_estimators, metavar=("LEAST", "MOST"))
     parser.add_argument("--seed", type=int, default=FULL_SEARCH.seed)
+
+
+def _training_options(parser: argparse.ArgumentParser) -> None:
+    _search_options(parser)
     parser.add_argument("--diagnostics", choices=("none", "refit", "all"), default="refit", help="models to inspect")
 
 
@@ -189,19 +222,26 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("setup", _setup, _deployment_options, _landing_options)
-    command("run", _run, _deployment_options, _landing_options, _typing_options, _search_options)
+    command("run", _run, _deployment_options, _landing_options, _typing_options, _training_options)
     command("ingest", _ingest, _deployment_options, _landing_options, _preview_options)
     command("transform", _transform, _deployment_options, _typing_options, _preview_options)
+    release = command("release", _release, _deployment_options)
+    release.add_argument("corrections", help="a Parquet table of file_path, date_text and game_date")
+    withdraw = command("withdraw", _withdraw, _deployment_options)
+    withdraw.add_argument("paths", nargs="+", metavar="PATH", help="a file_path as bronze has it")
     command("check-model", _check_model, _deployment_options)
-    command("train", _train, _deployment_options, _search_options).add_argument("--alias", default=CHALLENGER)
+    command("train", _train, _deployment_options, _training_options).add_argument("--alias", default=CHALLENGER)
+    command("evidence", _evidence, _deployment_options).add_argument("--alias", default=CHALLENGER)
     command("promote", _promote, _deployment_options).add_argument("--version", type=int)
     command("score", _score, _deployment_options, _preview_options)
     command("rescore", _rescore, _deployment_options)
     command("monitor", _monitor, _deployment_options)
     command("queries", _queries)
-    query = command("query", _query, _session_options)
+    query = command("query", _query, _session_options, _search_options)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("snapshot", help="a folder with one TABLE.parquet per table")
+    query.add_argument("--fit-trees", type=int, default=BoostParams.n_estimators, help="of a single fit (%(default)s)")
+    query.add_argument("--fit-depth", type=int, default=BoostParams.max_depth, help="of a single fit (%(default)s)")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 

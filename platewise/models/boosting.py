@@ -1,15 +1,17 @@
 """Fit class-weighted gradient-boosted trees across the cluster with MLlib.
 
-MLlib rejects missing values, so each feature enters twice: once with gaps below every reading and once with gaps
-above (Twala, Jones and Hand, 2008). Whichever copy a split picks decides the side that gaps take. The fitted trees
-are exported with that side as `missing_left`, and from then on they work on the plain features.
+MLlib rejects missing values, so a feature with gaps enters twice: once with them below every reading and once with
+them above (Twala, Jones and Hand, 2008). Whichever copy a split picks decides the side that gaps take. The fitted
+trees are exported with that side as `missing_left`, and from then on they work on the plain features.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import compress
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,22 +59,21 @@ class BoostParams:
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """Encoded and weighted training rows, shared by all fits of a search."""
+    """Encoded and weighted training rows, shared by all fits of a search, and the features that are `doubled`."""
 
     rows: DataFrame
     total_weight: float
+    doubled: tuple[str, ...]
 
 
-def encoded_features() -> Column:
-    """The learner's input vector: all features with gaps at the low end, then all with gaps at the high end."""
+def encoded_features(doubled: Sequence[str]) -> Column:
+    """The learner's input vector: all features with gaps at the low end, then the `doubled` with gaps at the high."""
 
-    def with_gaps_at(gap: float) -> Column:
-        def encode(value: Column) -> Column:
-            return F.when(is_missing(value), gap).otherwise(clamp(value, -_BEYOND_READINGS, _BEYOND_READINGS))
+    def encode(feature: str, gap: float) -> Column:
+        return F.when(is_missing(feature), gap).otherwise(clamp(feature, -_BEYOND_READINGS, _BEYOND_READINGS))
 
-        return F.transform(F.array(*FEATURES), encode)
-
-    return array_to_vector(F.concat(with_gaps_at(-_BEYOND_READINGS), with_gaps_at(_BEYOND_READINGS)))
+    low = (encode(feature, -_BEYOND_READINGS) for feature in FEATURES)
+    return array_to_vector(F.array(*low, *(encode(feature, _BEYOND_READINGS) for feature in doubled)))
 
 
 @contextmanager
@@ -86,6 +87,8 @@ def training_matrix(train: DataFrame, label_counts: Mapping[int, int]) -> Iterat
     if weights is None:
         found = f"{label_counts[STRIKE]} called strikes and {label_counts[BALL]} called balls"
         raise MissingClassError(f"Training needs both classes, but got {found}.")
+    has_gaps = train.select(*(F.bool_or(is_missing(feature)) for feature in FEATURES)).first()
+    doubled = tuple(compress(FEATURES, has_gaps))
     size = sum(label_counts.values())
     tasks = max(math.ceil(size / _ROWS_PER_TASK), min(math.ceil(size / _SMALL_SET_ROWS_PER_TASK), _SMALL_SET_TASKS))
     encoded = (
@@ -93,13 +96,13 @@ def training_matrix(train: DataFrame, label_counts: Mapping[int, int]) -> Iterat
         .repartition(tasks, "draw")
         .sortWithinPartitions("draw")
         .select(
-            encoded_features().alias("features"),
+            encoded_features(doubled).alias("features"),
             F.col("is_strike").cast("double").alias("label"),
             lookup("is_strike", weights).alias("weight"),
         )
     )
     with cached(encoded) as rows:
-        yield TrainingMatrix(rows, total_weight=sum(weights[label] * label_counts[label] for label in weights))
+        yield TrainingMatrix(rows, sum(weights[label] * label_counts[label] for label in weights), doubled)
 
 
 def fit_booster(matrix: TrainingMatrix, params: BoostParams, seed: int = DEFAULT_SEED) -> GBTClassificationModel:
@@ -118,14 +121,14 @@ def fit_booster(matrix: TrainingMatrix, params: BoostParams, seed: int = DEFAULT
     ).fit(matrix.rows)
 
 
-def export_trees(spark: SparkSession, booster: GBTClassificationModel) -> TreeEnsemble:
+def export_trees(spark: SparkSession, booster: GBTClassificationModel, doubled: Sequence[str]) -> TreeEnsemble:
     """A fitted booster as trees over the plain features, with leaves in log-odds.
 
     MLlib's saved form is the one place that lists every node with its row count. Its margin is half the log-odds.
     """
     is_leaf, learner_input = F.col("leftChild") < 0, F.col("split.featureIndex")
-    feature = F.get(F.lit(list(FEATURES)), learner_input % len(FEATURES))
-    log_odds = 2 * F.get(F.lit(booster.treeWeights), "treeID") * F.col("prediction")
+    feature = F.get(F.lit([*FEATURES, *doubled]), learner_input)
+    log_odds = 2 * F.get(F.lit(np.array(booster.treeWeights)), "treeID") * F.col("prediction")
     with files.temporary_folder(spark, "booster") as folder:
         booster.save(f"{folder}/model")
         saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
@@ -146,4 +149,4 @@ def export_trees(spark: SparkSession, booster: GBTClassificationModel) -> TreeEn
 
 def train_classifier(matrix: TrainingMatrix, params: BoostParams, seed: int = DEFAULT_SEED) -> TreeEnsemble:
     """Fit one model, ready to score, explain or register."""
-    return export_trees(matrix.rows.sparkSession, fit_booster(matrix, params, seed))
+    return export_trees(matrix.rows.sparkSession, fit_booster(matrix, params, seed), matrix.doubled)

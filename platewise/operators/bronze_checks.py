@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platewise.errors import DataQualityError
 from platewise.functions.cells import fails_to_parse, parse_game_date
 from platewise.functions.columns import lookup
+from platewise.functions.payload import payload_map
 from platewise.operators.merging import group_by_key
 from platewise.operators.projection import accepted_records, date_texts, payload_entries
 from platewise.schema import PITCH, PITCH_FIELDS, PITCH_KEY, Columns
@@ -161,3 +162,9 @@ def arrival_lag(counts: DataFrame) -> DataFrame:
         F.count_distinct("game_date").alias("game_dates"),
         F.max(lag).alias("max_lag_days"),
     )
+
+
+def incomplete_files(bronze: DataFrame) -> DataFrame:
+    """Each `file_path` that has a payload without one of the pitch headers. A header that holds null is present."""
+    lacking = F.array_except(F.lit([field.header for field in PITCH_FIELDS]), F.map_keys(payload_map(bronze)))
+    return bronze.where(F.size(lacking) > 0).select("file_path").distinct()

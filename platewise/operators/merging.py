@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from platewise.schema import PITCH_KEY, SILVER
-from platewise.session import MAX_BROADCAST_ROWS
+from platewise.session import MAX_BROADCAST_ROWS, materialize
 
 # The values of `change_type`.
-INSERT, UPDATE = "insert", "update"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
+
+# Whole pitches are ten times as wide as the rows of a lookup table.
+_MAX_BROADCAST_PITCHES = MAX_BROADCAST_ROWS // 10
+
+# In a shuffled merge, a key that may hold this share of the target is dealt over so many tasks.
+_HOT_SHARE = 0.001
+_HOT_KEY_SALTS = 256
 
 # What makes one edition of a pitch newer than another. The remaining columns break ties, so the winner never
 # depends on row order or on how rows were cut into batches.
@@ -81,18 +88,39 @@ def newest(
     )
 
 
+def _greatest_of_each(sides: Mapping[str, tuple[DataFrame, Sequence[str]]], key: Sequence[str]) -> DataFrame:
+    return side_by_side(sides, key).agg(*(F.max(side).alias(side) for side in sides))
+
+
 def newer_than(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
     """The newest incoming row of each key if it changes `stored`, with its `change_type`.
 
-    A row that is equal to a stored edition, or older than one, is left out.
+    A row that is equal to a stored edition, or older than one, is left out. Of `stored`, only the key and the few
+    columns of recency are shuffled; the rest is read just for the keys that tie on those.
     """
     order = edition_order(incoming.columns, key)
-    is_new = F.isnull("stored")
+    recency = [column for column in order if column in _RECENCY]
+    is_new, lead = F.isnull("stored"), F.struct(*(f"incoming.{column}" for column in recency))
+    paired = _greatest_of_each({"incoming": (incoming, order), "stored": (stored, recency)}, key)
+    contenders = materialize(paired.where(is_new | (lead >= F.col("stored"))))
+    outcome = (*key, "incoming.*", F.when(is_new, INSERT).otherwise(UPDATE).alias("change_type"))
+    winners = contenders.where(is_new | (lead > F.col("stored"))).select(*outcome)
+    tied = contenders.where(lead == F.col("stored")).select(*outcome)
+    if not (ties := tied.count()):
+        return winners
+    rivals = narrowed_to(stored, tied, ties, key)
+    rematch = _greatest_of_each({"incoming": (tied, order), "stored": (rivals, order)}, key)
+    return winners.unionByName(rematch.where(F.col("incoming") > F.col("stored")).select(*outcome))
+
+
+def differences(source: DataFrame, mirror: DataFrame) -> DataFrame:
+    """The changes that give `mirror` exactly the keys of `source`, each in its newest edition there."""
+    order = edition_order(source.columns)
+    change_type = F.when(F.isnull("source"), DELETE).when(F.isnull("mirror"), INSERT).otherwise(UPDATE)
     return (
-        side_by_side({"incoming": (incoming, order), "stored": (stored, order)}, key)
-        .agg(F.max("incoming").alias("incoming"), F.max("stored").alias("stored"))
-        .where(is_new | (F.col("incoming") > F.col("stored")))
-        .select(*key, "incoming.*", F.when(is_new, INSERT).otherwise(UPDATE).alias("change_type"))
+        _greatest_of_each({"source": (source, order), "mirror": (mirror, order)}, PITCH_KEY)
+        .where(~F.equal_null("source", "mirror"))
+        .select(*PITCH_KEY, "source.*", change_type.alias("change_type"))
     )
 
 
@@ -107,21 +135,40 @@ def with_change_type(source: DataFrame, target: DataFrame, key: Sequence[str] =
     return join_null_safe(source.drop("change_type"), known, key, "left").fillna({"change_type": INSERT})
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:
+def _join_splitting_hot_keys(rows: DataFrame, one_per_key: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A null-safe left join that salts the frequent keys of `rows`, which a summary of bounded size finds."""
+    key_hash = F.xxhash64(*key).alias("key_hash")
+    summary = rows.select(key_hash).stat.freqItems(["key_hash"], _HOT_SHARE)
+    frequent = materialize(summary.select(F.explode(*summary.columns).alias("key_hash")))
+    hot = F.broadcast(frequent.withColumn("is_hot", F.lit(True)))
+    left, right = (side.select("*", key_hash).join(hot, "key_hash", "left") for side in (rows, one_per_key))
+    salts = F.when(F.col("is_hot"), _HOT_KEY_SALTS).otherwise(1)
+    salted = left.select(*rows.columns, F.pmod(F.hash("*", F.spark_partition_id()), salts).alias("salt"))
+    copies = right.select(*one_per_key.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    return join_null_safe(salted, copies, [*key, "salt"], "left").drop("salt")
+
+
+def apply_changes(
+    target: DataFrame, changes: DataFrame, key: Sequence[str] = PITCH_KEY, edit_count: int | None = None
+) -> DataFrame:
     """The target after the changes, which have one row per key and a `change_type`, and each row's `merge_action`.
 
-    Every target row with an updated key is replaced whole (`updated`), new keys are added (`inserted`) and other rows
-    stay (`kept`). Nothing is deleted, so a key that the target repeats stays repeated. There is no full outer join
-    here, because Spark can neither broadcast a small side into one nor split a hot key within it.
+    Every target row with an updated key is replaced whole (`updated`) and every one with a deleted key goes. New keys
+    are added (`inserted`) and other rows stay (`kept`), so a key that the target repeats stays repeated. The target's
+    values are read once, and not shuffled at all if `edit_count`, the number of updates and deletes, is small.
     """
-    updates, inserts = (changes.where(F.col("change_type") == kind).drop("change_type") for kind in (UPDATE, INSERT))
-    outcomes = {
-        "kept": join_null_safe(target, updates.select(*key), key, "left_anti"),
-        "updated": join_null_safe(target.select(*key), updates, key),
-        "inserted": inserts,
-    }
-    kept, updated, inserted = (rows.withColumn("merge_action", F.lit(action)) for action, rows in outcomes.items())
-    return kept.unionByName(updated).unionByName(inserted)
+    columns, change_type = target.drop("merge_action").columns, F.col("change_type")
+    values = [column for column in columns if column not in key]
+    edits = changes.where(change_type != INSERT).select(*key, change_type, F.struct(*values).alias("edited"))
+    if edit_count is not None and edit_count <= _MAX_BROADCAST_PITCHES:
+        matched = join_null_safe(target, F.broadcast(edits), key, "left")
+    else:
+        matched = _join_splitting_hot_keys(target, edits, key)
+    is_kept = F.isnull(change_type)
+    current = {column: F.when(is_kept, F.col(column)).otherwise(F.col("edited")[column]) for column in values}
+    stayed = matched.where(is_kept | (change_type == UPDATE)).withColumns(current)
+    inserted = changes.where(change_type == INSERT).select(*columns, F.lit("inserted"))
+    return stayed.select(*columns, F.when(is_kept, "kept").otherwise("updated").alias("merge_action")).union(inserted)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str] = PITCH_KEY) -> DataFrame:

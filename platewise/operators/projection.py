@@ -25,21 +25,33 @@ def payload_entries(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return bronze.select(F.explode(payload_map(bronze)).alias("header", "cell_text"), *carry)
 
 
-def typed_projection(bronze: DataFrame, fields: Sequence[Field] = PITCH_FIELDS, strict: bool = False) -> DataFrame:
-    """Every bronze record with typed pitch columns, its lineage and `date_rejected`. Works on streams too.
-
-    Text that is not of its column's type becomes null, or with `strict` fails the query, naming the file, header
-    and value. `date_rejected` marks records whose date is filled in but unreadable; `fields` must include the date.
-    """
-
+def _typed_columns(fields: Sequence[Field], strict: bool) -> dict[str, Column]:
     def typed(field: Field) -> Column:
         if strict:
             return parse_strict(F.col(field.column), field.type, F.concat_ws(", ", "file_path", F.lit(field.header)))
         return parse(F.col(field.column), field.type)
 
     columns = {field.column: typed(field) for field in fields if field.type != "string"}
-    date_rejected = fails_to_parse(F.col("game_date"), "date")
-    return cell_texts(bronze, fields, list(LINEAGE)).withColumns({**columns, "date_rejected": date_rejected})
+    return {**columns, "date_rejected": fails_to_parse(F.col("game_date"), "date")}
+
+
+def typed_projection(
+    bronze: DataFrame, fields: Sequence[Field] = PITCH_FIELDS, strict: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Every bronze record with typed pitch columns, its lineage, `carry` and `date_rejected`. Works on streams too.
+
+    Text that is not of its column's type becomes null, or with `strict` fails the query, naming the file, header
+    and value. `date_rejected` marks records whose date is filled in but unreadable; `fields` must include the date.
+    """
+    return cell_texts(bronze, fields, [*LINEAGE, *carry]).withColumns(_typed_columns(fields, strict))
+
+
+def decoded_records(bronze: DataFrame) -> DataFrame:
+    """Like `typed_projection`, and a record whose date is rejected also keeps its raw `data` and that `date_text`."""
+    typed = _typed_columns(PITCH_FIELDS, strict=False)
+    raw = {"data": payload_variant(bronze), "date_text": F.col("game_date")}
+    if_rejected = {name: F.when(typed["date_rejected"], value) for name, value in raw.items()}
+    return cell_texts(bronze, PITCH_FIELDS, ["data", *LINEAGE]).withColumns({**typed, **if_rejected})
 
 
 def accepted_records(bronze: DataFrame) -> DataFrame:
@@ -52,15 +64,6 @@ def date_texts(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return cell_texts(bronze, fields_for(["game_date"]), carry).withColumnRenamed("game_date", "date_text")
 
 
-def rejected_records(bronze: DataFrame) -> DataFrame:
-    """The records that `accepted_records` leaves out, still raw, with the offending `date_text`."""
-    return (
-        date_texts(bronze, ["data", *LINEAGE])
-        .where(fails_to_parse(F.col("date_text"), "date"))
-        .select(payload_variant(bronze).alias("data"), "date_text", *LINEAGE)
-    )
-
-
 def bronze_preview(bronze: DataFrame, rows: int = 20) -> DataFrame:
     """The most recently loaded records with a few fields pulled out, and a flag on numbers that cannot be read."""
     latest = (

@@ -16,16 +16,7 @@ from platewise.operators.metrics import evaluate
 from platewise.operators.scoring import predict_with_each
 from platewise.operators.splits import stratified_split, with_draws
 from platewise.plans.diagnostics import Diagnostics
-from platewise.plans.tuning import (
-    Metrics,
-    Search,
-    Trial,
-    best_of,
-    measure,
-    record_trial,
-    split_and_fit,
-    tune_classifier,
-)
+from platewise.plans.tuning import Metrics, Search, Trial, measure, record_trial, split_and_fit, tune_classifier
 from platewise.session import materialize, run_concurrently, small_table
 from platewise.sources.experiments import REFIT
 from platewise.sources.lakehouse import Lakehouse
@@ -61,20 +52,22 @@ def train_and_publish(
 ) -> TrainingReport:
     """Search on the deployment's silver, or on `silver`, refit the best parameters and register the model.
 
-    The refit sees the training part only. `alias` is set last, once the model and its evidence are stored; no other
-    alias changes. `diagnostics` says which models get the tables of `Diagnostics`.
+    The refit sees the training part only. `alias` is set last, once the version and its run are stored and name each
+    other; no other alias changes. `diagnostics` says which models get the tables of `Diagnostics`.
     """
     run = lake.training_run()
     split = stratified_split(training_set(lake.pitches(silver)), seed=search.seed)
     with training_matrix(split.part("train"), split.sizes["train"]) as matrix:
         inspect = None if diagnostics == "none" else Diagnostics(run, split).store
-        best = best_of(tune_classifier(run, split, matrix, search, inspect=inspect if diagnostics == "all" else None))
+        best = tune_classifier(run, split, matrix, search, inspect=inspect if diagnostics == "all" else None)
         model = train_classifier(matrix, best.params, search.seed)
     refit = Trial(REFIT, best.params, model, measure(model, split.part("test")))
     record_trial(run, split, "test", refit)
     if inspect:
         inspect(refit)
-    saved = lake.registry.register(model, split.part("test"), lake.model_name)
+    saved = lake.registry.register(model, run.write("test_examples", REFIT, split.part("test")), lake.model_name, run)
+    registered = {"model_name": "string", "model_version": "int"}
+    run.write("versions", REFIT, small_table(lake.spark, [(lake.model_name, saved.version)], registered))
     lake.registry.set_alias(alias, saved.version, lake.model_name)
     return TrainingReport(
         model_name=lake.model_name,

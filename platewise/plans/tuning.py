@@ -3,6 +3,7 @@
 import logging
 import math
 import random
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -122,19 +123,27 @@ def tune_classifier(
     search: Search,
     part: str = "test",
     inspect: Callable[[Trial], None] | None = None,
-) -> list[Trial]:
-    """Fit every candidate on `matrix` and measure it on `part`. Each is recorded and inspected as it finishes."""
+) -> Trial:
+    """Fit every candidate on `matrix`, measure it on `part` and return the best.
 
-    def try_out(trial_no: int, params: BoostParams) -> Trial:
+    Each is recorded and inspected as it finishes, and only the trees of the best so far are kept.
+    """
+    leader: list[Trial] = []
+    lock = threading.Lock()
+
+    def try_out(trial_no: int, params: BoostParams) -> None:
         model = train_classifier(matrix, params, search.seed)
         trial = Trial(trial_no, params, model, measure(model, split.part(part)))
         record_trial(run, split, part, trial)
         if inspect:
             inspect(trial)
-        return trial
+        with lock:
+            leader[:] = [best_of([*leader, trial])]
 
-    fits = [partial(try_out, trial_no, params) for trial_no, params in enumerate(search.candidates())]
-    return run_concurrently(run.spark, fits, search.parallelism)
+    # The longest fits start first, so that none of them is left to run alone at the end.
+    by_passes = sorted(enumerate(search.candidates()), key=lambda trial: -trial[1].n_estimators * trial[1].max_depth)
+    run_concurrently(run.spark, [partial(try_out, *trial) for trial in by_passes], search.parallelism)
+    return leader[0]
 
 
 def best_of(trials: Sequence[Trial]) -> Trial:
@@ -146,7 +155,7 @@ def search_on_test(run: TrainingRun, silver: DataFrame, search: Search) -> DataF
     """Search for the best test AUC and return the recorded trials with `is_best`."""
     split = stratified_split(training_set(silver), seed=search.seed)
     with training_matrix(split.part("train"), split.sizes["train"]) as matrix:
-        best = best_of(tune_classifier(run, split, matrix, search))
+        best = tune_classifier(run, split, matrix, search)
     return run.read("trials").withColumn("is_best", F.col("trial_no") == best.trial_no)
 
 
@@ -154,7 +163,7 @@ def search_on_validation(run: TrainingRun, silver: DataFrame, search: Search) ->
     """Choose on a validation part and show only the winner the test part, so that its `test_auc` is not flattered."""
     split = stratified_split(training_set(silver), ("test", "validation"), seed=search.seed)
     with training_matrix(split.part("train"), split.sizes["train"]) as matrix:
-        best = best_of(tune_classifier(run, split, matrix, search, "validation"))
+        best = tune_classifier(run, split, matrix, search, "validation")
     test_auc = measure(best.model, split.part("test")).auc
     is_best = F.col("trial_no") == best.trial_no
     return run.read("trials").withColumns(

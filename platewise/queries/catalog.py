@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.queries import bronze, end_to_end, features, gold, landing, silver, stored_models, training, trials
+from platewise.queries import (
+    bronze,
+    end_to_end,
+    features,
+    gold,
+    landing,
+    repairs,
+    silver,
+    stored_models,
+    training,
+    trials,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (landing, bronze, silver, gold, features, trials, stored_models, training, end_to_end)
+_MODULES = (landing, bronze, silver, gold, repairs, features, trials, stored_models, training, end_to_end)
 
 
 def all_queries() -> dict[str, Query]:

@@ -7,31 +7,28 @@ from pyspark.sql import functions as F
 
 from platewise.plans.replay import DeliveryReplay
 from platewise.plans.scheduled_run import run_all_stages
-from platewise.plans.training import train_and_publish
+from platewise.plans.training import FULL_SEARCH, train_and_publish
 from platewise.plans.tuning import Search
 from platewise.queries.gold import SCORES
-from platewise.queries.training import REHEARSAL_SEARCH
+from platewise.queries.training import SHORT_SEARCH
 from platewise.schema import PITCH_KEY
 from platewise.session import small_table
 from platewise.sources.registry import PROD
 from platewise.sources.snapshot import Snapshot
 from platewise.streaming.gold import GoldReport, rescore_all
 
-# The lifecycle drill follows which version scored each row, not how well, so its models can be the smallest.
-DRILL_SEARCH = Search(trials=2, n_estimators=(1, 3))
 
-
-def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+def landing_to_gold(spark: SparkSession, folder: str, search: Search = FULL_SEARCH) -> DataFrame:
     """A warm start: one run from files to gold with the snapshot's prod model."""
     snapshot = Snapshot(spark, folder)
     # Only a run that finds no prod model writes to the registry, and the snapshot's own must stay as it is.
     lake = snapshot.lakehouse(registry="shared" if PROD in snapshot.registry.aliases() else "copied")
     landing = DeliveryReplay(lake, snapshot.table("landing_files")).deliver()
-    run_all_stages(lake, landing.folder, landing.manifest(), REHEARSAL_SEARCH)
+    run_all_stages(lake, landing.folder, landing.manifest(), search)
     return lake.gold.read().drop("scored_at")
 
 
-def landing_to_gold_cold_start(spark: SparkSession, folder: str, search: Search = REHEARSAL_SEARCH) -> DataFrame:
+def landing_to_gold_cold_start(spark: SparkSession, folder: str, search: Search = SHORT_SEARCH) -> DataFrame:
     """A cold start: the same run with an empty registry, which trains version 1 before it scores."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lakehouse(registry="empty")
@@ -43,7 +40,7 @@ def landing_to_gold_cold_start(spark: SparkSession, folder: str, search: Search
 def model_lifecycle_runs(
     spark: SparkSession,
     folder: str,
-    search: Search = DRILL_SEARCH,
+    search: Search = SHORT_SEARCH,
     first_run_at: datetime = datetime(2025, 4, 27, tzinfo=UTC),
     third_run_at: datetime = datetime(2025, 4, 29, tzinfo=UTC),
 ) -> DataFrame:
@@ -58,13 +55,13 @@ def model_lifecycle_runs(
         states.append((len(states) + 1, bronze_rows, silver_rows, gold.gold_rows, gold.model_version, *by_version))
 
     def run() -> None:
-        report = run_all_stages(lake, landing.folder, landing.manifest(), search, diagnostics="none")
+        report = run_all_stages(lake, landing.folder, landing.manifest(), search)
         note(report.bronze.bronze_rows, report.silver.silver_rows, report.gold)
 
     landing.deliver(until=first_run_at)
     run()
     run()
-    train_and_publish(lake, search, diagnostics="none")
+    train_and_publish(lake, search)
     landing.deliver(until=third_run_at)
     run()
     lake.registry.promote_challenger(lake.model_name)

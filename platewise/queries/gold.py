@@ -1,6 +1,7 @@
 """The scored pitches: the jobs that fill gold, and the reports drawn from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.operators import gold_reports, layer_checks, zone
 from platewise.operators.calibration import calibration_curve
@@ -9,7 +10,7 @@ from platewise.operators.scoring import with_calls
 from platewise.schema import PITCH_KEY
 from platewise.sources.snapshot import Snapshot
 from platewise.streaming import gold
-from platewise.streaming.monitors import track_gold_accuracy
+from platewise.streaming.silver import backfill_silver
 
 SCORES = ("strike_probability", "predicted_is_strike", "actual_is_strike", "model_version")
 
@@ -22,6 +23,20 @@ def score_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return lake.gold.read().drop("scored_at")
 
 
+def score_existing_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Import silver and score it, merge the raw records and score again, then idle; each row names its last run."""
+    snapshot = Snapshot(spark, folder)
+    lake, scored_at = snapshot.lakehouse(), F.unix_micros("scored_at")
+    lake.silver.overwrite(snapshot.table("silver_pitches"))
+    gold.score_to_gold(lake)
+    (first_run_at,) = lake.gold.read().select(F.max(scored_at)).first()
+    backfill_silver(lake, snapshot.table("bronze_records"), "backfill")
+    gold.score_to_gold(lake)
+    gold.score_to_gold(lake)
+    run_no = F.when(scored_at <= F.lit(first_run_at), 1).otherwise(2)
+    return lake.gold.read().select(*PITCH_KEY, "pitch_call", *SCORES, run_no.alias("scored_in_run"))
+
+
 def promote_challenger(spark: SparkSession, folder: str) -> DataFrame:
     """Score silver, promote the challenger, then score the changes. Only new and corrected pitches get its scores."""
     snapshot = Snapshot(spark, folder)
@@ -59,9 +74,11 @@ def gold_across_promotions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_gold_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the changes through the accuracy monitor and return its report per game date."""
+    """Stream the changes through the scoring job and return the accuracy report that it keeps per game date."""
     snapshot = Snapshot(spark, folder)
-    return track_gold_accuracy(snapshot.lakehouse(), snapshot.stream("silver_updates"))
+    lake = snapshot.lakehouse()
+    gold.score_to_gold(lake, snapshot.stream("silver_updates"))
+    return lake.daily_accuracy.read()
 
 
 def gold_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:

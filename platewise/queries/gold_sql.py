@@ -13,6 +13,7 @@ from platewise.queries.common_sql import (
     auc,
     decile,
     decile_edges,
+    merged_records,
     model_id,
     newest,
     same_key,
@@ -24,6 +25,13 @@ from platewise.schema import FEATURES, GOLD_IDENTIFIERS
 
 SCORE_TO_GOLD = f"SELECT {GOLD_COLUMNS} FROM {scored_by('prod', newest(ALL_EDITIONS))}"
 
+SCORE_EXISTING_SILVER = f"""
+    WITH s AS MATERIALIZED (SELECT *, 2 AS scored_in_run FROM {merged_records("bronze_records")}),
+    silver AS (
+        FROM s UNION ALL BY NAME
+        SELECT *, 1 AS scored_in_run FROM {newest("silver_pitches")} t ANTI JOIN s ON {same_key("t", "s")})
+    SELECT {KEY}, pitch_call, {SCORES}, scored_in_run FROM {scored_by("prod", "silver")}"""
+
 PROMOTE_CHALLENGER = f"""
     WITH latest AS MATERIALIZED {newest(ALL_EDITIONS)},
     assigned AS (

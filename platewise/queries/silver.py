@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import layer_checks
+from platewise.operators import layer_checks, pitching
 from platewise.operators.merging import newest
 from platewise.plans.replay import stop_once
 from platewise.schema import FEATURES, LINEAGE, PITCH, PITCH_KEY, SILVER
-from platewise.session import small_table, spread
+from platewise.session import materialize, small_table, spread
 from platewise.sources.snapshot import Snapshot
 from platewise.streaming import silver
 from platewise.streaming.bronze import import_records
@@ -35,7 +35,7 @@ def silver_resume(
     snapshot = Snapshot(spark, folder)
     lake, records = snapshot.lakehouse(), spread(snapshot.table("bronze_records"))
     early = F.col("file_batch_time") < first_run_at
-    transform = partial(silver.transform_to_silver, lake, lake.bronze.stream())
+    transform = partial(silver.transform_to_silver, lake)
 
     import_records(lake, records.where(early), "early")
     first = transform()
@@ -79,6 +79,17 @@ def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     return layer_checks.correction_impact(snapshot.table("silver_pitches"), snapshot.table("silver_updates"))
 
 
+def pitch_sequence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost pitches, calls that the next count contradicts, and pitches after the end of their plate appearance."""
+    return pitching.sequence_audit(newest(Snapshot(spark, folder).silver_editions(), keep=pitching.SEQUENCE_INPUTS))
+
+
+def pitcher_arsenal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pitcher's pitch types in current silver: usage, speed, spin, movement, called strikes and misses."""
+    current = newest(Snapshot(spark, folder).silver_editions(), keep=pitching.ARSENAL_INPUTS)
+    return pitching.arsenals(materialize(current))
+
+
 def approx_distinct_pitches(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct pitches and players per month, as a cheap check on the merges."""
     return layer_checks.approx_distinct_pitches(Snapshot(spark, folder).silver_editions())

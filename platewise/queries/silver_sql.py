@@ -1,6 +1,6 @@
 """What the queries on typed pitches return, in DuckDB's SQL."""
 
-from platewise.queries.common_sql import ALL_EDITIONS, KEY, merged_records, names, newest, same_key, typed
+from platewise.queries.common_sql import ALL_EDITIONS, KEY, LABEL, merged_records, names, newest, same_key, typed
 from platewise.queries.silver import SHOWN
 from platewise.schema import LINEAGE, PITCH, PITCH_KEY, SILVER
 
@@ -54,6 +54,35 @@ CORRECTION_IMPACT = f"""
         ON {same_key("was", "now")} AND now.silver_processed_time > was.silver_processed_time)
     {" UNION ALL ".join(_COLUMN_IMPACT.format(column) for column in PITCH if column not in PITCH_KEY)}"""
 
+PITCH_SEQUENCE_AUDIT = f"""
+    WITH checked AS (
+        SELECT *, pitch_of_pa::bigint AS n, {LABEL} AS is_strike,
+               n != coalesce(lag(n) OVER appearance, 0) + 1 AS gap_before,
+               is_strike IS NOT NULL AND lead(n) OVER appearance = n + 1
+                   AND balls IS NOT NULL AND strikes IS NOT NULL
+                   AND lead(balls IS NOT NULL AND strikes IS NOT NULL) OVER appearance
+                   AND NOT (lead(balls) OVER appearance = balls::bigint + 1 - is_strike
+                            AND lead(strikes) OVER appearance = strikes::bigint + is_strike) AS call_contradicted,
+               n > min(n) FILTER (kor_bb IN ('Strikeout', 'Walk') OR pitch_call IN ('InPlay', 'HitByPitch'))
+                   OVER appearance AS after_end
+        FROM {newest(ALL_EDITIONS)} WHERE {" AND ".join(f"{column} IS NOT NULL" for column in PITCH_KEY)}
+        WINDOW appearance AS (PARTITION BY {names(PITCH_KEY[:-1])} ORDER BY pitch_of_pa))
+    SELECT {KEY}, 'gap_before' AS finding, pitch_call, file_path FROM checked WHERE gap_before
+    UNION ALL SELECT {KEY}, 'call_contradicted', pitch_call, file_path FROM checked WHERE call_contradicted
+    UNION ALL SELECT {KEY}, 'after_end', pitch_call, file_path FROM checked WHERE after_end"""
+
+_MEDIAN = "median({0}) FILTER (isfinite({0})) AS median_{0}"
+
+PITCHER_ARSENAL = f"""
+    SELECT pitcher_id, tagged_pitch_type, count(*) AS pitches,
+           count(*) / sum(count(*)) OVER (PARTITION BY pitcher_id) AS usage,
+           {", ".join(map(_MEDIAN.format, ("rel_speed", "spin_rate", "induced_vert_break", "horz_break")))},
+           median(exit_speed) FILTER (isfinite(exit_speed) AND pitch_call = 'InPlay') AS median_exit_speed,
+           avg({LABEL}) AS called_strike_rate,
+           count(*) FILTER (pitch_call IN ('StrikeSwinging', 'FoulBall', 'InPlay')) AS swings,
+           count(*) FILTER (pitch_call = 'StrikeSwinging') / nullif(swings, 0) AS whiff_rate
+    FROM {newest(ALL_EDITIONS)} GROUP BY pitcher_id, tagged_pitch_type"""
+
 LAYER_COUNTS = f"""
     SELECT 'bronze' AS layer, count(*) AS row_count, NULL::bigint AS distinct_pitches,
            max(last_update_time) AS last_written FROM bronze_records

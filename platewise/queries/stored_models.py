@@ -1,7 +1,7 @@
 """The registry's models: applying, comparing and explaining them."""
 
 from collections.abc import Callable, Collection
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,9 @@ from platewise.sources.registry import CHALLENGER, PROD
 from platewise.sources.snapshot import Snapshot
 
 
-def _aliased_models(
-    snapshot: Snapshot, only: Collection[str] | None = None
-) -> tuple[dict[str, TreeEnsemble], dict[str, str]]:
-    """The model behind each alias, or each of `only`, that names one, and its version number as text."""
-    named = {alias: version for alias, version in snapshot.registry.aliases().items() if only is None or alias in only}
+def _aliased_models(snapshot: Snapshot, aliases: Collection[str]) -> tuple[dict[str, TreeEnsemble], dict[str, str]]:
+    """The model behind each of a few aliases that names one, and its version number as text."""
+    named = {alias: version for alias, version in snapshot.registry.aliases().items() if alias in aliases}
     loaded = snapshot.registry.load(named.values())
     return {alias: loaded[v] for alias, v in named.items()}, {alias: str(v.version) for alias, v in named.items()}
 
@@ -48,8 +46,14 @@ def check_prod_model(spark: SparkSession, folder: str) -> DataFrame:
 def score_by_alias(spark: SparkSession, folder: str) -> DataFrame:
     """Every pitch scored with every version that an alias names, and stamped with it."""
     snapshot = Snapshot(spark, folder)
-    models, versions = _aliased_models(snapshot)
-    scores = scoring.predict_with_each(spread(snapshot.table("silver_pitches")), models, "alias_name", PITCH_KEY)
+    pitches, named = spread(snapshot.table("silver_pitches")), snapshot.registry.aliases()
+    wanted, turns = dict.fromkeys(named.values()), []
+    for loaded in snapshot.registry.load_in_turns(wanted):
+        models = {alias: loaded[version] for alias, version in named.items() if version in loaded}
+        scored = scoring.predict_with_each(pitches, models, "alias_name", PITCH_KEY)
+        turns.append(scored if len(loaded) == len(wanted) else materialize(scored))
+    scores = reduce(DataFrame.unionByName, turns)
+    versions = {alias: saved.version for alias, saved in named.items()}
     model_version = lookup("alias_name", versions).cast("string").alias("model_version")
     return scores.select(*PITCH_KEY, "alias_name", model_version, "margin", "strike_probability")
 

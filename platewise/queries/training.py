@@ -1,10 +1,11 @@
 """Newly trained models: fitting, searching, inspecting and comparing them.
 
-These queries train on every row but default to a rehearsal's budget of trees and trials. Pass `BoostParams()` or
-`Search()` for the full one, which is what the jobs themselves default to.
+All train on every row. Single fits have the library's default parameters. Searches draw from the jobs' ranges but,
+unless given `Search()`, try fewer and shorter candidates, since the full search takes tens of thousands of passes.
 """
 
 from dataclasses import astuple
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +22,28 @@ from platewise.operators.splits import stratified_split
 from platewise.operators.zone import typical_pitch, zone_surface
 from platewise.plans import training
 from platewise.plans.diagnostics import Diagnostics, summarize_diagnostics
-from platewise.plans.tuning import Metrics, Search, search_on_test, search_on_validation, split_and_fit, tune_classifier
-from platewise.schema import FEATURES, PITCH_KEY
+from platewise.plans.evidence import evidence_for
+from platewise.plans.tuning import (
+    Metrics,
+    Search,
+    measure,
+    search_on_test,
+    search_on_validation,
+    split_and_fit,
+    tune_classifier,
+)
+from platewise.schema import BOOSTING_PARAMETERS, FEATURES, PITCH_KEY
 from platewise.session import materialize, small_table, spread
 from platewise.sources.lakehouse import Lakehouse
-from platewise.sources.registry import PROD
+from platewise.sources.registry import CHALLENGER, PROD, ModelRegistry
 from platewise.sources.snapshot import Snapshot
 
-REHEARSAL_FIT = BoostParams(n_estimators=10, max_depth=4, learning_rate=0.3)
-REHEARSAL_SEARCH = Search(trials=2, n_estimators=(6, 10))
+SHORT_SEARCH = Search(trials=4, n_estimators=(100, 150))
 
 _MODEL_INPUTS = ("pitch_call", *FEATURES)
 
 
-def train_strike_model(spark: SparkSession, folder: str, search: Search = REHEARSAL_SEARCH) -> DataFrame:
+def train_strike_model(spark: SparkSession, folder: str, search: Search = SHORT_SEARCH) -> DataFrame:
     """Tune, refit and evaluate a classifier and register it as challenger in a copy of the registry; one row."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lakehouse(registry="copied")
@@ -54,7 +63,42 @@ def train_strike_model(spark: SparkSession, folder: str, search: Search = REHEAR
     return small_table(spark, [list(summary.values())], dict(summary.keys()))
 
 
-def fit_strike_classifier(spark: SparkSession, folder: str, params: BoostParams = REHEARSAL_FIT) -> DataFrame:
+def _evidence_row(registry: ModelRegistry, alias: str) -> tuple:
+    found = evidence_for(registry, alias)
+    tables = found.diagnostics
+    return (
+        *(alias, found.version.version, found.run_id, *astuple(found.params), None),
+        *(found.n_rows, found.test_rows, *astuple(found.test_metrics)),
+        *tables["calibration"].select(F.sum("examples")).first(),
+        tables["attributions"].count(),
+        tables["zone_surface"].count(),
+        *tables["importance"].select(F.min_by("feature", "importance_rank")).first(),
+        measure(registry.load([found.version])[found.version], found.test_examples).auc,
+    )
+
+
+def model_version_evidence(
+    spark: SparkSession,
+    folder: str,
+    search: Search = SHORT_SEARCH,
+    first_run_at: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Train prod on the early season and a challenger on all of it, then fetch each one's evidence by its alias."""
+    silver, lake = Snapshot(spark, folder).table("silver_pitches"), Lakehouse.scratch(spark)
+    training.train_and_publish(lake, search, PROD, silver.where(F.col("silver_processed_time") < first_run_at))
+    training.train_and_publish(lake, search, CHALLENGER, silver)
+    columns = {
+        **{"alias_name": "string", "model_version": "int", "run_id": "string"},
+        **BOOSTING_PARAMETERS,
+        **dict.fromkeys(("n_rows", "test_rows"), "bigint"),
+        **Metrics.columns("test"),
+        **dict.fromkeys(("calibration_pitches", "attribution_values", "zone_points"), "bigint"),
+        **{"top_feature": "string", "reloaded_auc": "double"},
+    }
+    return small_table(spark, [_evidence_row(lake.registry, alias) for alias in (PROD, CHALLENGER)], columns)
+
+
+def fit_strike_classifier(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
     """Fit and save one classifier, and return the loaded model's probability for every training and test pitch."""
     split, model = split_and_fit(Snapshot(spark, folder).table("silver_pitches"), params)
     registry = Lakehouse.scratch(spark).registry
@@ -63,13 +107,13 @@ def fit_strike_classifier(spark: SparkSession, folder: str, params: BoostParams
     return scored.select(*PITCH_KEY, "is_strike", "split", "strike_probability")
 
 
-def tune_strike_classifier(spark: SparkSession, folder: str, search: Search = REHEARSAL_SEARCH) -> DataFrame:
+def tune_strike_classifier(spark: SparkSession, folder: str, search: Search = SHORT_SEARCH) -> DataFrame:
     """Search the boosting parameters for the best test AUC and report every trial."""
     run = Lakehouse.scratch(spark).training_run()
     return search_on_test(run, Snapshot(spark, folder).table("silver_pitches"), search)
 
 
-def tune_with_validation(spark: SparkSession, folder: str, search: Search = REHEARSAL_SEARCH) -> DataFrame:
+def tune_with_validation(spark: SparkSession, folder: str, search: Search = SHORT_SEARCH) -> DataFrame:
     """Search on a separate validation split and report the test AUC of the winner only."""
     run = Lakehouse.scratch(spark).training_run()
     trials = search_on_validation(run, Snapshot(spark, folder).table("silver_pitches"), search)
@@ -78,7 +122,7 @@ def tune_with_validation(spark: SparkSession, folder: str, search: Search = REHE
     return trials.select("trial_no", *parameters, *sizes, "validation_auc", "is_best", "test_auc")
 
 
-def trial_diagnostics(spark: SparkSession, folder: str, search: Search = REHEARSAL_SEARCH) -> DataFrame:
+def trial_diagnostics(spark: SparkSession, folder: str, search: Search = SHORT_SEARCH) -> DataFrame:
     """Store calibration, attributions, importance and zone surface for each trial of a search; one row per trial."""
     run = Lakehouse.scratch(spark).training_run()
     split = stratified_split(training_set(Snapshot(spark, folder).table("silver_pitches")), seed=search.seed)
@@ -87,7 +131,7 @@ def trial_diagnostics(spark: SparkSession, folder: str, search: Search = REHEARS
     return summarize_diagnostics(run)
 
 
-def learned_calibration(spark: SparkSession, folder: str, params: BoostParams = REHEARSAL_FIT) -> DataFrame:
+def learned_calibration(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
     """A new classifier's reliability curve on its test split."""
     split, model = split_and_fit(Snapshot(spark, folder).table("silver_pitches"), params)
     scores = materialize(predict_proba(split.part("test"), model).select("split", "is_strike", "strike_probability"))
@@ -101,7 +145,7 @@ def learned_calibration(spark: SparkSession, folder: str, params: BoostParams =
     )
 
 
-def learned_importance(spark: SparkSession, folder: str, params: BoostParams = REHEARSAL_FIT) -> DataFrame:
+def learned_importance(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
     """A new classifier's importance ranking on its test split, with the margin that the mean values add up to."""
     split, model = split_and_fit(Snapshot(spark, folder).table("silver_pitches"), params)
     test = split.part("test")
@@ -117,25 +161,25 @@ def learned_importance(spark: SparkSession, folder: str, params: BoostParams = R
     )
 
 
-def learned_zone_surface(spark: SparkSession, folder: str, params: BoostParams = REHEARSAL_FIT) -> DataFrame:
+def learned_zone_surface(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
     """The zone that a new classifier has learned, with the other features at their training medians."""
     split, model = split_and_fit(Snapshot(spark, folder).table("silver_pitches"), params)
     return zone_surface(typical_pitch(split.part("train")), model)
 
 
-def retraining_backtest(spark: SparkSession, folder: str, params: BoostParams = REHEARSAL_FIT) -> DataFrame:
+def retraining_backtest(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
     """How a model retrained at the start of each quarter would have done during it."""
     return training.retraining_backtest(Snapshot(spark, folder).table("silver_pitches"), params)
 
 
-def retrain_and_compare(spark: SparkSession, folder: str, params: BoostParams = REHEARSAL_FIT) -> DataFrame:
+def retrain_and_compare(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
     """Retrain on the corrected silver and measure the new challenger beside prod on the same held-out pitches."""
     snapshot = Snapshot(spark, folder)
     current = newest(snapshot.silver_editions(), keep=_MODEL_INPUTS)
     return training.retrain_and_compare(snapshot.lakehouse(registry="copied"), params, current)
 
 
-def bronze_to_umpire_agreement(spark: SparkSession, folder: str, params: BoostParams = REHEARSAL_FIT) -> DataFrame:
+def bronze_to_umpire_agreement(spark: SparkSession, folder: str, params: BoostParams = BoostParams()) -> DataFrame:
     """From raw records to a trained model in one batch: how often does it agree with the umpire?"""
     records = accepted_records(spread(Snapshot(spark, folder).table("bronze_records")))
     pitches = materialize(newest(records, keep=_MODEL_INPUTS))

@@ -161,6 +161,20 @@ GOLD: Columns = {
 # The silver columns that gold does not show. Its files keep them, to know which edition of a pitch was scored.
 SCORED_FROM: Columns = {column: sql_type for column, sql_type in SILVER.items() if column not in GOLD}
 
+DAILY_ACCURACY: Columns = {
+    "game_date": "date",
+    "pitches": "bigint",
+    "taken_pitches": "bigint",
+    "agreed": "bigint",
+    "accuracy": "double",
+    "avg_pred_prob": "double",
+}
+
+FILE_PATHS: Columns = {"file_path": "string"}
+
+# A sender's reply about a bad date: the day that the text means in that file, or null if they do not know.
+DATE_CORRECTIONS: Columns = {"file_path": "string", "date_text": "string", "game_date": "date"}
+
 MODEL_VERSIONS: Columns = {
     "model_id": "bigint",
     "model_name": "string",

@@ -36,6 +36,14 @@ class TrainingRun:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def has(self, table: str, trial_no: int) -> bool:
+        """Whether one trial's part of a table is stored."""
+        return files.exists(self.spark, self.path(table, trial_no))
+
+    def read_trial(self, table: str, trial_no: int) -> DataFrame:
+        """One trial's part of a table."""
+        return self.spark.read.parquet(self.path(table, trial_no))
+
     def read(self, table: str) -> DataFrame:
         """All that this run stored in a table, with `trial_no`."""
         stored = self.spark.read.parquet(f"{self.folder}/{table}/run_id={self.run_id}")

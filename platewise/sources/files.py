@@ -2,6 +2,7 @@
 
 import os
 import secrets
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,7 +14,7 @@ from platewise.session import scratch_folder
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,12 +36,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     file_system, location = _locate(spark, path)
@@ -48,6 +43,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}.")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path that is not taken yet, in a folder that exists."""
+    (file_system, location), (_, destination) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"Cannot move {path} to {new_path}.")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, in order; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -70,27 +72,45 @@ def require_readable_names(spark: SparkSession, folder: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file that does not exist yet."""
-    file_system, location = _locate(spark, path)
+    """Write one small UTF-8 file that does not exist yet. It appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of one small UTF-8 file, or None if it is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends, and whose commit passes over the task output that a killed job left."""
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
-def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer that marks a finished folder, and whose commit passes over the task output that a killed job left."""
-    return (
-        rows.write.mode(mode)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    )
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Store rows as a Parquet folder unless it exists. It is written beside its parent and then appears whole.
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a `writer` has finished the folder."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    Such folders are seldom read twice, so they are compressed harder than Spark does by default.
+    """
+    spark, parent = rows.sparkSession, path.rpartition("/")[0]
+    if not exists(spark, path):
+        draft = f"{parent}.staging/{uuid.uuid4().hex}"
+        rows.write.parquet(draft, compression="zstd")
+        make_folder(spark, parent)
+        move(spark, draft, path)
 
 
 class OwnFolder:

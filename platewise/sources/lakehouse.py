@@ -7,8 +7,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.schema import BRONZE, GOLD, QUARANTINE, SCORED_FROM, SILVER, SILVER_CHANGES, Columns, ddl
-from platewise.session import scratch_folder
+from platewise.schema import (
+    BRONZE,
+    DAILY_ACCURACY,
+    FILE_PATHS,
+    GOLD,
+    LINEAGE,
+    PITCH,
+    QUARANTINE,
+    SCORED_FROM,
+    SILVER,
+    SILVER_CHANGES,
+    Columns,
+    ddl,
+)
+from platewise.session import lookup_table, scratch_folder
 from platewise.sources import files
 from platewise.sources.experiments import TrainingRun
 from platewise.sources.registry import STRIKE_MODEL, ModelRegistry
@@ -21,7 +34,8 @@ class Lakehouse:
 
     `partition_grain` trades file size against the cost of a correction: choose `month` if a day's pitches are too few
     to fill a file. `max_files_per_batch` bounds the work that a failure in the middle of a large backlog can cost.
-    `registry_folder` names an existing registry to use instead of the one below `root`.
+    `registry_folder` names an existing registry to use instead of the one below `root`. The quarantine is named
+    after silver unless `quarantine_table` is given.
     """
 
     spark: SparkSession
@@ -34,10 +48,11 @@ class Lakehouse:
     partition_grain: str = "day"
     max_files_per_batch: int = 10_000
     registry_folder: str | None = None
+    quarantine_table: str | None = None
 
     def __post_init__(self) -> None:
-        for name in (self.namespace, self.bronze_table, self.silver_table, self.gold_table):
-            if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        for name in (self.namespace, self.bronze_table, self.silver_table, self.gold_table, self.quarantine_table):
+            if name is not None and not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
                 raise ValueError(f"{name!r} must be a letter followed by letters, digits or underscores.")
 
     @classmethod
@@ -63,10 +78,31 @@ class Lakehouse:
         """Every delivered record, raw, with its lineage."""
         return self.append_table(self.bronze_table, BRONZE)
 
+    @cached_property
+    def loaded_files(self) -> AppendTable:
+        """The paths in those bronze loads that the ingestion's current checkpoint knows nothing of."""
+        return self.append_table(f"{self.bronze_table}_files", FILE_PATHS)
+
+    @cached_property
+    def withdrawn_files(self) -> AppendTable:
+        """The paths whose records stay in bronze but must never reach silver or gold again."""
+        return self.append_table(f"{self.bronze_table}_withdrawn", FILE_PATHS)
+
+    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """Those of any rows with a `file_path` whose file has not been withdrawn."""
+        if not self.withdrawn_files.partitions():
+            return rows
+        return rows.join(lookup_table(self.withdrawn_files.read()), "file_path", "left_anti")
+
     @cached_property
     def quarantine(self) -> AppendTable:
         """The raw records that silver refused for their dates."""
-        return self.append_table(f"{self.silver_table}_quarantine", QUARANTINE)
+        return self.append_table(self.quarantine_table or f"{self.silver_table}_quarantine", QUARANTINE)
+
+    @cached_property
+    def released(self) -> AppendTable:
+        """The records that have left the quarantine, typed and with their corrected dates."""
+        return self.append_table(f"{self.silver_table}_released", {**PITCH, **LINEAGE})
 
     @cached_property
     def silver(self) -> MergeTable:
@@ -83,6 +119,16 @@ class Lakehouse:
         """Each pitch with its strike probability."""
         return self.merge_table(self.gold_table, GOLD, {"scored_from": f"struct<{ddl(SCORED_FROM)}>"})
 
+    @cached_property
+    def unscored(self) -> MergeTable:
+        """The pitches that wait outside gold until a model version applies to them."""
+        return self.merge_table(f"{self.gold_table}_pending", SILVER)
+
+    @cached_property
+    def daily_accuracy(self) -> MergeTable:
+        """The model's agreement with the umpire per game date, which every job that writes gold keeps current."""
+        return MergeTable(*self._place(f"{self.gold_table}_daily_accuracy"), DAILY_ACCURACY, "year")
+
     @cached_property
     def registry(self) -> ModelRegistry:
         """The model registry. Only the deployment's own is ever created, so a mistyped folder is an error."""
@@ -97,7 +143,8 @@ class Lakehouse:
         """
         self.registry.aliases(self.model_name)
         files.make_folder(self.spark, landing_folder)
-        return [table.name for table in (self.bronze, self.quarantine, self.silver, self.silver_changes, self.gold)]
+        tables = (self.bronze, self.quarantine, self.silver, self.silver_changes, self.gold, self.daily_accuracy)
+        return [table.name for table in tables]
 
     def pitches(self, instead: DataFrame | None = None) -> DataFrame:
         """The silver rows that a batch job works on: all that are stored, unless it was given others `instead`."""

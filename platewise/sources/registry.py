@@ -4,6 +4,7 @@
 version an alias such as `prod` names. Promotions and rollbacks only ever add a row.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -20,6 +21,7 @@ from platewise.models.ensemble import TreeEnsemble
 from platewise.schema import ALIAS_CHANGES, FEATURES, MODEL_VERSIONS, TREE_NODES, ddl
 from platewise.session import collect_bounded, run_concurrently, small_table, utc_now
 from platewise.sources import files
+from platewise.sources.experiments import TrainingRun
 
 STRIKE_MODEL = "strike_predictor"
 PROD = "prod"
@@ -80,7 +82,7 @@ class ModelRegistry:
         return f"{self.folder}/{table}.parquet"
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        files.writer(rows.to(StructType.fromDDL(ddl(_TABLES[table]))), "append").parquet(self._path(table))
+        files.writer(rows.to(StructType.fromDDL(ddl(_TABLES[table])))).parquet(self._path(table))
 
     def table(self, name: str) -> DataFrame:
         """One of the three tables."""
@@ -171,15 +173,22 @@ class ModelRegistry:
         version = self.aliases(model_name).get(alias)
         return (version, self.load([version])[version]) if version else None
 
-    def require(self, alias: str = PROD, model_name: str = STRIKE_MODEL) -> tuple[ModelVersion, TreeEnsemble]:
-        """Like `find`, for jobs that cannot do without the model."""
-        found = self.find(alias, model_name)
-        if found is None:
+    def resolve(self, alias: str = PROD, model_name: str = STRIKE_MODEL) -> ModelVersion:
+        """The version that an alias names, for jobs that cannot do without one."""
+        version = self.aliases(model_name).get(alias)
+        if version is None:
             raise ModelNotFoundError(f"The alias {alias!r} names no version of {model_name!r}.")
-        return found
+        return version
 
-    def register(self, model: TreeEnsemble, examples: DataFrame, model_name: str = STRIKE_MODEL) -> ModelVersion:
-        """Save a model as the next version, with its feature list and a few of `examples` as sample input.
+    def require(self, alias: str = PROD, model_name: str = STRIKE_MODEL) -> tuple[ModelVersion, TreeEnsemble]:
+        """Like `resolve`, with the version's trees."""
+        version = self.resolve(alias, model_name)
+        return version, self.load([version])[version]
+
+    def register(
+        self, model: TreeEnsemble, examples: DataFrame, model_name: str = STRIKE_MODEL, run: TrainingRun | None = None
+    ) -> ModelVersion:
+        """Save a model as the next version, with its features, a few of `examples` and the `run` that trained it.
 
         The version row is written last, so a version is never visible without its trees. The new id also passes
         over the trees of an attempt that stopped before that row.
@@ -197,6 +206,9 @@ class ModelRegistry:
         artifacts = self._artifacts(saved)
         files.write_text(self.spark, f"{artifacts}/features.txt", "".join(f"{feature}\n" for feature in FEATURES))
         examples.select(*FEATURES).limit(INPUT_EXAMPLE_ROWS).write.parquet(f"{artifacts}/input_example")
+        if run:
+            origin = {"folder": files.qualified(self.spark, run.folder), "run_id": run.run_id}
+            files.write_text(self.spark, f"{artifacts}/run.json", json.dumps(origin))
         row = (saved.model_id, model_name, saved.version, utc_now(), saved.base_margin)
         self._append("model_versions", small_table(self.spark, [row], MODEL_VERSIONS))
         return saved
@@ -204,6 +216,11 @@ class ModelRegistry:
     def _artifacts(self, version: ModelVersion) -> str:
         return f"{self.folder}/artifacts/{version.model_id}"
 
+    def origin(self, version: ModelVersion) -> TrainingRun | None:
+        """The run that registered a version, if one did."""
+        stored = files.read_text(self.spark, f"{self._artifacts(version)}/run.json")
+        return TrainingRun(self.spark, **json.loads(stored)) if stored else None
+
     def input_example(self, version: ModelVersion) -> DataFrame:
         """The sample input saved with a version. Its columns are the model's features, in order."""
         return self.spark.read.parquet(f"{self._artifacts(version)}/input_example")

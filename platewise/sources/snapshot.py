@@ -6,8 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.schema import BRONZE, GOLD, LANDING_NOTICES, SILVER, TRIAL_SCORES, TUNING_TRIALS, ddl
-from platewise.sources import files
+from platewise.schema import BRONZE, DATE_CORRECTIONS, GOLD, LANDING_NOTICES, SILVER, TRIAL_SCORES, TUNING_TRIALS, ddl
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import ModelRegistry
 from platewise.sources.tables import stream_parquet
@@ -20,11 +19,9 @@ SNAPSHOT_TABLES = {
     "gold_history": {name: kind for name, kind in GOLD.items() if not name.endswith("_is_strike")},
     "tuning_trials": TUNING_TRIALS,
     "trial_scores": TRIAL_SCORES,
+    "date_corrections": DATE_CORRECTIONS,
 }
 
-# From this size on, each of a season's game days fills a Parquet file of its own.
-DAILY_PARTITIONS_FROM_BYTES = 32 * 2**30
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -42,9 +39,10 @@ class Snapshot:
         return self.table("silver_pitches").unionByName(self.table("silver_updates"))
 
     def stream(self, *names: str) -> DataFrame:
-        """One table, or several with the same columns, as a single stream that is read in place."""
+        """One table, or several with the same columns, as one stream that is read in place, batched as usual."""
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
-        return stream_parquet(self.spark, f"{folder}/{{{','.join(names)}}}.parquet", SNAPSHOT_TABLES[names[0]])
+        pattern = f"{folder}/{{{','.join(names)}}}.parquet"
+        return stream_parquet(self.spark, pattern, SNAPSHOT_TABLES[names[0]], Lakehouse.max_files_per_batch)
 
     @property
     def registry(self) -> ModelRegistry:
@@ -52,13 +50,12 @@ class Snapshot:
         return ModelRegistry(self.spark, self.folder)
 
     def lakehouse(self, registry: Literal["shared", "copied", "empty"] = "shared") -> Lakehouse:
-        """A scratch deployment with empty tables, partitioned to suit the snapshot's size.
+        """A scratch deployment with empty tables and the jobs' default settings.
 
         Jobs that only read models can share the snapshot's registry; those that change it get a copy or start empty.
         """
-        grain = "day" if files.size(self.spark, self.folder) >= DAILY_PARTITIONS_FROM_BYTES else "month"
         shared = self.folder if registry == "shared" else None
-        lake = Lakehouse.scratch(self.spark, partition_grain=grain, registry_folder=shared)
+        lake = Lakehouse.scratch(self.spark, registry_folder=shared)
         if registry == "copied":
             self.registry.copy_into(lake.registry)
         return lake

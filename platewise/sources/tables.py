@@ -1,42 +1,59 @@
 """Plain Parquet tables that can be written again after a failure without losing or repeating rows.
 
 Both kinds are ordinary partitioned tables in the session catalog, written by Spark's own writer. Each expects one
-writing job at a time.
+writing job at a time, and a file system that renames a folder in one step. New loads and rewritten partitions are
+written to `TABLE.staging` and then moved into place. A partition that they replace is kept in `TABLE.replaced`.
 """
 
 import json
+import math
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewise.errors import PlatewiseError
-from platewise.operators.merging import UPDATE, apply_changes, as_inserts, narrowed_to, with_change_type
-from platewise.schema import Columns, ddl
-from platewise.session import cached
+from platewise.operators.merging import DELETE, INSERT, apply_changes, as_inserts, narrowed_to, with_change_type
+from platewise.schema import PITCH_KEY, Columns, ddl
+from platewise.session import cached, small_table, utc_now
 from platewise.sources import files
 
-PARTITION_GRAINS = ("day", "week", "month")
+PARTITION_GRAINS = ("day", "week", "month", "year")
 
 # Spark's file stream would otherwise ignore a late file that is a week older than the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
 
-# A partition's rows are dealt into this many shares on their way to the writer.
-_WRITE_SALTS = 8
+# A partition is written in shares of about a good file's rows. A modest one still gets a few, to keep the cores busy.
+_ROWS_PER_SHARE = 2_000_000
+_MODEST_ROWS_PER_SHARE = 12_500
+_MODEST_SHARES = 8
 
-_PUBLISHED = "_PUBLISHED"
+_PLANNED, _PUBLISHED = "_PLANNED", "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Sizes = Mapping[str, int]
+"""Rows per partition, under the names that its folders have."""
 
-def stream_parquet(spark: SparkSession, path: str, columns: Columns, max_files: int | None = None) -> DataFrame:
+
+def stream_parquet(spark: SparkSession, path: str, columns: Columns, max_files: int) -> DataFrame:
     """Each Parquet file below `path` once, as it appears, in batches of at most `max_files` files."""
-    reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(ddl(columns)).options(**options).parquet(path)
+
+
+def unique_name(purpose: str) -> str:
+    """A name for a load or folder that says when it was made."""
+    return f"{purpose}-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def _shares(rows: int) -> int:
+    return max(math.ceil(rows / _ROWS_PER_SHARE), min(math.ceil(rows / _MODEST_ROWS_PER_SHARE), _MODEST_SHARES))
 
 
 class _Table:
@@ -48,6 +65,7 @@ class _Table:
         self.path = path
         self.columns = columns
         (self.partition,) = partition
+        self._staging = f"{path}.staging"
         self._create_if_absent(partition)
 
     def _create_if_absent(self, partition: Columns) -> None:
@@ -63,55 +81,117 @@ class _Table:
             f"PARTITIONED BY ({self.partition}) LOCATION :location",
             {"location": location},
         )
-        if self.partitions():
-            self._sync_catalog()
+        if stored := self.partitions():
+            self._tell_catalog(stored)
 
-    def _sync_catalog(self) -> None:
-        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+    def _tell_catalog(self, written: Collection[str], dropped: Collection[str] = ()) -> None:
+        for action, separator, partitions in (("ADD IF NOT", " ", written), ("DROP IF", ", ", dropped)):
+            values = ("NULL" if partition == _NULL_PARTITION else repr(partition) for partition in partitions)
+            if specs := separator.join(f"PARTITION ({self.partition} = {value})" for value in values):
+                self.spark.sql(f"ALTER TABLE {self.name} {action} EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.name)
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.partition}={partition}"
+    def _folder(self, partition: str, parent: str | None = None) -> str:
+        return f"{parent or self.path}/{self.partition}={partition}"
+
+    def _partitions_in(self, folder: str) -> set[str]:
+        prefix = f"{self.partition}="
+        return {name.removeprefix(prefix) for name in files.list_names(self.spark, folder) if name.startswith(prefix)}
 
     def _scan(self, columns: Columns, partitions: Collection[str] | None) -> DataFrame:
         """Read the whole table, or list and read only the folders of some partitions."""
         reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", True)
         if partitions is None:
             return reader.parquet(self.path)
-        folders = [self._folder(partition) for partition in sorted(self.partitions().intersection(partitions))]
+        folders = [self._folder(partition) for partition in sorted(partitions) if self.holds(partition)]
         return reader.parquet(*folders) if folders else reader.parquet().limit(0)
 
     def partitions(self) -> set[str]:
         """The stored values of the partition column, as folder names spell them."""
-        prefix = f"{self.partition}="
-        names = files.list_names(self.spark, self.path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return self._partitions_in(self.path)
+
+    def holds(self, partition: str) -> bool:
+        """Whether one partition is stored."""
+        return files.exists(self.spark, self._folder(partition))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows with the declared columns, from all partitions or the given ones."""
         return self._scan(self.columns, partitions)
 
+    def recover(self) -> None:
+        """Finish a rewrite that stopped after it had staged its result. Jobs call this before they read the table."""
+        for attempt in files.list_names(self.spark, self._staging):
+            self._publish(attempt)
+
+    @contextmanager
+    def _rewriting(self, partitions: Collection[str], placed: DataFrame) -> Iterator[None]:
+        """Write rows with a partition column beside the table. They replace `partitions` when the block ends."""
+        name = unique_name("write")
+        attempt = files.OwnFolder(self.spark, f"{self._staging}/{name}")
+        placed.write.partitionBy(self.partition).parquet(f"{attempt.path}/rows")
+        written = self._partitions_in(f"{attempt.path}/rows")
+        plan = {"written": sorted(written), "dropped": sorted(set(partitions) - written)}
+        files.write_text(self.spark, f"{attempt.path}/{_PLANNED}", json.dumps(plan))
+        yield
+        self._publish(name)
+        attempt.remove()
+
+    def _rewrite(self, partitions: Collection[str], placed: DataFrame) -> None:
+        with self._rewriting(partitions, placed):
+            pass
+
+    def _publish(self, attempt: str) -> None:
+        """Carry out an attempt's plan if it has one. Doing so again after a stop picks up where that left off."""
+        folder = f"{self._staging}/{attempt}"
+        if planned := files.read_text(self.spark, f"{folder}/{_PLANNED}"):
+            plan = json.loads(planned)
+            self._replace(attempt, plan["dropped"])
+            self._tell_catalog(**plan)
+            files.move(self.spark, f"{folder}/{_PLANNED}", f"{folder}/{_PUBLISHED}")
+
+    def _replace(self, attempt: str, dropped: Collection[str]) -> None:
+        new, old = f"{self._staging}/{attempt}/rows", f"{self.path}.replaced/{attempt}"
+        stored, staged = self.partitions(), self._partitions_in(new)
+        if stored & {*staged, *dropped}:
+            files.make_folder(self.spark, old)
+        for partition in sorted({*staged, *dropped}):
+            if partition in stored:
+                files.move(self.spark, self._folder(partition), self._folder(partition, old))
+            if partition in staged:
+                files.move(self.spark, self._folder(partition, new), self._folder(partition))
+
 
 class AppendTable(_Table):
-    """A table that grows by whole loads. Each load is stored once, however often its batch is replayed."""
+    """A table that grows by whole loads. Readers never see part of a load, and a replay does not store it again."""
 
     def __init__(self, spark: SparkSession, name: str, path: str, columns: Columns):
         super().__init__(spark, name, path, columns, {"load_id": "string"})
 
-    def holds(self, load_id: str) -> bool:
-        """Whether the load is stored completely."""
-        return files.is_complete(self.spark, self._folder(load_id))
-
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Store a load unless it is already there. It may have more columns than earlier loads.
-
-        Loads are kept for good and seldom read twice, so they are compressed harder than Spark does by default.
-        """
+        """Store a load unless it is already there. It may have more columns than earlier loads."""
         if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
             raise ValueError(f"A load id has only letters, digits, hyphens and underscores, unlike {load_id!r}.")
-        if not self.holds(load_id):
-            load = rows.select(*self.columns, *(column for column in rows.columns if column not in self.columns))
-            files.writer(load, "overwrite").parquet(self._folder(load_id), compression="zstd")
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (load_id = :id)", {"id": load_id})
+        load = rows.select(*self.columns, *(column for column in rows.columns if column not in self.columns))
+        files.write_once(load, self._folder(load_id))
+        self._tell_catalog([load_id])
+
+    def mark(self, load_id: str, note: str) -> None:
+        """Note with a stored load that a step is done with it."""
+        if not self.is_marked(load_id, note):
+            files.write_text(self.spark, f"{self._folder(load_id)}/_{note}", "")
+
+    def is_marked(self, load_id: str, note: str) -> bool:
+        """Whether `mark` has left the note."""
+        return files.exists(self.spark, f"{self._folder(load_id)}/_{note}")
+
+    def read_with_loads(self) -> DataFrame:
+        """Like `read`, with each row's `load_id`."""
+        return self.read().withColumn(self.partition, self._load_of_file())
+
+    def thin_out(self, load_ids: Collection[str], kept: DataFrame) -> None:
+        """Reduce some loads to those of their rows that are in `kept`. A stream would see these a second time."""
+        rows = kept.where(F.col(self.partition).isin(list(load_ids))).select(*self.columns, self.partition)
+        self._rewrite(load_ids, rows)
 
     def widen(self, columns: Columns) -> None:
         """Add to the catalog those of `columns` that it lacks. Old loads are not rewritten and read as null in them."""
@@ -119,17 +199,21 @@ class AppendTable(_Table):
         if added := {name: sql_type for name, sql_type in columns.items() if name not in known}:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows as they are appended."""
-        return stream_parquet(self.spark, self.path, self.columns, max_files)
+    def stream(self, max_files: int, skipped: Collection[str] = ()) -> DataFrame:
+        """The rows as they are appended. The files of the `skipped` loads are never opened."""
+        rows = stream_parquet(self.spark, self.path, self.columns, max_files)
+        return rows.where(~self._load_of_file().isin(list(skipped))) if skipped else rows
+
+    def _load_of_file(self) -> Column:
+        return F.regexp_extract("_metadata.file_path", rf"/{self.partition}=([^/]+)/[^/]+\z", 1)
 
 
 class MergeTable(_Table):
-    """A table partitioned by the day, week or month of `game_date`.
+    """A table partitioned by the day, week, month or year of `game_date`.
 
-    New pitches are appended, and only the partitions in which a pitch is replaced are rewritten. The date is part of
-    every key, so a row never changes partition. Besides the declared columns the files keep `bookkeeping` columns and
-    `merge_action`, which says whether the last merge to write a row inserted or updated it.
+    New pitches are appended, and only the partitions in which a pitch is replaced or deleted are rewritten. The date
+    is part of every key, so a row never changes partition. Besides the declared columns the files keep `bookkeeping`
+    columns and `merge_action`, which says whether the last merge to write a row inserted or updated it.
     """
 
     def __init__(
@@ -138,7 +222,7 @@ class MergeTable(_Table):
         name: str,
         path: str,
         columns: Columns,
-        grain: str = "day",
+        grain: str,
         bookkeeping: Columns | None = None,
     ):
         if grain not in PARTITION_GRAINS:
@@ -149,7 +233,6 @@ class MergeTable(_Table):
         super().__init__(spark, name, path, columns, {f"game_{grain}": "date"})
         self._grain = grain
         self._stored_columns = {**columns, **(bookkeeping or {}), "merge_action": "string"}
-        self._staging = f"{path}.staging"
 
     def read_with_bookkeeping(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Like `read`, with the columns that only the files have."""
@@ -159,25 +242,32 @@ class MergeTable(_Table):
         """How many of `rows` belong to each partition. There are no more partitions than the calendar has."""
         return dict(rows.groupBy(self._period_name()).count().collect())
 
-    def candidates_for(self, rows: DataFrame) -> DataFrame | None:
+    def belongs_to(self, partitions: Collection[str]) -> Column:
+        """Whether a row's game date lies in one of the partitions."""
+        return self._period_name().isin(list(partitions))
+
+    def candidates_for(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame | None:
         """The stored rows, with bookkeeping, that may share a key with `rows`; None if they share no partition."""
         stored = self.partitions()
-        incoming = self.partitions_of(rows) if stored else {}
+        incoming = (sizes or self.partitions_of(rows)) if stored else {}
         shared = stored.intersection(incoming)
         return narrowed_to(self.read_with_bookkeeping(shared), rows, sum(incoming.values())) if shared else None
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that do not come from it."""
+    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
+        """Replace the whole table, as an import or a rebuild does. Rough `sizes` save counting the rows first."""
         self.recover()
-        self._write(files.writer(self._clustered(rows), "overwrite").option("partitionOverwriteMode", "static"))
+        files.make_folder(self.spark, f"{self.path}.rebuilds/{unique_name('rebuild')}")
+        self._rewrite(self.partitions(), self._clustered(rows, self.partitions_of(rows) if sizes is None else sizes))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` belong to and leave the others alone."""
-        self._replace(self._clustered(rows))
+    def rebuilds(self) -> int:
+        """How often the table has been overwritten. When this grows, a reader of its changes must look at it afresh."""
+        return len(files.list_names(self.spark, f"{self.path}.rebuilds"))
 
-    def insert(self, rows: DataFrame) -> None:
-        """Append pitches that the table is known to lack."""
-        self._write(files.writer(self._clustered(rows.withColumn("merge_action", F.lit("inserted"))), "append"))
+    def insert(self, rows: DataFrame, sizes: Sizes) -> None:
+        """Append pitches that the table is known to lack. `sizes` must name exactly their partitions."""
+        placed = self._clustered(rows.withColumn("merge_action", F.lit("inserted")), sizes)
+        files.writer(placed).partitionBy(self.partition).parquet(self.path)
+        self._tell_catalog(sizes)
 
     def classify(self, source: DataFrame) -> DataFrame:
         """The source rows with the `change_type` that they have for the table as it is now."""
@@ -190,54 +280,40 @@ class MergeTable(_Table):
         with cached(self.classify(source)) as changes:
             self.apply(changes)
 
+    def delete(self, pitches: DataFrame) -> None:
+        """Remove the rows that have the key of one of `pitches`, which has one row per key."""
+        self.recover()
+        stored = self.classify(pitches.select(*PITCH_KEY)).where(F.col("change_type") != INSERT)
+        blank = stored.to(StructType.fromDDL(ddl(self.columns)))
+        with cached(blank.withColumn("change_type", F.lit(DELETE))) as changes:
+            self.apply(changes)
+
     def apply(self, changes: DataFrame) -> None:
         """Like `merge`, for stored or cached rows whose `change_type` is already right for the table as it is now.
 
-        No file is replaced until `changes` has been read for the last time, so they may derive from this table.
-        """
-        period = self._period_name()
-        has_updates = dict(changes.groupBy(period).agg(F.bool_or(F.col("change_type") == UPDATE)).collect())
-        corrected = [name for name, updated in has_updates.items() if updated]
-        in_corrected = period.isin(corrected)
-        with self._rewriting(corrected, changes.where(in_corrected)) if corrected else nullcontext():
-            if len(corrected) < len(has_updates):
-                self.insert(changes.where(~in_corrected))
-
-    def recover(self) -> None:
-        """Finish a rewrite that stopped after it had staged its result. Jobs call this before they read the table."""
-        for name in files.list_names(self.spark, self._staging):
-            attempt = f"{self._staging}/{name}"
-            staged = files.is_complete(self.spark, f"{attempt}/rows")
-            if staged and not files.exists(self.spark, f"{attempt}/{_PUBLISHED}"):
-                self._publish(attempt)
-
-    @contextmanager
-    def _rewriting(self, partitions: Collection[str], changes: DataFrame) -> Iterator[None]:
-        """Write the partitions anew with the changes applied, and put them in place when the block ends.
-
-        Spark replaces a partition by deleting it and then moving the new files in, and a stop between the two would
-        lose the kept rows. So the result is first written beside the table, where `recover` finds it.
+        Each row is written once. No file is replaced until `changes` has been read for the last time, so they may
+        derive from this table.
         """
+        counts = changes.groupBy(self._period_name()).agg(F.count("*"), F.count_if(F.col("change_type") != INSERT))
+        corrected, appended, edit_count = {}, {}, 0
+        for partition, rows, edits in counts.collect():
+            (corrected if edits else appended)[partition] = rows
+            edit_count += edits
+        in_corrected = self.belongs_to(corrected)
+        merged = self._merged(corrected, changes.where(in_corrected), edit_count) if corrected else None
+        with nullcontext() if merged is None else self._rewriting(corrected, merged):
+            if appended:
+                self.insert(changes.where(~in_corrected), appended)
+
+    def _merged(self, incoming: Sizes, changes: DataFrame, edit_count: int) -> DataFrame:
+        """The partitions that `incoming` names with the changes applied, ready to be written."""
         target, changes = (
             rows.withColumnRenamed("merge_action", "earlier_action")
-            for rows in (self.read_with_bookkeeping(partitions), self._conformed(changes, {"change_type": "string"}))
+            for rows in (self.read_with_bookkeeping(incoming), self._conformed(changes, {"change_type": "string"}))
         )
         last_action = F.coalesce(F.nullif("merge_action", F.lit("kept")), "earlier_action")
-        merged = apply_changes(target, changes).withColumn("merge_action", last_action)
-        attempt = files.OwnFolder(self.spark, f"{self._staging}/{uuid.uuid4().hex}")
-        staged = files.OwnFolder(self.spark, f"{attempt.path}/rows")
-        files.writer(self._clustered(merged), "append").partitionBy(self.partition).parquet(staged.path)
-        yield
-        self._publish(attempt.path)
-        # The rows go first, so that half-removed ones are never found without the note that they were published.
-        staged.remove()
-        attempt.remove()
-
-    def _publish(self, attempt: str) -> None:
-        """Copy staged partitions into the table, then note beside them that they must never be copied again."""
-        schema = ddl({**self._stored_columns, self.partition: "date"})
-        self._replace(self.spark.read.schema(schema).parquet(f"{attempt}/rows"))
-        files.write_text(self.spark, f"{attempt}/{_PUBLISHED}", "")
+        merged = apply_changes(target, changes, edit_count=edit_count).withColumn("merge_action", last_action)
+        return self._clustered(merged, Counter(incoming) + Counter(self.partitions_of(target)))
 
     def _period(self) -> Column:
         return F.col("game_date") if self._grain == "day" else F.trunc("game_date", self._grain)
@@ -251,19 +327,16 @@ class MergeTable(_Table):
             raise PlatewiseError(f"Rows for {self.name} lack the columns {sorted(lacking)}.")
         return rows.to(StructType.fromDDL(ddl({**self._stored_columns, **extra})))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together in a few files, without leaving a heavy one to a single task.
+    def _clustered(self, rows: DataFrame, sizes: Sizes) -> DataFrame:
+        """Bring a light partition's rows together in one file, and salt a heavy one in proportion to its size.
 
-        Rebalancing joins the salted shares again where they are small, and splits those that are still large. The
-        task's number, which a retry keeps, is part of the salt so that even copies of one row are spread.
+        The task's number, which a retry keeps, is part of the salt so that even copies of one row are spread.
         """
         placed = self._conformed(rows.withColumn(self.partition, self._period()), {self.partition: "date"})
-        salted = placed.withColumn("salt", F.pmod(F.hash("*", F.spark_partition_id()), F.lit(_WRITE_SALTS)))
-        return salted.hint("rebalance", self.partition, "salt").drop("salt")
-
-    def _replace(self, placed: DataFrame) -> None:
-        self._write(files.writer(placed, "overwrite").option("partitionOverwriteMode", "dynamic"))
-
-    def _write(self, writer: DataFrameWriter) -> None:
-        writer.partitionBy(self.partition).parquet(self.path)
-        self._sync_catalog()
+        heavy = [(partition, shares) for partition, size in sizes.items() if (shares := _shares(size)) > 1]
+        if not heavy:
+            return placed.hint("rebalance", self.partition)
+        one_row_per_partition = F.broadcast(small_table(self.spark, heavy, {"period": "string", "shares": "int"}))
+        shared = placed.join(one_row_per_partition, self._period_name() == F.col("period"), "left")
+        salt = F.pmod(F.hash("*", F.spark_partition_id()), F.coalesce("shares", F.lit(1)))
+        return shared.select(*placed.columns, salt.alias("salt")).hint("rebalance", self.partition, "salt").drop("salt")

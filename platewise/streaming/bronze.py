@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from platewise.session import WRITE_SETTINGS, session_settings, utc_now
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.landing import csv_records, file_headers, stream_lines
-from platewise.streaming.runner import Hook, run_available, same_stream
+from platewise.streaming.runner import Hook, resumable_run, run_available, stream_of
 
 _log = logging.getLogger(__name__)
 
@@ -44,6 +45,15 @@ def _as_announced(headers: DataFrame, manifest: DataFrame) -> DataFrame:
     return headers.join(notices, "file_name", "left").withColumns(values).drop("notice")
 
 
+def _loaded_otherwise(lake: Lakehouse, stream: str) -> DataFrame:
+    """The paths in the loads that the given stream did not make. Each such load is scanned once, ever."""
+    listed = lake.loaded_files
+    for load_id in sorted(lake.bronze.partitions() - listed.partitions()):
+        if stream_of(load_id) != stream:
+            listed.append(lake.bronze.read([load_id]).select("file_path").distinct(), load_id)
+    return listed.read()
+
+
 def ingest_to_bronze(
     lake: Lakehouse, landing_folder: str, manifest: DataFrame | None = None, before_commit: Hook | None = None
 ) -> BronzeReport:
@@ -51,22 +61,23 @@ def ingest_to_bronze(
 
     A `manifest` describes files by their `stored_name` in the folder, one row each. Its other columns replace the
     lineage values of the same name or are added to the envelope. Files that bronze got by another way, such as an
-    import or a checkpoint since lost, are recognized by their path and skipped.
+    import or a checkpoint since lost, are recognized by their path and skipped. All records of a run get one
+    `file_batch_time`, even if the run is stopped and resumed.
     """
-    spark, bronze, run_time = lake.spark, lake.bronze, utc_now()
+    spark, bronze = lake.spark, lake.bronze
+    known_paths = cache(lambda stream: _loaded_otherwise(lake, stream))
     files.make_folder(spark, landing_folder)
     if manifest is not None:
         bronze.widen(dict(manifest.drop("stored_name").dtypes))
 
     def store(lines: DataFrame, load_id: str) -> None:
         headers = file_headers(lines) if manifest is None else _as_announced(file_headers(lines), manifest)
-        other_loads = {load for load in bronze.partitions() if not same_stream(load, load_id)}
-        unseen = headers.join(bronze.read(other_loads).select("file_path").distinct(), "file_path", "left_anti")
-        bronze.append(audit_stamps(csv_records(lines, unseen), run_time, utc_now()), load_id)
+        unseen = headers.join(known_paths(stream_of(load_id)), "file_path", "left_anti")
+        bronze.append(audit_stamps(csv_records(lines, unseen), run.started, utc_now()), load_id)
 
-    with session_settings(spark, _SMALL_FILES):
-        lines = stream_lines(spark, landing_folder, lake.max_files_per_batch)
-        run_available(lines, store, lake.progress(lake.bronze_table), before_commit)
+    checkpoint = lake.progress(lake.bronze_table)
+    with session_settings(spark, _SMALL_FILES), resumable_run(spark, checkpoint) as run:
+        run_available(stream_lines(spark, landing_folder, lake.max_files_per_batch), store, checkpoint, before_commit)
     report = BronzeReport(bronze.name, bronze.read().count())
     _log.info("Ingestion finished: %s", report)
     return report

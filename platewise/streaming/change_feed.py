@@ -5,47 +5,69 @@ This job keeps only the real editions: one row per pitch and merge that is later
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.merging import INSERT, UPDATE, join_null_safe, narrowed_to, newer_than, newest
-from platewise.schema import PITCH_KEY, SILVER, Columns
+from platewise.schema import PITCH_KEY, SILVER, SILVER_CHANGES
+from platewise.session import cached
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.tables import AppendTable
 from platewise.streaming.runner import Hook, run_available
 
 EDITION_KEY = (*PITCH_KEY, "silver_processed_time")
-EDITIONS: Columns = {**SILVER, "new_pitch": "boolean"}
+
+# The `change_type` of a row that outranks the one which an earlier batch published for the same edition.
+REPLACE = "replace"
 
 # The most editions of one pitch that a task numbers: as many as a second has distinct instants.
 MAX_NUMBERED_AT_ONCE = 1_000_000
 
 
+def _real_editions(batch: DataFrame, starting_state: DataFrame, feed: DataFrame) -> DataFrame | None:
+    """The rows that the batch adds to the feed, or None if it is empty. Only its game dates are looked up."""
+    rows_by_date = dict(batch.groupBy(F.col("game_date").cast("string")).count().collect())
+    if not rows_by_date:
+        return None
+    dates = [F.lit(played).cast("date") for played in rows_by_date if played]
+    on_its_dates = F.col("game_date").isin(dates) | (F.isnull("game_date") & F.lit(None in rows_by_date))
+    started, published = (
+        narrowed_to(rows.where(on_its_dates), batch, sum(rows_by_date.values())) for rows in (starting_state, feed)
+    )
+    processed = F.col("silver_processed_time")
+    times = {"known_until": started, "published_until": published, "first_sent": batch}
+    timed = (rows.select(*PITCH_KEY, processed.alias(name)) for name, rows in times.items())
+    history = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), timed)
+        .groupBy(*PITCH_KEY)
+        .agg(*((F.min if rows is batch else F.max)(name).alias(name) for name, rows in times.items()))
+    )
+    is_first = F.isnull("known_until") & F.isnull("published_until") & (processed == F.col("first_sent"))
+    change_type = F.when(F.col("change_type") == UPDATE, REPLACE).when(is_first, INSERT).otherwise(UPDATE)
+    return (
+        join_null_safe(newer_than(batch, published, EDITION_KEY), history, PITCH_KEY)
+        .where(F.isnull("known_until") | (processed > F.col("known_until")))
+        .select(*SILVER, change_type.alias("change_type"))
+    )
+
+
 def publish_editions(
     lake: Lakehouse, starting_state: DataFrame, updates: DataFrame, before_commit: Hook | None = None
 ) -> AppendTable:
     """Append the real editions in the stream `updates` to a table that other streams can read, and return it.
 
-    `new_pitch` says that the starting state lacks the key.
+    A pitch that the starting state lacks has exactly one row whose `change_type` is `insert`: the first that was
+    published. Every other edition is an `update`, and a better row for an edition that is already out is a `replace`.
     """
     table = f"{lake.silver_table}_editions"
-    feed = lake.append_table(table, EDITIONS)
-    processed = F.col("silver_processed_time")
+    feed = lake.append_table(table, SILVER_CHANGES)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        batch_rows, oldest = batch.agg(F.count("*"), F.unix_micros(F.min(processed))).first()
-        if not batch_rows:
-            return
-        published = feed.read(feed.partitions() - {load_id}).where(processed >= F.timestamp_micros(F.lit(oldest)))
-        candidates = narrowed_to(starting_state, batch, batch_rows)
-        known = candidates.groupBy(*PITCH_KEY).agg(F.max(processed).alias("known_until"))
-        editions = (
-            join_null_safe(newer_than(batch, published, EDITION_KEY), known, PITCH_KEY, "left")
-            .withColumn("new_pitch", F.isnull("known_until"))
-            .where(F.col("new_pitch") | (processed > F.col("known_until")))
-        )
-        feed.append(editions.select(*EDITIONS), load_id)
+        with cached(batch):
+            if (editions := _real_editions(batch, starting_state, feed.read())) is not None:
+                feed.append(editions, load_id)
 
     run_available(updates, store, lake.progress(table), before_commit)
     return feed
@@ -74,6 +96,7 @@ def numbered_changes(editions: DataFrame, max_at_once: int = MAX_NUMBERED_AT_ONC
     """
     merges = editions.select("silver_processed_time").distinct().count()
     number = _numbered if merges <= max_at_once else _numbered_by_second
-    change_type = F.when(F.col("new_pitch") & (F.col("change_no") == 1), INSERT).otherwise(UPDATE)
-    numbered = number(newest(editions, (*EDITION_KEY, "new_pitch")))
-    return numbered.select(*SILVER, "change_no", change_type.alias("change_type"))
+    inserts = editions.where(F.col("change_type") == INSERT).select(*PITCH_KEY, "change_type")
+    firsts = inserts.withColumn("change_no", F.lit(1))
+    typed = join_null_safe(number(newest(editions, EDITION_KEY)), firsts, (*PITCH_KEY, "change_no"), "left")
+    return typed.select(*SILVER, "change_no", "change_type").fillna({"change_type": UPDATE})

@@ -1,26 +1,37 @@
-"""Silver to gold: score new and corrected pitches. A new model leaves history alone until it is rescored."""
+"""Silver to gold: score new and corrected pitches. A new model leaves history alone until it is rescored.
 
+Every row of gold has a score. These jobs are its only writers, and each also keeps the daily accuracy report current.
+"""
+
+import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.models.ensemble import TreeEnsemble
-from platewise.operators.merging import newer_than, newest
+from platewise.operators.gold_reports import daily_accuracy
+from platewise.operators.merging import INSERT, UPDATE, differences, join_null_safe, newer_than, newest
 from platewise.operators.scoring import gold_projection, predict_proba, predict_with_chosen
-from platewise.session import cached, utc_now
+from platewise.schema import PITCH_KEY, SILVER
+from platewise.session import cached, materialize, utc_now
+from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import PROD, AliasChange, ModelVersion
 from platewise.sources.tables import MergeTable
 from platewise.streaming.runner import Hook, run_available
+from platewise.streaming.silver import MERGED
 
 _log = logging.getLogger(__name__)
 
 Scorer = Callable[[DataFrame], DataFrame]
 """Turns silver rows into gold rows, passing on their `change_type` if they have one."""
 
+Selection = Callable[[DataFrame, DataFrame], DataFrame]
+"""Picks from silver rows, given the editions behind gold, one row per key that must be scored, with a `change_type`."""
+
 
 @dataclass(frozen=True)
 class GoldReport:
@@ -53,31 +64,117 @@ class VersionScorer:
         return report
 
 
-def silver_stream(lake: Lakehouse, changes: DataFrame | None) -> DataFrame:
-    """The given stream of silver rows, or else the deployment's own changes."""
-    return lake.silver_changes.stream(lake.max_files_per_batch) if changes is None else changes
+@dataclass(frozen=True)
+class _Baseline:
+    """The state of silver that gold took over whole, and after which the scoring stream starts."""
+
+    rebuilds: int
+    merged_loads: list[str]
+
+    @classmethod
+    def of_silver(cls, lake: Lakehouse) -> "_Baseline":
+        changes = lake.silver_changes
+        return cls(lake.silver.rebuilds(), [load for load in changes.partitions() if changes.is_marked(load, MERGED)])
+
+    @classmethod
+    def of_progress(cls, lake: Lakehouse) -> "_Baseline | None":
+        stored = files.read_text(lake.spark, f"{lake.progress(lake.gold_table)}.baseline")
+        return cls(**json.loads(stored)) if stored else None
+
+    def start_progress(self, lake: Lakehouse) -> None:
+        lake.reset_progress(lake.gold_table)
+        files.write_text(lake.spark, f"{lake.progress(lake.gold_table)}.baseline", json.dumps(asdict(self)))
+
 
+def scored_editions(gold_with_bookkeeping: DataFrame) -> DataFrame:
+    """The silver rows behind gold rows, each with its `scored_at`."""
+    return gold_with_bookkeeping.select("*", "scored_from.*").select(*SILVER, "scored_at")
 
-def score_batch(gold: MergeTable, pitches: DataFrame, scorer: Scorer) -> None:
-    """Score the pitches that are newer than the editions behind gold, and merge them. Other rows are not touched."""
+
+def refresh_daily_accuracy(lake: Lakehouse, partitions: Collection[str] | None = None) -> None:
+    """Recompute the stored report, which has one row per game date, for all of gold or some of its partitions."""
+    report = lake.daily_accuracy
+    report.recover()
+    if partitions is None or not report.partitions():
+        days = daily_accuracy(lake.gold.read())
+    else:
+        others = report.read().where(~lake.gold.belongs_to(partitions))
+        days = daily_accuracy(lake.gold.read(partitions)).unionByName(others)
+    report.overwrite(days, sizes={})
+
+
+def _not_scored_yet(changes: DataFrame, scored: DataFrame) -> DataFrame:
+    """The `Selection` for the deployment's own changes, which its processing times identify and order.
+
+    A time after the scoring itself came with an import, from another clock, and holds back no change.
+    """
+    processed, scored_edition = F.col("silver_processed_time"), F.col("scored_edition")
+    known = scored.groupBy(*PITCH_KEY).agg(F.max(processed).alias("scored_edition"), F.max("scored_at").alias("at"))
+    is_covered = (scored_edition == processed) | scored_edition.between(processed, F.col("at"))
+    return (
+        join_null_safe(newest(changes), known, PITCH_KEY, "left")
+        .where(~F.coalesce(is_covered, F.lit(False)))
+        .select(*SILVER, F.when(F.isnull("at"), INSERT).otherwise(UPDATE).alias("change_type"))
+    )
+
+
+def score_batch(lake: Lakehouse, pitches: DataFrame, scorer: Scorer, select: Selection = newer_than) -> None:
+    """Score those of the cached or stored pitches that `select` picks, and merge them. Other rows are not touched."""
+    gold = lake.gold
     gold.recover()
-    held = gold.candidates_for(pitches)
-    if held is None:
-        gold.insert(scorer(newest(pitches)))
+    if not (sizes := gold.partitions_of(pitches)):
         return
-    with cached(scorer(newer_than(pitches, held.select("*", "scored_from.*")))) as changes:
-        gold.apply(changes)
+    if (held := gold.candidates_for(pitches, sizes)) is None:
+        gold.insert(scorer(newest(pitches)), sizes)
+    else:
+        with cached(scorer(select(pitches, scored_editions(held)))) as changes:
+            gold.apply(changes)
+    refresh_daily_accuracy(lake, sizes)
+
+
+def follow_silver(lake: Lakehouse, silver: DataFrame, scored: DataFrame, scorer: Scorer) -> None:
+    """Turn the part of gold whose `scored_editions` are given into `silver`. Rows that agree stay as they are."""
+    with cached(scorer(differences(silver, scored))) as changes:
+        lake.gold.apply(changes)
+    refresh_daily_accuracy(lake)
+
+
+def _score_whole(lake: Lakehouse, silver: DataFrame, scorer: Scorer) -> None:
+    lake.gold.overwrite(scorer(newest(silver)), lake.gold.partitions_of(silver))
+    refresh_daily_accuracy(lake)
+
+
+def _own_changes(lake: Lakehouse, scorer: Scorer) -> DataFrame:
+    """The stream of silver's changes. If gold has never seen silver, or silver was rebuilt, gold first catches up."""
+    baseline = _Baseline.of_progress(lake)
+    if baseline is None or baseline.rebuilds != lake.silver.rebuilds():
+        lake.gold.recover()
+        silver, baseline = lake.pitches(), _Baseline.of_silver(lake)
+        if lake.gold.partitions():
+            follow_silver(lake, silver, scored_editions(lake.gold.read_with_bookkeeping()), scorer)
+        else:
+            _score_whole(lake, silver, scorer)
+        baseline.start_progress(lake)
+    return lake.silver_changes.stream(lake.max_files_per_batch, skipped=baseline.merged_loads)
 
 
 def score_to_gold(lake: Lakehouse, changes: DataFrame | None = None, before_commit: Hook | None = None) -> GoldReport:
-    """Score silver's new changes, or the stream `changes`, with the prod model."""
+    """Score with the prod model all that is new in silver, however it got there, or else in the stream `changes`.
+
+    A given stream may repeat and reorder rows, so there only a strictly newer edition replaces a scored one.
+    """
     scorer = VersionScorer.of_prod(lake)
-    run_available(
-        silver_stream(lake, changes),
-        lambda batch, _: score_batch(lake.gold, batch, scorer),
-        lake.progress(lake.gold_table),
-        before_commit,
-    )
+    lake.unscored.recover()
+    if lake.unscored.partitions():
+        score_batch(lake, lake.without_withdrawn(lake.unscored.read()), scorer)
+        lake.unscored.overwrite(lake.unscored.read([]))
+    stream, select = (_own_changes(lake, scorer), _not_scored_yet) if changes is None else (changes, newer_than)
+
+    def store(batch: DataFrame, _: str) -> None:
+        with cached(lake.without_withdrawn(batch)) as pitches:
+            score_batch(lake, pitches, scorer, select)
+
+    run_available(stream, store, lake.progress(lake.gold_table), before_commit)
     return scorer.report(lake.gold)
 
 
@@ -101,45 +198,66 @@ def version_in_force(history: Sequence[AliasChange], moment: Column) -> Column:
     return among(0, len(history))
 
 
+def _score_as_of_then(lake: Lakehouse, pitches: DataFrame, history: Sequence[AliasChange]) -> DataFrame:
+    """Score each stored pitch with the version of its time, loading models in turns. Returns those that have none."""
+    in_force = version_in_force(history, F.col("silver_processed_time"))
+    needed = {version for (version,) in pitches.select(in_force).distinct().collect()}
+    versions = dict.fromkeys(change.target for change in history if change.target and change.target.version in needed)
+
+    def scorer_with(models: dict[int, TreeEnsemble]) -> Scorer:
+        return lambda rows: gold_projection(
+            predict_with_chosen(rows.withColumn("version", in_force), models, "version"), F.col("version"), utc_now()
+        )
+
+    for turn in lake.registry.load_in_turns(versions):
+        models = {saved.version: model for saved, model in turn.items()}
+        score_batch(lake, pitches.where(in_force.isin(list(models))), scorer_with(models))
+    return pitches.where(F.isnull(in_force))
+
+
 def score_backlog(lake: Lakehouse, changes: DataFrame | None = None, before_commit: Hook | None = None) -> DataFrame:
     """Catch up as if no run had been missed: each pitch gets the model that was prod when silver processed it.
 
-    Returns the scored rows of gold with that time. A pitch for which no version applies is stored without a score,
-    so that it still displaces its older editions.
+    Returns gold with that time. A pitch for which no version applies yet leaves gold and waits in `lake.unscored`,
+    from where the first run of this job or of `score_to_gold` that has a model for it takes it.
     """
-    history = lake.registry.alias_history(PROD, lake.model_name)
-    in_force = version_in_force(history, F.col("silver_processed_time"))
+    history, waiting = lake.registry.alias_history(PROD, lake.model_name), lake.unscored
+    waiting.recover()
+    if waiting.partitions():
+        waiting.overwrite(_score_as_of_then(lake, lake.without_withdrawn(waiting.read()), history))
 
     def store(batch: DataFrame, _: str) -> None:
-        needed = {version for (version,) in batch.select(in_force).distinct().collect()}
-        loaded = lake.registry.load(c.target for c in history if c.target and c.target.version in needed)
-        models = {version.version: model for version, model in loaded.items()}
-
-        def scorer(pitches: DataFrame) -> DataFrame:
-            scored = predict_with_chosen(pitches.withColumn("version", in_force), models, "version")
-            return gold_projection(scored, F.col("version"), utc_now())
-
-        score_batch(lake.gold, batch, scorer)
+        with cached(lake.without_withdrawn(batch)) as rows:
+            held = waiting.candidates_for(rows)
+            latest = materialize(newest(rows) if held is None else newer_than(rows, held))
+        without_model = _score_as_of_then(lake, latest, history)
+        if not without_model.isEmpty():
+            lake.gold.delete(without_model)
+            refresh_daily_accuracy(lake, lake.gold.partitions_of(without_model))
+            waiting.merge(without_model)
 
-    run_available(silver_stream(lake, changes), store, lake.progress(lake.gold_table), before_commit)
-    scored = lake.gold.read_with_bookkeeping().where(F.isnotnull("model_version"))
-    return scored.select(*lake.gold.columns, "scored_from.silver_processed_time")
+    stream = lake.silver_changes.stream(lake.max_files_per_batch) if changes is None else changes
+    run_available(stream, store, lake.progress(lake.gold_table), before_commit)
+    return lake.gold.read_with_bookkeeping().select(*lake.gold.columns, "scored_from.silver_processed_time")
 
 
 def upsert_predictions(lake: Lakehouse, pitches: DataFrame) -> GoldReport:
     """Score a batch of silver rows with the prod model and replace their gold rows, changed or not."""
     scorer = VersionScorer.of_prod(lake)
     lake.gold.merge(scorer(newest(pitches)))
+    refresh_daily_accuracy(lake, lake.gold.partitions_of(pitches))
     return scorer.report(lake.gold)
 
 
 def rescore_all(lake: Lakehouse, silver: DataFrame | None = None) -> GoldReport:
     """Replace gold by all of the deployment's silver, or of `silver`, scored with the prod model.
 
-    The scoring progress is reset first. If this job stops midway, the next incremental run reads all changes again
-    and fills in what is lacking; otherwise that run finds nothing newer than gold.
+    The scoring progress is reset first, so that the next incremental run mends whatever a stop midway leaves. After
+    a complete run over the deployment's silver, that run starts behind the changes which are now scored.
     """
     scorer = VersionScorer.of_prod(lake)
     lake.reset_progress(lake.gold_table)
-    lake.gold.overwrite(scorer(newest(lake.pitches(silver))))
+    _score_whole(lake, lake.pitches(silver), scorer)
+    if silver is None:
+        _Baseline.of_silver(lake).start_progress(lake)
     return scorer.report(lake.gold)

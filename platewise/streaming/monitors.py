@@ -1,23 +1,11 @@
-"""Stored reports that follow the streams."""
+"""A stored report that follows bronze. That on gold is kept by the scoring job, its only writer."""
 
 from pyspark.sql import DataFrame
 
 from platewise.operators.bronze_checks import ARRIVAL_COUNTS, arrival_counts, arrival_lag
-from platewise.operators.gold_reports import daily_accuracy
-from platewise.schema import Columns
 from platewise.sources.lakehouse import Lakehouse
-from platewise.streaming.gold import VersionScorer, score_batch, silver_stream
 from platewise.streaming.runner import Hook, run_available
 
-DAILY_ACCURACY: Columns = {
-    "game_date": "date",
-    "pitches": "bigint",
-    "taken_pitches": "bigint",
-    "agreed": "bigint",
-    "accuracy": "double",
-    "avg_pred_prob": "double",
-}
-
 
 def track_arrival_lag(
     lake: Lakehouse, records: DataFrame | None = None, before_commit: Hook | None = None
@@ -35,23 +23,3 @@ def track_arrival_lag(
         before_commit,
     )
     return arrival_lag(counts.read())
-
-
-def track_gold_accuracy(
-    lake: Lakehouse, changes: DataFrame | None = None, before_commit: Hook | None = None
-) -> DataFrame:
-    """Keep the model's agreement with the umpire per game date up to date, and return the stored report.
-
-    Each batch is scored into gold unless the scoring job has done so already. The report is then recomputed for the
-    partitions that the batch touches, so a correction replaces what its earlier edition contributed.
-    """
-    scorer = VersionScorer.of_prod(lake)
-    table = f"{lake.gold_table}_daily_accuracy"
-    report = lake.merge_table(table, DAILY_ACCURACY)
-
-    def store(batch: DataFrame, _: str) -> None:
-        score_batch(lake.gold, batch, scorer)
-        report.replace_partitions(daily_accuracy(lake.gold.read(lake.gold.partitions_of(batch))))
-
-    run_available(silver_stream(lake, changes), store, lake.progress(table), before_commit)
-    return report.read()

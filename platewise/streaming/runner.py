@@ -1,18 +1,45 @@
 """Drain a stream through a batch function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from platewise.session import WRITE_SETTINGS, session_settings
+from platewise.session import WRITE_SETTINGS, session_settings, utc_now
+from platewise.sources import files
 
 T = TypeVar("T")
 
 Hook = Callable[[], None]
 
 
+@dataclass(frozen=True)
+class Run:
+    """One drain of a stream, over any number of batches and restarts: when it `started`, and a `folder` for notes."""
+
+    started: datetime
+    folder: str
+
+
+@contextmanager
+def resumable_run(spark: SparkSession, checkpoint: str) -> Iterator[Run]:
+    """The run that an earlier attempt left open beside the checkpoint, or a new one. It ends if the block does."""
+    unfinished = files.list_names(spark, f"{checkpoint}.open")
+    name = unfinished[0] if unfinished else f"{utc_now():%Y%m%dT%H%M%S.%fZ}"
+    folder = f"{checkpoint}.open/{name}"
+    own = None if unfinished else files.OwnFolder(spark, folder)
+    yield Run(datetime.fromisoformat(name), folder)
+    if own:
+        own.remove()
+    else:
+        files.make_folder(spark, f"{checkpoint}.resumed")
+        files.move(spark, folder, f"{checkpoint}.resumed/{name}")
+
+
 def run_available(
     stream: DataFrame, store: Callable[[DataFrame, str], T], checkpoint: str, before_commit: Hook | None = None
 ) -> list[T]:
@@ -52,6 +79,6 @@ def run_available(
     return results
 
 
-def same_stream(load_id: str, other_load_id: str) -> bool:
-    """Whether two loads were made under the same checkpoint."""
-    return load_id.rpartition("_")[0] == other_load_id.rpartition("_")[0]
+def stream_of(load_id: str) -> str:
+    """What the loads that were made under one checkpoint have in common."""
+    return load_id.rpartition("_")[0]

@@ -1,11 +1,12 @@
 """Bronze to silver: type the records and keep the newest edition of each pitch.
 
-A batch first appends its real changes to the change table and then merges them from there. A replay finds the
-changes already stored, so it merges the very same rows and reports the same counts.
+A batch is read and decoded once. It first appends its real changes to the change table and then merges them from
+there. A replay finds the changes already stored, so it merges the very same rows.
 """
 
 import logging
-from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -14,17 +15,25 @@ from pyspark.sql import functions as F
 from platewise.errors import DataQualityError
 from platewise.operators.layer_checks import table_preview
 from platewise.operators.merging import INSERT, as_inserts, newer_than, newest
-from platewise.operators.projection import accepted_records, rejected_records
+from platewise.operators.projection import decoded_records
+from platewise.schema import LINEAGE, PITCH, PITCH_KEY, QUARANTINE
 from platewise.session import cached, spread, utc_now
+from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
-from platewise.streaming.runner import Hook, run_available
+from platewise.streaming.runner import Hook, resumable_run, run_available
 
 _log = logging.getLogger(__name__)
 
+# The note on a load of changes that silver holds them all.
+MERGED = "MERGED"
+
 
 @dataclass(frozen=True)
 class SilverReport:
-    """The outcome of one run. Every record read was rejected, superseded within its batch, or stood for a key."""
+    """The outcome of one run, whatever its batches and restarts.
+
+    Every record read was rejected, stood for a key that is new or that an earlier run stored, or was superseded.
+    """
 
     silver_table: str
     silver_rows: int
@@ -36,71 +45,84 @@ class SilverReport:
     superseded: int = 0
 
 
-def _set_aside_bad_dates(lake: Lakehouse, records: DataFrame, load_id: str, strict: bool) -> int:
-    """Quarantine the records with unreadable dates and count them, or with `strict` fail on the first."""
-    rejected = rejected_records(records)
-    if strict:
-        if bad := rejected.first():
+@contextmanager
+def _typed(lake: Lakehouse, records: DataFrame, load_id: str, strict: bool) -> Iterator[DataFrame]:
+    """Decode and cache the records, and quarantine those with unreadable dates, or with `strict` fail on the first."""
+    with cached(decoded_records(lake.without_withdrawn(spread(records)))) as decoded:
+        rejected = decoded.where("date_rejected").select(*QUARANTINE)
+        if not strict:
+            lake.quarantine.append(rejected.hint("rebalance"), load_id)
+        elif bad := rejected.first():
             raise DataQualityError(f"{bad.file_path}, Date: {bad.date_text!r} is not a valid date.")
-        return 0
-    lake.quarantine.append(rejected.hint("rebalance"), load_id)
-    return lake.quarantine.read([load_id]).count()
+        yield decoded
+
 
+def _accepted(decoded: DataFrame) -> DataFrame:
+    return decoded.where(~F.col("date_rejected")).select(*PITCH, *LINEAGE)
 
-def _apply_changes(lake: Lakehouse, changes: DataFrame, load_id: str) -> int:
-    """Store the changes once, merge them into silver and return how many of them were inserts."""
+
+def log_and_apply(lake: Lakehouse, changes: DataFrame, load_id: str) -> None:
+    """Stamp the changes, store them once for silver's readers, and merge them into silver."""
     replayed = lake.silver_changes.holds(load_id)
     lake.silver_changes.append(changes.withColumn("silver_processed_time", F.lit(utc_now())), load_id)
     stored = lake.silver_changes.read([load_id])
-    if replayed:
-        # Silver may hold any part of these changes already, so what was an insert then need not be one now.
-        lake.silver.merge(stored)
-    else:
+    if not replayed:
         lake.silver.apply(stored)
-    return stored.where(F.col("change_type") == INSERT).count()
-
-
-def _merge_newer(lake: Lakehouse, pitches: DataFrame, load_id: str) -> tuple[int, int]:
-    """Merge the pitches that are newer than silver's. Returns the number of all of them, and of the inserted."""
-    if not lake.silver.partitions():
-        # The first load tends to be the largest. With nothing to compare it to, it is read once and not cached.
-        inserted = _apply_changes(lake, as_inserts(pitches), load_id)
-        return inserted, inserted
-    with cached(pitches):
-        held = lake.silver.candidates_for(pitches)
-        changes = as_inserts(pitches) if held is None else newer_than(pitches, held)
-        return pitches.count(), _apply_changes(lake, changes, load_id)
-
-
-def _merge_batch(lake: Lakehouse, records: DataFrame, load_id: str, strict: bool) -> Counter:
-    records_read, rejected = records.count(), _set_aside_bad_dates(lake, records, load_id, strict)
-    keys, inserted = _merge_newer(lake, newest(accepted_records(spread(records))), load_id)
-    return Counter(
-        records_read=records_read,
-        rejected=rejected,
-        keys_inserted=inserted,
-        keys_updated=keys - inserted,
-        superseded=records_read - rejected - keys,
-    )
+    elif not lake.silver_changes.is_marked(load_id, MERGED):
+        # Silver may hold any part of these changes already, so what was an insert then need not be one now.
+        lake.silver.merge(lake.without_withdrawn(stored))
+    lake.silver_changes.mark(load_id, MERGED)
+
+
+def merge_newer(lake: Lakehouse, pitches: DataFrame, load_id: str) -> None:
+    """Merge the newest of the cached or stored `pitches` of each key, if it is newer than silver's."""
+    held = lake.silver.candidates_for(pitches)
+    log_and_apply(lake, as_inserts(newest(pitches)) if held is None else newer_than(pitches, held), load_id)
+
+
+def _run_counts(lake: Lakehouse, tallies: str) -> dict[str, int]:
+    """The counts of a run, from the keys that each of its batches noted in the folder `tallies`."""
+    if not (load_ids := files.list_names(lake.spark, tallies)):
+        return {}
+    per_batch = lake.spark.read.parquet(tallies, recursiveFileLookup=True)
+    is_rejected, records = F.col("date_rejected"), F.col("records")
+    per_key = per_batch.groupBy(*PITCH_KEY, is_rejected).agg(F.sum("count").alias("records"))
+    totals = F.sum(records), F.sum(F.when(is_rejected, records)), F.count_if(~is_rejected)
+    read, rejected, keys = per_key.select(*map(F.zeroifnull, totals)).first()
+    inserted = lake.silver_changes.read(load_ids).where(F.col("change_type") == INSERT).count()
+    return {
+        "records_read": read,
+        "rejected": rejected,
+        "keys_inserted": inserted,
+        "keys_updated": keys - inserted,
+        "superseded": read - rejected - keys,
+    }
 
 
 def transform_to_silver(
     lake: Lakehouse, records: DataFrame | None = None, strict: bool = False, before_commit: Hook | None = None
 ) -> SilverReport:
-    """Merge all new bronze records, or the stream `records`, into silver.
+    """Merge all new bronze records, or the stream `records`, into silver. Those of withdrawn files are passed over.
 
     A record replaces the stored pitch only if it is newer, so order, repeats and batch boundaries do not matter.
     Records with unreadable dates go to the quarantine, or with `strict` fail their batch before it writes anything.
     """
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        with _typed(lake, batch, load_id, strict) as decoded:
+            files.write_once(decoded.groupBy(*PITCH_KEY, "date_rejected").count(), f"{tallies}/{load_id}")
+            merge_newer(lake, _accepted(decoded), load_id)
+
     lake.silver.recover()
-    counts = run_available(
-        lake.bronze.stream(lake.max_files_per_batch) if records is None else records,
-        lambda batch, load_id: _merge_batch(lake, batch, load_id, strict),
-        lake.progress(lake.silver_table),
-        before_commit,
-    )
+    lake.quarantine.recover()
+    stream = lake.bronze.stream(lake.max_files_per_batch) if records is None else records
+    checkpoint = lake.progress(lake.silver_table)
+    with resumable_run(lake.spark, checkpoint) as run:
+        tallies = f"{run.folder}/keys"
+        run_available(stream, store, checkpoint, before_commit)
+        counts = _run_counts(lake, tallies)
     silver = lake.silver.read()
-    report = SilverReport(lake.silver.name, silver.count(), table_preview(silver), **sum(counts, Counter()))
+    report = SilverReport(lake.silver.name, silver.count(), table_preview(silver), **counts)
     _log.info("Transformation finished: %s", report)
     return report
 
@@ -108,9 +130,9 @@ def transform_to_silver(
 def backfill_silver(lake: Lakehouse, records: DataFrame, load_id: str, strict: bool = False) -> None:
     """Merge a batch of raw records into silver, replacing stored pitches whatever their times.
 
-    Running it again under the same `load_id` merges the same rows again, which finishes an interrupted backfill.
+    Running it again under the same `load_id` finishes an interrupted backfill, and otherwise changes nothing.
     """
     lake.silver.recover()
-    _set_aside_bad_dates(lake, records, load_id, strict)
-    with cached(newest(accepted_records(spread(records)))) as incoming:
-        _apply_changes(lake, lake.silver.classify(incoming), load_id)
+    lake.quarantine.recover()
+    with _typed(lake, records, load_id, strict) as decoded, cached(newest(_accepted(decoded))) as incoming:
+        log_and_apply(lake, lake.silver.classify(incoming), load_id)

@@ -52,6 +52,18 @@ def _pitches(generator: random.Random, count: int, days: list[int]) -> list[dict
     return rows + generator.sample(rows, count // 10)
 
 
+def _plate_appearances() -> list[dict]:
+    """Pitches with complete keys, whose numbers and counts seldom follow one another."""
+    generator = random.Random(2)
+    pick, counts, numbers = generator.choice, [None, 0, 0, 1, 1, 2**31 - 1], [-(2**31), 0, 1, 2, 3, 4, 2**31 - 1]
+    return [
+        pitch(number, batter_id=str(batter), balls=pick(counts), strikes=pick(counts), pitch_call=pick(_CALLS))
+        | {"kor_bb": pick([None, None, "Undefined", "walk", "Walk"])}
+        for batter in range(25)
+        for number in generator.sample(numbers, 5)
+    ]
+
+
 def _cells(generator: random.Random) -> dict[str, str | None]:
     pools = {field.header: _CELLS[field.type] for field in PITCH_FIELDS if field.column not in PITCH_KEY}
     pools.update(_KEY_CELLS, PitchCall=_CALLS, **{"relspeed": ["80"], "Top.Bottom": ["Top"], "a[0]": _TEXTS, "": ["x"]})
@@ -83,6 +95,25 @@ def _notices(generator: random.Random) -> list[dict]:
     ]
 
 
+def _corrections() -> list[dict]:
+    march, may = date(2025, 3, 7), date(2025, 5, 9)
+    replies = [
+        (_FILES[0], "3/7/25", [march, march, None]),
+        (_FILES[1], "3/7/25", [may]),
+        (_FILES[2], "3/7/25", [march, may]),
+        (_FILES[0], "2/30/2025", [None]),
+        (_FILES[1], "2/30/2025 ", [march]),
+        (_FILES[2], " 3/7/2025", [date(2025, 5, 1)]),
+        (_FILES[2], "3/7/2025", [may]),
+        ("unknown.csv", "3/7/25", [march]),
+    ]
+    return [
+        {"file_path": f"/landing/{name}", "date_text": text, "game_date": meant}
+        for name, text, days in replies
+        for meant in days
+    ]
+
+
 def _registry(generator: random.Random) -> dict[str, list[dict]]:
     versions = [(11, "strike_predictor", 9), (5, "strike_predictor", 10), (8, "Strike_Predictor", 1), (2, "unused", 1)]
     changes = [
@@ -141,15 +172,18 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     records = [record(1, pick([5, 13, 14, 36, 37]), pick(_FILES[:3]), **_cells(generator)) for _ in range(150)]
     scored = generator.sample(silver, 50) + _pitches(generator, 40, [1])
     scores = [0.0, 0.2, 0.5, 0.8, 1.0]
+    notices = _notices(generator)
+    updates = _pitches(generator, 120, [1, 2, 3, 4, 5]) + generator.sample(silver, 30)
     return {
-        "landing_files": _notices(generator),
+        "landing_files": notices,
         "bronze_records": records + records[:30],
         "silver_pitches": silver,
-        "silver_updates": _pitches(generator, 120, [1, 2, 3, 4, 5]) + generator.sample(silver, 30),
+        "silver_updates": updates + _plate_appearances(),
         "gold_history": [
             {**row, "strike_probability": pick(scores), "model_version": pick("12"), "scored_at": day(1)}
             for row in scored
         ],
+        "date_corrections": _corrections(),
         **_registry(generator),
         **_trials(generator),
     }

@@ -1,24 +1,31 @@
 """Small inputs for the tests. All players, files and readings are made up."""
 
+import itertools
 import json
 import random
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.models.ensemble import TreeEnsemble
+from platewise.plans.replay import PlannedStop
 from platewise.schema import SILVER, Columns
 from platewise.session import small_table
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.snapshot import SNAPSHOT_TABLES
 from platewise.sources.tables import stream_parquet
 
+T = TypeVar("T")
+
 BRONZE_EXPORT = SNAPSHOT_TABLES["bronze_records"]
 
 
@@ -85,6 +92,37 @@ def random_tree(generator: random.Random, features: tuple[str, ...], depth: int,
     return generator.choice(features), generator.choice([-1, 0, 0.5, 2]), generator.random() < 0.5, *children
 
 
+def stop_at_batch(job: Callable[..., T], batch_no: int) -> T:
+    """Stop a streaming job when the numbered batch, from 1, is stored but not yet recorded; then run it to the end."""
+    batches = itertools.count(1)
+
+    def stop() -> None:
+        if next(batches) == batch_no:
+            raise PlannedStop
+
+    with pytest.raises(PlannedStop):
+        job(before_commit=stop)
+    return job()
+
+
+@contextmanager
+def stopped_in(owner: object, step: str) -> Iterator[None]:
+    """Have the block fail, as a killed job would, where it reaches one of the owner's functions."""
+
+    def stop(*_: object, **__: object) -> None:
+        raise PlannedStop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(owner, step, stop)
+        yield
+
+
+def make_unreadable(folder: str) -> None:
+    """Overwrite all Parquet files below a folder with made-up bytes, so that reading any of them fails."""
+    for path in Path(folder).rglob("*.parquet"):
+        path.write_bytes(bytes(path.stat().st_size))
+
+
 def publish(lake: Lakehouse, margin: float, alias: str | None = "prod", at: datetime | None = None) -> int:
     """Register a model that gives every pitch the same margin, and return its version."""
     saved = lake.registry.register(TreeEnsemble.constant(margin), table(lake.spark, []))

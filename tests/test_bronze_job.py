@@ -2,6 +2,7 @@
 
 import json
 import os
+import threading
 from functools import partial
 
 import pytest
@@ -11,6 +12,7 @@ from platewise.plans.replay import stop_once
 from platewise.session import session_settings
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
+from platewise.sources.tables import AppendTable
 from platewise.streaming.bronze import import_records, ingest_to_bronze
 from tests.builders import BRONZE_EXPORT, day, record, table, values
 
@@ -79,7 +81,10 @@ def test_a_stopped_run_resumes_and_its_batches_share_one_time(spark, landing):
         (landing / f"{number}.csv").write_text(f"Id\n{number}\n")
     assert stop_once(partial(ingest_to_bronze, lake, str(landing))).bronze_rows == 3
     times = ("count(DISTINCT file_batch_time)", "count(DISTINCT last_update_time)")
-    assert values(lake.bronze.read(), *times) == [(2, 3)]
+    assert values(lake.bronze.read(), *times) == [(1, 3)]
+    (landing / "later.csv").write_text("Id\n3\n")
+    ingest_to_bronze(lake, str(landing))
+    assert values(lake.bronze.read(), *times) == [(2, 4)]
 
 
 def test_losing_the_checkpoint_loads_nothing_twice(lake, landing):
@@ -90,6 +95,22 @@ def test_losing_the_checkpoint_loads_nothing_twice(lake, landing):
     assert ingest_to_bronze(lake, str(landing)).bronze_rows == 2
 
 
+def test_a_new_batch_reads_no_old_records(spark, lake, landing, monkeypatch):
+    import_records(lake, table(spark, [record(1)], BRONZE_EXPORT), "export")
+    read, scanned_loads = AppendTable.read, []
+
+    def noting_read(self, partitions=None):
+        if self is lake.bronze and threading.current_thread() is not threading.main_thread():
+            scanned_loads.append(partitions)
+        return read(self, partitions)
+
+    monkeypatch.setattr(AppendTable, "read", noting_read)
+    for number in range(2):
+        (landing / f"{number}.csv").write_text(f"Id\n{number}\n")
+        ingest_to_bronze(lake, str(landing))
+    assert scanned_loads == [["export"]]
+
+
 def test_a_large_file_is_split_over_tasks_and_stays_whole(spark, lake, landing):
     (landing / "large.csv").write_text("\n" * 30_000 + "Id,Twice\n" + "".join(f"{n},{2 * n}\n" for n in range(20_000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):

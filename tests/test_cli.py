@@ -7,7 +7,8 @@ import pytest
 
 from platewise.cli import main
 from platewise.queries.catalog import all_queries
-from tests.builders import values
+from platewise.schema import DATE_CORRECTIONS
+from tests.builders import values, write_parquet
 
 QUICK_SEARCH = ("--trials", "2", "--trees", "1", "2", "--diagnostics", "none")
 
@@ -37,6 +38,7 @@ def test_from_an_empty_folder_to_a_rescored_history(spark, tmp_path, capsys):
     cold = run("run", *QUICK_SEARCH)
     assert (cold["training"]["alias_name"], cold["gold"]["gold_rows"]) == ("prod", 100)
     assert run("train", *QUICK_SEARCH)["model_version"] == 2
+    assert run("evidence")["version"]["version"] == 2
     assert run("run")["training"] is None
     assert run("promote") == {"challenger": 2, "prod": 2}
 
@@ -53,12 +55,25 @@ def test_from_an_empty_folder_to_a_rescored_history(spark, tmp_path, capsys):
     run("rescore")
     assert scored_by() == {"1": 130}
 
+    faulty = (f"file:{tmp_path}/landing/{name}.csv" for name in ("second", "first_corrected"))
+    assert run("withdraw", *faulty) == {"restored": 10, "deleted": 30}
+    assert scored_by() == {"1": 100}
+    write_parquet(spark, tmp_path / "replies.parquet", [], DATE_CORRECTIONS)
+    assert run("release", str(tmp_path / "replies.parquet")) == {"released": 0, "remaining": 0}
+
 
 def test_a_query_writes_its_result(spark, small_snapshot, tmp_path):
     assert main(["query", "layer_counts", small_snapshot, "--output", str(tmp_path / "counts")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "counts")), "layer") == [("bronze",), ("gold",), ("silver",)]
 
 
+def test_a_query_takes_the_training_budget(spark, small_snapshot, tmp_path):
+    output = str(tmp_path / "trials")
+    budget = ("--trials", "3", "--trees", "1", "1")
+    assert main(["query", "tune_strike_classifier", small_snapshot, *budget, "--output", output]) == 0
+    assert values(spark.read.parquet(output), "trial_no", "n_estimators") == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -4,12 +4,15 @@ from functools import partial
 
 from platewise.plans.replay import stop_once
 from platewise.queries import bronze_sql, gold_sql, silver_sql
-from platewise.schema import SILVER
-from platewise.streaming.change_feed import EDITIONS, numbered_changes, publish_editions
-from platewise.streaming.monitors import track_arrival_lag, track_gold_accuracy
+from platewise.schema import SILVER, SILVER_CHANGES
+from platewise.sources import files
+from platewise.streaming.bronze import import_records
+from platewise.streaming.change_feed import numbered_changes, publish_editions
+from platewise.streaming.gold import score_to_gold
+from platewise.streaming.monitors import track_arrival_lag
 from platewise.streaming.runner import run_available
 from tests.awkward_snapshot import TABLES, awkward_tables
-from tests.builders import Feed, pitch, table, values
+from tests.builders import BRONZE_EXPORT, Feed, pitch, record, stopped_in, table, values
 from tests.comparison import assert_same_rows, duckdb_result
 
 
@@ -28,8 +31,9 @@ def test_change_feed(spark, awkward, tmp_path):
 
 
 def test_a_pitch_with_very_many_editions_is_numbered_in_parts(spark):
-    rows = [pitch(number, loaded=step / 300_000, new_pitch=True) for number in (None, 1) for step in range(40)]
-    editions = table(spark, rows, EDITIONS)
+    kinds = ["insert"] + ["update"] * 39
+    rows = [pitch(number, step / 300_000, change_type=kind) for number in (None, 1) for step, kind in enumerate(kinds)]
+    editions = table(spark, rows, SILVER_CHANGES)
     assert values(numbered_changes(editions, max_at_once=1)) == values(numbered_changes(editions))
 
 
@@ -38,15 +42,35 @@ def test_another_stream_gets_each_edition_once(spark, lake, tmp_path):
     for _ in range(2):
         updates.send(pitch(1, loaded=1), pitch(1, loaded=2), pitch(2, loaded=1))
     feed = publish_editions(lake, table(spark, [pitch(1, loaded=1)]), updates.stream)
-    (seen,) = run_available(feed.stream(), lambda batch, _: values(batch, *SILVER), lake.progress("reader"))
+    (seen,) = run_available(feed.stream(100), lambda batch, _: values(batch, *SILVER), lake.progress("reader"))
     assert seen == values(table(spark, [pitch(1, loaded=2), pitch(2, loaded=1)]))
 
 
+def test_another_stream_sees_one_insert_per_new_pitch(spark, lake, tmp_path):
+    updates = Feed(spark, tmp_path)
+    for rows in ([pitch(1, loaded=2, outs=0), pitch(1, loaded=3, outs=2)], [pitch(1, loaded=2, outs=1), pitch(1)]):
+        feed = publish_editions(lake, table(spark, []), updates.send(*rows))
+    (seen,) = run_available(feed.stream(100), lambda batch, _: values(batch, "outs", "change_type"), lake.progress("r"))
+    assert seen == [(None, "update"), (0, "insert"), (1, "replace"), (2, "update")]
+
+
+def test_a_load_that_stopped_midway_is_counted_once(spark, lake):
+    load = partial(import_records, lake, table(spark, map(record, range(4)), BRONZE_EXPORT), "first")
+    with stopped_in(files, "move"):
+        load()
+    assert track_arrival_lag(lake).isEmpty()
+    for _ in range(2):
+        load()
+        assert values(track_arrival_lag(lake), "sum(records)") == [(lake.bronze.read().count(),)] == [(4,)]
+
+
 def test_arrival_lag(spark, awkward, tmp_path):
     report = stop_once(partial(track_arrival_lag, awkward.lakehouse(), in_pieces(spark, tmp_path, "bronze_records")))
     assert_same_rows(report.toArrow(), duckdb_result(bronze_sql.STREAM_ARRIVAL_LAG, awkward.folder))
 
 
 def test_daily_accuracy(spark, awkward, tmp_path):
-    report = stop_once(partial(track_gold_accuracy, awkward.lakehouse(), in_pieces(spark, tmp_path, "silver_updates")))
+    lake = awkward.lakehouse()
+    stop_once(partial(score_to_gold, lake, in_pieces(spark, tmp_path, "silver_updates")))
+    report = lake.daily_accuracy.read()
     assert_same_rows(report.toArrow(), duckdb_result(gold_sql.STREAM_GOLD_ACCURACY, awkward.folder))

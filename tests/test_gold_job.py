@@ -5,14 +5,16 @@ from functools import partial
 import pytest
 
 from platewise.errors import ModelNotFoundError
+from platewise.operators.gold_reports import daily_accuracy
 from platewise.plans.replay import stop_once
 from platewise.queries import gold_sql
 from platewise.queries.gold import SCORES
 from platewise.schema import PITCH_KEY
 from platewise.sources import files
 from platewise.streaming.gold import rescore_all, score_backlog, score_to_gold, upsert_predictions
+from platewise.streaming.silver import backfill_silver
 from tests.awkward_snapshot import awkward_tables
-from tests.builders import Feed, day, pitch, publish, table, values
+from tests.builders import BRONZE_EXPORT, Feed, day, make_unreadable, pitch, publish, record, table, values
 from tests.comparison import assert_same_rows, duckdb_result
 
 
@@ -25,6 +27,10 @@ def versions(lake):
     return dict(values(lake.gold.read(), "pitch_of_pa", "model_version"))
 
 
+def assert_report_is_current(lake):
+    assert_same_rows(lake.daily_accuracy.read().toArrow(), daily_accuracy(lake.gold.read()).toArrow())
+
+
 def test_batch_boundaries_order_and_replays_do_not_matter(awkward, feed):
     tables, lake = awkward_tables(), awkward.lakehouse()
     for start in range(3):
@@ -42,11 +48,64 @@ def test_a_backlog_in_several_batches_gets_the_models_of_its_time(awkward, feed)
     assert_same_rows(scored.select(*PITCH_KEY, "silver_processed_time", *SCORES).toArrow(), expected)
 
 
-def test_a_pitch_corrected_after_prod_was_withdrawn_leaves_the_backlog(lake, feed):
+@pytest.mark.parametrize("next_job", [score_backlog, score_to_gold])
+def test_a_pitch_without_a_model_waits_outside_gold_until_there_is_one(lake, feed, next_job):
     publish(lake, 1.0, at=day(2))
     lake.registry.remove_alias("prod", at=day(5))
     score_backlog(lake, feed.send(pitch(1, loaded=1), pitch(2, loaded=3)))
-    assert values(score_backlog(lake, feed.send(pitch(2, loaded=5))), "pitch_of_pa", "model_version") == [(1, "1")]
+    score_backlog(lake, feed.send(pitch(2, loaded=5), pitch(3, loaded=6)))
+    assert values(score_backlog(lake, feed.send(pitch(2, loaded=4))), "pitch_of_pa", "model_version") == [(1, "1")]
+    assert versions(lake) == {1: "1"}
+    assert_report_is_current(lake)
+
+    publish(lake, 2.0, at=day(9))
+    next_job(lake, feed.stream)
+    assert versions(lake) == {1: "1", 2: "2", 3: "2"}
+    assert lake.unscored.read().isEmpty()
+
+
+def test_imported_and_rebuilt_silver_is_scored_without_a_change_log(spark, lake):
+    publish(lake, 1.0)
+    lake.silver.overwrite(table(spark, [pitch(1), pitch(1), pitch(2, loaded=5), pitch(3, game_date=None)]))
+    assert score_to_gold(lake).gold_rows == 3
+
+    publish(lake, 2.0)
+    lake.silver.overwrite(table(spark, [pitch(1), pitch(2, loaded=4), pitch(4)]))
+    score_to_gold(lake)
+    assert versions(lake) == {1: "1", 2: "2", 4: "2"}
+    assert_report_is_current(lake)
+
+    before = lake.gold.read().inputFiles()
+    score_to_gold(lake)
+    assert lake.gold.read().inputFiles() == before
+
+
+def test_a_merged_row_is_scored_even_if_the_imported_one_is_dated_later(spark, lake):
+    untagged = dict.fromkeys(("inning", "inning_half", "pa_of_inning"))
+    publish(lake, 1.0)
+    lake.silver.overwrite(table(spark, [pitch(number, loaded=99_000, **untagged) for number in (1, 2)]))
+    score_to_gold(lake)
+    publish(lake, 2.0)
+    backfill_silver(lake, table(spark, [record(1)], BRONZE_EXPORT), "spring")
+    score_to_gold(lake)
+    assert versions(lake) == {1: "2", 2: "1"}
+
+
+def test_rescoring_refreshes_the_report_and_leaves_no_old_change_to_read(spark, lake):
+    publish(lake, -1.0)
+    score_to_gold(lake)
+    backfill_silver(lake, table(spark, [record(1, PitchCall="StrikeCalled")], BRONZE_EXPORT), "first")
+    score_to_gold(lake)
+    assert values(lake.daily_accuracy.read(), "accuracy") == [(0.0,)]
+
+    publish(lake, 1.0)
+    rescore_all(lake)
+    assert values(lake.daily_accuracy.read(), "accuracy") == [(1.0,)]
+
+    make_unreadable(lake.silver_changes.path)
+    backfill_silver(lake, table(spark, [record(2, Date="3/2/2025")], BRONZE_EXPORT), "second")
+    assert score_to_gold(lake).gold_rows == 2
+    assert_report_is_current(lake)
 
 
 def test_without_a_prod_model_nothing_is_written(lake, feed):

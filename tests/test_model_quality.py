@@ -4,6 +4,8 @@ import math
 
 import pytest
 
+from platewise.models.boosting import BoostParams
+from platewise.plans.tuning import Search
 from platewise.queries import end_to_end, end_to_end_sql, features, silver_sql, training
 from platewise.queries.common_sql import LABEL
 from platewise.schema import FEATURES, PITCH_KEY
@@ -15,6 +17,10 @@ from tests.comparison import assert_same_rows, duckdb_result
 GOOD_AUC = 0.92
 GOOD_ACCURACY = 0.84
 
+# Enough to find the zone. The first test has the default of 300 trees.
+SMALL_FIT = BoostParams(n_estimators=10, max_depth=4, learning_rate=0.3)
+SMALL_SEARCH = Search(trials=2, n_estimators=(6, 10))
+
 
 @pytest.fixture(scope="module")
 def sizes(spark, medium_snapshot):
@@ -42,24 +48,35 @@ def test_one_fit(spark, medium_snapshot):
 
 
 def test_training_job(spark, medium_snapshot, sizes, versions):
-    (row,) = training.train_strike_model(spark, medium_snapshot).collect()
+    (row,) = training.train_strike_model(spark, medium_snapshot, SMALL_SEARCH).collect()
     assert row[:4] == ("strike_predictor", versions.latest_version + 1, "challenger", versions.prod_version)
     assert (row.n_rows, row.test_rows) == (sizes.train + sizes.test, sizes.test)
     assert row.test_auc == pytest.approx(row.best_test_auc, abs=0.01)
     assert row.test_auc >= GOOD_AUC and row.test_accuracy >= GOOD_ACCURACY
 
 
+def test_evidence_of_two_versions(spark, medium_snapshot, sizes):
+    challenger, prod = rows = sorted(training.model_version_evidence(spark, medium_snapshot, SMALL_SEARCH).collect())
+    assert (challenger[:2], prod[:2]) == (("challenger", 2), ("prod", 1)) and challenger.run_id != prod.run_id
+    assert prod.n_rows < challenger.n_rows == sizes.train + sizes.test
+    for row in rows:
+        assert row.calibration_pitches == row.test_rows == math.ceil(row.n_rows / 4)
+        assert (row.attribution_values, row.zone_points) == (row.test_rows * len(FEATURES), 3600)
+        assert row.reloaded_auc == pytest.approx(row.test_auc, abs=1e-9)
+        assert row.test_auc >= GOOD_AUC and row.top_feature.startswith("plate_loc")
+
+
 def test_search(spark, medium_snapshot, sizes):
-    trials = sorted(training.tune_strike_classifier(spark, medium_snapshot).collect())
+    trials = sorted(training.tune_strike_classifier(spark, medium_snapshot, SMALL_SEARCH).collect())
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.test_auc == max(trial.test_auc for trial in trials) >= GOOD_AUC
-    for trial, candidate in zip(trials, training.REHEARSAL_SEARCH.candidates(), strict=True):
+    for trial, candidate in zip(trials, SMALL_SEARCH.candidates(), strict=True):
         assert vars(candidate).items() <= trial.asDict().items()
         assert (trial.reg_lambda, trial.train_rows, trial.test_rows) == (None, sizes.train, sizes.test)
 
 
 def test_search_with_a_validation_part(spark, medium_snapshot, sizes):
-    trials = training.tune_with_validation(spark, medium_snapshot).collect()
+    trials = training.tune_with_validation(spark, medium_snapshot, SMALL_SEARCH).collect()
     (best,) = (trial for trial in trials if trial.is_best or trial.test_auc is not None)
     assert best.validation_auc == max(trial.validation_auc for trial in trials)
     assert best.test_auc >= GOOD_AUC
@@ -68,13 +85,13 @@ def test_search_with_a_validation_part(spark, medium_snapshot, sizes):
 
 
 def test_every_trial_gets_its_diagnostics(spark, medium_snapshot, sizes):
-    summary = training.trial_diagnostics(spark, medium_snapshot)
+    summary = training.trial_diagnostics(spark, medium_snapshot, SMALL_SEARCH)
     found = values(summary, "trial_no", "attribution_rows", "zone_points", "top_feature LIKE 'plate_loc%'")
     assert found == [(trial_no, sizes.test * len(FEATURES), 3600, True) for trial_no in range(2)]
 
 
 def test_calibration(spark, medium_snapshot, sizes):
-    curve = training.learned_calibration(spark, medium_snapshot).toPandas().sort_values("bin")
+    curve = training.learned_calibration(spark, medium_snapshot, SMALL_FIT).toPandas().sort_values("bin")
     assert (curve.pitches.sum(), curve.called_strikes.sum()) == (sizes.test, sizes.test_strikes)
     assert (curve.mean_predicted.diff().dropna() > 0).all()
     lowest, *_, highest = curve[curve.pitches >= 50].observed_rate
@@ -82,7 +99,7 @@ def test_calibration(spark, medium_snapshot, sizes):
 
 
 def test_location_matters_most(spark, medium_snapshot, sizes):
-    ranking = training.learned_importance(spark, medium_snapshot).orderBy("importance_rank").collect()
+    ranking = training.learned_importance(spark, medium_snapshot, SMALL_FIT).orderBy("importance_rank").collect()
     first, second, *_ = ranking
     assert {first.feature, second.feature} == {"plate_loc_height", "plate_loc_side"}
     assert (len(ranking), first.test_rows) == (len(FEATURES), sizes.test)
@@ -90,7 +107,7 @@ def test_location_matters_most(spark, medium_snapshot, sizes):
 
 
 def test_learned_zone_resembles_the_nominal_one(spark, medium_snapshot):
-    grid = training.learned_zone_surface(spark, medium_snapshot).toPandas()
+    grid = training.learned_zone_surface(spark, medium_snapshot, SMALL_FIT).toPandas()
     strike = grid.strike_probability >= 0.5
     far = (grid.plate_loc_side.abs() > 1.5) | ~grid.plate_loc_height.between(0.75, 4.25)
     assert len(grid) == 3600
@@ -99,21 +116,21 @@ def test_learned_zone_resembles_the_nominal_one(spark, medium_snapshot):
 
 def test_backtest(spark, medium_snapshot):
     dates = [played for (played,) in values(features.training_set(spark, medium_snapshot), "game_date") if played]
-    quarters = sorted(training.retraining_backtest(spark, medium_snapshot).collect())
+    quarters = sorted(training.retraining_backtest(spark, medium_snapshot, SMALL_FIT).collect())
     assert all(row.train_rows == sum(played < row.quarter_start for played in dates) for row in quarters)
     assert quarters[0].train_rows + sum(row.test_rows for row in quarters) == len(dates)
     assert min(row.test_auc for row in quarters if row.train_rows >= 1500 and row.test_rows >= 500) >= GOOD_AUC
 
 
 def test_comparison_with_prod(spark, medium_snapshot, versions):
-    challenger, prod = sorted(training.retrain_and_compare(spark, medium_snapshot).collect())
+    challenger, prod = sorted(training.retrain_and_compare(spark, medium_snapshot, SMALL_FIT).collect())
     assert (challenger[:2], prod[:2]) == (("challenger", versions.latest_version + 1), ("prod", versions.prod_version))
     assert (challenger.test_rows, challenger.test_strikes) == (prod.test_rows, prod.test_strikes)
     assert min(challenger.test_auc, prod.test_auc) >= GOOD_AUC
 
 
 def test_from_raw_records(spark, medium_snapshot):
-    (row,) = training.bronze_to_umpire_agreement(spark, medium_snapshot).collect()
+    (row,) = training.bronze_to_umpire_agreement(spark, medium_snapshot, SMALL_FIT).collect()
     statement = f"SELECT count({LABEL}), round(avg({LABEL}), 3) FROM ({silver_sql.TRANSFORM_TO_SILVER})"
     (expected,) = duckdb_result(statement, medium_snapshot).to_pylist()
     assert [row.taken_pitches, row.strike_rate] == list(expected.values())
@@ -121,7 +138,7 @@ def test_from_raw_records(spark, medium_snapshot):
 
 
 def test_cold_start(spark, medium_snapshot):
-    gold = end_to_end.landing_to_gold_cold_start(spark, medium_snapshot)
+    gold = end_to_end.landing_to_gold_cold_start(spark, medium_snapshot, SMALL_SEARCH)
     same_for_any_model = [*PITCH_KEY, "pitch_call", "actual_is_strike"]
     warm = duckdb_result(end_to_end_sql.LANDING_TO_GOLD, medium_snapshot)
     assert_same_rows(gold.select(same_for_any_model).toArrow(), warm.select(same_for_any_model))

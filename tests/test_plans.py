@@ -6,6 +6,7 @@ import pytest
 
 from platewise.operators.attribution import tree_attributions
 from platewise.operators.merging import apply_changes, newest
+from platewise.operators.metrics import roc_auc
 from platewise.operators.projection import accepted_records
 from platewise.operators.scoring import predict_proba
 from platewise.queries import features, gold, trials
@@ -19,6 +20,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "40",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
 }
 
@@ -78,12 +80,25 @@ def test_a_pitcher_is_reduced_to_five_calls_before_the_shuffle(spark, small_snap
     assert re.search(r"WindowGroupLimit.* 5, Partial", before_shuffle)
 
 
-def test_a_merge_splits_a_key_that_holds_a_third_of_the_target(spark, plan_of):
-    changes = spark.range(0, 300_000, 10).selectExpr("id AS key", "0 AS value", "'update' AS change_type")
-    with session_settings(spark, LIKE_A_CLUSTER):
-        merged = apply_changes(with_a_hot_key(spark), changes, ["key"])
-        assert merged.toArrow().num_rows == 300_000
-        assert "skew=true" in plan_of(merged)
+def test_the_auc_takes_one_scan_and_three_shuffles(snapshot, plan_of):
+    plan = plan_of(roc_auc(snapshot.table("trial_scores"), ["trial_id"]))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window ")) == (1, 3, 2)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_merge_splits_a_key_that_holds_a_third_of_the_target(spark, adaptive):
+    changes = spark.range(0, 300_000, 10).selectExpr("nullif(id, 0) AS key", "0 AS value", "'update' AS change_type")
+    with session_settings(spark, {**LIKE_A_CLUSTER, "spark.sql.adaptive.enabled": adaptive}):
+        merged = apply_changes(with_a_hot_key(spark), changes, ["key"]).selectExpr("*", "spark_partition_id() AS task")
+        rows = merged.toPandas()
+    assert rows.merge_action.value_counts().to_dict() == {"kept": 180_000, "updated": 120_000}
+    assert rows.task.value_counts().max() < 15_000
+
+
+def test_a_small_merge_reads_the_target_once_and_does_not_shuffle_it(snapshot, plan_of):
+    changes = snapshot.table("silver_updates").selectExpr("*", "IF(outs = 0, 'insert', 'update') AS change_type")
+    plan = plan_of(apply_changes(snapshot.table("silver_pitches"), changes, edit_count=10), "formatted")
+    assert plan.count("silver_pitches.parquet") == 1 and "hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize(

@@ -2,12 +2,15 @@
 
 import importlib
 import importlib.util
+from functools import partialmethod
 
 import pytest
 
 from platewise.errors import ModelNotFoundError
+from platewise.plans.tuning import Search
 from platewise.queries import end_to_end, stored_models
 from platewise.queries.catalog import all_queries
+from platewise.sources.registry import ModelRegistry
 from tests.awkward_snapshot import awkward_tables, write_snapshot
 from tests.comparison import assert_same_rows, duckdb_result
 
@@ -24,7 +27,8 @@ WITHOUT_TRAINING = [name for name in STATED if QUERIES[name] is not end_to_end.m
 
 
 def assert_matches_sql(spark, name, folder):
-    result = QUERIES[name](spark, folder).toArrow()
+    budget = {} if name in WITHOUT_TRAINING else {"search": Search(trials=2, n_estimators=(1, 3))}
+    result = QUERIES[name](spark, folder, **budget).toArrow()
     assert_same_rows(result, duckdb_result(statement_of(name), folder))
     return result
 
@@ -61,8 +65,23 @@ def test_reports_without_a_prod_model(spark, no_aliases, name):
     assert_matches_sql(spark, name, no_aliases)
 
 
+@pytest.mark.parametrize("name", ["score_by_alias", "gold_across_promotions"])
+def test_models_that_do_not_fit_at_once_are_loaded_in_turns(spark, awkward, name, monkeypatch):
+    monkeypatch.setattr(ModelRegistry, "load_in_turns", partialmethod(ModelRegistry.load_in_turns, max_nodes=1))
+    assert_matches_sql(spark, name, awkward.folder)
+
+
 @pytest.mark.parametrize(
-    "name", ["score_to_gold", "promote_challenger", "rescore_history", "gold_merge_updates", "stream_gold_accuracy"]
+    "name",
+    [
+        "score_to_gold",
+        "score_existing_silver",
+        "promote_challenger",
+        "rescore_history",
+        "gold_merge_updates",
+        "stream_gold_accuracy",
+        "withdraw_deliveries",
+    ],
 )
 def test_scoring_jobs_fail_without_a_prod_model(spark, no_aliases, name):
     with pytest.raises(ModelNotFoundError, match="prod"):

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from platewise.errors import PlatewiseError, SizeLimitError
 from platewise.operators.splits import stratified_split
@@ -17,7 +18,6 @@ from platewise.session import (
     shared_folder,
 )
 from platewise.sources import files
-from platewise.sources.tables import MergeTable
 from tests.builders import day, pitch, table, values
 
 
@@ -73,13 +73,13 @@ def test_a_split_is_the_same_after_tasks_were_retried(spark):
 
 def test_a_merge_survives_retried_tasks_and_the_loss_of_all_cached_rows(spark, lake, monkeypatch):
     lake.silver.overwrite(table(spark, [pitch(1, outs=0), pitch(2, outs=0)]))
-    write = MergeTable._write
+    write = DataFrameWriter.parquet
 
     def write_without_a_cache(*arguments):
         spark.catalog.clearCache()
         write(*arguments)
 
-    monkeypatch.setattr(MergeTable, "_write", write_without_a_cache)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_without_a_cache)
     source = table(spark, [pitch(2, outs=1), pitch(3, outs=1), pitch(4, outs=1, game_date=day(9).date())])
     lake.silver.merge(failing_once(source.coalesce(1)))
     assert values(lake.silver.read(), "pitch_of_pa", "outs") == [(1, 0), (2, 1), (3, 1), (4, 1)]

@@ -2,17 +2,21 @@
 
 from functools import partial
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from platewise.errors import DataQualityError
 from platewise.operators.merging import newest
 from platewise.operators.projection import accepted_records
-from platewise.plans.replay import PlannedStop, stop_once
+from platewise.plans.replay import stop_once
 from platewise.schema import SILVER
+from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.tables import MergeTable
+from platewise.streaming.bronze import import_records
 from platewise.streaming.silver import backfill_silver, transform_to_silver
 from tests.awkward_snapshot import awkward_tables
-from tests.builders import BRONZE_EXPORT, Feed, pitch, record, table, values
+from tests.builders import BRONZE_EXPORT, Feed, make_unreadable, pitch, record, stop_at_batch, stopped_in, table, values
 from tests.comparison import assert_same_rows
 
 
@@ -33,6 +37,33 @@ def test_batch_boundaries_and_order_do_not_matter(spark, lake, feed):
     assert (report.preview.columns, report.preview.count()) == (list(SILVER), 20)
 
 
+def test_a_runs_counts_do_not_depend_on_its_batches_or_on_a_stop(spark):
+    loads = [[record(1), record(2, Date="TBD")], [record(1, loaded=2), record(9, loaded=2)], [record(9), record(3)]]
+    reports = []
+    for max_files, run in ((1, partial(stop_at_batch, batch_no=2)), (100, lambda job: job())):
+        lake = Lakehouse.scratch(spark, max_files_per_batch=max_files)
+        backfill_silver(lake, table(spark, [record(9)], BRONZE_EXPORT), "earlier")
+        for number, rows in enumerate(loads):
+            import_records(lake, table(spark, rows, BRONZE_EXPORT).coalesce(1), f"load{number}")
+        reports.append(run(partial(transform_to_silver, lake)))
+    counts = {(r.records_read, r.rejected, r.keys_inserted, r.keys_updated, r.superseded) for r in reports}
+    assert counts == {(6, 1, 2, 1, 2)}
+
+
+def test_each_payload_is_read_once_and_old_ones_not_at_all(spark, lake, feed, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(payloads: pa.Array) -> pa.Array:
+        reads.add(len(payloads))
+        return payloads
+
+    for rows in ([record(1), record(2, Date="TBD")], [record(1, loaded=2)]):
+        make_unreadable(tmp_path)
+        transform_to_silver(lake, feed.send(*rows).withColumn("data", counted("data")))
+    assert reads.value == 3
+
+
 def test_only_real_changes_reach_silver_and_its_readers(lake, feed):
     transform_to_silver(lake, feed.send(*(record(number, loaded=5, Outs="1") for number in (1, 2, 3))))
     blanked, sent_again, outdated = record(1, loaded=400), record(2, loaded=5, Outs="1"), record(3, loaded=4, Outs="2")
@@ -52,12 +83,8 @@ def test_a_replayed_batch_adds_nothing_to_silver_or_the_quarantine(lake, feed):
     assert transform_to_silver(lake, feed.stream).records_read == 0
 
 
-def test_a_stop_between_logging_and_merging_loses_nothing(lake, feed, monkeypatch):
-    def stop(*_):
-        raise PlannedStop
-
-    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        patch.setattr(MergeTable, "apply", stop)
+def test_a_stop_between_logging_and_merging_loses_nothing(lake, feed):
+    with stopped_in(MergeTable, "apply"):
         transform_to_silver(lake, feed.send(record(1), record(2)))
     assert transform_to_silver(lake, feed.stream).silver_rows == 2
 

@@ -10,18 +10,15 @@ import pytest
 from platewise.errors import PlatewiseError
 from platewise.plans.replay import PlannedStop
 from platewise.schema import BRONZE, GOLD, SILVER
+from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.tables import PARTITION_GRAINS, MergeTable
-from tests.builders import pitch, table, values
+from tests.builders import pitch, stopped_in, table, values
 
 APRIL = date(2025, 4, 15)
 NUMBERS = {"id": "bigint"}
 
 
-def stop(*_: object) -> None:
-    raise PlannedStop
-
-
 def test_set_up_creates_empty_tables_with_the_declared_columns(spark, lake, tmp_path):
     names = lake.set_up(str(tmp_path / "landing"))
     assert replace(lake).set_up(str(tmp_path / "landing")) == names
@@ -41,10 +38,11 @@ def test_a_load_is_stored_once(spark, lake):
     assert values(log.read(["second", "absent"])) == [(0,)]
 
 
-def test_a_half_written_load_is_written_again(spark, lake):
+def test_a_half_written_load_is_never_seen_and_is_written_again(spark, lake):
     log = lake.append_table("log", NUMBERS)
-    unmarked = spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{log.path}/load_id=first")
+    with stopped_in(files, "move"):
+        log.append(spark.range(1), "first")
+    assert log.read().isEmpty() and not log.holds("first")
     log.append(spark.range(2), "first")
     assert values(log.read()) == [(0,), (1,)]
 
@@ -67,6 +65,29 @@ def test_a_merge_rewrites_only_the_partitions_that_it_corrects(spark, grain):
     assert not any(Path(f"{silver.path}.staging").iterdir())
 
 
+def test_a_corrected_partition_is_written_once_and_its_old_files_are_kept(spark, lake):
+    silver = lake.silver
+    silver.overwrite(table(spark, [pitch(1, outs=0), pitch(2, outs=0)]))
+
+    def file_names(folder):
+        return {path.name for path in Path(folder).rglob("*.parquet")}
+
+    old = file_names(silver.path)
+    with stopped_in(MergeTable, "_replace"):
+        silver.merge(table(spark, [pitch(1, outs=1)]))
+    staged = file_names(f"{silver.path}.staging")
+    silver.recover()
+    assert (file_names(silver.path), file_names(f"{silver.path}.replaced")) == (staged, old)
+
+
+def test_deleting_a_partitions_last_pitch_drops_it_from_the_catalog(spark, lake):
+    silver = lake.silver
+    silver.overwrite(table(spark, [pitch(1), pitch(1), pitch(2), pitch(3, game_date=None), pitch(4, game_date=APRIL)]))
+    silver.delete(table(spark, [pitch(1), pitch(3, game_date=None), pitch(4, game_date=APRIL), pitch(9)]))
+    assert values(spark.table(silver.name), "pitch_of_pa") == [(2,)]
+    assert values(spark.sql(f"SHOW PARTITIONS {silver.name}")) == [("game_day=2025-03-01",)]
+
+
 def test_kept_rows_survive_a_stop_while_their_partition_is_replaced(spark, lake, monkeypatch):
     silver = lake.silver
     silver.overwrite(table(spark, [pitch(1, outs=0), pitch(2, outs=0)]))
@@ -85,11 +106,10 @@ def test_kept_rows_survive_a_stop_while_their_partition_is_replaced(spark, lake,
     assert values(silver.read(), "pitch_of_pa", "outs") == [(1, 0), (2, 1), (3, 1)]
 
 
-def test_a_recovered_merge_is_not_applied_over_later_ones(spark, lake, monkeypatch):
+def test_a_recovered_merge_is_not_applied_over_later_ones(spark, lake):
     silver = lake.silver
     silver.overwrite(table(spark, [pitch(1, outs=0)]))
-    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        patch.setattr(MergeTable, "_replace", stop)
+    with stopped_in(MergeTable, "_replace"):
         silver.merge(table(spark, [pitch(1, outs=1)]))
     silver.merge(table(spark, [pitch(1, outs=2)]))
     assert values(lake.pitches(), "outs") == [(2,)]

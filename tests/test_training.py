@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from platewise.errors import MissingClassError
+from platewise.errors import MissingClassError, ModelNotFoundError
 from platewise.models.boosting import BoostParams, encoded_features, export_trees, fit_booster, training_matrix
 from platewise.operators.features import training_set
 from platewise.operators.scoring import predict_proba
 from platewise.operators.splits import count_labels, with_draws
+from platewise.plans.evidence import DIAGNOSTIC_TABLES, evidence_for
 from platewise.plans.replay import PlannedStop
 from platewise.plans.training import retrain_and_compare, retraining_backtest, train_and_publish
 from platewise.plans.tuning import Metrics, Search, Trial, best_of, measure, split_and_fit
@@ -48,9 +49,9 @@ def test_exported_trees_predict_what_the_learner_does(spark, awkward):
         class_totals = [total for _, total in values(matrix.rows.groupBy("label").sum("weight"))]
         booster = fit_booster(matrix, replace(QUICK_FIT, subsample=0.8, colsample_bytree=0.7, gamma=0.1))
     assert class_totals == pytest.approx([matrix.total_weight / 2] * 2)
-    encoded = examples.withColumn("features", encoded_features())
+    encoded = examples.withColumn("features", encoded_features(matrix.doubled))
     learned = booster.transform(encoded).select(*FEATURES, vector_to_array("probability")[1].alias("learned"))
-    compared = predict_proba(learned, export_trees(spark, booster))
+    compared = predict_proba(learned, export_trees(spark, booster, matrix.doubled))
     assert values(compared, "max(abs(learned - strike_probability)) < 1e-12", "std(learned) > 0.1") == [(True, True)]
 
 
@@ -105,6 +106,22 @@ def test_training_stores_its_evidence_and_leaves_prod_alone(lake, silver):
     assert asdict(measure(loaded, split.part("test"))) == pytest.approx(asdict(report.test_metrics))
 
 
+def test_an_alias_alone_leads_to_the_evidence_of_its_version(spark, lake, silver):
+    report = train_and_publish(lake, QUICK_SEARCH, silver=silver)
+    lake.registry.promote_challenger()
+    publish(lake, 1.0, "challenger")
+
+    registry = ModelRegistry(spark.newSession(), lake.registry.folder)
+    found = evidence_for(registry, "prod")
+    assert (found.run_id, found.params, found.test_metrics) == (report.run_id, report.best_params, report.test_metrics)
+    assert tuple(found.diagnostics) == DIAGNOSTIC_TABLES
+    assert (found.n_rows, found.test_examples.count(), found.diagnostics["zone_surface"].count()) == (600, 150, 3600)
+    assert values(lake.training_run(report.run_id).read("versions"), "model_version") == [(1,)]
+    for alias, message in (("challenger", "not registered by a training run"), ("other", "names no version")):
+        with pytest.raises(ModelNotFoundError, match=message):
+            evidence_for(registry, alias)
+
+
 @pytest.mark.parametrize("calls", [[], ["BallCalled"] * 8, ["StrikeCalled", "BallCalled"]])
 def test_training_without_both_classes_fails_clearly(spark, lake, calls):
     silver = table(spark, [pitch(number, pitch_call=call) for number, call in enumerate(calls)])
