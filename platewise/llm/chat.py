@@ -18,6 +18,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.columns import ColumnOrName
 from platewise.llm import chat_template
 from platewise.llm.batches import map_rows
 from platewise.llm.chat_template import Turn
@@ -83,35 +84,21 @@ def locate_turns(template: Template, turns: Sequence[Turn], context: int = 0) ->
     return previous[origin:], spans, None
 
 
-def _in_segments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
-    """The `conv_id`, `segment`, `role` and `text` of all turns, each segment's in one task, in order, context first."""
-    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", or_empty("role"), or_empty("text"))
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    segmented = rows.withColumn("segment", F.lit(0).cast("bigint"))
-    long_ones = Lookup(rows.groupBy("conv_id").count().where(F.col("count") > chat.segment_turns), ["conv_id"], "count")
-    if long_ones.size:
-        marked = long_ones.join(segmented, spread_by=F.struct("turn", "text"))
-        ranked = numbered(marked.dropna(subset="count"), ["conv_id", *order])
-        firsts = ranked.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("n_turns"))
-        index = F.col("position") - F.col("first")
-        reach = F.least(index + chat.context_turns, F.col("n_turns") - 1)
-        segments = F.explode(F.sequence(F.floor(index / chat.segment_turns), F.floor(reach / chat.segment_turns)))
-        dealt = Lookup(firsts, ["conv_id"], "n_turns").join(ranked, "position").withColumn("segment", segments)
-        segmented = marked.where(F.col("count").isNull()).unionByName(dealt.select(marked.columns))
-    arranged = segmented.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", *order)
-    return arranged.select("conv_id", "segment", "role", "text")
+def _turn_order() -> list[ColumnOrName]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame:
-    """One row per conversation and `segment`; a conversation's text is its segments' `formatted` texts in order.
-
-    `spans` locates every turn in the segment's text, and `loss_mask` holds the spans of the trained roles. Where the
-    template rewrites history both are empty, and `rewritten_at` is the index of the turn that showed it.
+def _cut_into_segments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
+    """Each turn with its `segment`, and once more with the next segment if it is part of that one's context."""
+    ranked = numbered(turns, ["conv_id", *_turn_order()])
+    firsts = ranked.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("n_turns"))
+    index = F.col("position") - F.col("first")
+    reach = F.least(index + chat.context_turns, F.col("n_turns") - 1)
+    segments = F.explode(F.sequence(F.floor(index / chat.segment_turns), F.floor(reach / chat.segment_turns)))
+    return Lookup(firsts, ["conv_id"], "n_turns").join(ranked, "position").withColumn("segment", segments)
 
-    Rows are ordered by `turn` with nulls last, then by role and text. A null role or text is empty, a repeated row is
-    said twice, and the rows without a `conv_id` are one conversation.
-    """
 
+def _render_segments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     def render(rows: Iterator[tuple[Any, ...]]) -> Iterator[tuple[Any, ...]]:
         for (conv_id, segment), members in groupby(rows, itemgetter(0, 1)):
             context = chat.context_turns if segment else 0
@@ -120,7 +107,27 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
                 rewritten_at += segment * chat.segment_turns - context
             yield conv_id, segment, formatted, spans, rewritten_at
 
-    segments = map_rows(_in_segments(turns, chat), render, _SEGMENTS)
+    ordered = turns.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", *_turn_order())
+    return map_rows(ordered.select("conv_id", "segment", "role", "text"), render, _SEGMENTS)
+
+
+def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame:
+    """One row per conversation and `segment`; a conversation's text is its segments' `formatted` texts in order.
+
+    `spans` locates every turn in the segment's text, and `loss_mask` holds the spans of the trained roles. Where the
+    template rewrites history both are empty, and `rewritten_at` is the index of the turn that showed it. `is_whole`
+    marks a conversation that has just one segment, as most do.
+
+    Rows are ordered by `turn` with nulls last, then by role and text. A null role or text is empty, a repeated row is
+    said twice, and the rows without a `conv_id` are one conversation.
+    """
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", or_empty("role"), or_empty("text"))
+    long_ones = Lookup(rows.groupBy("conv_id").count().where(F.col("count") > chat.segment_turns), ["conv_id"], "count")
+    short, long = (long_ones.join(rows, F.struct("turn", "text"), how) for how in ("left_anti", "left_semi"))
+    segments = _render_segments(short.withColumn("segment", F.lit(0)), chat).withColumn("is_whole", F.lit(True))
+    if long_ones.size:
+        parts = _render_segments(_cut_into_segments(long, chat), chat)
+        segments = segments.union(parts.withColumn("is_whole", F.lit(False)))
     return segments.withColumn("loss_mask", F.filter("spans", lambda span: span["role"].isin(*chat.trained_roles)))
 
 
@@ -147,7 +154,9 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     `loss_sha256` cover the unescaped text under the loss mask. Both equal those of the input if formatting lost
     nothing. A digest is sequential by nature, so a conversation's segments stream through one task, one at a time.
     """
-    ordered = format_conversations(turns).repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    segments = format_conversations(turns)
+    parts = segments.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    ordered = segments.where("is_whole").union(parts)
     schema = (
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
         "formatted_chars bigint"
