@@ -84,9 +84,7 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with SentencePiece, and tell whether decoding its ids gives the text back."""
     model = sentence_pieces.load_model(spark, tokenizer_file(PIECE_MODEL))
     encoded = sentence_pieces.encode_documents(spread(table(spark, folder, "documents")), model)
-    round_trip = F.sha2(sentence_pieces.decoded("ids", model), 256) == F.col("text_sha256")
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", n_tokens, "ids", round_trip.alias("round_trip"))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,11 @@ def _encode_uncut(texts: DataFrame, model: PerWorker[PieceModel]) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, ...]]:
         for batch in batches:
             normalized = pa.array(map(model.get().normalize, batch["text"].to_pylist()), pa.large_string())
-            yield batch["doc_id"], batch["text_sha256"], list_column(*model.get().words.encode(normalized))
+            encoded = model.get().words.encode(normalized)
+            round_trip = pc.equal(model.get().decode(*encoded), batch["text"].cast(pa.large_binary()))
+            yield batch["doc_id"], list_column(*encoded), round_trip
 
-    return map_batches(texts, encode, f"{_DOCUMENT}, ids array<int>")
+    return map_batches(texts, encode, "doc_id bigint, ids array<int>, round_trip boolean")
 
 
 def _chunks(texts: DataFrame, model: PerWorker[PieceModel], chunk_chars: int) -> DataFrame:
@@ -50,7 +53,8 @@ def _chunks(texts: DataFrame, model: PerWorker[PieceModel], chunk_chars: int) ->
             for link, window in enumerate(model.get().windows(text, chunk_chars)):
                 yield doc_id, digest, link, *window
 
-    chunks = map_rows(texts, cut, f"{_DOCUMENT}, link bigint, window string, start int, stop int")
+    named = texts.select("*", F.sha2("text", 256).alias("text_sha256"))
+    chunks = map_rows(named, cut, f"{_DOCUMENT}, link bigint, window string, start int, stop int")
     distinct = chunks.groupBy(chunks.columns).agg(F.count("*").cast("int").alias("copies"))
     return materialize(distinct.withColumn("chain", F.concat_ws(" ", "doc_id", "text_sha256")))
 
@@ -73,18 +77,19 @@ def _encode_by_scan(chunks: DataFrame, model: PerWorker[PieceModel], longest_cha
     traced = map_rows(decided, backtrace, f"{_DOCUMENT}, copies int, link bigint, ids array<int>")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("link", "ids")))["ids"])
     joined = traced.repartition(*document).groupBy(*document).agg(in_order.alias("ids"))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
+    round_trip = (F.sha2(decoded("ids", model), 256) == F.col("text_sha256")).alias("round_trip")
+    repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("doc_id", "ids", round_trip)
 
 
 def encode_documents(
     docs: DataFrame, model: PerWorker[PieceModel], chunk_chars: int = CHUNK_CHARS, fan_in: int = FAN_IN
 ) -> DataFrame:
-    """Per row: `doc_id`, the `text_sha256` against which a decoding can be checked, and the text's `ids`.
+    """Per row: `doc_id`, the text's `ids`, and as `round_trip` whether decoding them gives exactly the text back.
 
     An empty text has no ids. Rows without an id, rows that share one and repeated rows each get their own result.
     """
-    texts = texts_of(docs).withColumn("text_sha256", F.sha2("text", 256))
-    is_giant = F.octet_length("text") > chunk_chars
+    texts, is_giant = texts_of(docs), F.octet_length("text") > chunk_chars
     encoded = _encode_uncut(texts.where(~is_giant), model)
     chunks = _chunks(texts.where(is_giant), model, chunk_chars)
     last_link = chunks.select(F.max("link")).first()[0]
