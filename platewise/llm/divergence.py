@@ -20,7 +20,7 @@ from platewise.llm.text_statistics import (
     with_text_statistics,
     words_of,
 )
-from platewise.session import lookup_table
+from platewise.session import lookup_table, materialize
 
 # Only words of small or caseless letters can be common words, so that frequent junk does not become one.
 _PLAIN_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]+\z"
@@ -46,7 +46,9 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
+    # The word histogram has a bin for each of a language's commonest short words, and one for all others.
     common_words: int = 16
+    max_common_word_chars: int = 5
     max_char_distance: float = 0.13
     max_word_distance: float = 0.2
     # A short text strays from any reference by chance. The limits widen by this many deviations of that noise.
@@ -78,18 +80,20 @@ def _limit(distance: float, bins: Column, draws: Column, rules: QualityRules) ->
     return F.sqrt(distance**2 + F.try_divide(chi_squared, 8 * math.log(2) * draws))
 
 
-def _class_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the median share of each class. Rounding bounds the distinct values that a median holds."""
-    counted = with_class_counts(texts.where(F.length("text") >= max(rules.min_judged_chars, 1)))
+def _with_class_references(references: DataFrame, counted: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add each language's median shares of the `class_counts`. Rounding bounds the values that a median holds."""
+    judged = bind(counted, n_chars=array_sum("class_counts")).where(F.col("n_chars") >= rules.min_judged_chars)
     classes = range(len(CHARACTER_CLASSES) + 1)
-    per_mille = (F.rint(1000 * F.get("class_counts", index) / F.length("text")) for index in classes)
-    medians = counted.groupBy("lang").agg(F.array(*map(F.median, per_mille)).alias("medians"))
-    return medians.select("lang", _shares("medians").alias("class_reference"))
+    per_mille = (F.rint(F.try_divide(1000 * F.get("class_counts", index), "n_chars")) for index in classes)
+    medians = judged.groupBy("lang").agg(F.array(*map(F.median, per_mille)).alias("medians"))
+    return references.join(medians.select("lang", _shares("medians").alias("class_reference")), "lang")
 
 
-def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, its commonest words and their shares of all words, followed by the share of the rest."""
-    counts = texts.select("lang", F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count()
+def _word_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per language, its commonest short words and their shares of all words, followed by the share of the rest."""
+    words = docs.dropna(subset="lang").select("lang", F.explode(words_of(or_empty("text"))).alias("word"))
+    if_short = F.when(F.length("word") <= rules.max_common_word_chars, F.col("word"))
+    counts = words.groupBy("lang", if_short.alias("word")).count()
     # Blanking the other words, where a filter would be pushed below the count, lets both uses share one shuffle.
     plain = counts.withColumn("count", F.when(F.col("word").rlike(_PLAIN_WORD), F.col("count")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -99,29 +103,33 @@ def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
     histogram = F.array_append("top.count", F.col("total") - array_sum("top.count"))
     enough = common.join(totals, "lang").where(F.col("total") >= rules.min_reference_words)
     return enough.withColumn("histogram", histogram).select(
-        "lang", F.col("top.word").alias("common_words"), _shares("histogram").alias("word_reference")
+        "lang", F.array_join("top.word", ",").alias("common_words"), _shares("histogram").alias("word_reference")
     )
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per `lang` with enough text: `class_reference`, `common_words` and `word_reference`, from all its documents.
+    """Per `lang` with enough text: its `common_words`, joined by commas, `word_reference` and `class_reference`.
 
-    Words are counted within each task before the shuffle, and each task passes on only its own leaders, so that a
-    language with most of the corpus never meets in one task.
+    All documents count. Words are counted within each task before the shuffle, and each task passes on only its own
+    leaders, so that a language with most of the corpus never meets in one task.
     """
-    texts = docs.select("lang", or_empty("text")).dropna(subset="lang")
-    return _class_references(texts, rules).join(_word_references(texts, rules), "lang")
+    counted = with_class_counts(docs.select("lang", or_empty("text")))
+    return _with_class_references(_word_references(docs, rules), counted, rules)
 
 
-def _judge(docs: DataFrame, carried: Column, references: DataFrame | None, rules: QualityRules) -> DataFrame:
-    references = lookup_table(fit_references(docs, rules) if references is None else references)
+def _profiles(docs: DataFrame, carried: Column, references: DataFrame) -> DataFrame:
+    """Per row: `carried`, the columns of its language's reference, its statistics and its two histograms."""
     rows = with_text_statistics(docs.select(carried, "lang", or_empty("text")).join(references, "lang", "left"))
-    n_chars, n_words = array_sum("class_counts"), F.col("n_words")
-    rows = bind(rows, hits=F.filter("words", lambda word: F.array_contains("common_words", word)))
-    counts = F.transform("common_words", lambda word: F.size("hits") - F.size(F.array_remove("hits", word)))
-    rows = bind(rows, word_counts=F.array_append(counts, F.size("words") - F.size("hits")))
+    rows = bind(rows, ranks=F.transform("words", lambda word: F.find_in_set(word, "common_words")))
+    rows = bind(rows, hits=F.array_remove("ranks", 0))
+    common_ranks = F.sequence(F.lit(1), F.array_size("word_reference") - 1)
+    counts = F.transform(common_ranks, lambda rank: F.size("hits") - F.size(F.array_remove("hits", rank)))
+    profiles = bind(rows, word_counts=F.array_append(counts, F.size("ranks") - F.size("hits")))
+    return profiles.drop("text", "words", "ranks", "hits")
 
-    known = F.col("common_words").isNotNull()
+
+def _with_verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    known, n_chars, n_words = F.isnotnull("class_reference"), array_sum("class_counts"), F.col("n_words")
     char_distance = jensen_shannon(_shares("class_counts"), "class_reference")
     word_distance = jensen_shannon(_shares("word_counts"), "word_reference")
     rows = bind(
@@ -151,11 +159,19 @@ def judge_documents(
 
     `references` may come from `fit_references` over trusted text. By default they are fitted on `docs`.
     """
-    return _judge(docs, F.col("doc_id"), references, rules).select(*_REPORT)
+    if references is None:
+        # The documents' own profiles give the references for the character classes, which saves a pass over the text.
+        by_words = lookup_table(_word_references(docs, rules))
+        profiles = materialize(_profiles(docs, F.col("doc_id"), by_words).drop("common_words", "word_reference"))
+        rows = profiles.join(lookup_table(_with_class_references(by_words, profiles, rules)), "lang", "left")
+    else:
+        rows = _profiles(docs, F.col("doc_id"), lookup_table(references))
+    return _with_verdicts(rows, rules).select(*_REPORT)
 
 
 def drop_rejected(
     docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, filtered where they are read."""
-    return _judge(docs, whole_row(), references, rules).where("kept").select("row.*")
+    known = lookup_table(fit_references(docs, rules) if references is None else references)
+    return _with_verdicts(_profiles(docs, whole_row(), known), rules).where("kept").select("row.*")

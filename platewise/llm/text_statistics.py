@@ -3,7 +3,6 @@
 A word is a run of anything but ASCII white space. Nothing here shuffles, and no step is quadratic in a text's length.
 """
 
-from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -43,8 +42,10 @@ def array_sum(values: ColumnOrName, kind: str = "bigint") -> Column:
 
 
 def words_of(text: ColumnOrName) -> Column:
-    """A text's words in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """A text's words in order. Plain replacements and a split take half the time of matching `WORD`."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def with_class_counts(rows: DataFrame) -> DataFrame:
@@ -65,13 +66,6 @@ def _class_count(name: str) -> Column:
     return F.get("class_counts", list(CHARACTER_CLASSES).index(name))
 
 
-def _with_equal_neighbour(ordered: str, key: Callable[[Column], Column]) -> Column:
-    def has_twin(item: Column, at: Column) -> Column:
-        return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
-
-    return F.filter(ordered, has_twin)
-
-
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add `n_repeat_words`, the number of `words` that lie in a window which occurs more than once.
 
@@ -80,26 +74,33 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """
 
     def window(start: Column) -> list[Column]:
-        return [F.get("words", start + shift) for shift in range(WINDOW_WORDS)]
+        return [F.get("words", start + shift if shift else start) for shift in range(WINDOW_WORDS)]
 
     def packed(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-    def spelled(number: Column) -> Column:
-        start = number.bitwiseAND(2**32 - 1).cast("int")
+    def shares_next_hash(at: Column) -> Column:
+        return F.shiftright(F.get("by_hash", at).bitwiseXOR(F.get("by_hash", at + 1)), 32) == 0
+
+    def spelled(at: Column) -> Column:
+        start = F.get("by_hash", at).bitwiseAND(2**32 - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
+    def has_twin(suspect: Column, at: Column) -> Column:
+        return suspect["text"].isin(F.get("by_text", at - 1)["text"], F.get("by_text", at + 1)["text"])
+
     def newly_covered(start: Column, at: Column) -> Column:
         return F.least(start - F.get("starts", at - 1), F.lit(WINDOW_WORDS))
 
     last_start = F.size("words") - WINDOW_WORDS
-    every_start = F.when(last_start >= 0, F.sequence(F.lit(0), last_start)).otherwise(F.array())
     steps = {
-        "hashed": F.transform(every_start, packed),
+        "places": F.when(last_start >= 0, F.sequence(F.lit(0), last_start)).otherwise(F.array()),
+        "hashed": F.transform("places", packed),
         "by_hash": F.sort_array("hashed"),
-        "suspects": F.transform(_with_equal_neighbour("by_hash", lambda number: F.shiftright(number, 32)), spelled),
+        "pairs": F.filter("places", shares_next_hash),
+        "suspects": F.transform(F.array_union("pairs", F.transform("pairs", lambda at: at + 1)), spelled),
         "by_text": F.sort_array("suspects"),
-        "starts": F.sort_array(_with_equal_neighbour("by_text", lambda suspect: suspect["text"])["start"]),
+        "starts": F.sort_array(F.filter("by_text", has_twin)["start"]),
     }
     for name, step in steps.items():
         rows = bind(rows, **{name: step})

@@ -60,7 +60,7 @@ def test_jensen_shannon_distance(spark, first, second, distance):
 
 def test_a_reference_has_the_languages_common_words(references):
     (reference,) = references.collect()
-    assert set(reference.common_words) == set(COMMON_WORDS)
+    assert set(reference.common_words.split(",")) == set(COMMON_WORDS)
     assert (sum(reference.word_reference), sum(reference.class_reference)) == pytest.approx((1, 1))
 
 
