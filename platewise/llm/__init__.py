@@ -1,8 +1,9 @@
 """Prepare a text corpus for training language models: extract, filter, deduplicate, tokenize and pack it.
 
 Nothing else in the library depends on this package. A table of *documents* has a `doc_id` and a `text`, and one of
-*pages* a `page_id`, `url` and `html`. Three rules hold for all operators:
+*pages* a `page_id`, `url` and `html`. These rules hold for all operators:
 
+- A text of any length is processed whole.
 - A null text counts as an empty one, and an empty table gives an empty result with the usual columns.
 - Reports read only the columns that they name, so other columns cannot clash with theirs.
 - The `drop_...` filters return the rows that stay with all their columns, whatever these are called.

@@ -119,7 +119,8 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
     marks a conversation that has just one segment, as most do.
 
     Rows are ordered by `turn` with nulls last, then by role and text. A null role or text is empty, a repeated row is
-    said twice, and the rows without a `conv_id` are one conversation.
+    said twice, and the rows without a `conv_id` are one conversation. Long texts stay whole, other columns are ignored,
+    and an empty table gives an empty result.
     """
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", or_empty("role"), or_empty("text"))
     long_ones = Lookup(rows.groupBy("conv_id").count().where(F.col("count") > chat.segment_turns), ["conv_id"], "count")

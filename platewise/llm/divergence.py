@@ -152,10 +152,11 @@ def judge_documents(
 ) -> DataFrame:
     """Per row of `docs`, which also need a `lang`: its counts, its two distances and whether it is `kept`.
 
-    The counts are those of `with_text_statistics`. `base_failed` marks texts that are too short, as empty ones are,
+    The counts are those of `with_text_statistics`. `base_failed` marks texts that are too short, as null ones are,
     or mostly repetition. `reason` names the first rule that rejects the text. A distance is null, and rejects nothing,
     if the text is too short for it or its language is null or has no reference. Words that tie for a place among the
     common ones rank by spelling. Rows are judged one by one, so repeated rows and null ids need no special case.
+    Long texts count whole, other columns are ignored, and an empty table gives an empty result.
 
     `references` may come from `fit_references` over trusted text. By default they are fitted on `docs`.
     """

@@ -45,6 +45,7 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Per row: `doc_id`, the `keep_id` of its text, their `group_size`, whether it is `kept`, and `text_sha256`.
 
     Null and empty texts form one group. A repeated row counts each time, and is `kept` each time if its id wins.
+    Long texts are compared whole, other columns are ignored, and an empty table gives an empty result.
     """
     digests = materialize(docs.select("doc_id", text_digest()))
     winners = F.broadcast(heavy_hitters(digests, counters))

@@ -132,8 +132,9 @@ def resample(
     Returns one row per row of `docs`, with the columns of `weigh` and `gumbel_top_k`. Without `k`, the labels set the
     size, so that a corpus which is already clean is kept whole, as is one without held-out good documents.
 
-    A null label is no label, and a document with both labels is poor. An empty text has weight 1. Equal keys rank by
-    `doc_id`; a repeated row has one key and takes consecutive ranks.
+    A null label is no label, and a document with both labels is poor. A null or empty text has weight 1, and all of a
+    long one counts. Equal keys rank by `doc_id`, null first; a repeated row has one key and takes consecutive ranks.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     labelled = _labelled_sample(labels, settings)
     log_ratios = fit_log_ratios(texts_of(docs).join(labelled, "doc_id", "left"), settings)

@@ -116,7 +116,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     `n_links` counts the other rows whose similarity with it reaches the threshold, exact copies included. A class is
     named after its smallest `doc_id`, null being the smallest, and that document is kept. Texts with fewer words than
     an n-gram match only texts with the same words, so null, empty and blank texts form one class. A repeated row links
-    to its repeats and has their verdict; between different texts with one id, a hash decides.
+    to its repeats and has their verdict; between different texts with one id, a hash decides. Long texts count
+    whole, other columns are ignored, and an empty table gives an empty result.
     """
     return _classes(docs, similarity).drop("text_key")
 

@@ -111,7 +111,9 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     """Per row: `page_id`, `url`, the article's `text` and its code points `n_chars`.
 
     The text is empty if the html is null or holds no article. A page whose url is null or has no host, or whose host
-    has no wrapper, is its own only example. Repeated rows and rows without an id each get their own result.
+    has no wrapper, is its own only example. Repeated rows and rows without an id each get their own result. A long
+    page is read whole, and of two equally promising regions the first wins. Other columns are ignored, and an empty
+    table gives an empty result.
 
     `host_wrappers` may come from `infer_wrappers` over an earlier crawl. By default they are inferred from `pages`.
     """

@@ -48,8 +48,9 @@ class Packing:
 def cut_pieces(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
     """Tokenize each row, add the end id, and cut it into full sequences and a rest.
 
-    Returns per piece: `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and its `ids`. An empty
-    text is one piece that holds the end id. Repeated rows and rows without an id are cut like any other.
+    Returns per piece: `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and its `ids`. A null
+    or empty text is one piece that holds the end id. Repeated rows and rows without an id are cut like any other.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
 

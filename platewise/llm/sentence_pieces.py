@@ -87,7 +87,9 @@ def encode_documents(
 ) -> DataFrame:
     """Per row: `doc_id`, the text's `ids`, and as `round_trip` whether decoding them gives exactly the text back.
 
-    An empty text has no ids. Rows without an id, rows that share one and repeated rows each get their own result.
+    A null or empty text has no ids, and one of over `chunk_chars` bytes goes through the scan. Rows without an id,
+    rows that share one and repeated rows each get their own result. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     texts, is_giant = texts_of(docs), F.octet_length("text") > chunk_chars
     encoded = _encode_uncut(texts.where(~is_giant), model)

@@ -101,8 +101,9 @@ def write_tokens(
 ) -> TokenStore:
     """Tokenize every row, append `end_id`, and write a store into `folder`, which must not hold one yet.
 
-    An empty text is stored as the end id alone. Null ids come first, rows with one id follow a hash of their text,
-    and a repeated row is stored each time. The texts are shuffled once, and tokenized on their way into the files.
+    A null or empty text is stored as the end id alone, and a long one whole in one row. Null ids come first, rows
+    with one id follow a hash of their text, and a repeated row is stored each time. Other columns are ignored, and an
+    empty table gives an empty store. The texts are shuffled once, and tokenized on their way into the files.
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
 

@@ -54,9 +54,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: datetime | None = None) -> int:
     """Write one record per row into the new `folder`, one file per task, and return the number of records.
 
-    The payload is the `html` in UTF-8. Of equal payloads of at least `min_revisit_bytes`, the smallest `page_id` is
-    stored as a response and the others revisit it. A repeated row is written each time, as the same record. A page
-    without an id is never referred to, and one without a `url` is stored as `about:blank`.
+    The payload is the whole `html` in UTF-8, or empty for null. Of equal payloads of at least `min_revisit_bytes`, the
+    smallest `page_id` is stored as a response and the others revisit it. A repeated row is written each time, as the
+    same record. A page without an id is never referred to, and one without a `url` is stored as `about:blank`. Other
+    columns are ignored, and an empty table leaves the folder empty.
 
     A file gets its name only when it is whole, and a repeated task replaces its own file.
     """

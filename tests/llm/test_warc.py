@@ -13,6 +13,7 @@ from platewise.llm import queries, warc
 from platewise.llm.warc_records import Archive, DamagedArchiveError
 from tests.builders import values
 from tests.llm.corpus import in_order, pages, prose
+from tests.test_session import failing_once
 
 ROWS = [
     (5, "https://example.org/a", "<p>café</p>"),
@@ -100,3 +101,9 @@ def test_no_pages(spark, tmp_path):
 def test_the_query_accounts_for_every_page(spark, small_snapshot):
     expected = values(queries.table(spark, small_snapshot, "pages"), "page_id", "octet_length(html)")
     assert values(queries.warc_round_trip(spark, small_snapshot), "page_id", "payload_bytes") == expected
+
+
+def test_a_repeated_task_leaves_no_record_twice(spark, tmp_path):
+    rows = [(number, None, prose(number, 40_000)) for number in range(20)]
+    assert warc.write_archives(failing_once(pages(spark, rows).coalesce(1)), str(tmp_path / "out")) == len(rows)
+    assert values(warc.read_archives(spark, str(tmp_path / "out")), "page_id") == [(at,) for at in range(20)]
