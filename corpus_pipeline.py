@@ -1,15 +1,17 @@
 """From raw documents to a packing plan for training: filter, deduplicate and pack.
 
 Each stage takes the documents that the one before kept, and the folder of the input tables. Odd rows fare as the
-stage's operator describes: a null text is an empty one, other columns pass through the four filters unchanged, and an
-empty table stays empty.
+stage's operator describes: a null text is an empty one, a text of any length counts whole, other columns pass through
+the four filters unchanged whatever their names or nulls, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.llm import divergence, exact_dedup, importance, jaccard_join
 from platewise.llm.queries import packing_plan, table
-from platewise.session import scratch_folder
+from platewise.session import build_session, scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         kept.write.parquet(f"{results}/{name}")
         docs = spark.read.schema(kept.schema).parquet(f"{results}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packing plan")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
