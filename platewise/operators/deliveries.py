@@ -19,6 +19,7 @@ from platewise.functions.csv_text import (
     split_cells,
     without_carriage_return,
 )
+from platewise.operators.merging import join_splitting_hot_keys
 from platewise.schema import PITCH_FIELDS
 from platewise.session import materialize
 
@@ -63,7 +64,8 @@ def file_lineage(notices: DataFrame) -> DataFrame:
     ingested = first_arrivals(arrivals, ["digest", "records"])
     earliest = F.min_by("file_path", F.struct("arrived_at", "file_path"))
     copy_of = F.when(F.col("records") > 0, F.nullif("original", "file_path"))
-    loads = ingested.join(ingested.groupBy("digest").agg(earliest.alias("original")), "digest").select(
+    originals = ingested.groupBy("digest").agg(earliest.alias("original"))
+    loads = join_splitting_hot_keys(ingested, originals, ["digest"]).select(
         "file_path", "arrived_at", "records", copy_of.alias("copy_of")
     )
     status = F.when(F.isnotnull("records"), "ingested").when(_is_ingestible(), "already_read").otherwise("ignored")

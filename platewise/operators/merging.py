@@ -135,7 +135,7 @@ def with_change_type(source: DataFrame, target: DataFrame, key: Sequence[str] =
     return join_null_safe(source.drop("change_type"), known, key, "left").fillna({"change_type": INSERT})
 
 
-def _join_splitting_hot_keys(rows: DataFrame, one_per_key: DataFrame, key: Sequence[str]) -> DataFrame:
+def join_splitting_hot_keys(rows: DataFrame, one_per_key: DataFrame, key: Sequence[str]) -> DataFrame:
     """A null-safe left join that salts the frequent keys of `rows`, which a summary of bounded size finds."""
     key_hash = F.xxhash64(*key).alias("key_hash")
     summary = rows.select(key_hash).stat.freqItems(["key_hash"], _HOT_SHARE)
@@ -163,7 +163,7 @@ def apply_changes(
     if edit_count is not None and edit_count <= _MAX_BROADCAST_PITCHES:
         matched = join_null_safe(target, F.broadcast(edits), key, "left")
     else:
-        matched = _join_splitting_hot_keys(target, edits, key)
+        matched = join_splitting_hot_keys(target, edits, key)
     is_kept = F.isnull(change_type)
     current = {column: F.when(is_kept, F.col(column)).otherwise(F.col("edited")[column]) for column in values}
     stayed = matched.where(is_kept | (change_type == UPDATE)).withColumns(current)

@@ -13,6 +13,9 @@ from platewise.sources.tables import ANY_FILE_AGE
 # A batch's headers are broadcast if their text is at most this long in all, and joined by a shuffle otherwise.
 MAX_BROADCAST_HEADER_BYTES = 16 * 2**20
 
+# That shuffle deals a file's lines out in parts of about this many bytes.
+_PART_BYTES = 64 * 2**20
+
 
 def _decoded(uri_column: str) -> Column:
     return F.url_decode(F.replace(uri_column, F.lit("+"), F.lit("%2B")))
@@ -52,6 +55,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
             "file_uri",
             F.col("top.position").alias("header_position"),
             F.col("top.line").alias("header_line"),
+            F.floor(F.col("top.file.file_size") / _PART_BYTES).alias("last_part"),
             _decoded("file_uri").alias("file_path"),
             _decoded("top.file.file_name").alias("file_name"),
             "top.file.file_size",
@@ -63,15 +67,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def csv_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per record of the files in `headers`: the payload `data` and the file's other columns."""
     headers = materialize(headers)
-    envelope = [column for column in headers.columns if column not in ("file_uri", "header_position", "header_line")]
-    (header_bytes,) = headers.agg(F.zeroifnull(F.sum(F.octet_length(F.concat("header_line", "file_uri"))))).first()
-    named = headers.withColumn("cells", split_cells(F.col("header_line"))).select(
-        "file_uri", "header_position", first_occurrences(F.col("cells")).alias("names"), *envelope
+    envelope = headers.drop("file_uri", "header_position", "header_line", "last_part").columns
+    header_size = F.octet_length(F.concat("header_line", "file_uri")) * (F.col("last_part") + 1)
+    (header_bytes,) = headers.agg(F.zeroifnull(F.sum(header_size))).first()
+    named = (
+        headers.withColumn("cells", split_cells(F.col("header_line")))
+        .select("file_uri", "header_position", "last_part", first_occurrences(F.col("cells")).alias("names"), *envelope)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
     )
     return (
         _in_file_order(lines)
-        .select("file_uri", "position", "line")
-        .join(F.broadcast(named) if header_bytes <= MAX_BROADCAST_HEADER_BYTES else named, "file_uri")
+        .select("file_uri", "position", "line", F.floor(F.col("file.file_block_start") / _PART_BYTES).alias("part"))
+        .join(F.broadcast(named) if header_bytes <= MAX_BROADCAST_HEADER_BYTES else named, ["file_uri", "part"])
         .where(F.col("position") > F.col("header_position"))
         .select(variant_pack(F.col("names"), split_cells(F.col("line"))).alias("data"), *envelope)
     )

@@ -111,9 +111,18 @@ def test_a_new_batch_reads_no_old_records(spark, lake, landing, monkeypatch):
     assert scanned_loads == [["export"]]
 
 
-def test_a_large_file_is_split_over_tasks_and_stays_whole(spark, lake, landing):
+@pytest.mark.parametrize("max_header_bytes", [0, 2**20])
+def test_a_large_file_is_split_over_tasks_and_stays_whole(spark, lake, landing, monkeypatch, max_header_bytes):
+    monkeypatch.setattr("platewise.sources.landing.MAX_BROADCAST_HEADER_BYTES", max_header_bytes)
+    monkeypatch.setattr("platewise.sources.landing._PART_BYTES", 20_000)
     (landing / "large.csv").write_text("\n" * 30_000 + "Id,Twice\n" + "".join(f"{n},{2 * n}\n" for n in range(20_000)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+    like_a_cluster = {
+        "spark.sql.files.maxPartitionBytes": "20k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, like_a_cluster):
         ingest_to_bronze(lake, str(landing))
     stored = lake.bronze.read()
     assert len(stored.inputFiles()) > 5
