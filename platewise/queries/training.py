@@ -38,7 +38,7 @@ from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import CHALLENGER, PROD, ModelRegistry
 from platewise.sources.snapshot import Snapshot
 
-SHORT_SEARCH = Search(trials=4, n_estimators=(100, 150))
+SHORT_SEARCH = Search(trials=3, n_estimators=(100, 100))
 
 _MODEL_INPUTS = ("pitch_call", *FEATURES)
 
