@@ -16,7 +16,7 @@ from platewise.errors import SizeLimitError
 T = TypeVar("T")
 
 # Kernels need some tens of times their input as working memory, so they get about this much at a time.
-BATCH_BYTES = 2**21
+BATCH_BYTES = 2**20
 
 MAX_MODEL_BYTES = 2**27
 
@@ -66,6 +66,9 @@ def map_batches(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(_bounded(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and its allocators would otherwise keep this task's peak for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 
