@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from platewise.functions.csv_text import first_occurrences, is_filled, split_cells, without_carriage_return
 from platewise.functions.payload import variant_pack
-from platewise.operators.merging import group_by_key
 from platewise.session import materialize
 from platewise.sources import files
 from platewise.sources.tables import ANY_FILE_AGE
@@ -47,19 +46,24 @@ def _in_file_order(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file in a batch of `stream_lines`: its header and what the file system knows about it."""
+    """One row per file in a batch of `stream_lines`: its header and what the file system knows about it.
+
+    Alone, a `min` over text makes Spark sort every line. Beside a collecting aggregate it keeps just one line per
+    file in a hash table, which is why the file's one size is collected.
+    """
     return (
-        group_by_key(_in_file_order(lines), ["file_uri"])
-        .agg(F.min(F.struct("position", "line", "file")).alias("top"))
+        _in_file_order(lines)
+        .groupBy("file_uri", "file.file_name", "file.file_modification_time")
+        .agg(F.min(F.struct("position", "line")).alias("top"), F.collect_set("file.file_size")[0].alias("file_size"))
         .select(
             "file_uri",
             F.col("top.position").alias("header_position"),
             F.col("top.line").alias("header_line"),
-            F.floor(F.col("top.file.file_size") / _PART_BYTES).alias("last_part"),
+            F.floor(F.col("file_size") / _PART_BYTES).alias("last_part"),
             _decoded("file_uri").alias("file_path"),
-            _decoded("top.file.file_name").alias("file_name"),
-            "top.file.file_size",
-            "top.file.file_modification_time",
+            _decoded("file_name").alias("file_name"),
+            "file_size",
+            "file_modification_time",
         )
     )
 

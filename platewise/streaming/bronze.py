@@ -17,8 +17,12 @@ from platewise.streaming.runner import Hook, resumable_run, run_available, strea
 
 _log = logging.getLogger(__name__)
 
-# A game is a small file. At Spark's default cost per file a task would take only 32 and write a tiny file itself.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
+_SMALL_FILES = {
+    # A game is a small file. At Spark's default cost per file a task would take only 32 and write a tiny file itself.
+    "spark.sql.files.openCostInBytes": "16k",
+    # A task then holds the headers of thousands of files, where by default it would start sorting lines after 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+}
 
 
 @dataclass(frozen=True)

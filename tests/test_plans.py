@@ -12,8 +12,9 @@ from platewise.operators.scoring import predict_proba
 from platewise.queries import features, gold, trials
 from platewise.schema import FEATURES, PITCH_KEY
 from platewise.session import session_settings
+from platewise.sources.landing import file_headers
 from platewise.sources.snapshot import Snapshot
-from tests.builders import model_of
+from tests.builders import model_of, values
 
 # Sizes scaled down until a few hundred thousand rows behave like a table that is too large to broadcast.
 LIKE_A_CLUSTER = {
@@ -58,6 +59,16 @@ def test_scans_get_the_filter_and_read_only_what_is_needed(spark, small_snapshot
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
+def test_headers_are_found_across_splits_without_sorting_the_lines(spark, tmp_path, plan_of):
+    (tmp_path / "long.csv").write_text(" \n" * 100 + "Outs,Balls\n" + "0,1\n" * 200)
+    (tmp_path / "short.csv").write_text("Strikes\n2\n")
+    lines = spark.read.text(str(tmp_path)).selectExpr("_metadata AS file", "value AS line")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "128"}):
+        found = values(file_headers(lines), "file_name", "header_line", "file_size")
+    assert found == [("long.csv", "Outs,Balls", 1_011), ("short.csv", "Strikes", 10)]
+    assert "Sort" not in plan_of(file_headers(lines))
+
+
 def test_a_payload_is_decoded_once_and_without_python(snapshot, plan_of):
     plan = plan_of(accepted_records(snapshot.table("bronze_records")).where("outs > 0"))
     assert plan.count("from_json") == 1
