@@ -29,9 +29,13 @@ Template = Callable[[Sequence[Turn]], str]
 
 _SEGMENTS = (
     "conv_id bigint, segment bigint, formatted string, "
-    "spans array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, rewritten_at bigint"
+    "spans array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, "
+    "rewritten_at bigint, needs_history boolean"
 )
 
+# Texts that are put in place of real ones, to see which parts of a rendering depend on them.
+_PROBES = ("a", "b")
+
 
 @dataclass(frozen=True)
 class ChatFormat:
@@ -61,7 +65,7 @@ class Span(NamedTuple):
 
 def _frame(template: Template, history: Sequence[Turn], role: str, start: int, added: str) -> tuple[int, int]:
     """How much of what a turn `added` comes before its text and how much after: what stays when the text changes."""
-    variants = [added, *(template([*history, Turn(role, probe)])[start:] for probe in "ab")]
+    variants = [added, *(template([*history, Turn(role, probe)])[start:] for probe in _PROBES)]
     before = len(commonprefix(variants))
     return before, len(commonprefix([variant[before:][::-1] for variant in variants]))
 
@@ -84,6 +88,12 @@ def locate_turns(template: Template, turns: Sequence[Turn], context: int = 0) ->
     return previous[origin:], spans, None
 
 
+def _needs_history(template: Template, turns: Sequence[Turn], context: int, added: str) -> bool:
+    """Whether what the turns after the first `context` have `added` changes if more was said before that context."""
+    earlier = [Turn(role, probe) for probe in _PROBES for role, _ in turns[:context]]
+    return template([*earlier, *turns]) != template([*earlier, *turns[:context]]) + added
+
+
 def _turn_order() -> list[ColumnOrName]:
     return [F.asc_nulls_last("turn"), "role", "text"]
 
@@ -101,11 +111,13 @@ def _cut_into_segments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
 def _render_segments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     def render(rows: Iterator[tuple[Any, ...]]) -> Iterator[tuple[Any, ...]]:
         for (conv_id, segment), members in groupby(rows, itemgetter(0, 1)):
-            context = chat.context_turns if segment else 0
-            formatted, spans, rewritten_at = locate_turns(chat.template, [Turn(*row[2:]) for row in members], context)
+            said, context = [Turn(*row[2:]) for row in members], chat.context_turns if segment else 0
+            formatted, spans, rewritten_at = locate_turns(chat.template, said, context)
             if rewritten_at is not None:
                 rewritten_at += segment * chat.segment_turns - context
-            yield conv_id, segment, formatted, spans, rewritten_at
+            elif context and _needs_history(chat.template, said, context, formatted):
+                formatted, spans = None, []
+            yield conv_id, segment, formatted, spans, rewritten_at, formatted is None
 
     ordered = turns.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", *_turn_order())
     return map_rows(ordered.select("conv_id", "segment", "role", "text"), render, _SEGMENTS)
@@ -118,6 +130,9 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
     template rewrites history both are empty, and `rewritten_at` is the index of the turn that showed it. `is_whole`
     marks a conversation that has just one segment, as most do.
 
+    A later segment `needs_history` if the template looks back beyond its context, for instance to number the turns. It
+    then has a null text and no spans rather than wrong ones; format such conversations with larger `segment_turns`.
+
     Rows are ordered by `turn` with nulls last, then by role and text. A null role or text is empty, a repeated row is
     said twice, and the rows without a `conv_id` are one conversation. Long texts stay whole, other columns are ignored,
     and an empty table gives an empty result.

@@ -79,6 +79,21 @@ def test_the_segments_of_a_long_conversation_add_up_to_its_whole_rendering(spark
     assert segments == tuple(range(5)) and "".join(texts) == with_preamble(turns)
 
 
+def quoting_template(turns):
+    """A template that repeats the opening text in every turn."""
+    return "".join(f"[{turns[0].text}] {role}: {text}\n" for role, text in turns)
+
+
+@pytest.mark.parametrize("template", [numbered_template, quoting_template])
+def test_a_template_that_looks_beyond_the_context_gives_no_wrong_text(spark, template):
+    turns = TURNS * 2
+    rows = conversations(spark, [(1, at, *turn) for at, turn in enumerate(turns)])
+    cut, whole = (format_conversations(rows, ChatFormat(template, segment_turns=size)) for size in (4, 8))
+    columns = "segment", "formatted", "size(loss_mask)", "needs_history"
+    assert values(cut, *columns) == [(0, template(TURNS), 2, False), (1, None, 0, True)]
+    assert values(whole, *columns) == [(0, template(turns), 4, False)]
+
+
 @pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_odd_conversations_match_their_sql(spark, tmp_path, rows):
