@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan for training: filter, deduplicate and pack.
+"""From raw documents to token sequences for training: filter, deduplicate and pack.
 
 Each stage takes the documents that the one before kept, and the folder of the input tables. Odd rows fare as the
 stage's operator describes: a null text is an empty one, a text of any length counts whole, other columns pass through
@@ -9,8 +9,9 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.llm import divergence, exact_dedup, importance, jaccard_join
-from platewise.llm.queries import packing_plan, table
+from platewise.llm import divergence, exact_dedup, importance, jaccard_join, packing
+from platewise.llm.queries import PACKING_TOKENIZER, table
+from platewise.llm.tokenizing import tokenizer_file
 from platewise.session import build_session, scratch_folder
 
 
@@ -35,8 +36,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. An empty text is its end id alone."""
-    return packing_plan(docs)
+    """Fill training sequences with the ids of every row, listing each one's `doc_ids`. An empty text is one end id."""
+    sequences = packing.pack_sequences(docs, tokenizer_file(PACKING_TOKENIZER))
+    return sequences.withColumn("doc_ids", sequences["pieces"]["doc_id"])
 
 
 STAGES = [
@@ -63,7 +65,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=run.__doc__)
     parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packing plan")
+    parser.add_argument("output", help="a new folder for the sequences")
     options = parser.parse_args()
     run(build_session(), options.tables).write.parquet(options.output)
 
