@@ -22,7 +22,7 @@ from platewise.llm.cutting_stock import cutting_plan
 from platewise.llm.documents import texts_of, whole_row
 from platewise.llm.shuffles import numbered
 from platewise.llm.tokenizing import load_tokenizer
-from platewise.session import materialize, small_table
+from platewise.session import materialize, scratch_folder, small_table
 
 _ID = np.dtype("<u4")
 
@@ -101,14 +101,28 @@ def place_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     return placed.select("row.*", "sequence_id", (filled - F.col("row.length")).alias("offset"))
 
 
-def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
-    """Per sequence: `sequence_id`, `n_tokens`, its padded `ids`, and the `pieces` that an attention mask needs."""
-    pieces = materialize(cut_pieces(docs, tokenizer_path, packing).withColumn("piece", F.monotonically_increasing_id()))
-    placed = place_pieces(pieces.drop("ids"), packing).join(pieces.select("piece", "ids"), "piece")
-    sequences = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"),
-        F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
-        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length"))).alias("pieces"),
-    )
+def _assemble(placed: DataFrame, packing: Packing) -> DataFrame:
+    """Join the ids of each sequence's pieces and pad them. A piece that fills a sequence needs no shuffle for that."""
+    is_full, piece = F.col("length") == packing.sequence_tokens, F.struct("offset", "doc_id", "start", "length")
+    full = placed.where(is_full).select("sequence_id", "length", "ids", F.array(piece))
     padding = F.lit(np.array(packing.pad_id, _ID).tobytes())
-    return sequences.withColumn("ids", F.rpad("ids", packing.sequence_tokens * _ID.itemsize, padding))
+    ids = F.rpad(F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)"), packing.sequence_tokens * _ID.itemsize, padding)
+    # A task seldom holds two pieces of one sequence, so aggregating before the shuffle would save nothing.
+    by_sequence = placed.where(~is_full).repartition("sequence_id").groupBy("sequence_id")
+    shared = by_sequence.agg(F.sum("length"), ids, F.sort_array(F.collect_list(piece)))
+    return full.union(shared).toDF("sequence_id", "n_tokens", "ids", "pieces")
+
+
+def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
+    """Per sequence: `sequence_id`, `n_tokens`, its padded `ids`, and the `pieces` that an attention mask needs.
+
+    Odd rows fare as in `cut_pieces`. The pieces are stored as Parquet in the cluster's shared folder, so that texts are
+    tokenized once and planning reads no ids.
+    """
+    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "pieces")
+    cut = cut_pieces(docs, tokenizer_path, packing).withColumn("piece", F.monotonically_increasing_id())
+    cut.write.parquet(folder, compression="zstd")
+    pieces = spark.read.schema(cut.schema).parquet(folder)
+    places = materialize(place_pieces(pieces.drop("ids"), packing).select("piece", "sequence_id", "offset"))
+    # Hashing the narrow side spares sorting the ids.
+    return _assemble(pieces.join(places.hint("shuffle_hash"), "piece"), packing)

@@ -56,18 +56,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(table(spark, folder, "documents"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of every piece of the documents in a training sequence, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and give each piece's place and the checksum of its ids."""
+    pieces = packing.cut_pieces(spread(table(spark, folder, "documents")), tokenizer_file(PACKING_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, and tell where each piece lies."""
-    return packing_plan(spread(table(spark, folder, "documents")))
-
-
 def _with_checksums(rows: Iterator[tuple[Any, ...]]) -> Iterator[tuple[Any, ...]]:
     return ((*others, zlib.crc32(ids.astype("<u4"))) for *others, ids in rows)
 

@@ -1,12 +1,14 @@
 """The stages in a row, on made-up documents."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from platewise.session import small_table
 from tests.builders import values
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.llm.test_jaccard_join import edited
+from tests.llm.test_packing import pieces_by_hand
 
 GOOD = [(number, prose(number, 200)) for number in range(100, 200)]
 OFF_TOPIC = [(number, prose(number, 200).replace("el", "zz").replace("ri", "qq")) for number in range(200, 220)]
@@ -31,7 +33,14 @@ def test_each_stage_removes_its_own_kind_and_keeps_all_columns(spark, tmp_path):
         removed.append([doc_id for (doc_id,) in values(docs.exceptAll(kept), "doc_id")])
         docs = kept
     assert removed == [[*range(8), 400], list(range(200, 220)), [50, 100], [301]]
-    assert values(corpus_pipeline.run(spark, folder).where("start = 0"), "doc_id") == values(docs, "doc_id")
+
+    packed = []
+    for sequence in corpus_pipeline.run(spark, folder).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == 2048 and sequence.doc_ids == [piece.doc_id for piece in sequence.pieces]
+        packed += [(doc_id, start, ids[at : at + length]) for at, doc_id, start, length in sequence.pieces]
+    expected = pieces_by_hand(values(docs, "doc_id", "text"), 2048)
+    assert in_order(packed) == in_order((doc_id, start, ids.tolist()) for doc_id, start, ids, _ in expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]])
