@@ -1,25 +1,34 @@
 """Choose the slots of a wrapper that hold the article.
 
-The article is where a host's pages have the most text that varies from page to page and is not a link. What the
-markup says about its elements is believed first, but a page without any such hints is handled too.
+The article is where a host's pages have the most text that varies from page to page, is not a link and is not in a
+list of records such as reader comments. What the markup says about its elements is believed first, but a page without
+any such hints is handled too.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
-from platewise.llm.page_tree import Block, Role
+from platewise.llm.page_tree import HEADINGS, Block, Role
 from platewise.llm.wrappers import PROSE, Evidence, Part, text_hash
 
-# A text that this many pages of a host all have in one slot belongs to the template. Inside running text, where
-# articles may share a sentence by chance, it takes more pages.
+# A text that this many different pages of a host all have in one slot belongs to the template. Inside running text,
+# where articles may share a sentence by chance, it takes more pages.
 _TEMPLATE_PAGES = 3
 _TEMPLATE_PAGES_IN_PROSE = 8
 
-# How text counts when regions compete: under a headline or a hint, in a list of records, and if it never varies.
-_HINTED, _LISTED, _CONSTANT = 3.0, 0.3, 0.02
+# How text counts when regions compete: under a headline or a hint, in a repeated box, in a list of records, and if it
+# never varies.
+_HINTED, _REPEATED, _LISTED, _CONSTANT = 3.0, 0.3, 0.05, 0.02
+
+# A record opens with a name or a date, which has no more characters than this on average.
+_BYLINE_CHARS = 40
+_BOXES = ("article", "div", "section")
 
 
 def _varying_share(evidence: Evidence) -> float:
-    return max(1 - len(evidence.constants) * evidence.pages / evidence.blocks, 0) if evidence.pages > 1 else 1.0
+    if evidence.stories.number == 1:
+        return 1.0
+    return max(1 - len(evidence.constants) * evidence.pages / evidence.blocks, 0)
 
 
 def _slots(part: Part) -> list[Evidence]:
@@ -37,86 +46,161 @@ def _varies(part: Part) -> bool:
     return any(_varying_share(slot) > 0 for slot in _slots(part))
 
 
-def _has_headline(part: Part) -> bool:
-    return any(inner.label.tag == "h1" and _varies(inner) for inner in part.walk())
+def _headline(part: Part) -> Part | None:
+    return next((inner for inner in part.walk() if inner.label.tag == "h1" and _varies(inner)), None)
 
 
-def _without_furniture(part: Part, page: Part) -> Part:
-    """Drop menus, adverts and the like, unless such an element merely wraps the whole page."""
+def _is_proven(headline: Part) -> bool:
+    """Whether other pages have shown that it is not the name of the site."""
+    return _slots(headline)[0].stories.number > 1
 
-    def stays(inner: Part) -> bool:
-        if inner.label.role != Role.FURNITURE:
-            return True
-        tags = {below.label.tag for below in inner.walk()}
-        can_wrap = inner.label.tag in ("div", "section", "form", "main", "article")
-        return can_wrap and ("main" in tags or "h1" in tags and _mass(inner) > _mass(page) / 2)
 
-    kept = tuple(_without_furniture(inner, page) if inner.parts else inner for inner in part.parts if stays(inner))
-    return part._replace(parts=kept)
+def _is_hinted(part: Part) -> bool:
+    return part.label.role == Role.CONTENT or part.label.tag in ("main", "article")
 
 
-def _unlisted_mass(part: Part) -> float:
-    if part.label.tag in PROSE:
+def _without_furniture(part: Part, keep_headline: bool = False, in_content: bool = False) -> Part:
+    """Drop menus, adverts and the like. If asked, a header that is the article's own leaves its headline behind."""
+    kept = []
+    for inner in part.parts:
+        if inner.label.role != Role.FURNITURE:
+            inside = in_content or _is_hinted(inner)
+            kept.append(_without_furniture(inner, keep_headline, inside) if inner.parts else inner)
+        elif keep_headline and "header" in f"{inner.label.tag} {inner.label.name.lower()}":
+            if (headline := _headline(inner)) and (in_content or _is_proven(headline)):
+                kept.append(headline)
+    return part._replace(parts=tuple(kept))
+
+
+def _is_record(part: Part) -> bool:
+    """Whether the part opens with a byline or a linked title and goes on with text, as comments and teasers do."""
+    if part.label.tag not in (*_BOXES, "li") or len(slots := _slots(part)) < 2 or _headline(part):
+        return False
+    opening = next(inner for inner in part.walk() if inner.evidence is not None or inner.label.tag in HEADINGS)
+    is_byline = opening.label.tag not in HEADINGS and slots[0].chars <= _BYLINE_CHARS * slots[0].blocks
+    return is_byline or 2 * slots[0].link_chars > slots[0].chars
+
+
+def _listed(siblings: Sequence[Part]) -> list[bool]:
+    """For each sibling, whether it is one of several records of a kind."""
+    kinds = [part.label if _is_record(part) else None for part in siblings]
+    counts = Counter(kinds)
+    return [bool(kind) and (part.repeated or counts[kind] > 1) for part, kind in zip(siblings, kinds, strict=True)]
+
+
+def _unlisted_mass(part: Part, is_listed: bool = False) -> float:
+    if is_listed:
+        return _mass(part) * _LISTED
+    if part.label.tag in PROSE and part.label.tag not in ("ul", "ol"):
         return _mass(part)
-    return sum(map(_unlisted_mass, part.parts)) * (_LISTED if part.repeated else 1)
+    is_repeated_box = part.repeated and part.label.tag not in PROSE
+    return sum(map(_unlisted_mass, part.parts, _listed(part.parts))) * (_REPEATED if is_repeated_box else 1)
+
 
+def _promise(part: Part, is_listed: bool = False) -> float:
+    hints = any(map(_is_hinted, part.walk())) + (_headline(part) is not None)
+    return _unlisted_mass(part, is_listed) * _HINTED**hints
 
-def _promise(part: Part) -> float:
-    hinted = any(inner.label.role == Role.CONTENT or inner.label.tag in ("main", "article") for inner in part.walk())
-    return _unlisted_mass(part) * (_HINTED if hinted else 1) * (_HINTED if _has_headline(part) else 1)
 
+def _article_start(parts: Sequence[Part], body: int) -> int:
+    """The nearest sibling up to `body` that holds the article's headline, or `body` if there is none."""
+    for index in range(body, -1, -1):
+        if headline := _headline(parts[index]):
+            is_sure = headline is parts[index] or _is_proven(headline)
+            is_title_box = index == body - 1 and not any(slot.link_chars for slot in _slots(parts[index]))
+            return index if is_sure or is_title_box else body
+    return body
 
-def _densest(part: Part) -> list[Part]:
+
+def _densest(part: Part) -> Part:
     """Follow the most promising container down for as long as it outweighs the running text beside it.
 
-    A headline before it marks the start of the article, so what lies between the two is taken along.
+    A headline before it marks the start of the article, so what lies between the two is taken along, and so is what
+    goes on in the same way after it.
     """
-    parts = part.parts
+    parts, listed = part.parts, _listed(part.parts)
     boxes = [index for index, inner in enumerate(parts) if inner.label.tag not in PROSE]
     if not boxes:
-        return [part]
-    best = max(boxes, key=lambda index: _promise(parts[index]))
-    prose = [inner for inner in parts if inner.label.tag in PROSE]
-    is_paragraph = all(inner.evidence is not None for inner in parts[best].parts) and not parts[best].label.name
-    if is_paragraph or parts[best].repeated or _unlisted_mass(parts[best]) <= sum(map(_mass, prose)):
-        return [part]
-    headline = next((index for index in range(best, -1, -1) if _has_headline(parts[index])), best)
-    if headline < best:
-        continued = (inner for inner in parts[best + 1 :] if inner.label.tag in PROSE or inner.label.tag == "section")
-        return [*parts[headline : best + 1], *continued]
-    return _densest(parts[best])
-
-
-def _regions(page: Part) -> list[Part]:
-    articles = [part for part in page.walk() if part.label.tag == "article"]
-    if articles:
+        return part
+    best = max(boxes, key=lambda index: _promise(parts[index], listed[index]))
+    body, beside = parts[best], sum(_unlisted_mass(inner) for inner in parts if inner.label.tag in PROSE)
+    is_paragraph = all(inner.evidence is not None for inner in body.parts) and not body.label.name
+    if is_paragraph or body.repeated or listed[best] or _unlisted_mass(body) <= beside:
+        return part
+    if (start := _article_start(parts, best)) == best:
+        return _densest(body)
+
+    def continues(inner: Part) -> bool:
+        is_alike = {child.label for child in inner.parts} == {child.label for child in body.parts}
+        return inner.label.tag in PROSE or inner.label.tag == "section" or is_alike and part.label.tag != "body"
+
+    return part._replace(parts=(*parts[start : best + 1], *filter(continues, parts[best + 1 :])))
+
+
+def _articles(part: Part) -> Iterator[Part]:
+    """The `article` elements that are not in a list of records."""
+    if part.label.tag == "article":
+        yield part
+    if part.label.tag not in PROSE:
+        for inner, is_listed in zip(part.parts, _listed(part.parts), strict=True):
+            yield from () if is_listed else _articles(inner)
+
+
+def _region(page: Part) -> Part:
+    if articles := list(_articles(page)):
         article = max(articles, key=_promise) if len(articles) > 1 else articles[0]
-        if any(part.label.tag == "h1" for part in article.walk()) or _mass(article) >= _mass(page) / 5:
-            return [article]
+        if any(part.label.tag == "h1" for part in article.walk()):
+            return article
+        if not _headline(page) and _mass(article) >= _mass(page) / 5:
+            return article
     return _densest(page)
 
 
+def _without_records(part: Part) -> Part:
+    """Drop the boxes that form a list of records. Lists and tables within running text stay."""
+    if part.label.tag in PROSE:
+        return part
+    pairs = zip(part.parts, _listed(part.parts), strict=True)
+    return part._replace(parts=tuple(_without_records(inner) for inner, is_listed in pairs if not is_listed))
+
+
+def _recurs(slot: Evidence) -> bool:
+    """Whether the slot's texts come from a small stock, as adverts do: each is seen on several different pages."""
+    return slot.texts.number * _TEMPLATE_PAGES <= slot.stories.number
+
+
+def _is_insert(part: Part) -> bool:
+    return part.label.tag in _BOXES and all(map(_recurs, _slots(part)))
+
+
 def _blocks(part: Part, template_pages: int, drop_constants: bool) -> Iterator[Block]:
     """A region's blocks without lists of links and, if asked, without the template's own texts."""
     if part.evidence is not None:
-        known = part.evidence.constants if drop_constants and part.evidence.pages >= template_pages else ()
+        known = part.evidence.constants if drop_constants and part.evidence.stories.number >= template_pages else ()
         yield from (block for block in part.blocks if not known or text_hash(block) not in known)
         return
     in_prose = part.label.tag in PROSE and not part.label.name
     if part.label.tag in ("ul", "ol") or not in_prose and not any(inner.label.tag == "p" for inner in part.walk()):
         slots = _slots(part)
-        if not _has_headline(part) and 3 * sum(slot.link_chars for slot in slots) > 2 * sum(s.chars for s in slots):
+        if not _headline(part) and 3 * sum(slot.link_chars for slot in slots) > 2 * sum(s.chars for s in slots):
             return
-    for inner in part.parts:
+    # Where everything recurs, the host republishes its articles, and recurring says nothing about a box.
+    own = [inner for inner in part.parts if not _is_insert(inner)]
+    has_inserts = drop_constants and len(own) < len(part.parts) and not all(map(_recurs, _slots(part)))
+    for inner in own if has_inserts and sum(map(_mass, own)) > _mass(part) / 2 else part.parts:
         yield from _blocks(inner, _TEMPLATE_PAGES_IN_PROSE if in_prose else _TEMPLATE_PAGES, drop_constants)
 
 
 def article_text(page: Part) -> str:
     """The blocks of a page's article in page order, joined by spaces.
 
-    If nothing in the article varies, the host's pages are copies of one another, and all of it is kept.
+    If nothing in the article varies, the host's pages are copies of one another, and all of it is kept. Records are
+    kept where there is hardly anything else, as in a forum.
     """
-    regions = _regions(_without_furniture(page, page))
-    varies = any(map(_varies, regions))
-    blocks = (block for region in regions for block in _blocks(region, _TEMPLATE_PAGES, varies))
-    return " ".join(block.text for block in sorted(blocks))
+    content = _without_furniture(page)
+    region = _region(content if _headline(content) else _without_furniture(page, keep_headline=True))
+    article = _without_records(region)
+    headings = sum(_mass(part) for part in article.walk() if part.label.tag in HEADINGS)
+    if _mass(article) - headings > _mass(region) * _LISTED:
+        region = article
+    return " ".join(block.text for block in sorted(_blocks(region, _TEMPLATE_PAGES, _varies(region))))

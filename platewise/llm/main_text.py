@@ -8,7 +8,7 @@ too large to broadcast.
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -79,7 +79,7 @@ def _add(first: tuple[int, Part], second: tuple[int, Part]) -> tuple[int, Part]:
     return first[0] + second[0], merged if _size(merged) <= MAX_WRAPPER_PARTS else commoner
 
 
-def _align_groups(rows: Iterator[tuple[Any, ...]]) -> Iterator[tuple[Any, ...]]:
+def _align_groups(rows: Iterator[tuple[Any, ...]], final: bool) -> Iterator[tuple[Any, ...]]:
     """One wrapper per host and group. Equal shapes are added up first, so that the input's layout does not matter."""
 
     def total(same_shape: Iterable[tuple[Any, ...]]) -> tuple[int, Part]:
@@ -87,7 +87,7 @@ def _align_groups(rows: Iterator[tuple[Any, ...]]) -> Iterator[tuple[Any, ...]]:
 
     for key, members in groupby(rows, itemgetter(0, 1)):
         pages, wrapper = reduce(_add, (total(same_shape) for _, same_shape in groupby(members, itemgetter(2))))
-        yield *key, pages, wrappers.to_json(wrapper)
+        yield *key, pages, wrappers.to_json(wrapper, final)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     for groups in _LEVELS:
         dealt = merged.select("host", F.pmod("shape", F.lit(groups)).alias("group"), "shape", "pages", "wrapper")
         ordered = dealt.repartition("host", "group").sortWithinPartitions("host", "group", "shape")
-        merged = map_rows(ordered, _align_groups, _WRAPPERS)
+        merged = map_rows(ordered, partial(_align_groups, final=groups == 1), _WRAPPERS)
     return merged.drop("shape")
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from enum import IntEnum
 from typing import NamedTuple
@@ -10,6 +11,8 @@ from typing import NamedTuple
 MAX_DEPTH = 64
 
 # Tags by what they do to the flow of text.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINERS = frozenset("article div form main section".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp small "
     "source span strike strong sub sup time tt u var wbr".split()
@@ -40,6 +43,14 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ADVERT_CLASS = re.compile(r"""class=["']?(?:[\w -]*[ _-])?(?:ads?|advert(?:isement)?|promo|sponsored)(?![^\W_])""")
+
+# The headings of what follows an article, in English, German, French and Spanish, perhaps with a count.
+_APPENDAGE_HEADING = re.compile(
+    r"[\d\W]*(?:(?:readers?'? )?comments?|replies|related (?:articles|posts|stories)|kommentare?|commentaires?"
+    r"|comentarios?)[\d\W]*",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -127,10 +138,14 @@ class _Builder:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.open[-1].children.append(Block(self._blocks, text, min(self._link_chars, len(text))))
             self._blocks += 1
+            if self.open[-1].tag in HEADINGS - {"h1"} and _APPENDAGE_HEADING.fullmatch(text):
+                box = self.open[-2]
+                if box.tag in ("div", "section") and len(box.children) == 1:
+                    box.role = Role.FURNITURE
         self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, markup: str) -> None:
-        if tag in _INLINE and (tag == "img" or not _is_hidden(markup)):
+        if tag in _INLINE and (tag == "img" or not (_is_hidden(markup) or _ADVERT_CLASS.search(markup))):
             self._in_link |= tag == "a" and "href" in markup.lower()
             return
         self.end_block()
@@ -161,6 +176,48 @@ class _Builder:
                 return
 
 
+def _outside_furniture(element: Element) -> Iterator[Element]:
+    """The elements inside one, down to the outermost pieces of furniture."""
+    for child in element.children:
+        if isinstance(child, Element):
+            yield child
+            if child.role != Role.FURNITURE:
+                yield from _outside_furniture(child)
+
+
+def _running_chars(node: Element | Block) -> int:
+    """The characters outside links, headings and inner furniture."""
+    if isinstance(node, Block):
+        return len(node.text) - node.link_chars
+    running = (child for child in node.children if isinstance(child, Block) or child.role != Role.FURNITURE)
+    return 0 if node.tag in HEADINGS else sum(map(_running_chars, running))
+
+
+def _content_tags(element: Element) -> set[str]:
+    return {inner.tag for inner in _outside_furniture(element) if inner.role != Role.FURNITURE}
+
+
+def _release_article(element: Element) -> None:
+    """Clear the role of furniture that merely wraps the article, as a page-wide form or a `sidebar-right` layout does.
+
+    Such a box holds the `main` element, or else a heading and most of the text while nothing outside it looks like
+    the place of an article.
+    """
+    outside = _content_tags(element)
+    if "main" in outside or {"article", "h1"} <= outside:
+        return
+    boxes = [box for box in _outside_furniture(element) if box.role == Role.FURNITURE and box.tag in _CONTAINERS]
+    has_place = outside & {"article", "h1"} or any(inner.role == Role.CONTENT for inner in _outside_furniture(element))
+    chars_outside = _running_chars(element)
+    for box in boxes:
+        _release_article(box)
+        inside, chars = _content_tags(box) | {box.tag}, _running_chars(box)
+        is_frame = "article" in inside or any(inner.role == Role.FURNITURE for inner in _outside_furniture(box))
+        is_last_resort = is_frame and inside & HEADINGS and not has_place and chars > 10 * chars_outside
+        if "main" in inside or "h1" in inside and chars > chars_outside or is_last_resort:
+            box.role = Role.UNKNOWN
+
+
 def parse_page(page: str) -> Element:
     """The page's body. Inline tags, comments, scripts and styles vanish, and missing end tags are supplied.
 
@@ -181,4 +238,5 @@ def parse_page(page: str) -> Element:
             builder.start(tag, token["attributes"])
     builder.text(page[position:])
     builder.end_block()
+    _release_article(builder.open[0])
     return builder.open[0]

@@ -20,6 +20,7 @@ PROSE = frozenset((TEXT, *"blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5
 # Among more siblings than this, position means nothing and all with one label are taken as repeats.
 _MAX_POSITIONS = 24
 _MAX_CONSTANTS = 256
+_SKETCH_HASHES = 32
 
 
 class Label(NamedTuple):
@@ -30,14 +31,33 @@ class Label(NamedTuple):
     role: int = Role.UNKNOWN
 
 
+class Distinct(NamedTuple):
+    """How many different texts were seen: exact for a few, and else estimated from the `smallest` of their hashes."""
+
+    number: int
+    smallest: tuple[int, ...]
+
+    def union(self, other: "Distinct") -> "Distinct":
+        """The texts that either has seen. The order of unions does not matter."""
+        smallest = tuple(sorted({*self.smallest, *other.smallest})[:_SKETCH_HASHES])
+        is_exact = len(smallest) < _SKETCH_HASHES
+        return Distinct(len(smallest) if is_exact else (_SKETCH_HASHES - 1) * 2**32 // smallest[-1], smallest)
+
+
 class Evidence(NamedTuple):
-    """What a text slot held over all pages that have it. `constants` are hashes of the texts that each of them had."""
+    """What a text slot held over all pages that have it.
+
+    `constants` are hashes of the texts that each of them had. Pages that differ only in their furniture count as one
+    of the `stories`, so that the many copies of an article do not make it look like a template.
+    """
 
     pages: int
     blocks: int
     chars: int
     link_chars: int
     constants: frozenset[int]
+    texts: Distinct
+    stories: Distinct
 
 
 class Part(NamedTuple):
@@ -77,11 +97,12 @@ def _sizes(first: Evidence, second: Evidence) -> tuple[int, int, int]:
 def _on_one_page(first: Evidence, second: Evidence) -> Evidence:
     texts = first.constants | second.constants
     kept = texts if len(texts) <= _MAX_CONSTANTS else frozenset(sorted(texts)[:_MAX_CONSTANTS])
-    return Evidence(1, *_sizes(first, second), kept)
+    return Evidence(1, *_sizes(first, second), kept, first.texts.union(second.texts), first.stories)
 
 
 def _across_pages(first: Evidence, second: Evidence) -> Evidence:
-    return Evidence(first.pages + second.pages, *_sizes(first, second), first.constants & second.constants)
+    variety = first.texts.union(second.texts), first.stories.union(second.stories)
+    return Evidence(first.pages + second.pages, *_sizes(first, second), first.constants & second.constants, *variety)
 
 
 def _likeness(first: Part, second: Part) -> float:
@@ -164,13 +185,27 @@ def merge(first: Part, second: Part, combine: Combine = _across_pages) -> Part:
     return Part(first.label, _fold(siblings, combine), *flags)
 
 
-def wrapper_of(node: Element | Block, keep_blocks: bool = True) -> Part:
-    """The wrapper of a single page, in which all text is still constant."""
+def _story_hash(node: Element | Block, so_far: int = 0) -> int:
+    """A hash of the text outside the furniture."""
     if isinstance(node, Block):
-        evidence = Evidence(1, 1, len(node.text), node.link_chars, frozenset((text_hash(node),)))
-        return Part(Label(TEXT), evidence=evidence, blocks=(node,) if keep_blocks else ())
-    parts = [wrapper_of(child, keep_blocks) for child in node.children]
-    return Part(Label(node.tag, node.name, node.role), _fold(parts, _on_one_page))
+        return zlib.crc32(node.text.encode(errors="replace"), so_far)
+    for child in node.children if node.role != Role.FURNITURE else ():
+        so_far = _story_hash(child, so_far)
+    return so_far
+
+
+def wrapper_of(page: Element, keep_blocks: bool = True) -> Part:
+    """The wrapper of a single page, in which all text is still constant."""
+    story, slot = Distinct(1, (_story_hash(page),)), Label(TEXT)
+
+    def part_of(node: Element | Block) -> Part:
+        if isinstance(node, Element):
+            return Part(Label(node.tag, node.name, node.role), _fold(list(map(part_of, node.children)), _on_one_page))
+        hashes = (text_hash(node),)
+        evidence = Evidence(1, 1, len(node.text), node.link_chars, frozenset(hashes), Distinct(1, hashes), story)
+        return Part(slot, evidence=evidence, blocks=(node,) if keep_blocks else ())
+
+    return part_of(page)
 
 
 def with_evidence(page: Part, wrapper: Part) -> Part:
@@ -196,11 +231,15 @@ def expression(part: Part) -> str:
     return TEXT if part.evidence is not None else f"<{tag}{':' if name else ''}{name}>{inner}</>"
 
 
-def to_json(wrapper: Part) -> str:
-    """The wrapper with its evidence, for a shuffle or a table."""
+def to_json(wrapper: Part, final: bool = False) -> str:
+    """The wrapper with its evidence, for a shuffle or a table. A `final` one is smaller but cannot be merged again."""
+
+    def listed(evidence: Evidence) -> list[Any]:
+        *sizes, constants, texts, stories = evidence
+        return [sizes, sorted(constants), *([number, () if final else hashes] for number, hashes in (texts, stories))]
 
     def plain(part: Part) -> list[Any]:
-        evidence = part.evidence and [*part.evidence[:-1], sorted(part.evidence.constants)]
+        evidence = part.evidence and listed(part.evidence)
         return [part.label, list(map(plain, part.parts)), +part.optional, +part.repeated, +part.continues, evidence]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
@@ -209,9 +248,12 @@ def to_json(wrapper: Part) -> str:
 def from_json(text: str) -> Part:
     """The inverse of `to_json`."""
 
+    def evidence(sizes: list[int], constants: list[int], *variety: list[Any]) -> Evidence:
+        return Evidence(*sizes, frozenset(constants), *(Distinct(number, tuple(hashes)) for number, hashes in variety))
+
     def part(label: list[Any], parts: list[Any], *rest: Any) -> Part:
-        *flags, evidence = rest
-        known = evidence and Evidence(*evidence[:-1], frozenset(evidence[-1]))
+        *flags, listed = rest
+        known = listed and evidence(*listed)
         return Part(Label(*label), tuple(part(*inner) for inner in parts), *map(bool, flags), known)
 
     return part(*json.loads(text))

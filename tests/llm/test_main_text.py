@@ -13,7 +13,8 @@ from platewise.llm.page_tree import Block, parse_page
 from tests.builders import values
 from tests.llm.corpus import in_order, pages, prose
 
-# In each layout, {title} and {body} are the article. The other fields change from page to page too.
+# In each layout, {title} and {body}, or its halves {first} and {rest}, are the article. The other fields change from
+# page to page too: {advert} among three texts, and {teaser} freely.
 LAYOUTS = {
     "semantic": (
         "<!DOCTYPE html><html><head><title>{title}</title><script>var a = '</p><p>';</script></head><body>"
@@ -38,8 +39,37 @@ LAYOUTS = {
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td colspan=3>Imprint</table>",
     "flat": "<p>Welcome to our site.<div>{menu}</div><h1>{title}</h1>{body}<hr><p>Imprint",
     "page in a form": "<form><div id=nav>{menu}</div><div id=x><h1>{title}</h1>{body}</div><div>Imprint</div></form>",
+    "lesser title in a form": "<form><div id=nav>{menu}</div><div id=x><h2>{title}</h2>{body}</div></form>",
+    "title in the article's header": (
+        "<header><h1>Site</h1>{menu}</header><article><header><h1>{title}</h1><p>{teaser}</p></header>"
+        "<div class=entry-content>{body}</div><footer>{advert}</footer></article><div id=comments>{comments}</div>"
+    ),
+    "title before the article": "<main><h1>{title}</h1><article>{body}</article></main><div>{comments}</div>",
+    "name of the site as h1": (
+        "<div class=a><h1>Site</h1>{menu}</div><div class=b>{teaser}</div><div class=c><h2>{title}</h2>{body}</div>"
+        "<div class=d>{comments}</div>"
+    ),
+    "frame named after its sidebar": (
+        "<div class='layout sidebar-right'><div class=col><h2>{title}</h2>{body}</div><aside>{teaser}</aside></div>"
+    ),
+    "article named after its comments": "<article class='post comments-open'><h2>{title}</h2>{body}</article>",
+    "unmarked advert": "<article><h1>{title}</h1>{first}<div class=a><p>{advert}</p></div>{rest}</article>",
+    "inline advert": "<article><h1>{title}</h1>{first}<span class='x sponsored'>{teaser}</span>{rest}</article>",
+    "article in two boxes": (
+        "<div><h1>{title}</h1><div>{first}</div><aside>{teaser}</aside><div>{rest}</div></div><div>{comments}</div>"
+    ),
+    "unmarked comments": "<article><h1>{title}</h1>{body}<section>{comments}</section></article>",
+    "comments under a heading": "<div><h1>{title}</h1>{body}<div><h3>2 Kommentare</h3><p>{teaser}</div></div>",
+    "comments as list items": "<div class=a><h1>{title}</h1>{body}</div><ol>{comment_items}</ol>",
+    "teasers as articles": (
+        "<div class=a><h1>{title}</h1>{body}</div><div class=b><article><h3><a href=/>{advert}</a></h3>"
+        "<p>{teaser} {teaser} {teaser}</article><article><h3><a href=/>More</a></h3><p>{teaser}</article></div>"
+    ),
 }
 
+# Nothing on a single page of these layouts tells the template's text from the article's.
+NEED_OTHER_PAGES = ("meaningless names", "flat", "unmarked advert")
+
 
 def made_up_page(layout, number):
     """A page's html and its article."""
@@ -52,6 +82,9 @@ def made_up_page(layout, number):
     title, (body, paragraphs) = prose(-number - 1, 6), some("<p>{}</p>", 40, 6)
     menu, comments = some("<li><a href=/>{}</a>", 1, 8)[0], some("<div><b>Reader</b><p>{}</p></div>", 25, 5)[0]
     fields = {"menu": f"<ul>{menu}</ul>", "comments": comments, "advert": prose(number % 3, 12)}
+    first, end_tag, rest = body.partition("</p>")
+    fields |= {"first": first + end_tag, "rest": rest, "teaser": prose(generator.random(), 12)}
+    fields["comment_items"] = comments.replace("div>", "li>")
     return layout.format(title=title, body=body, **fields), " ".join([title, *paragraphs])
 
 
@@ -59,6 +92,11 @@ def infer(*htmls):
     return reduce(wrappers.merge, (wrappers.wrapper_of(parse_page(page), keep_blocks=False) for page in htmls))
 
 
+def extract(*htmls):
+    wrapper = wrappers.from_json(wrappers.to_json(infer(*htmls), final=True))
+    return [article_text(wrappers.with_evidence(wrappers.wrapper_of(parse_page(page)), wrapper)) for page in htmls]
+
+
 def tokens(node):
     if isinstance(node, Block):
         return "#text"
@@ -101,13 +139,37 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(seed):
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
         ("<div>" * 5_000 + "deep<nav>no</nav>" + "</div>" * 5_000, "deep"),
         ("<article>" + "<p>word</p>" * 20_000, " ".join(["word"] * 20_000)),
+        ("<div class=sidebar><h3>About</h3><p>Us.</p><nav>Home</nav></div><article></article>", ""),
+        ("<h1>Thread</h1><div><b>Ann</b><p>Why?</div><div><b>Bo</b><p>Because.</div>", "Thread Ann Why? Bo Because."),
+        ("<h1>Terms</h1><p>Two.<ul><li><b>A</b><p>First.<li><b>B</b><p>Last.</ul>", "Terms Two. A First. B Last."),
+        ("<pre>x = 1 <span class=comment># one</span></pre><p>re<i class=head>ad</i>y", "x = 1 # one ready"),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_a_single_page(page, expected):
     assert article_text(wrappers.wrapper_of(parse_page(page))) == expected
 
 
+@pytest.mark.parametrize("name", [name for name in LAYOUTS if name not in NEED_OTHER_PAGES])
+@pytest.mark.parametrize("size", [1, 3])
+def test_a_host_with_few_pages_gives_exactly_its_articles(name, size):
+    for first in range(0, 12, size):
+        htmls, articles = zip(*(made_up_page(LAYOUTS[name], first + at) for at in range(size)), strict=True)
+        assert extract(*htmls) == list(articles)
+
+
+def test_the_copies_of_an_article_do_not_make_its_own_parts_a_template():
+    copied = "<nav>{}</nav><article><h1>Hot</h1><blockquote>Quoted.</blockquote><p>Some more text.<div>Boxed.</div>"
+    others = [made_up_page("<article><h1>{title}</h1>{body}</article>", number)[0] for number in range(40)]
+    assert set(extract(*map(copied.format, range(20)), *others)[:20]) == {"Hot Quoted. Some more text. Boxed."}
+
+
+def test_a_stock_of_adverts_too_large_to_count_exactly_is_still_recognised():
+    layout = LAYOUTS["unmarked advert"]
+    made = [made_up_page(layout.replace("{advert}", prose(number % 50, 9)), number) for number in range(500)]
+    assert extract(*(page for page, _ in made)) == [article for _, article in made]
+
+
 @pytest.mark.usefixtures("either_join")
 def test_every_site_gives_exactly_its_articles(spark):
     made = {
