@@ -6,13 +6,16 @@ the four filters unchanged whatever their names or nulls, and an empty table sta
 """
 
 import argparse
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.errors import PlatewiseError
 from platewise.llm import divergence, exact_dedup, importance, jaccard_join, packing
 from platewise.llm.queries import PACKING_TOKENIZER, table
 from platewise.llm.tokenizing import tokenizer_file
 from platewise.session import build_session, scratch_folder
+from platewise.sources import files
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,24 +53,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, storing each result as Parquet in the cluster's shared folder."""
-    results = scratch_folder(spark, "corpus")
+def _claim(spark: SparkSession, results: str, sf_dir: str) -> None:
+    """Tie the folder `results` to one input, so that another corpus cannot resume from its stages."""
+    note, source = f"{results}/source.txt", files.qualified(spark, sf_dir)
+    if (claimed := files.read_text(spark, note)) is None:
+        files.write_text(spark, note, source)
+    elif claimed != source:
+        raise PlatewiseError(f"{results} holds the stages of {claimed}. Choose a new folder for {source}.")
+
+
+def run_stages(spark: SparkSession, sf_dir: str, results: str) -> Iterator[tuple[str, str]]:
+    """Apply the stages to the folder's `documents`, and yield each one's name and Parquet folder once it is stored.
+
+    Given the same `results` again, a run that was stopped goes on after its last finished stage. Every attempt at a
+    stage has a folder of its own, so nothing is overwritten or renamed, and a half-written one is never read.
+    """
     docs = table(spark, sf_dir, "documents")
+    _claim(spark, results, sf_dir)
     for name, stage in STAGES:
-        kept = stage(spark, docs, sf_dir)
-        kept.write.parquet(f"{results}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{results}/{name}")
-    return docs
+        attempts = len(files.list_names(spark, f"{results}/{name}"))
+        path = f"{results}/{name}/attempt-{attempts}"
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            path = f"{results}/{name}/attempt-{attempts + 1}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        yield name, path
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's `documents`, storing each result as Parquet in the cluster's shared folder."""
+    *_, (_, sequences) = run_stages(spark, sf_dir, scratch_folder(spark, "corpus"))
+    return spark.read.parquet(sequences)
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
-    parser = argparse.ArgumentParser(description=run.__doc__)
+    """Run the pipeline from the command line, and print how many rows each stage leaves and where."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("results", help="a folder for the results of all stages; give it again to resume")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    spark = build_session()
+    for name, path in run_stages(spark, options.tables, options.results):
+        print(f"{name}: {spark.read.parquet(path).count():,} rows in {path}", flush=True)
 
 
 if __name__ == "__main__":

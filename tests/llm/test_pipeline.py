@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from platewise.errors import PlatewiseError
 from platewise.session import small_table
 from tests.builders import values
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
@@ -43,6 +46,29 @@ def test_each_stage_removes_its_own_kind_and_keeps_all_columns(spark, tmp_path):
     assert in_order(packed) == in_order((doc_id, start, ids.tolist()) for doc_id, start, ids, _ in expected)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, results, calls = snapshot(spark, tmp_path / "first", GOOD), str(tmp_path / "results"), []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def keep_low_at_second_attempt(spark, docs, sf_dir):
+        calls.append("low")
+        stop = F.assert_true((F.col("doc_id") < 0) | F.lit(calls.count("low") > 1))
+        return docs.where(stop.isNull() & (F.col("doc_id") < 105))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("low", keep_low_at_second_attempt)])
+    with pytest.raises(PySparkException):
+        list(corpus_pipeline.run_stages(spark, folder, results))
+    resumed, idle = (dict(corpus_pipeline.run_stages(spark, folder, results)) for _ in range(2))
+    assert calls == ["even", "low", "low"] and resumed == idle
+    assert values(spark.read.parquet(resumed["low"]), "doc_id") == [(100,), (102,), (104,)]
+
+    with pytest.raises(PlatewiseError, match="Choose a new folder"):
+        list(corpus_pipeline.run_stages(spark, snapshot(spark, tmp_path / "second", COPIES), results))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]])
 def test_nothing_to_pack(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, snapshot(spark, tmp_path, rows)).isEmpty()
