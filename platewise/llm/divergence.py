@@ -5,6 +5,7 @@ keywords lack the common words; shouting and markup shift the character classes.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,17 +81,8 @@ def _limit(distance: float, bins: Column, draws: Column, rules: QualityRules) ->
     return F.sqrt(distance**2 + F.try_divide(chi_squared, 8 * math.log(2) * draws))
 
 
-def _with_class_references(references: DataFrame, counted: DataFrame, rules: QualityRules) -> DataFrame:
-    """Add each language's median shares of the `class_counts`. Rounding bounds the values that a median holds."""
-    judged = bind(counted, n_chars=array_sum("class_counts")).where(F.col("n_chars") >= rules.min_judged_chars)
-    classes = range(len(CHARACTER_CLASSES) + 1)
-    per_mille = (F.rint(F.try_divide(1000 * F.get("class_counts", index), "n_chars")) for index in classes)
-    medians = judged.groupBy("lang").agg(F.array(*map(F.median, per_mille)).alias("medians"))
-    return references.join(medians.select("lang", _shares("medians").alias("class_reference")), "lang")
-
-
-def _word_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, its commonest short words and their shares of all words, followed by the share of the rest."""
+def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per language with enough text, its commonest short words, joined by commas."""
     words = docs.dropna(subset="lang").select("lang", F.explode(words_of(or_empty("text"))).alias("word"))
     if_short = F.when(F.length("word") <= rules.max_common_word_chars, F.col("word"))
     counts = words.groupBy("lang", if_short.alias("word")).count()
@@ -98,13 +90,52 @@ def _word_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
     plain = counts.withColumn("count", F.when(F.col("word").rlike(_PLAIN_WORD), F.col("count")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     leading = plain.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).dropna(subset="count")
-    common = leading.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
+    common = leading.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("top"))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    histogram = F.array_append("top.count", F.col("total") - array_sum("top.count"))
     enough = common.join(totals, "lang").where(F.col("total") >= rules.min_reference_words)
-    return enough.withColumn("histogram", histogram).select(
-        "lang", F.array_join("top.word", ",").alias("common_words"), _shares("histogram").alias("word_reference")
-    )
+    return lookup_table(enough.select("lang", F.array_join("top.word", ",").alias("common_words")))
+
+
+def _with_word_counts(rows: DataFrame) -> DataFrame:
+    """Add `word_counts`: how many of the `words` are each of the `common_words`, then how many are none of them."""
+    rows = bind(rows, ranks=F.transform("words", lambda word: F.find_in_set(word, "common_words")))
+    rows = bind(rows, hits=F.array_remove("ranks", 0))
+    common_ranks = F.sequence(F.lit(1), F.array_size(F.split("common_words", ",")))
+    counts = F.transform(common_ranks, lambda rank: F.size("hits") - F.size(F.array_remove("hits", rank)))
+    return bind(rows, word_counts=F.array_append(counts, F.size("ranks") - F.size("hits"))).drop("ranks", "hits")
+
+
+def _typical_shares(rows: DataFrame, counts: str, bins: int, average: Callable[[Column], Column]) -> DataFrame:
+    """Per `lang`, as `typical`, the `average` of each bin's share of a document's `total`, scaled to a sum of 1."""
+    shares = (F.try_divide(F.get(counts, index), "total") for index in range(bins))
+    averages = rows.groupBy("lang").agg(F.array_compact(F.array(*map(average, shares))).alias("averages"))
+    return bind(averages, typical=_shares("averages")).drop("averages")
+
+
+def _median(share: Column) -> Column:
+    """Rounding to parts per thousand bounds the values that the median holds."""
+    return F.median(F.rint(1000 * share))
+
+
+def _references(vocabularies: DataFrame, profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add to each language's `common_words` the references for the `class_counts` and `word_counts` of `profiles`.
+
+    Every document weighs the same and medians find the centre, so that neither a giant text nor a mass of copies can
+    become the reference. The median of a word that short texts often lack is 0, so the word reference is then the
+    mean of the documents near that centre.
+    """
+    by_chars = bind(profiles, total=array_sum("class_counts")).where(F.col("total") >= rules.min_judged_chars)
+    classes = _typical_shares(by_chars, "class_counts", len(CHARACTER_CLASSES) + 1, _median)
+
+    by_words = bind(profiles, total=array_sum("word_counts")).where(F.col("total") >= rules.min_judged_words)
+    centres = lookup_table(_typical_shares(by_words, "word_counts", rules.common_words + 1, _median))
+    limit = _limit(rules.max_word_distance, F.size("word_counts"), F.col("total"), rules)
+    shares = F.transform("word_counts", lambda count: F.try_divide(count, "total"))
+    near = by_words.join(centres, "lang").where(jensen_shannon(shares, "typical") <= limit)
+    words = _typical_shares(near, "word_counts", rules.common_words + 1, F.avg)
+
+    with_words = vocabularies.join(words.toDF("lang", "word_reference"), "lang", "left")
+    return with_words.join(classes.toDF("lang", "class_reference"), "lang")
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -113,29 +144,26 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     All documents count. Words are counted within each task before the shuffle, and each task passes on only its own
     leaders, so that a language with most of the corpus never meets in one task.
     """
-    counted = with_class_counts(docs.select("lang", or_empty("text")))
-    return _with_class_references(_word_references(docs, rules), counted, rules)
+    vocabularies = _common_words(docs, rules)
+    rows = with_class_counts(docs.select("lang", or_empty("text")).join(vocabularies, "lang"))
+    profiles = _with_word_counts(bind(rows, words=words_of("text"))).select("lang", "class_counts", "word_counts")
+    return _references(vocabularies, materialize(profiles), rules)
 
 
 def _profiles(docs: DataFrame, carried: Column, references: DataFrame) -> DataFrame:
     """Per row: `carried`, the columns of its language's reference, its statistics and its two histograms."""
     rows = with_text_statistics(docs.select(carried, "lang", or_empty("text")).join(references, "lang", "left"))
-    rows = bind(rows, ranks=F.transform("words", lambda word: F.find_in_set(word, "common_words")))
-    rows = bind(rows, hits=F.array_remove("ranks", 0))
-    common_ranks = F.sequence(F.lit(1), F.array_size("word_reference") - 1)
-    counts = F.transform(common_ranks, lambda rank: F.size("hits") - F.size(F.array_remove("hits", rank)))
-    profiles = bind(rows, word_counts=F.array_append(counts, F.size("ranks") - F.size("hits")))
-    return profiles.drop("text", "words", "ranks", "hits")
+    return _with_word_counts(rows).drop("text", "words", "common_words")
 
 
 def _with_verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    known, n_chars, n_words = F.isnotnull("class_reference"), array_sum("class_counts"), F.col("n_words")
+    n_chars, n_words = array_sum("class_counts"), F.col("n_words")
     char_distance = jensen_shannon(_shares("class_counts"), "class_reference")
     word_distance = jensen_shannon(_shares("word_counts"), "word_reference")
     rows = bind(
         rows,
-        char_distance=F.when(known & (n_chars >= rules.min_judged_chars), char_distance),
-        word_distance=F.when(known & (n_words >= rules.min_judged_words), word_distance),
+        char_distance=F.when(F.isnotnull("class_reference") & (n_chars >= rules.min_judged_chars), char_distance),
+        word_distance=F.when(F.isnotnull("word_reference") & (n_words >= rules.min_judged_words), word_distance),
     )
 
     too_short = n_words < rules.min_words
@@ -161,10 +189,10 @@ def judge_documents(
     `references` may come from `fit_references` over trusted text. By default they are fitted on `docs`.
     """
     if references is None:
-        # The documents' own profiles give the references for the character classes, which saves a pass over the text.
-        by_words = lookup_table(_word_references(docs, rules))
-        profiles = materialize(_profiles(docs, F.col("doc_id"), by_words).drop("common_words", "word_reference"))
-        rows = profiles.join(lookup_table(_with_class_references(by_words, profiles, rules)), "lang", "left")
+        # The documents' own profiles give the references, which saves a pass over the text.
+        vocabularies = _common_words(docs, rules)
+        profiles = materialize(_profiles(docs, F.col("doc_id"), vocabularies))
+        rows = profiles.join(lookup_table(_references(vocabularies, profiles, rules)), "lang", "left")
     else:
         rows = _profiles(docs, F.col("doc_id"), lookup_table(references))
     return _with_verdicts(rows, rules).select(*_REPORT)

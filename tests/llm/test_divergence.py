@@ -77,6 +77,15 @@ def test_each_rule_rejects_its_kind_of_junk(spark, references):
     assert values(judged, "doc_id", "reason", "kept") == [(at, why, why is None) for at, why in enumerate(texts)]
 
 
+@pytest.mark.parametrize(("copies", "words"), [(30, 400), (1, 50_000)])
+def test_a_mass_of_spam_does_not_become_the_reference(spark, copies, words):
+    spam = " ".join(random.Random(1).choices("buy now cheap pills win free cash best deal click".split(), k=words))
+    docs = documents(spark, CLEAN + [(number, spam) for number in range(copies)])
+    clean = [(doc_id,) for doc_id, _ in CLEAN]
+    assert values(divergence.judge_documents(docs).where("kept"), "doc_id") == clean
+    assert values(divergence.drop_rejected(docs), "doc_id") == clean
+
+
 @pytest.mark.parametrize("lang", [None, "rare"])
 def test_without_a_reference_only_the_base_rules_apply(spark, lang):
     judged = divergence.judge_documents(documents(spark, [(1, prose(1).upper())], lang))
