@@ -33,6 +33,9 @@ class Resampling:
     passage_ngrams: int = 512
     # The bound on the labelled documents that are used, and so on what is broadcast. The raw model covers all text.
     max_labelled: int = 200_000
+    # A text that more than one row in so many has enters the models once, and fewer than so many texts can be such.
+    # Its copies would otherwise swell the raw model's count of its own n-grams, and it would be rejected however good.
+    frequent_texts: int = 10_000
     # One good document in so many stays out of the target model, to show how unseen good text scores.
     held_out_every: int = 4
     # Losing a good document is as bad as keeping this many poor ones.
@@ -62,6 +65,17 @@ def _labelled_sample(labels: DataFrame, settings: Resampling) -> DataFrame:
     return F.broadcast(materialize(sample.withColumn("in_target", F.col("is_good") & ~held_out)))
 
 
+def _frequent_texts_once(texts: DataFrame, settings: Resampling) -> DataFrame:
+    """The rows with one document standing for each frequent text. It is `in_target` if any of its copies is."""
+    keyed = texts.select("*", text_key())
+    groups = keyed.groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.max("doc_id").alias("chosen"), F.bool_or("in_target").alias("any_in_target")
+    )
+    frequent = materialize(groups.where(F.col("copies") > max(texts.count() / settings.frequent_texts, 1)))
+    rows = keyed.join(F.broadcast(frequent), "text_key", "left").where("copies IS NULL OR doc_id <=> chosen")
+    return rows.withColumn("in_target", F.coalesce("any_in_target", "in_target"))
+
+
 def fit_log_ratios(texts: DataFrame, settings: Resampling = Resampling()) -> np.ndarray:
     """Per bucket, the log of its probability in the rows marked `in_target` over that in all rows.
 
@@ -134,10 +148,12 @@ def resample(
 
     A null label is no label, and a document with both labels is poor. A null or empty text has weight 1, and all of a
     long one counts. Equal keys rank by `doc_id`, null first; a repeated row has one key and takes consecutive ranks.
-    Other columns are ignored, and an empty table gives an empty result.
+    Every copy of a frequent text is weighed and drawn, though the models count the text once. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     labelled = _labelled_sample(labels, settings)
-    log_ratios = fit_log_ratios(texts_of(docs).join(labelled, "doc_id", "left"), settings)
+    marked = texts_of(docs).join(labelled, "doc_id", "left")
+    log_ratios = fit_log_ratios(_frequent_texts_once(marked, settings), settings)
     weights = materialize(weigh(docs, log_ratios, settings))
     return gumbel_top_k(weights, _cheapest_sample_size(weights, labelled, settings) if k is None else k)
 

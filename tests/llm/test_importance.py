@@ -66,6 +66,15 @@ def test_the_filter_drops_junk_and_keeps_all_columns(spark):
     assert values(importance.drop_unsampled(docs, known)) == values(docs.where("doc_id % 5 > 0"))
 
 
+def test_a_good_text_is_not_rejected_for_having_a_third_of_all_rows(spark, medium_snapshot):
+    docs, known = (queries.table(spark, medium_snapshot, name) for name in ("documents", "labels"))
+    good = docs.join(known, "doc_id").where("quality = 1 AND n_chars > 2000").orderBy("doc_id").first()
+    copies = spark.range(-docs.count() // 2, 0).select("id", F.lit(good.text))
+    verdicts = importance.resample(docs.select("doc_id", "text").union(copies), known)
+    assert values(verdicts.where("doc_id < 0"), "bool_and(kept)") == [(True,)]
+    assert values(verdicts.join(known, "doc_id").where("quality = 0"), "avg(int(kept)) <= 0.3") == [(True,)]
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_without_labels_everything_stays(spark, rows):
     assert importance.drop_unsampled(documents(spark, rows), labels(spark, [])).count() == len(rows)
