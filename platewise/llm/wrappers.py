@@ -19,7 +19,6 @@ PROSE = frozenset((TEXT, *"blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5
 
 # Among more siblings than this, position means nothing and all with one label are taken as repeats.
 _MAX_POSITIONS = 24
-_MAX_CONSTANTS = 256
 _SKETCH_HASHES = 32
 
 
@@ -95,9 +94,8 @@ def _sizes(first: Evidence, second: Evidence) -> tuple[int, int, int]:
 
 
 def _on_one_page(first: Evidence, second: Evidence) -> Evidence:
-    texts = first.constants | second.constants
-    kept = texts if len(texts) <= _MAX_CONSTANTS else frozenset(sorted(texts)[:_MAX_CONSTANTS])
-    return Evidence(1, *_sizes(first, second), kept, first.texts.union(second.texts), first.stories)
+    constants = first.constants | second.constants
+    return Evidence(1, *_sizes(first, second), constants, first.texts.union(second.texts), first.stories)
 
 
 def _across_pages(first: Evidence, second: Evidence) -> Evidence:

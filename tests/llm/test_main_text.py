@@ -170,6 +170,13 @@ def test_a_stock_of_adverts_too_large_to_count_exactly_is_still_recognised():
     assert extract(*(page for page, _ in made)) == [article for _, article in made]
 
 
+def test_a_very_long_page_does_not_erase_the_constants_of_its_host():
+    paragraphs = [f"Paragraph {number}." for number in range(5_000)]
+    long_page = LAYOUTS["flat"].format(menu="", title="Long", body="".join(map("<p>{}</p>".format, paragraphs)))
+    htmls, articles = zip(*(made_up_page(LAYOUTS["flat"], number) for number in range(12)), strict=True)
+    assert extract(*htmls, long_page) == [*articles, " ".join(["Long", *paragraphs])]
+
+
 @pytest.mark.usefixtures("either_join")
 def test_every_site_gives_exactly_its_articles(spark):
     made = {
