@@ -4,6 +4,10 @@ The first pass reduces each page to its shape, and pages of one shape to one wra
 Wrappers are then aligned with one another in a tree of shuffles, so that a host with a third of all pages is inferred
 by many tasks. The second pass matches each page with its host's wrapper. No HTML is shuffled unless the wrappers are
 too large to broadcast.
+
+Every page counts, whatever its size. An element whose name no other page of the host has, such as a heading's anchor,
+can be aligned with nothing. All evidence about it is on its own page, where the second pass finds it, so the host's
+wrapper does not hold it and does not grow with such names.
 """
 
 import hashlib
@@ -23,9 +27,7 @@ from platewise.llm.documents import or_empty
 from platewise.llm.page_tree import parse_page
 from platewise.llm.shuffles import Lookup
 from platewise.llm.wrappers import Part
-
-# A wrapper does not grow beyond this many parts. Whatever a page has that it lacks is judged by that page alone.
-MAX_WRAPPER_PARTS = 2_000
+from platewise.session import materialize
 
 # Into how many groups a host's shapes are merged at each level of the tree.
 _LEVELS = (256, 1)
@@ -58,46 +60,60 @@ def _wrappers_by_shape(pages: Iterator[tuple[str, str]]) -> Iterator[tuple[Any,
     def flush() -> Iterator[tuple[Any, ...]]:
         while pending:
             key, (count, merged) = pending.popitem()
-            yield *key, count, wrappers.to_json(merged)
+            names = {part.label.name for part in merged.walk() if part.label.name}
+            yield *key, count, wrappers.to_json(merged), sorted(names)
 
     for host, page in pages:
         wrapper = wrappers.wrapper_of(parse_page(page), keep_blocks=False)
         key = host, _shape(wrapper)
         if key in pending:
             pending[key] = pending[key][0] + 1, wrappers.merge(pending[key][1], wrapper)
-        elif (size := _size(wrapper)) <= MAX_WRAPPER_PARTS:
-            pending[key], held = (1, wrapper), held + size
+        else:
+            pending[key], held = (1, wrapper), held + _size(wrapper)
         if held > _MAX_PENDING_PARTS:
             yield from flush()
             held = 0
     yield from flush()
 
 
+def _with_lone_names(shapes: DataFrame) -> DataFrame:
+    """Replace each shape's `names` by its `lone_names`, which only one page of the host has, or null if it has none."""
+    uses = shapes.select("host", "shape", "pages", F.explode("names").alias("name"))
+    counts = uses.groupBy("host", "name").agg(F.sum("pages").alias("pages"), F.min("shape").alias("shape"))
+    lone = counts.where(F.col("pages") == 1).groupBy("host", "shape").agg(F.collect_list("name").alias("lone_names"))
+    return shapes.drop("names").join(lone.hint("merge"), ["host", "shape"], "left")
+
+
 def _add(first: tuple[int, Part], second: tuple[int, Part]) -> tuple[int, Part]:
-    """Add up two page counts and merge their wrappers, or keep the commoner one if the two together are too large."""
-    merged, (_, commoner) = wrappers.merge(first[1], second[1]), max(first, second, key=itemgetter(0))
-    return first[0] + second[0], merged if _size(merged) <= MAX_WRAPPER_PARTS else commoner
+    """Add up two page counts and merge their wrappers."""
+    return first[0] + second[0], wrappers.merge(first[1], second[1])
 
 
 def _align_groups(rows: Iterator[tuple[Any, ...]], final: bool) -> Iterator[tuple[Any, ...]]:
     """One wrapper per host and group. Equal shapes are added up first, so that the input's layout does not matter."""
 
+    def shared(text: str, lone_names: list[str] | None) -> Part:
+        wrapper = wrappers.from_json(text)
+        return wrappers.without_names(wrapper, set(lone_names)) if lone_names else wrapper
+
     def total(same_shape: Iterable[tuple[Any, ...]]) -> tuple[int, Part]:
-        return reduce(_add, ((pages, wrappers.from_json(text)) for *_, pages, text in same_shape))
+        return reduce(_add, ((pages, shared(text, lone_names)) for *_, pages, text, lone_names in same_shape))
 
     for key, members in groupby(rows, itemgetter(0, 1)):
         pages, wrapper = reduce(_add, (total(same_shape) for _, same_shape in groupby(members, itemgetter(2))))
-        yield *key, pages, wrappers.to_json(wrapper, final)
+        yield *key, pages, wrappers.to_json(wrapper, final), None
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per `host`: the number of its `pages` and their `wrapper`, which `wrappers.from_json` reads."""
-    merged = map_rows(_with_host(pages).select("host", "html").dropna(subset="host"), _wrappers_by_shape, _WRAPPERS)
+    hosted = _with_host(pages).select("host", "html").dropna(subset="host")
+    merged = _with_lone_names(materialize(map_rows(hosted, _wrappers_by_shape, f"{_WRAPPERS}, names array<string>")))
     for groups in _LEVELS:
-        dealt = merged.select("host", F.pmod("shape", F.lit(groups)).alias("group"), "shape", "pages", "wrapper")
+        group = F.pmod("shape", F.lit(groups)).alias("group")
+        dealt = merged.select("host", group, "shape", "pages", "wrapper", "lone_names")
         ordered = dealt.repartition("host", "group").sortWithinPartitions("host", "group", "shape")
-        merged = map_rows(ordered, partial(_align_groups, final=groups == 1), _WRAPPERS)
-    return merged.drop("shape")
+        merged = map_rows(ordered, partial(_align_groups, final=groups == 1), f"{_WRAPPERS}, lone_names array<string>")
+    return merged.drop("shape", "lone_names")
 
 
 def _extract(pages: Iterator[tuple[Any, ...]]) -> Iterator[tuple[Any, ...]]:

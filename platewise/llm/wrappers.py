@@ -7,7 +7,8 @@ expression nests as the tags do, so it is held as a tree, and alignment works on
 
 import json
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterator, Sequence
 from typing import Any, NamedTuple
 
 from platewise.llm.page_tree import Block, Element, Role
@@ -109,26 +110,48 @@ def _likeness(first: Part, second: Part) -> float:
     return len(ours & theirs) / len(ours | theirs) if ours or theirs else 1.0
 
 
+def _best_pairs(ours: Sequence[Part], theirs: Sequence[Part]) -> Iterator[tuple[int, int]]:
+    """The places that `align` pairs up. Only equal labels are compared, so long lists take little over linear time."""
+    places: dict[Label, list[int]] = defaultdict(list)
+    for j, part in enumerate(theirs):
+        places[part.label].append(j)
+    # A Fenwick tree of the best scores so far, by the number of their siblings that are left from the first pair on.
+    best = [0.0] * (len(theirs) + 1)
+
+    def best_from(j: int) -> float:
+        score, left = 0.0, len(theirs) - j
+        while left:
+            score, left = max(score, best[left]), left & (left - 1)
+        return score
+
+    # By score, the pairs that an alignment can start with, each with the score of what follows it.
+    starts: dict[float, list[tuple[int, int, float]]] = defaultdict(list)
+    for i in reversed(range(len(ours))):
+        for j in places.get(ours[i].label, ()):
+            rest, left = best_from(j + 1), len(theirs) - j
+            score = rest + 1 + _likeness(ours[i], theirs[j])
+            starts[score].append((i, j, rest))
+            while left < len(best):
+                best[left] = max(best[left], score)
+                left += left & -left
+    i, j, score = -1, -1, best_from(0)
+    while score:
+        # Among equally good pairs, our siblings are passed over before theirs.
+        ahead = [start for start in starts[score] if start[0] > i and start[1] > j]
+        i, j, score = min((start for start in ahead if start[1] == j + 1), default=ahead[0])
+        yield i, j
+
+
 def align(ours: Sequence[Part], theirs: Sequence[Part]) -> list[tuple[Part | None, Part | None]]:
     """Pair up two lists of siblings in order, as many and as alike as possible. Mismatches are paired with `None`."""
     if [part.label for part in ours] == [part.label for part in theirs]:
         return list(zip(ours, theirs, strict=True))
-    best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-
-    def if_paired(i: int, j: int) -> float:
-        return best[i + 1][j + 1] + 1 + _likeness(ours[i], theirs[j]) if ours[i].label == theirs[j].label else -1
-
-    for i in reversed(range(len(ours))):
-        for j in reversed(range(len(theirs))):
-            best[i][j] = max(if_paired(i, j), best[i + 1][j], best[i][j + 1])
     pairs: list[tuple[Part | None, Part | None]] = []
     i = j = 0
-    while i < len(ours) and j < len(theirs):
-        paired = best[i][j] == if_paired(i, j)
-        takes_ours = paired or best[i][j] == best[i + 1][j]
-        takes_theirs = paired or not takes_ours
-        pairs.append((ours[i] if takes_ours else None, theirs[j] if takes_theirs else None))
-        i, j = i + takes_ours, j + takes_theirs
+    for our_place, their_place in _best_pairs(ours, theirs):
+        pairs += [(part, None) for part in ours[i:our_place]] + [(None, part) for part in theirs[j:their_place]]
+        pairs.append((ours[our_place], theirs[their_place]))
+        i, j = our_place + 1, their_place + 1
     return [*pairs, *((part, None) for part in ours[i:]), *((None, part) for part in theirs[j:])]
 
 
@@ -206,6 +229,17 @@ def wrapper_of(page: Element, keep_blocks: bool = True) -> Part:
     return part_of(page)
 
 
+def without_names(wrapper: Part, names: Container[str]) -> Part:
+    """The wrapper without the elements that have one of the names."""
+    kept: list[Part] = []
+    for part in wrapper.parts:
+        if part.label.name not in names:
+            kept.append(without_names(part, names))
+        elif kept and not part.continues:
+            kept[-1] = kept[-1]._replace(continues=False)
+    return wrapper._replace(parts=tuple(kept))
+
+
 def with_evidence(page: Part, wrapper: Part) -> Part:
     """A page's own wrapper, with the evidence of its host's wrapper in every slot that the two have in common."""
     if page.evidence is not None:

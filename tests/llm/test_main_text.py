@@ -196,6 +196,32 @@ def test_wrappers_do_not_depend_on_the_layout_of_the_input(spark):
     assert first == second and [(host, count) for host, count, _ in first] == [("example.org", 60)]
 
 
+def one_host(spark, htmls):
+    return pages(spark, [(at, f"https://example.org/{at}", page) for at, page in enumerate(htmls)])
+
+
+def test_a_host_whose_pages_all_have_thousands_of_parts_is_still_inferred(spark):
+    menu = "<nav>" + "".join(f"<div class=item{number}x>Item</div>" for number in range(1_500)) + "</nav>"
+    htmls, articles = zip(*(made_up_page(menu + LAYOUTS["flat"], number) for number in range(12)), strict=True)
+    assert values(main_text.extract_main_text(one_host(spark, htmls)), "page_id", "text") == list(enumerate(articles))
+
+
+@pytest.mark.parametrize("pages_per_anchor", [1, 2])
+def test_anchors_cost_no_page_its_evidence(spark, pages_per_anchor):
+    def with_anchors(number):
+        headings = "".join(f"<h2 id=a{number // pages_per_anchor}x{at}>Part</h2>" for at in range(200))
+        page, article = made_up_page(LAYOUTS["flat"].replace("{body}", "{body}" + headings), number)
+        return page, article + " Part" * 200
+
+    htmls, articles = zip(*map(with_anchors, range(24)), strict=True)
+    rows = one_host(spark, htmls)
+    ((_, count, text),) = values(main_text.infer_wrappers(rows))
+    parts = wrappers.from_json(text).parts
+    assert [part.parts[0].evidence.pages for part in parts if part.label.tag == "h1"] == [count] == [24]
+    assert sum(part.label.tag == "h2" for part in parts) == (0 if pages_per_anchor == 1 else 2_400)
+    assert values(main_text.extract_main_text(rows), "page_id", "text") == list(enumerate(articles))
+
+
 def test_odd_pages(spark):
     page, article = made_up_page(LAYOUTS["semantic"], 1)
     sprawling = "<article>" + "".join(f"<p class=p{number}x>{number}</p>" for number in range(3_000))
