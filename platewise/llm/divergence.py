@@ -47,9 +47,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    # The word histogram has a bin for each of a language's commonest short words, and one for all others.
+    # The word histogram has a bin for each of a language's commonest words, and one for all others.
     common_words: int = 16
-    max_common_word_chars: int = 5
     max_char_distance: float = 0.13
     max_word_distance: float = 0.2
     # A short text strays from any reference by chance. The limits widen by this many deviations of that noise.
@@ -82,10 +81,9 @@ def _limit(distance: float, bins: Column, draws: Column, rules: QualityRules) ->
 
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language with enough text, its commonest short words, joined by commas."""
+    """Per language with enough text, its commonest words, joined by commas."""
     words = docs.dropna(subset="lang").select("lang", F.explode(words_of(or_empty("text"))).alias("word"))
-    if_short = F.when(F.length("word") <= rules.max_common_word_chars, F.col("word"))
-    counts = words.groupBy("lang", if_short.alias("word")).count()
+    counts = words.groupBy("lang", "word").count()
     # Blanking the other words, where a filter would be pushed below the count, lets both uses share one shuffle.
     plain = counts.withColumn("count", F.when(F.col("word").rlike(_PLAIN_WORD), F.col("count")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))

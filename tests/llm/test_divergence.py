@@ -64,6 +64,14 @@ def test_a_reference_has_the_languages_common_words(references):
     assert (sum(reference.word_reference), sum(reference.class_reference)) == pytest.approx((1, 1))
 
 
+def test_common_words_may_be_of_any_length(spark):
+    # A made-up language, whose common words have from 5 to 34 letters.
+    longer = {word: word + "ka" * (at + 1) for at, word in enumerate(COMMON_WORDS)}
+    rows = [(doc_id, " ".join(longer.get(word, word) for word in text.split())) for doc_id, text in CLEAN]
+    (reference,) = divergence.fit_references(documents(spark, rows)).collect()
+    assert set(reference.common_words.split(",")) == set(longer.values())
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark, references):
     keywords = " ".join(word for word in prose(1, 600).split() if word not in COMMON_WORDS)
     texts = {
