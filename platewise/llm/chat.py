@@ -10,6 +10,7 @@ A table of *turns* has a `conv_id`, `turn`, `role` and `text`.
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from os.path import commonprefix
@@ -108,7 +109,21 @@ def _cut_into_segments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     return Lookup(firsts, ["conv_id"], "n_turns").join(ranked, "position").withColumn("segment", segments)
 
 
-def _render_segments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
+def _confirm(segments: Iterator[tuple[Any, ...]], template: Template) -> Iterator[tuple[Any, ...]]:
+    """Flag a conversation's segments from the first one that departs from its rendering as a whole."""
+    for conv_id, group in groupby(segments, itemgetter(0)):
+        members = list(group)
+        whole, offset, agrees = template([Turn(**turn) for *_, said in members for turn in said]), 0, True
+        for _, segment, formatted, spans, rewritten_at, *_ in members:
+            agrees = agrees and formatted is not None and whole.startswith(formatted, offset)
+            offset += len(formatted or "")
+            ends_early = segment == len(members) - 1 and offset < len(whole)
+            if rewritten_at is None and (ends_early or not agrees):
+                formatted, spans = None, []
+            yield conv_id, segment, formatted, spans, rewritten_at, formatted is None
+
+
+def _render_segments(turns: DataFrame, chat: ChatFormat, confirm: bool = False) -> DataFrame:
     def render(rows: Iterator[tuple[Any, ...]]) -> Iterator[tuple[Any, ...]]:
         for (conv_id, segment), members in groupby(rows, itemgetter(0, 1)):
             said, context = [Turn(*row[2:]) for row in members], chat.context_turns if segment else 0
@@ -117,10 +132,15 @@ def _render_segments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
                 rewritten_at += segment * chat.segment_turns - context
             elif context and _needs_history(chat.template, said, context, formatted):
                 formatted, spans = None, []
-            yield conv_id, segment, formatted, spans, rewritten_at, formatted is None
+            yield conv_id, segment, formatted, spans, rewritten_at, formatted is None, said[context:] if confirm else []
 
     ordered = turns.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", *_turn_order())
-    return map_rows(ordered.select("conv_id", "segment", "role", "text"), render, _SEGMENTS)
+    schema = f"{_SEGMENTS}, said array<struct<role: string, text: string>>"
+    segments = map_rows(ordered.select("conv_id", "segment", "role", "text"), render, schema)
+    if not confirm:
+        return segments.drop("said")
+    together = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return map_rows(together, partial(_confirm, template=chat.template), _SEGMENTS)
 
 
 def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame:
@@ -132,6 +152,9 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
 
     A later segment `needs_history` if the template looks back beyond its context, for instance to number the turns. It
     then has a null text and no spans rather than wrong ones; format such conversations with larger `segment_turns`.
+    Any template but the default also renders each long conversation once as a whole, in one task. From the first
+    segment that differs from that text, as when only the latest turns are kept, all without a `rewritten_at` are
+    flagged in the same way.
 
     Rows are ordered by `turn` with nulls last, then by role and text. A null role or text is empty, a repeated row is
     said twice, and the rows without a `conv_id` are one conversation. Long texts stay whole, other columns are ignored,
@@ -142,7 +165,9 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
     short, long = (long_ones.join(rows, F.struct("turn", "text"), how) for how in ("left_anti", "left_semi"))
     segments = _render_segments(short.withColumn("segment", F.lit(0)), chat).withColumn("is_whole", F.lit(True))
     if long_ones.size:
-        parts = _render_segments(_cut_into_segments(long, chat), chat)
+        # The default template joins turns that it renders one by one, so its segments always add up to the whole.
+        confirm = chat.template is not chat_template.render
+        parts = _render_segments(_cut_into_segments(long, chat), chat, confirm)
         segments = segments.union(parts.withColumn("is_whole", F.lit(False)))
     return segments.withColumn("loss_mask", F.filter("spans", lambda span: span["role"].isin(*chat.trained_roles)))
 

@@ -94,6 +94,30 @@ def test_a_template_that_looks_beyond_the_context_gives_no_wrong_text(spark, tem
     assert values(whole, *columns) == [(0, template(turns), 4, False)]
 
 
+@pytest.mark.parametrize(
+    ("rewrite", "flags"),
+    [
+        (lambda turns: turns[-40:], [True, True, True]),
+        (lambda turns: [*(Turn(role, text[:4]) for role, text in turns[:-70]), *turns[-70:]], [True, True, True]),
+        (lambda turns: [*turns, *turns[79:]], [False, False, True]),
+    ],
+    ids=["keeps the latest turns", "shortens old turns", "adds to the end"],
+)
+def test_a_template_that_changes_only_long_conversations_gives_no_wrong_text(spark, rewrite, flags):
+    turns = [Turn(("user", "assistant")[at % 2], f"turn {at}") for at in range(80)]
+    rows = conversations(spark, [(size, at, *turn) for size in (40, 80) for at, turn in enumerate(turns[:size])])
+    formatted = format_conversations(rows, ChatFormat(lambda said: chat_template.render(rewrite(said))))
+
+    def expected(size, segment, flagged):
+        said = turns[:size][32 * segment : 32 * (segment + 1)]
+        return size, segment, flagged, *((None, 0) if flagged else (chat_template.render(said), len(said) // 2))
+
+    assert values(formatted, "conv_id", "segment", "needs_history", "formatted", "size(loss_mask)") == [
+        *(expected(40, segment, False) for segment in range(2)),
+        *(expected(80, segment, flagged) for segment, flagged in enumerate(flags)),
+    ]
+
+
 @pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_odd_conversations_match_their_sql(spark, tmp_path, rows):
