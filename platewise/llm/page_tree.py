@@ -2,17 +2,21 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from enum import IntEnum
 from typing import NamedTuple
 
-# Deeper elements still divide text into blocks, but only furniture gets a place of its own in the tree.
+# Trees are walked recursively, so one that is deeper than this is shortened by taking out frames: boxes that lie
+# beyond this depth and still have more than `_FRAME_HEIGHT` levels inside. What a frame holds takes its place.
 MAX_DEPTH = 64
+_FRAME_HEIGHT = 32
 
 # Tags by what they do to the flow of text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article div form main section".split())
+_LANDMARKS = frozenset(("main", "article", "h1"))
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp small "
     "source span strike strong sub sup time tt u var wbr".split()
@@ -91,8 +95,6 @@ class Element:
     name: str = ""
     role: Role = Role.UNKNOWN
     children: list["Element | Block"] = field(default_factory=list)
-    # By tag, how many elements are open inside this one that lie too deep for the tree.
-    flattened: dict[str, int] = field(default_factory=dict)
 
 
 def _attributes(markup: str) -> dict[str, str]:
@@ -125,6 +127,8 @@ class _Builder:
 
     def __init__(self) -> None:
         self.open = [Element("body")]
+        self.depth = 1
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._blocks = self._link_chars = 0
         self._in_link = False
@@ -153,13 +157,12 @@ class _Builder:
             return
         closed = () if tag in _WITHIN_PARAGRAPH else ("p", *_CLOSES.get(tag, ()))
         while self.open[-1].tag in closed:
-            self.open.pop()
-        parent, element = self.open[-1], _element(tag, markup)
-        if len(self.open) < MAX_DEPTH + (element.role == Role.FURNITURE):
-            parent.children.append(element)
-            self.open.append(element)
-        else:
-            parent.flattened[tag] = parent.flattened.get(tag, 0) + 1
+            self._close()
+        element = _element(tag, markup)
+        self.open[-1].children.append(element)
+        self.open.append(element)
+        self._open_tags[tag] += 1
+        self.depth = max(self.depth, len(self.open))
 
     def end(self, tag: str) -> None:
         if tag in _INLINE and self.open[-1].tag != tag:
@@ -167,13 +170,54 @@ class _Builder:
             return
         self.end_block()
         self._in_link = False
-        if self.open[-1].flattened.get(tag):
-            self.open[-1].flattened[tag] -= 1
-            return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
+        if self._open_tags[tag]:
+            while self.open[-1].tag != tag:
+                self._close()
+            self._close()
+
+    def _close(self) -> None:
+        self._open_tags[self.open.pop().tag] -= 1
+
+
+def _only_wraps(box: Element) -> bool:
+    """Whether a box holds just one other, and is either bare or the same as that."""
+    if len(box.children) != 1 or isinstance(inner := box.children[0], Block):
+        return False
+    label = box.tag, box.name, box.role
+    return label == (inner.tag, inner.name, inner.role) or label == ("div", "", Role.UNKNOWN) and inner.tag == "div"
+
+
+def _collapse_chains(body: Element) -> dict[int, int]:
+    """Replace each box that only wraps another by that one. Returns the levels in each element, by its `id`."""
+    elements, heights = [body], {}
+    for element in elements:
+        elements.extend(child for child in element.children if isinstance(child, Element))
+    for element in reversed(elements):
+        element.children = [
+            child.children[0] if isinstance(child, Element) and _only_wraps(child) else child
+            for child in element.children
+        ]
+        inner = (heights[id(child)] for child in element.children if isinstance(child, Element))
+        heights[id(element)] = 1 + max(inner, default=0)
+    return heights
+
+
+def _shorten(body: Element) -> None:
+    """Collapse chains, then take out frames. Furniture and landmarks stay, unless within a frame of their kind."""
+    heights = _collapse_chains(body)
+    pending: list[tuple[Element, int, frozenset[str | Role]]] = [(body, 1, _LANDMARKS | {Role.FURNITURE})]
+    while pending:
+        parent, depth, staying = pending.pop()
+        waiting, parent.children = parent.children[::-1], []
+        while waiting:
+            child = waiting.pop()
+            if isinstance(child, Element) and heights[id(child)] > _FRAME_HEIGHT:
+                kind = child.role if child.role == Role.FURNITURE else child.tag
+                if depth >= MAX_DEPTH and kind not in staying:
+                    waiting.extend(reversed(child.children))
+                    continue
+                pending.append((child, depth + 1, staying if depth < MAX_DEPTH else staying - {kind}))
+            parent.children.append(child)
 
 
 def _outside_furniture(element: Element) -> Iterator[Element]:
@@ -238,5 +282,7 @@ def parse_page(page: str) -> Element:
             builder.start(tag, token["attributes"])
     builder.text(page[position:])
     builder.end_block()
+    if builder.depth > MAX_DEPTH:
+        _shorten(builder.open[0])
     _release_article(builder.open[0])
     return builder.open[0]

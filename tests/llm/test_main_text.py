@@ -158,6 +158,25 @@ def test_a_host_with_few_pages_gives_exactly_its_articles(name, size):
         assert extract(*htmls) == list(articles)
 
 
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_a_layout_is_read_as_usual_after_many_unclosed_boxes(name):
+    made = [made_up_page("<div>" * (70 + 20 * number) + LAYOUTS[name], number) for number in range(12)]
+    assert extract(*(page for page, _ in made)) == [article for _, article in made]
+
+
+@pytest.mark.parametrize("unclosed", ["<div class=box{}x>", "<div><a href=/>Link {}</a>"])
+@pytest.mark.parametrize("name", ["unmarked comments", "teasers as articles", "title before the article"])
+def test_a_deep_article_is_told_from_what_lies_beside_it(name, unclosed):
+    page, article = made_up_page(LAYOUTS[name], 1)
+    assert extract("".join(map(unclosed.format, range(2_000))) + page) == [article]
+
+
+def test_an_article_and_its_furniture_stay_apart_halfway_down_a_deep_page():
+    boxes = "".join(f"<div class=box{number}x>" for number in range(200))
+    page = f"{boxes}<article><h1>Title</h1><aside>{boxes}Advert</aside>{boxes}<p>Text.</article><p>A teaser."
+    assert extract(page) == ["Title Text."]
+
+
 def test_the_copies_of_an_article_do_not_make_its_own_parts_a_template():
     copied = "<nav>{}</nav><article><h1>Hot</h1><blockquote>Quoted.</blockquote><p>Some more text.<div>Boxed.</div>"
     others = [made_up_page("<article><h1>{title}</h1>{body}</article>", number)[0] for number in range(40)]
