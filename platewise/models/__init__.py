@@ -1 +1 @@
-"""The called-strike model: fitting it with MLlib, and evaluating its trees on the batches that tasks hold."""
+"""The called-strike model: fitting it across the cluster, and evaluating its trees on the batches that tasks hold."""
