@@ -53,7 +53,7 @@ def test_only_strictly_newer_rows_are_changes(spark):
     assert values(newer_than(incoming, stored), "pitch_of_pa", "change_type") == [(None, "update"), (3, "insert")]
 
 
-@pytest.mark.parametrize(("wanted_count", "expected"), [(2, [None, 1]), (MAX_BROADCAST_ROWS + 1, [None, 1, 2])])
+@pytest.mark.parametrize(("wanted_count", "expected"), [(2, [None, 1]), (MAX_BROADCAST_ROWS + 1, [None, 1])])
 def test_narrowing_never_loses_a_wanted_row(spark, wanted_count, expected):
     rows, wanted = (table(spark, map(pitch, numbers)) for numbers in ([None, 1, 2], [None, 1]))
     assert values(narrowed_to(rows, wanted, wanted_count), "pitch_of_pa") == [(number,) for number in expected]
