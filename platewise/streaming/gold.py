@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from platewise.models.ensemble import TreeEnsemble
 from platewise.operators.gold_reports import daily_accuracy
-from platewise.operators.merging import INSERT, UPDATE, differences, join_null_safe, newer_than, newest
+from platewise.operators.merging import (
+    INSERT,
+    UPDATE,
+    differences,
+    join_null_safe,
+    newer_than,
+    newest,
+    parted_by_repeats,
+)
 from platewise.operators.scoring import gold_projection, predict_proba, predict_with_chosen
 from platewise.schema import PITCH_KEY, SILVER
-from platewise.session import cached, materialize, utc_now
+from platewise.session import MAX_BROADCAST_ROWS, cached, materialize, utc_now
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import PROD, AliasChange, ModelVersion
@@ -139,8 +147,14 @@ def follow_silver(lake: Lakehouse, silver: DataFrame, scored: DataFrame, scorer:
     refresh_daily_accuracy(lake)
 
 
-def _score_whole(lake: Lakehouse, silver: DataFrame, scorer: Scorer) -> None:
-    lake.gold.overwrite(scorer(newest(silver)), lake.gold.partitions_of(silver))
+def _score_whole(lake: Lakehouse, scorer: Scorer, silver: DataFrame | None = None) -> None:
+    pitches = lake.pitches(silver)
+    sizes = lake.gold.partitions_of(pitches)
+    if silver is None and sum(sizes.values()) > MAX_BROADCAST_ROWS:
+        repeated, single = parted_by_repeats(pitches)
+        lake.gold.overwrite(scorer(newest(repeated)), lake.gold.partitions_of(repeated), by_date=scorer(single))
+    else:
+        lake.gold.overwrite(scorer(newest(pitches)), sizes)
     refresh_daily_accuracy(lake)
 
 
@@ -153,7 +167,7 @@ def _own_changes(lake: Lakehouse, scorer: Scorer) -> DataFrame:
         if lake.gold.partitions():
             follow_silver(lake, silver, scored_editions(lake.gold.read_with_bookkeeping()), scorer)
         else:
-            _score_whole(lake, silver, scorer)
+            _score_whole(lake, scorer)
         baseline.start_progress(lake)
     return lake.silver_changes.stream(lake.max_files_per_batch, skipped=baseline.merged_loads)
 
@@ -257,7 +271,7 @@ def rescore_all(lake: Lakehouse, silver: DataFrame | None = None) -> GoldReport:
     """
     scorer = VersionScorer.of_prod(lake)
     lake.reset_progress(lake.gold_table)
-    _score_whole(lake, lake.pitches(silver), scorer)
+    _score_whole(lake, scorer, silver)
     if silver is None:
         _Baseline.of_silver(lake).start_progress(lake)
     return scorer.report(lake.gold)

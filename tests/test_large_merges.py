@@ -9,10 +9,12 @@ from platewise.operators.merging import DELETE, INSERT, UPDATE
 from platewise.schema import SILVER_CHANGES
 from platewise.sources import tables
 from platewise.sources.tables import MergeTable
-from tests.builders import pitch, table, values
+from platewise.streaming import gold
+from tests.builders import pitch, publish, table, values
 
 SINGLE = [pitch(number, game_date=date(2025, 3, 1 + number % 2), pitch_call="once") for number in range(1, 41)]
 REPEATED = [pitch(None, loaded, game_date=None, pitch_call=call) for loaded, call in enumerate(["old", "old", "new"])]
+NEWEST = [(None, "new"), *((number, "once") for number in range(1, 41))]
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +45,12 @@ def test_a_large_merge_shuffles_only_the_rows_that_it_changes(spark, lake, shuff
     merged = lake.silver.read_with_bookkeeping().groupBy("merge_action", "pitch_call").count()
     assert values(merged) == [(None, "once", 39), ("inserted", None, 1), ("updated", None, 3)]
     assert shuffled == [43, 4]
+
+
+def test_stored_silver_is_scored_without_shuffling_its_single_editions(spark, lake, shuffled, monkeypatch):
+    monkeypatch.setattr(gold, "MAX_BROADCAST_ROWS", 0)
+    publish(lake, 1.0)
+    lake.silver.overwrite(table(spark, SINGLE + REPEATED))
+    gold.score_to_gold(lake)
+    assert values(spark.table(lake.gold.name), "pitch_of_pa", "pitch_call") == NEWEST
+    assert shuffled == [43, 1]
