@@ -20,6 +20,7 @@ from platewise.operators.merging import (
     join_null_safe,
     newer_than,
     newest,
+    newest_of_stored,
     parted_by_repeats,
 )
 from platewise.operators.scoring import gold_projection, predict_proba, predict_with_chosen
@@ -154,7 +155,7 @@ def _score_whole(lake: Lakehouse, scorer: Scorer, silver: DataFrame | None = Non
         repeated, single = parted_by_repeats(pitches)
         lake.gold.overwrite(scorer(newest(repeated)), lake.gold.partitions_of(repeated), by_date=scorer(single))
     else:
-        lake.gold.overwrite(scorer(newest(pitches)), sizes)
+        lake.gold.overwrite(scorer(newest_of_stored(pitches, sum(sizes.values()))), sizes)
     refresh_daily_accuracy(lake)
 
 

@@ -54,3 +54,12 @@ def test_stored_silver_is_scored_without_shuffling_its_single_editions(spark, la
     gold.score_to_gold(lake)
     assert values(spark.table(lake.gold.name), "pitch_of_pa", "pitch_call") == NEWEST
     assert shuffled == [43, 1]
+
+
+def test_rescoring_sorts_only_the_pitches_that_repeat(spark, lake, monkeypatch):
+    ranked, newest = [], merging.newest
+    monkeypatch.setattr(merging, "newest", lambda rows: ranked.append(rows.count()) or newest(rows))
+    publish(lake, 1.0)
+    gold.rescore_all(lake, table(spark, SINGLE + REPEATED))
+    assert values(lake.gold.read(), "pitch_of_pa", "pitch_call") == NEWEST
+    assert ranked == [3]
