@@ -25,7 +25,7 @@ from platewise.operators.merging import (
 )
 from platewise.operators.scoring import gold_projection, predict_proba, predict_with_chosen
 from platewise.schema import PITCH_KEY, SILVER
-from platewise.session import MAX_BROADCAST_ROWS, cached, materialize, utc_now
+from platewise.session import MAX_BROADCAST_ROWS, WHOLE_PITCH_SPLITS, cached, materialize, session_settings, utc_now
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import PROD, AliasChange, ModelVersion
@@ -134,7 +134,7 @@ def score_batch(lake: Lakehouse, pitches: DataFrame, scorer: Scorer, select: Sel
     if not (sizes := gold.partitions_of(pitches)):
         return
     if (held := gold.candidates_for(pitches, sizes)) is None:
-        gold.insert(scorer(newest(pitches)), sizes)
+        gold.insert(scorer(newest_of_stored(pitches, sum(sizes.values()))), sizes)
     else:
         with cached(scorer(select(pitches, scored_editions(held)))) as changes:
             gold.apply(changes)
@@ -189,7 +189,8 @@ def score_to_gold(lake: Lakehouse, changes: DataFrame | None = None, before_comm
         with cached(lake.without_withdrawn(batch)) as pitches:
             score_batch(lake, pitches, scorer, select)
 
-    run_available(stream, store, lake.progress(lake.gold_table), before_commit)
+    with session_settings(stream.sparkSession, WHOLE_PITCH_SPLITS):
+        run_available(stream, store, lake.progress(lake.gold_table), before_commit)
     return scorer.report(lake.gold)
 
 

@@ -10,7 +10,7 @@ from platewise.schema import SILVER_CHANGES
 from platewise.sources import tables
 from platewise.sources.tables import MergeTable
 from platewise.streaming import gold
-from tests.builders import pitch, publish, table, values
+from tests.builders import Feed, pitch, publish, table, values
 
 SINGLE = [pitch(number, game_date=date(2025, 3, 1 + number % 2), pitch_call="once") for number in range(1, 41)]
 REPEATED = [pitch(None, loaded, game_date=None, pitch_call=call) for loaded, call in enumerate(["old", "old", "new"])]
@@ -63,3 +63,17 @@ def test_rescoring_sorts_only_the_pitches_that_repeat(spark, lake, monkeypatch):
     gold.rescore_all(lake, table(spark, SINGLE + REPEATED))
     assert values(lake.gold.read(), "pitch_of_pa", "pitch_call") == NEWEST
     assert ranked == [3]
+
+
+def test_a_stream_is_scored_in_small_splits(spark, lake, tmp_path, monkeypatch):
+    splits = []
+
+    def noting(rows, row_count):
+        splits.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        return merging.newest_of_stored(rows, row_count)
+
+    monkeypatch.setattr(gold, "newest_of_stored", noting)
+    publish(lake, 1.0)
+    gold.score_to_gold(lake, Feed(spark, tmp_path).send(*SINGLE, *REPEATED))
+    assert values(lake.gold.read(), "pitch_of_pa", "pitch_call") == NEWEST
+    assert splits == ["16m"]
