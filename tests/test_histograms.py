@@ -1,8 +1,10 @@
 """Boosting over binned rows, on made-up pitches whose call is a noisy function of their readings."""
 
+import gc
 import math
 import random
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -71,3 +73,26 @@ def test_a_subsampled_fit_depends_on_neither_layout_nor_cores(spark, many_pitche
     assert first.nodes() == fit(many_pitches.repartition(5, "pfx_x"), params).nodes()
     assert first.cover[first.roots] == pytest.approx(0.7 * 3 * MAX_MLLIB_ROWS, rel=0.02)
     assert len(set(first.cover[first.roots])) == 2
+
+
+def test_a_pass_leaves_the_workers_modules_out_of_garbage_collection(spark):
+    root = np.array([histograms._leaf(0, 0, 0)], histograms._NODE)
+    one_pass = partial(histograms._task_totals, [root], np.array([0]), 1.0, [0], [])
+
+    def objects_to_go_through(_):
+        gc.unfreeze()
+        before = len(gc.get_objects())
+        list(one_pass())
+        return before, len(gc.get_objects())
+
+    ((before, after),) = spark.sparkContext.parallelize([0], 1).map(objects_to_go_through).collect()
+    assert after < before / 10
+
+
+def test_every_row_of_a_deep_fit_is_counted_in_the_leaf_that_scores_it(many_pitches):
+    gappy = many_pitches.withColumn("spin_rate", F.when(F.col("id") % 3 > 0, F.col("spin_rate")))
+    rows = gappy.withColumn("is_strike", F.pmod("draw", F.lit(2)).cast("int"))
+    model = fit(rows, BoostParams(n_estimators=2, max_depth=9))
+    features = feature_matrix(rows.select(*FEATURES).toArrow().columns)
+    reached = np.concatenate([model._leaves_by_split(root, features) for root in model.roots])
+    assert np.array_equal(np.bincount(reached), model.cover * model.is_leaf)
