@@ -96,3 +96,9 @@ def test_every_row_of_a_deep_fit_is_counted_in_the_leaf_that_scores_it(many_pitc
     features = feature_matrix(rows.select(*FEATURES).toArrow().columns)
     reached = np.concatenate([model._leaves_by_split(root, features) for root in model.roots])
     assert np.array_equal(np.bincount(reached), model.cover * model.is_leaf)
+
+
+def test_a_modest_set_is_not_dealt_over_more_tasks_than_it_keeps_busy(many_pitches):
+    with training_matrix(many_pitches, count_labels(many_pitches)) as matrix:
+        assert matrix.rows.blocks.getNumPartitions() <= 2
+        assert matrix.rows.blocks.map(lambda block: len(block[2])).sum() == 3 * MAX_MLLIB_ROWS
