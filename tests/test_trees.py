@@ -3,8 +3,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from platewise.models.ensemble import feature_matrix
+from platewise.models.shapley import shapley_values
+from platewise.operators import attribution
 from platewise.operators.attribution import tree_attributions
 from platewise.operators.scoring import predict_proba, predict_with_chosen
 from platewise.queries.stored_models import importance_ranking
@@ -58,3 +63,18 @@ def test_the_ranking_is_published_as_one_csv_file(spark, awkward, tmp_path):
     lines = [f"{row.feature},{row.mean_abs_shap:.6f}" for row in ranking.orderBy("importance_rank").collect()]
     assert (tmp_path / "importance.csv").read_text().splitlines() == ["feature,mean_abs_shap", *lines]
     assert len(lines) == len(FEATURES)
+
+
+@pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
+def test_a_large_batch_gets_the_same_shapley_values_from_shared_lookups(spark, model):
+    features = feature_matrix(table(spark, PITCHES).select(*FEATURES).toArrow().columns)
+    shares = [by_hand.shapley_values(model, row, PLAYERS) for row in PITCHES]
+    expected = np.tile([[own.get(name, 0) for own in shares] for name in FEATURES], 100)
+    assert np.abs(shapley_values(model, np.tile(features, 100)) - expected).max() < 1e-12
+
+
+def test_a_task_joins_its_batches_before_it_explains_them(spark, monkeypatch):
+    monkeypatch.setattr(attribution, "shapley_values", lambda _, features: features + features.shape[1])
+    pitches = spark.range(0, 75_000, 1, 1).withColumns(dict.fromkeys(FEATURES, F.col("id").cast("double")))
+    batch_sizes = tree_attributions(pitches, MODELS["one leaf"]).select(F.col("shap_value") - F.col("feature_value"))
+    assert values(batch_sizes.distinct()) == [(15_000,), (60_000,)]
