@@ -78,3 +78,11 @@ def test_a_task_joins_its_batches_before_it_explains_them(spark, monkeypatch):
     pitches = spark.range(0, 75_000, 1, 1).withColumns(dict.fromkeys(FEATURES, F.col("id").cast("double")))
     batch_sizes = tree_attributions(pitches, MODELS["one leaf"]).select(F.col("shap_value") - F.col("feature_value"))
     assert values(batch_sizes.distinct()) == [(15_000,), (60_000,)]
+
+
+def test_a_tree_of_five_levels_is_scored_by_level_and_not_by_split(spark, monkeypatch):
+    model = model_of(random_tree(random.Random(2), PLAYERS, 5, pruning=0))
+    expected = [by_hand.expected_margin(model, row, PLAYERS) for row in PITCHES]
+    monkeypatch.delattr(type(model), "_leaves_by_split")
+    features = feature_matrix(table(spark, PITCHES).select(*FEATURES).toArrow().columns)
+    assert model.margins(features).tolist() == expected
