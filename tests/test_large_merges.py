@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from platewise.operators import merging
 from platewise.operators.merging import DELETE, INSERT, UPDATE
@@ -77,3 +78,15 @@ def test_a_stream_is_scored_in_small_splits(spark, lake, tmp_path, monkeypatch):
     gold.score_to_gold(lake, Feed(spark, tmp_path).send(*SINGLE, *REPEATED))
     assert values(lake.gold.read(), "pitch_of_pa", "pitch_call") == NEWEST
     assert splits == ["16m"]
+
+
+def test_a_large_write_gives_each_task_a_bounded_number_of_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_PER_WRITER", 200, raising=False)
+    dates = [date(2025, 3, 1)] * 7 + [date(2025, 3, 2), date(2025, 3, 3), None]
+    pitches = table(spark, [pitch(number, game_date=dates[number % 10]) for number in range(2000)])
+    lake.silver.overwrite(pitches)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    per_task = [rows for _, rows in values(lake.silver.read().groupBy(task).count())]
+    assert len(per_task) == 10 and max(per_task) < 260
+    shown = ("pitch_of_pa", "game_date")
+    assert values(spark.table(lake.silver.name), *shown, "game_day") == values(pitches, *shown, "game_date")
