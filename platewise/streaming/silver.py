@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from platewise.errors import DataQualityError
 from platewise.operators.layer_checks import table_preview
-from platewise.operators.merging import INSERT, as_inserts, newer_than, newest
+from platewise.operators.merging import INSERT, as_inserts, newer_than, newest, newest_of_stored
 from platewise.operators.projection import decoded_records
 from platewise.schema import LINEAGE, PITCH, PITCH_KEY, QUARANTINE
 from platewise.session import cached, spread, utc_now
@@ -75,9 +75,19 @@ def log_and_apply(lake: Lakehouse, changes: DataFrame, load_id: str) -> None:
 
 
 def merge_newer(lake: Lakehouse, pitches: DataFrame, load_id: str) -> None:
-    """Merge the newest of the cached or stored `pitches` of each key, if it is newer than silver's."""
-    held = lake.silver.candidates_for(pitches)
-    log_and_apply(lake, as_inserts(newest(pitches)) if held is None else newer_than(pitches, held), load_id)
+    """Merge the newest of the cached or stored `pitches` of each key, if it is newer than silver's.
+
+    If the changes of this load are stored already, those are merged and `pitches` is not read.
+    """
+    if lake.silver_changes.holds(load_id):
+        changes = lake.silver_changes.read([load_id])
+    else:
+        sizes = lake.silver.partitions_of(pitches)
+        if (held := lake.silver.candidates_for(pitches, sizes)) is None:
+            changes = as_inserts(newest_of_stored(pitches, sum(sizes.values())))
+        else:
+            changes = newer_than(pitches, held)
+    log_and_apply(lake, changes, load_id)
 
 
 def _run_counts(lake: Lakehouse, tallies: str) -> dict[str, int]:

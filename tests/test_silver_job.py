@@ -104,3 +104,11 @@ def test_a_backfill_replaces_rows_of_any_age_and_can_be_repeated(spark, lake):
         stored = values(lake.silver.read(), "pitch_of_pa", "outs", "silver_processed_time = file_batch_time")
         assert stored == [(1, 2, False), (1, 2, False), (2, 0, True), (3, None, False)]
         assert lake.quarantine.read().count() == 1
+
+
+def test_a_replay_does_not_compare_its_batch_with_silver_again(spark, lake, feed, monkeypatch):
+    comparisons, candidates_for = [], MergeTable.candidates_for
+    monkeypatch.setattr(MergeTable, "candidates_for", lambda *given: comparisons.append(1) or candidates_for(*given))
+    report = stop_once(partial(transform_to_silver, lake, feed.send(record(1), record(2), record(2, loaded=2))))
+    assert (report.records_read, report.keys_inserted, report.superseded, report.silver_rows) == (3, 2, 1, 2)
+    assert len(comparisons) == 1
