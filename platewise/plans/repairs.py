@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.cells import parse_game_date
 from platewise.operators.merging import DELETE, UPDATE, join_null_safe, narrowed_to, newest
-from platewise.operators.projection import accepted_records, date_texts, typed_projection
-from platewise.schema import LINEAGE, PITCH, PITCH_KEY
+from platewise.operators.projection import accepted_records, typed_projection
+from platewise.schema import LINEAGE, PITCH, PITCH_KEY, fields_for
 from platewise.session import broadcast_if_small, lookup_table, materialize
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.tables import unique_name
@@ -71,14 +70,11 @@ def release_quarantine(lake: Lakehouse, corrections: DataFrame) -> ReleaseReport
 def _remaining_editions(lake: Lakehouse, pitches: DataFrame, pitch_count: int) -> DataFrame:
     """For at least the given pitches, the newest record of a file that remains.
 
-    Only the date of each bronze record is decoded at first, and the rest just where it is the date of one of them.
+    Only the key of each bronze record is decoded at first, and the rest just where it may be the key of one of them.
     """
-    one_row_per_date = F.broadcast(pitches.select("game_date").distinct())
-    raw = date_texts(lake.bronze.read(), ["data", *LINEAGE])
-    dated = raw.withColumn("game_date", parse_game_date(F.col("date_text")))
-    delivered = accepted_records(join_null_safe(dated, one_row_per_date, ["game_date"], "left_semi"))
-    records = lake.without_withdrawn(delivered.unionByName(lake.released.read()))
-    return newest(narrowed_to(records, pitches, pitch_count))
+    keyed = typed_projection(lake.bronze.read(), fields_for(PITCH_KEY), carry=["data"])
+    delivered, released = (narrowed_to(rows, pitches, pitch_count) for rows in (keyed, lake.released.read()))
+    return newest(lake.without_withdrawn(accepted_records(delivered).unionByName(released)))
 
 
 def _withdraw_from_silver(lake: Lakehouse, withdrawn: DataFrame) -> WithdrawalReport:

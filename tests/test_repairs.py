@@ -88,3 +88,13 @@ def test_no_replay_brings_withdrawn_records_back(spark, lake):
     lake.reset_progress(lake.silver_table)
     assert transform_to_silver(lake).silver_rows == score_to_gold(lake).gold_rows == 1
     assert lake.bronze.read().count() == 2
+
+
+def test_a_withdrawal_decodes_in_full_only_the_records_of_the_pitches_that_it_changes(spark, lake, monkeypatch):
+    decoded, accepted_records = [], repairs.accepted_records
+    monkeypatch.setattr(repairs, "accepted_records", lambda raw: decoded.append(raw.count()) or accepted_records(raw))
+    publish(lake, 1.0)
+    load(lake, "all", *(record(number, Outs="0") for number in range(9)), record(2, loaded=2, file="bad.csv", Outs="9"))
+    assert withdraw_deliveries(lake, faulty_file(spark)) == WithdrawalReport(restored=1, deleted=0)
+    assert values(lake.silver.read(), "pitch_of_pa", "outs") == [(number, 0) for number in range(9)]
+    assert decoded == [2]
