@@ -81,7 +81,7 @@ def test_a_stream_is_scored_in_small_splits(spark, lake, tmp_path, monkeypatch):
 
 
 def test_a_large_write_gives_each_task_a_bounded_number_of_rows(spark, lake, monkeypatch):
-    monkeypatch.setattr(tables, "_ROWS_PER_WRITER", 200, raising=False)
+    monkeypatch.setattr(tables, "_ROWS_PER_WRITER", 200)
     dates = [date(2025, 3, 1)] * 7 + [date(2025, 3, 2), date(2025, 3, 3), None]
     pitches = table(spark, [pitch(number, game_date=dates[number % 10]) for number in range(2000)])
     lake.silver.overwrite(pitches)
@@ -90,3 +90,11 @@ def test_a_large_write_gives_each_task_a_bounded_number_of_rows(spark, lake, mon
     assert len(per_task) == 10 and max(per_task) < 260
     shown = ("pitch_of_pa", "game_date")
     assert values(spark.table(lake.silver.name), *shown, "game_day") == values(pitches, *shown, "game_date")
+
+
+def test_rescoring_takes_more_tasks_and_not_larger_ones_for_more_pitches(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_PER_WRITER", 100)
+    publish(lake, 1.0)
+    gold.rescore_all(lake, table(spark, map(pitch, range(600))))
+    per_file = [rows for _, rows in values(lake.gold.read().groupBy(F.col("_metadata.file_name")).count())]
+    assert (len(per_file), sum(per_file)) == (6, 600) and max(per_file) < 140
