@@ -3,7 +3,7 @@
 import gc
 import math
 import random
-from dataclasses import replace
+from dataclasses import astuple, replace
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,9 @@ from platewise.models.boosting import MAX_MLLIB_ROWS, BoostParams, train_classif
 from platewise.models.ensemble import feature_matrix
 from platewise.operators.features import training_set
 from platewise.operators.splits import count_labels, with_draws
-from platewise.schema import FEATURES
+from platewise.plans.training import retraining_backtest
+from platewise.plans.tuning import measure
+from platewise.schema import FEATURES, PITCH_KEY
 from platewise.session import materialize
 from tests.builders import pitch, table
 
@@ -41,6 +43,26 @@ def many_pitches(spark):
     return rows.withColumn("is_strike", (F.col("plate_loc_height") < -0.3).cast("int"))
 
 
+@pytest.fixture(scope="module")
+def season(many_pitches):
+    """Silver with 25,000 pitches in each of two quarters and 10,000 in a third."""
+    is_strike = (F.col("is_strike") == 1) != (F.col("id") % 10 == 0)
+    columns = {
+        **dict.fromkeys(PITCH_KEY, F.col("id")),
+        "game_date": F.make_date(F.lit(2025), (1 + 3 * F.floor(F.col("id") / 25_000)).cast("int"), F.lit(1)),
+        "pitch_call": F.when(is_strike, "StrikeCalled").otherwise("BallCalled"),
+    }
+    return many_pitches.withColumns(columns)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of fits that each pass over the blocks served."""
+    served, one_pass = [], histograms._one_pass
+    monkeypatch.setattr(histograms, "_one_pass", lambda rows, fits: served.append(len(fits)) or one_pass(rows, fits))
+    return served
+
+
 def fit(rows, params, max_mllib_rows=MAX_MLLIB_ROWS):
     with training_matrix(rows, count_labels(rows), max_mllib_rows) as matrix:
         return train_classifier(matrix, params)
@@ -102,3 +124,14 @@ def test_a_modest_set_is_not_dealt_over_more_tasks_than_it_keeps_busy(many_pitch
     with training_matrix(many_pitches, count_labels(many_pitches)) as matrix:
         assert matrix.rows.blocks.getNumPartitions() <= 2
         assert matrix.rows.blocks.map(lambda block: len(block[2])).sum() == 3 * MAX_MLLIB_ROWS
+
+
+def test_the_quarters_of_a_backtest_share_their_passes_and_keep_their_own_models(season, passes):
+    params = BoostParams(n_estimators=4, max_depth=2)
+    replayed = retraining_backtest(season, params).collect()
+    assert [row.train_rows for row in replayed] == [25_000, 50_000]
+    assert passes == [2] * 8
+    examples = materialize(with_draws(training_set(season)))
+    for start, *row in replayed:
+        alone = fit(examples.where(F.col("game_date") < start), params)
+        assert row[3:] == pytest.approx(astuple(measure(alone, examples.where(F.col("game_date") == start))), abs=1e-12)
