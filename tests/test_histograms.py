@@ -135,3 +135,17 @@ def test_the_quarters_of_a_backtest_share_their_passes_and_keep_their_own_models
     for start, *row in replayed:
         alone = fit(examples.where(F.col("game_date") < start), params)
         assert row[3:] == pytest.approx(astuple(measure(alone, examples.where(F.col("game_date") == start))), abs=1e-12)
+
+
+def test_the_few_rows_that_a_level_takes_from_each_block_are_summed_together(monkeypatch):
+    bins = np.tile(np.arange(50_000) % 50, (len(FEATURES), 1)).astype(np.uint8)
+    utterly_wrong = (bins, np.ones(50_000, bool), np.full(50_000, -50.0))
+    leaf = histograms._leaf(0, 0, 0)
+    tree = np.array([(1, 0, 9, False, 0.0, 1), leaf, leaf], histograms._NODE)
+    summed, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda cells, *rest: summed.append(len(cells)) or bincount(cells, *rest))
+    monkeypatch.setattr(histograms, "_settle_worker", lambda: None)
+    counts, sums = histograms._task_totals([tree], np.array([1]), 1.0, [0], [(n, *utterly_wrong) for n in range(8)])
+    assert summed == [60_000] * len(FEATURES) + [20_000] * len(FEATURES)
+    assert counts[counts > 0].tolist() == [8_000] * 10 * len(FEATURES)
+    assert np.array_equal(sums * histograms._ERROR_UNIT, counts)
