@@ -14,9 +14,9 @@ from platewise.models import binning, boosting, histograms
 from platewise.models.boosting import MAX_MLLIB_ROWS, BoostParams, train_classifier, training_matrix
 from platewise.models.ensemble import feature_matrix
 from platewise.operators.features import training_set
-from platewise.operators.splits import count_labels, with_draws
+from platewise.operators.splits import count_labels, stratified_split, with_draws
 from platewise.plans.training import retraining_backtest
-from platewise.plans.tuning import measure
+from platewise.plans.tuning import Search, measure, tune_classifier
 from platewise.schema import FEATURES, PITCH_KEY
 from platewise.session import materialize
 from tests.builders import pitch, table
@@ -149,3 +149,15 @@ def test_the_few_rows_that_a_level_takes_from_each_block_are_summed_together(mon
     assert summed == [60_000] * len(FEATURES) + [20_000] * len(FEATURES)
     assert counts[counts > 0].tolist() == [8_000] * 10 * len(FEATURES)
     assert np.array_equal(sums * histograms._ERROR_UNIT, counts)
+
+
+def test_the_trials_of_a_search_share_their_passes_and_get_the_trees_of_separate_fits(lake, season, passes):
+    search, trials = Search(trials=3, parallelism=2, n_estimators=(3, 5), max_depth=(1, 3)), []
+    run, split = lake.training_run(), stratified_split(training_set(season))
+    with training_matrix(split.part("train"), split.sizes["train"]) as matrix:
+        tune_classifier(run, split, matrix, search, inspect=trials.append)
+        assert max(passes) == search.parallelism
+        assert sum(passes) == sum(params.n_estimators * params.max_depth for params in search.candidates())
+        for trial in trials:
+            assert trial.model.nodes() == train_classifier(matrix, search.candidates()[trial.trial_no]).nodes()
+    assert len(trials) == run.read("trials").count() == search.trials
