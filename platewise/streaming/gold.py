@@ -29,7 +29,7 @@ from platewise.session import MAX_BROADCAST_ROWS, WHOLE_PITCH_SPLITS, cached, ma
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import PROD, AliasChange, ModelVersion
-from platewise.sources.tables import MergeTable
+from platewise.sources.tables import MergeTable, tasks_sized_for
 from platewise.streaming.runner import Hook, run_available
 from platewise.streaming.silver import MERGED
 
@@ -134,7 +134,8 @@ def score_batch(lake: Lakehouse, pitches: DataFrame, scorer: Scorer, select: Sel
     if not (sizes := gold.partitions_of(pitches)):
         return
     if (held := gold.candidates_for(pitches, sizes)) is None:
-        gold.insert(scorer(newest_of_stored(pitches, sum(sizes.values()))), sizes)
+        with tasks_sized_for(pitches.sparkSession, sum(sizes.values())):
+            gold.insert(scorer(newest_of_stored(pitches, sum(sizes.values()))), sizes)
     else:
         with cached(scorer(select(pitches, scored_editions(held)))) as changes:
             gold.apply(changes)
@@ -151,11 +152,13 @@ def follow_silver(lake: Lakehouse, silver: DataFrame, scored: DataFrame, scorer:
 def _score_whole(lake: Lakehouse, scorer: Scorer, silver: DataFrame | None = None) -> None:
     pitches = lake.pitches(silver)
     sizes = lake.gold.partitions_of(pitches)
-    if silver is None and sum(sizes.values()) > MAX_BROADCAST_ROWS:
-        repeated, single = parted_by_repeats(pitches)
-        lake.gold.overwrite(scorer(newest(repeated)), lake.gold.partitions_of(repeated), by_date=scorer(single))
-    else:
-        lake.gold.overwrite(scorer(newest_of_stored(pitches, sum(sizes.values()))), sizes)
+    count = sum(sizes.values())
+    with tasks_sized_for(pitches.sparkSession, count):
+        if silver is None and count > MAX_BROADCAST_ROWS:
+            repeated, single = parted_by_repeats(pitches)
+            lake.gold.overwrite(scorer(newest(repeated)), lake.gold.partitions_of(repeated), by_date=scorer(single))
+        else:
+            lake.gold.overwrite(scorer(newest_of_stored(pitches, count)), sizes)
     refresh_daily_accuracy(lake)
 
 

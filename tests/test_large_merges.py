@@ -98,3 +98,19 @@ def test_rescoring_takes_more_tasks_and_not_larger_ones_for_more_pitches(spark,
     gold.rescore_all(lake, table(spark, map(pitch, range(600))))
     per_file = [rows for _, rows in values(lake.gold.read().groupBy(F.col("_metadata.file_name")).count())]
     assert (len(per_file), sum(per_file)) == (6, 600) and max(per_file) < 140
+
+
+def test_rescoring_ranks_the_editions_of_more_pitches_in_more_tasks(spark, lake, monkeypatch):
+    per_task, newest = [], merging.newest
+
+    def noting(rows):
+        winners = newest(rows)
+        per_task.extend(winners.rdd.glom().map(len).collect())
+        return winners
+
+    monkeypatch.setattr(merging, "newest", noting)
+    monkeypatch.setattr(tables, "_ROWS_PER_WRITER", 100)
+    publish(lake, 1.0)
+    gold.rescore_all(lake, table(spark, [pitch(number, loaded) for number in range(1000) for loaded in range(2)]))
+    assert sum(per_task) == lake.gold.read().count() == 1000 and max(per_task) < 100
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
