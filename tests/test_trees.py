@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.models.ensemble import feature_matrix
+from platewise.models import ensemble
+from platewise.models.ensemble import TreeEnsemble, feature_matrix
 from platewise.models.shapley import shapley_values
 from platewise.operators import attribution
 from platewise.operators.attribution import tree_attributions
@@ -28,6 +29,20 @@ MODELS = {
     "small trees": model_of(*(random_tree(_generator, PLAYERS, 4) for _ in range(6)), (0.1, 3), base_margin=0.3),
     "deep trees": model_of(*(random_tree(_generator, PLAYERS, 8, pruning=0.05) for _ in range(2))),
 }
+MATRIX = np.array([[row.get(name) for row in PITCHES] for name in FEATURES], np.float64)
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The feature, threshold and side for gaps of each comparison that a model makes on a column of readings."""
+    made, goes_left = [], TreeEnsemble.goes_left
+
+    def noted(model, node, features):
+        made.append((model.feature[node], model.threshold[node], model.missing_left[node]))
+        return goes_left(model, node, features)
+
+    monkeypatch.setattr(TreeEnsemble, "goes_left", noted)
+    return made
 
 
 @pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
@@ -86,3 +101,20 @@ def test_a_tree_of_five_levels_is_scored_by_level_and_not_by_split(spark, monkey
     monkeypatch.delattr(type(model), "_leaves_by_split")
     features = feature_matrix(table(spark, PITCHES).select(*FEATURES).toArrow().columns)
     assert model.margins(features).tolist() == expected
+
+
+@pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
+def test_scoring_makes_a_comparison_once_for_all_splits_that_share_it(model, comparisons, monkeypatch):
+    monkeypatch.delattr(TreeEnsemble, "_leaves_by_level")
+    margins = model.margins(MATRIX)
+    assert len(comparisons) == len(set(comparisons))
+    assert margins == pytest.approx([by_hand.expected_margin(model, row, PLAYERS) for row in PITCHES], abs=1e-12)
+    assert model.margins(MATRIX[:, :0]).tolist() == []
+
+
+@pytest.mark.parametrize("limit", ["_MAX_SHARED_TESTS", "_MAX_SET_LEVELS"])
+@pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
+def test_a_model_too_varied_or_too_deep_for_bit_sets_gives_the_same_margins(model, limit, monkeypatch):
+    expected = model.margins(MATRIX)
+    monkeypatch.setattr(ensemble, limit, 3)
+    assert np.array_equal(TreeEnsemble(model.nodes(), model.base_margin).margins(MATRIX), expected)
