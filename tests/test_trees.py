@@ -118,3 +118,12 @@ def test_a_model_too_varied_or_too_deep_for_bit_sets_gives_the_same_margins(mode
     expected = model.margins(MATRIX)
     monkeypatch.setattr(ensemble, limit, 3)
     assert np.array_equal(TreeEnsemble(model.nodes(), model.base_margin).margins(MATRIX), expected)
+
+
+def test_explaining_makes_a_comparison_once_for_all_splits_that_share_it(comparisons, monkeypatch):
+    model, many = MODELS["deep trees"], np.tile(MATRIX, 301)
+    explained = shapley_values(model, many)
+    assert len(comparisons) == len(set(comparisons))
+    assert np.abs(explained - np.tile(shapley_values(model, MATRIX), 301)).max() < 1e-12
+    monkeypatch.setattr(ensemble, "_MAX_SHARED_TESTS", 3)
+    assert np.array_equal(shapley_values(model, many), explained)
