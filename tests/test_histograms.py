@@ -161,3 +161,18 @@ def test_the_trials_of_a_search_share_their_passes_and_get_the_trees_of_separate
         for trial in trials:
             assert trial.model.nodes() == train_classifier(matrix, search.candidates()[trial.trial_no]).nodes()
     assert len(trials) == run.read("trials").count() == search.trials
+
+
+def test_the_rows_of_a_tree_are_drawn_once_for_all_its_levels_and_all_trials(monkeypatch):
+    rows, shares, seeds = 1_001, [0.6, 0.9, 1.0], [(42, 0), (42, 1)]
+    block = (7, np.zeros((len(FEATURES), rows), np.uint8), np.ones(rows, bool), np.zeros(rows))
+    drawn, default_rng = [], np.random.default_rng
+    monkeypatch.setattr(np.random, "default_rng", lambda seed: drawn.append(seed) or default_rng(seed))
+    monkeypatch.setattr(histograms, "_settle_worker", lambda: None)
+    (by_fit,) = histograms._refreshed(dict.fromkeys(range(3), ()), shares, seeds, [dict.fromkeys(range(3), block)])
+    root = np.array([histograms._leaf(0, 0, 0)], histograms._NODE)
+    for seed in seeds:
+        for fit_no, share in enumerate(shares):
+            counts, _ = histograms._task_totals([root], np.array([0]), share, seed, [by_fit[fit_no]])
+            assert counts[0].sum() == np.count_nonzero(default_rng([*seed, 8]).random(rows) < share)
+    assert len(drawn) == len(seeds)
