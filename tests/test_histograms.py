@@ -176,3 +176,17 @@ def test_the_rows_of_a_tree_are_drawn_once_for_all_its_levels_and_all_trials(mon
             counts, _ = histograms._task_totals([root], np.array([0]), share, seed, [by_fit[fit_no]])
             assert counts[0].sum() == np.count_nonzero(default_rng([*seed, 8]).random(rows) < share)
     assert len(drawn) == len(seeds)
+
+
+def test_a_deep_tree_is_walked_without_picking_out_rows_at_every_level(monkeypatch):
+    generator, depth, leaf = np.random.default_rng(2), 10, histograms._leaf(0, 0, 0)
+    bins = generator.integers(-1, binning.MAX_BINS + 1, (len(FEATURES), 5_000), np.int8)
+    nodes, expected = [leaf] * (2 * depth + 1), np.full(5_000, 2 * depth)
+    for level in reversed(range(depth)):
+        missing_left = level % 2 == 0
+        nodes[2 * level] = (2 * level + 1, level, level, missing_left, 0.0, 1)
+        expected[np.where(bins[level] < 0, missing_left, bins[level] <= level)] = 2 * level + 1
+    with monkeypatch.context() as patch:
+        patch.delattr(np, "flatnonzero")
+        reached = histograms._leaves(np.array(nodes, histograms._NODE), bins.view(np.uint8))
+    assert np.array_equal(reached, expected)
