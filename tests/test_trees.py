@@ -127,3 +127,13 @@ def test_explaining_makes_a_comparison_once_for_all_splits_that_share_it(compari
     assert np.abs(explained - np.tile(shapley_values(model, MATRIX), 301)).max() < 1e-12
     monkeypatch.setattr(ensemble, "_MAX_SHARED_TESTS", 3)
     assert np.array_equal(shapley_values(model, many), explained)
+
+
+def test_a_large_model_builds_its_tables_once_for_many_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(attribution, "shapley_values", lambda _, features: features + features.shape[1])
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    pitches = spark.range(0, 240_000, 1, 12).withColumns(dict.fromkeys(FEATURES, F.col("id").cast("double")))
+    model = model_of(*[(0.5, 10)] * 10_001)
+    explained = tree_attributions(attribution.joined_for_explaining(pitches, 240_000), model)
+    per_batch_size = explained.groupBy(F.col("shap_value") - F.col("feature_value")).count()
+    assert values(per_batch_size) == [(120_000, 240_000 * len(FEATURES))]
