@@ -8,6 +8,7 @@ from platewise.operators.calibration import calibration_curve
 from platewise.operators.features import taken_pitches
 from platewise.operators.scoring import with_calls
 from platewise.schema import PITCH_KEY
+from platewise.session import utc_now
 from platewise.sources.snapshot import Snapshot
 from platewise.streaming import gold
 from platewise.streaming.silver import backfill_silver
@@ -26,14 +27,14 @@ def score_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def score_existing_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Import silver and score it, merge the raw records and score again, then idle; each row names its last run."""
     snapshot = Snapshot(spark, folder)
-    lake, scored_at = snapshot.lakehouse(), F.unix_micros("scored_at")
+    lake = snapshot.lakehouse()
     lake.silver.overwrite(snapshot.table("silver_pitches"))
     gold.score_to_gold(lake)
-    (first_run_at,) = lake.gold.read().select(F.max(scored_at)).first()
+    first_run_ended = utc_now()
     backfill_silver(lake, snapshot.table("bronze_records"), "backfill")
     gold.score_to_gold(lake)
     gold.score_to_gold(lake)
-    run_no = F.when(scored_at <= F.lit(first_run_at), 1).otherwise(2)
+    run_no = F.when(F.col("scored_at") <= first_run_ended, 1).otherwise(2)
     return lake.gold.read().select(*PITCH_KEY, "pitch_call", *SCORES, run_no.alias("scored_in_run"))
 
 

@@ -29,7 +29,7 @@ from platewise.session import MAX_BROADCAST_ROWS, WHOLE_PITCH_SPLITS, cached, ma
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.registry import PROD, AliasChange, ModelVersion
-from platewise.sources.tables import MergeTable, tasks_sized_for
+from platewise.sources.tables import tasks_sized_for
 from platewise.streaming.runner import Hook, run_available
 from platewise.streaming.silver import MERGED
 
@@ -66,9 +66,9 @@ class VersionScorer:
     def __call__(self, pitches: DataFrame) -> DataFrame:
         return gold_projection(predict_proba(pitches, self.model), F.lit(self.version.version), utc_now())
 
-    def report(self, gold: MergeTable) -> GoldReport:
+    def report(self, lake: Lakehouse) -> GoldReport:
         """What a run with this scorer left behind."""
-        report = GoldReport(gold.name, self.version.version, gold.read().count())
+        report = GoldReport(lake.gold.name, self.version.version, _gold_rows(lake))
         _log.info("Scoring finished: %s", report)
         return report
 
@@ -112,6 +112,15 @@ def refresh_daily_accuracy(lake: Lakehouse, partitions: Collection[str] | None =
     report.overwrite(days, sizes={})
 
 
+def _gold_rows(lake: Lakehouse) -> int:
+    """The size of gold, which the daily report has counted already. Only gold without a report is read for it."""
+    report = lake.daily_accuracy
+    report.recover()
+    if not report.partitions():
+        return lake.gold.read().count()
+    return sum(day.pitches for day in report.read().select("pitches").collect())
+
+
 def _not_scored_yet(changes: DataFrame, scored: DataFrame) -> DataFrame:
     """The `Selection` for the deployment's own changes, which its processing times identify and order.
 
@@ -156,7 +165,8 @@ def _score_whole(lake: Lakehouse, scorer: Scorer, silver: DataFrame | None = Non
     with tasks_sized_for(pitches.sparkSession, count):
         if silver is None and count > MAX_BROADCAST_ROWS:
             repeated, single = parted_by_repeats(pitches)
-            lake.gold.overwrite(scorer(newest(repeated)), lake.gold.partitions_of(repeated), by_date=scorer(single))
+            winners = materialize(newest(repeated))
+            lake.gold.overwrite(scorer(winners), lake.gold.partitions_of(winners), by_date=scorer(single))
         else:
             lake.gold.overwrite(scorer(newest_of_stored(pitches, count)), sizes)
     refresh_daily_accuracy(lake)
@@ -167,9 +177,9 @@ def _own_changes(lake: Lakehouse, scorer: Scorer) -> DataFrame:
     baseline = _Baseline.of_progress(lake)
     if baseline is None or baseline.rebuilds != lake.silver.rebuilds():
         lake.gold.recover()
-        silver, baseline = lake.pitches(), _Baseline.of_silver(lake)
+        baseline = _Baseline.of_silver(lake)
         if lake.gold.partitions():
-            follow_silver(lake, silver, scored_editions(lake.gold.read_with_bookkeeping()), scorer)
+            follow_silver(lake, lake.pitches(), scored_editions(lake.gold.read_with_bookkeeping()), scorer)
         else:
             _score_whole(lake, scorer)
         baseline.start_progress(lake)
@@ -194,7 +204,7 @@ def score_to_gold(lake: Lakehouse, changes: DataFrame | None = None, before_comm
 
     with session_settings(stream.sparkSession, WHOLE_PITCH_SPLITS):
         run_available(stream, store, lake.progress(lake.gold_table), before_commit)
-    return scorer.report(lake.gold)
+    return scorer.report(lake)
 
 
 def version_in_force(history: Sequence[AliasChange], moment: Column) -> Column:
@@ -265,7 +275,7 @@ def upsert_predictions(lake: Lakehouse, pitches: DataFrame) -> GoldReport:
     scorer = VersionScorer.of_prod(lake)
     lake.gold.merge(scorer(newest(pitches)))
     refresh_daily_accuracy(lake, lake.gold.partitions_of(pitches))
-    return scorer.report(lake.gold)
+    return scorer.report(lake)
 
 
 def rescore_all(lake: Lakehouse, silver: DataFrame | None = None) -> GoldReport:
@@ -279,4 +289,4 @@ def rescore_all(lake: Lakehouse, silver: DataFrame | None = None) -> GoldReport:
     _score_whole(lake, scorer, silver)
     if silver is None:
         _Baseline.of_silver(lake).start_progress(lake)
-    return scorer.report(lake.gold)
+    return scorer.report(lake)

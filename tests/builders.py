@@ -13,6 +13,7 @@ from typing import TypeVar
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from platewise.schema import SILVER, Columns
 from platewise.session import small_table
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.snapshot import SNAPSHOT_TABLES
-from platewise.sources.tables import stream_parquet
+from platewise.sources.tables import MergeTable, stream_parquet
 
 T = TypeVar("T")
 
@@ -117,6 +118,21 @@ def stopped_in(owner: object, step: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def rows_read_from(stored: MergeTable) -> Iterator[Accumulator]:
+    """Count the rows that the block reads from a table, over all of its scans."""
+    rows, scan = stored.spark.sparkContext.accumulator(0), stored._scan
+
+    @F.udf("boolean")
+    def counted() -> bool:
+        rows.add(1)
+        return True
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored, "_scan", lambda *given: scan(*given).where(counted.asNondeterministic()()))
+        yield rows
+
+
 def make_unreadable(folder: str) -> None:
     """Overwrite all Parquet files below a folder with made-up bytes, so that reading any of them fails."""
     for path in Path(folder).rglob("*.parquet"):

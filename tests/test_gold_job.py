@@ -9,12 +9,25 @@ from platewise.operators.gold_reports import daily_accuracy
 from platewise.plans.replay import stop_once
 from platewise.queries import gold_sql
 from platewise.queries.gold import SCORES
-from platewise.schema import PITCH_KEY
+from platewise.schema import GOLD, PITCH_KEY
 from platewise.sources import files
+from platewise.streaming import gold
 from platewise.streaming.gold import rescore_all, score_backlog, score_to_gold, upsert_predictions
 from platewise.streaming.silver import backfill_silver
 from tests.awkward_snapshot import awkward_tables
-from tests.builders import BRONZE_EXPORT, Feed, day, make_unreadable, pitch, publish, record, table, values
+from tests.builders import (
+    BRONZE_EXPORT,
+    Feed,
+    day,
+    make_unreadable,
+    pitch,
+    publish,
+    record,
+    rows_read_from,
+    stopped_in,
+    table,
+    values,
+)
 from tests.comparison import assert_same_rows, duckdb_result
 
 
@@ -80,6 +93,31 @@ def test_imported_and_rebuilt_silver_is_scored_without_a_change_log(spark, lake)
     assert lake.gold.read().inputFiles() == before
 
 
+def test_gold_is_read_once_for_its_report_and_size_and_not_at_all_by_an_idle_run(spark, lake):
+    publish(lake, 1.0)
+    lake.silver.overwrite(table(spark, [pitch(1), pitch(1), pitch(None), pitch(None, game_date=None)]))
+    for expected in (3, 0):
+        with rows_read_from(lake.gold) as read:
+            assert score_to_gold(lake).gold_rows == 3
+        assert read.value == expected
+
+
+def test_gold_that_is_empty_or_has_no_report_yet_is_counted(spark, lake, feed):
+    publish(lake, 1.0)
+    assert score_to_gold(lake, feed.send()).gold_rows == 0
+    lake.gold.overwrite(table(spark, [pitch(1), pitch(1), pitch(None, game_date=None)], GOLD))
+    assert score_to_gold(lake, feed.stream).gold_rows == 3
+    assert score_to_gold(lake, feed.send(pitch(2))).gold_rows == 4
+
+
+def test_the_size_of_gold_is_right_after_a_stop_ahead_of_the_report(lake, feed):
+    publish(lake, 1.0)
+    score_to_gold(lake, feed.send(pitch(1)))
+    with stopped_in(gold, "refresh_daily_accuracy"):
+        score_to_gold(lake, feed.send(pitch(2, game_date=None)))
+    assert score_to_gold(lake, feed.stream).gold_rows == 2
+
+
 def test_a_merged_row_is_scored_even_if_the_imported_one_is_dated_later(spark, lake):
     untagged = dict.fromkeys(("inning", "inning_half", "pa_of_inning"))
     publish(lake, 1.0)

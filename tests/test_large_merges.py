@@ -11,7 +11,7 @@ from platewise.schema import SILVER_CHANGES
 from platewise.sources import tables
 from platewise.sources.tables import MergeTable
 from platewise.streaming import gold
-from tests.builders import Feed, pitch, publish, table, values
+from tests.builders import Feed, pitch, publish, rows_read_from, table, values
 
 SINGLE = [pitch(number, game_date=date(2025, 3, 1 + number % 2), pitch_call="once") for number in range(1, 41)]
 REPEATED = [pitch(None, loaded, game_date=None, pitch_call=call) for loaded, call in enumerate(["old", "old", "new"])]
@@ -57,6 +57,15 @@ def test_stored_silver_is_scored_without_shuffling_its_single_editions(spark, la
     assert shuffled == [43, 1]
 
 
+def test_the_repeated_pitches_of_stored_silver_are_picked_out_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(gold, "MAX_BROADCAST_ROWS", 0)
+    publish(lake, 1.0)
+    lake.silver.overwrite(table(spark, SINGLE + REPEATED))
+    with rows_read_from(lake.silver) as read:
+        assert gold.score_to_gold(lake).gold_rows == len(NEWEST)
+    assert read.value <= 4 * len(SINGLE + REPEATED)
+
+
 def test_rescoring_sorts_only_the_pitches_that_repeat(spark, lake, monkeypatch):
     ranked, newest = [], merging.newest
     monkeypatch.setattr(merging, "newest", lambda rows: ranked.append(rows.count()) or newest(rows))
