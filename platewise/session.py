silver_merge_backfill: read the corrected days fewer times

Symptom: A merge scanned each corrected day just to count it, then again to shuffle all its rows back into the days they already lay in. A merge of many edits scanned those days four times.
Evidence: On a million pitches, 725,259 stored rows were read twice for the rewrite, which shuffled 154 MB.
Fix: A few edits are made while the stored files are copied to new ones, with no count, shuffle or sort; only new pitches are shuffled. Many edits pick out the rows that they may touch once. Session settings that were unset are unset again after the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2877 -> 1521 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 5.51 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 286 -> 286 MB; at 6 GB of input CPU 10326 -> 5062 s, shuffle 23.91 -> 23.88 GB, spill 0.00 -> 0.00 GB, read 34.88 -> 34.17 GB, longest task 64 -> 31 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 2974 -> 2098 s, shuffle 3.88 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 5.52 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 286 -> 286 MB.

@@ -65,7 +65,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def utc_now() -> datetime:

@@ -31,7 +31,7 @@ from platewise.operators.merging import (
     with_change_type,
 )
 from platewise.schema import PITCH_KEY, Columns, ddl
-from platewise.session import WHOLE_PITCH_SPLITS, cached, session_settings, small_table, utc_now
+from platewise.session import WHOLE_PITCH_SPLITS, cached, materialize, session_settings, small_table, utc_now
 from platewise.sources import files
 
 PARTITION_GRAINS = ("day", "week", "month", "year")
@@ -48,6 +48,15 @@ _LARGE_WRITE_TASKS = 5
 _MODEST_ROWS_PER_SHARE = 12_500
 _MODEST_SHARES = 8
 
+# Settings of a write that copies stored files to new ones. A file holds one partition and a task gets at most eight
+# files, so the task can keep a writer open for each and need not sort its rows.
+_FILE_TO_FILE = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.maxConcurrentOutputFileWriters": "9",
+}
+
 _PLANNED, _PUBLISHED = "_PLANNED", "_PUBLISHED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -153,11 +162,13 @@ class _Table:
             self._publish(attempt)
 
     @contextmanager
-    def _rewriting(self, partitions: Collection[str], placed: DataFrame) -> Iterator[None]:
+    def _rewriting(
+        self, partitions: Collection[str], placed: DataFrame, settings: Mapping[str, str] = WHOLE_PITCH_SPLITS
+    ) -> Iterator[None]:
         """Write rows with a partition column beside the table. They replace `partitions` when the block ends."""
         name = unique_name("write")
         attempt = files.OwnFolder(self.spark, f"{self._staging}/{name}")
-        with session_settings(self.spark, WHOLE_PITCH_SPLITS):
+        with session_settings(self.spark, settings):
             placed.write.partitionBy(self.partition).parquet(f"{attempt.path}/rows")
         written = self._partitions_in(f"{attempt.path}/rows")
         plan = {"written": sorted(written), "dropped": sorted(set(partitions) - written)}
@@ -299,8 +310,7 @@ class MergeTable(_Table):
 
     def insert(self, rows: DataFrame, sizes: Sizes) -> None:
         """Append pitches that the table is known to lack. `sizes` must name exactly their partitions."""
-        placed = self._clustered(rows.withColumn("merge_action", F.lit("inserted")), sizes)
-        files.writer(placed).partitionBy(self.partition).parquet(self.path)
+        files.writer(self._inserted(rows, sizes)).partitionBy(self.partition).parquet(self.path)
         self._tell_catalog(sizes)
 
     def classify(self, source: DataFrame) -> DataFrame:
@@ -335,29 +345,38 @@ class MergeTable(_Table):
             edit_count += edits
         in_corrected = self.belongs_to(corrected)
         merged = self._merged(corrected, changes.where(in_corrected), edit_count) if corrected else None
-        with nullcontext() if merged is None else self._rewriting(corrected, merged):
+        settings = _FILE_TO_FILE if edit_count <= MAX_BROADCAST_PITCHES else WHOLE_PITCH_SPLITS
+        with nullcontext() if merged is None else self._rewriting(corrected, merged, settings):
             if appended:
                 self.insert(changes.where(~in_corrected), appended)
 
     def _merged(self, incoming: Sizes, changes: DataFrame, edit_count: int) -> DataFrame:
         """The partitions that `incoming` names with the changes applied, ready to be written.
 
-        In a large merge, the rows that surely stay go from the old files to the new ones without a shuffle.
+        Stored rows lie together by date already, so they go from the old files to the new ones without a shuffle, and
+        a few edits are made on the way. For many, the rows that they may touch are picked out once and merged apart.
         """
-        target = self.read_with_bookkeeping(incoming)
+        target, is_insert = self.read_with_bookkeeping(incoming), F.col("change_type") == INSERT
         if edit_count <= MAX_BROADCAST_PITCHES:
-            return self._changed(target, incoming, changes, edit_count)
-        touched, untouched = parted_by_keys(target, changes.where(F.col("change_type") != INSERT), edit_count)
-        return self._changed(touched, incoming, changes, edit_count).unionByName(self._placed(untouched))
-
-    def _changed(self, target: DataFrame, incoming: Sizes, changes: DataFrame, edit_count: int) -> DataFrame:
+            edited = self._placed(self._changed(target, changes.where(~is_insert), edit_count))
+            if edit_count == sum(incoming.values()):
+                return edited
+            return edited.unionByName(self._inserted(changes.where(is_insert), incoming))
+        touched, untouched = parted_by_keys(target, changes.where(~is_insert), edit_count)
+        touched = materialize(touched)
+        sizes = Counter(incoming) + Counter(self.partitions_of(touched))
+        return self._clustered(self._changed(touched, changes, edit_count), sizes).unionByName(self._placed(untouched))
+
+    def _inserted(self, rows: DataFrame, sizes: Sizes) -> DataFrame:
+        return self._clustered(rows.withColumn("merge_action", F.lit("inserted")), sizes)
+
+    def _changed(self, target: DataFrame, changes: DataFrame, edit_count: int) -> DataFrame:
         target, changes = (
             rows.withColumnRenamed("merge_action", "earlier_action")
             for rows in (target, self._conformed(changes, {"change_type": "string"}))
         )
         last_action = F.coalesce(F.nullif("merge_action", F.lit("kept")), "earlier_action")
-        merged = apply_changes(target, changes, edit_count=edit_count).withColumn("merge_action", last_action)
-        return self._clustered(merged, Counter(incoming) + Counter(self.partitions_of(target)))
+        return apply_changes(target, changes, edit_count=edit_count).withColumn("merge_action", last_action)
 
     def _period(self) -> Column:
         return F.col("game_date") if self._grain == "day" else F.trunc("game_date", self._grain)

@@ -48,6 +48,15 @@ def test_a_large_merge_shuffles_only_the_rows_that_it_changes(spark, lake, shuff
     assert shuffled == [43, 4]
 
 
+def test_a_large_merge_picks_out_the_rows_that_it_changes_once(spark, lake):
+    lake.silver.overwrite(table(spark, SINGLE + REPEATED))
+    changes = [pitch(None, game_date=None, change_type=UPDATE), pitch(2, change_type=DELETE)]
+    with rows_read_from(lake.silver) as read:
+        lake.silver.apply(table(spark, changes, SILVER_CHANGES))
+    assert values(lake.silver.read().groupBy("pitch_call").count()) == [(None, 3), ("once", 39)]
+    assert read.value <= 2 * (len(SINGLE) // 2 + len(REPEATED))
+
+
 def test_stored_silver_is_scored_without_shuffling_its_single_editions(spark, lake, shuffled, monkeypatch):
     monkeypatch.setattr(gold, "MAX_BROADCAST_ROWS", 0)
     publish(lake, 1.0)

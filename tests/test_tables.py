@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 
 from platewise.errors import PlatewiseError
+from platewise.operators.merging import DELETE, INSERT, UPDATE
 from platewise.plans.replay import PlannedStop
-from platewise.schema import BRONZE, GOLD, SILVER
+from platewise.schema import BRONZE, GOLD, SILVER, SILVER_CHANGES
 from platewise.sources import files
 from platewise.sources.lakehouse import Lakehouse
 from platewise.sources.tables import PARTITION_GRAINS, MergeTable
-from tests.builders import pitch, stopped_in, table, values
+from tests.builders import pitch, rows_read_from, stopped_in, table, values
 
 APRIL = date(2025, 4, 15)
 NUMBERS = {"id": "bigint"}
@@ -65,6 +66,38 @@ def test_a_merge_rewrites_only_the_partitions_that_it_corrects(spark, grain):
     assert not any(Path(f"{silver.path}.staging").iterdir())
 
 
+def test_a_small_merge_reads_the_corrected_partitions_once(spark, lake):
+    silver, unknown = lake.silver, pitch(None, game_date=None, outs=0)
+    silver.overwrite(table(spark, [unknown, unknown, *(pitch(number, outs=0) for number in (1, 1, 2, 2))]))
+    changes = [pitch(None, game_date=None, change_type=UPDATE), pitch(2, change_type=DELETE)]
+    with rows_read_from(silver) as read:
+        silver.apply(table(spark, [], SILVER_CHANGES))
+        silver.apply(table(spark, [*changes, pitch(3, change_type=INSERT)], SILVER_CHANGES))
+    assert values(silver.read_with_bookkeeping(), "pitch_of_pa", "outs", "merge_action") == [
+        *[(None, None, "updated")] * 2,
+        *[(1, 0, None)] * 2,
+        (3, None, "inserted"),
+    ]
+    assert read.value == 6
+
+
+def test_small_merges_leave_neither_ever_more_files_nor_their_settings(spark, lake):
+    lake.silver.overwrite(table(spark, [pitch(0)]))
+    for number in (1, 2, 3):
+        lake.silver.merge(table(spark, [pitch(0, outs=number), pitch(number)]))
+    assert values(lake.silver.read(), "pitch_of_pa", "outs") == [(0, 3), (1, None), (2, None), (3, None)]
+    assert len(lake.silver.read().inputFiles()) <= 2
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
+
+
+def test_a_small_merge_corrects_and_extends_many_days_at_once(spark, lake):
+    days = [date(2025, 3, number) for number in range(1, 25)]
+    lake.silver.overwrite(table(spark, [pitch(n, game_date=day, outs=0) for day in days for n in (1, 2)]))
+    lake.silver.merge(table(spark, [pitch(n, game_date=day, outs=1) for n in (2, 3, 4) for day in days]))
+    expected = [(day, day, n, int(n > 1)) for day in days for n in (1, 2, 3, 4)]
+    assert values(spark.table(lake.silver.name), "game_day", "game_date", "pitch_of_pa", "outs") == expected
+
+
 def test_a_corrected_partition_is_written_once_and_its_old_files_are_kept(spark, lake):
     silver = lake.silver
     silver.overwrite(table(spark, [pitch(1, outs=0), pitch(2, outs=0)]))
