@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from platewise.models.ensemble import TreeEnsemble
 from platewise.operators.gold_reports import daily_accuracy
 from platewise.operators.merging import (
     INSERT,
+    MAX_FILTERED_KEYS,
     UPDATE,
     differences,
     join_null_safe,
@@ -136,16 +138,21 @@ def _not_scored_yet(changes: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def score_batch(lake: Lakehouse, pitches: DataFrame, scorer: Scorer, select: Selection = newer_than) -> None:
-    """Score those of the cached or stored pitches that `select` picks, and merge them. Other rows are not touched."""
+def score_batch(lake: Lakehouse, pitches: DataFrame, scorer: Scorer, select: Selection | None = None) -> None:
+    """Score those of the cached or stored pitches that `select` picks, and merge them. Other rows are not touched.
+
+    By default these are the strictly newer editions, among pitches of which some were probably just sent again.
+    """
     gold = lake.gold
     gold.recover()
     if not (sizes := gold.partitions_of(pitches)):
         return
+    count = sum(sizes.values())
     if (held := gold.candidates_for(pitches, sizes)) is None:
-        with tasks_sized_for(pitches.sparkSession, sum(sizes.values())):
-            gold.insert(scorer(newest_of_stored(pitches, sum(sizes.values()))), sizes)
+        with tasks_sized_for(pitches.sparkSession, count):
+            gold.insert(scorer(newest_of_stored(pitches, count)), sizes)
     else:
+        select = select or partial(newer_than, in_one_pass=count <= MAX_FILTERED_KEYS)
         with cached(scorer(select(pitches, scored_editions(held)))) as changes:
             gold.apply(changes)
     refresh_daily_accuracy(lake, sizes)
@@ -196,7 +203,7 @@ def score_to_gold(lake: Lakehouse, changes: DataFrame | None = None, before_comm
     if lake.unscored.partitions():
         score_batch(lake, lake.without_withdrawn(lake.unscored.read()), scorer)
         lake.unscored.overwrite(lake.unscored.read([]))
-    stream, select = (_own_changes(lake, scorer), _not_scored_yet) if changes is None else (changes, newer_than)
+    stream, select = (_own_changes(lake, scorer), _not_scored_yet) if changes is None else (changes, None)
 
     def store(batch: DataFrame, _: str) -> None:
         with cached(lake.without_withdrawn(batch)) as pitches:

@@ -167,6 +167,20 @@ def test_a_new_model_scores_only_what_changes_after_its_promotion(lake, feed):
     assert [(at == scored_at.get(number), call) for number, at, call in after] == [(True, 0)] * 2 + [(False, 1)] * 2
 
 
+@pytest.mark.parametrize(("max_filtered_keys", "scans"), [(3, 1), (2, 2)])
+def test_resent_pitches_cost_one_scan_of_gold_if_it_can_be_narrowed(lake, feed, monkeypatch, max_filtered_keys, scans):
+    monkeypatch.setattr(gold, "MAX_FILTERED_KEYS", max_filtered_keys)
+    monkeypatch.setattr(gold, "refresh_daily_accuracy", lambda *_: None)
+    monkeypatch.setattr(gold.VersionScorer, "report", lambda *_: None)
+    publish(lake, 1.0)
+    score_to_gold(lake, feed.send(pitch(None), pitch(1), pitch(2)))
+    publish(lake, 2.0)
+    with rows_read_from(lake.gold) as read:
+        score_to_gold(lake, feed.send(pitch(None), pitch(None), pitch(3)))
+    assert versions(lake) == {None: "1", 1: "1", 2: "1", 3: "2"}
+    assert read.value == 3 * scans
+
+
 def test_batches_without_news_write_nothing(lake, feed):
     publish(lake, 1.0)
     score_to_gold(lake, feed.send(pitch(1)))

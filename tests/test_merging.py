@@ -53,6 +53,24 @@ def test_only_strictly_newer_rows_are_changes(spark):
     assert values(newer_than(incoming, stored), "pitch_of_pa", "change_type") == [(None, "update"), (3, "insert")]
 
 
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_values_decide_between_equally_recent_editions(spark, in_one_pass):
+    speeds = {None: (None, 1.0), 1: (1.0, None), 2: (math.inf, math.nan), 3: (math.nan, math.nan), 4: (None, None)}
+    stored, incoming = (
+        [pitch(number, game_date=None, rel_speed=pair[side]) for number, pair in speeds.items()] * 2 for side in (0, 1)
+    )
+    stored += [pitch(5, loaded=1, outs=2), pitch(5, loaded=3), pitch(6, loaded=1, outs=2)]
+    incoming += [pitch(5, loaded=2), pitch(6, loaded=2), pitch(7)]
+
+    def changes(*sides):
+        found = newer_than(*(table(spark, rows) for rows in sides), in_one_pass=in_one_pass)
+        return values(found, "pitch_of_pa", "change_type")
+
+    assert changes(incoming, stored) == [(None, "update"), (2, "update"), (6, "update"), (7, "insert")]
+    assert changes([], stored) == []
+    assert changes([pitch(None)] * 2, []) == [(None, "insert")]
+
+
 @pytest.mark.parametrize(("wanted_count", "expected"), [(2, [None, 1]), (MAX_BROADCAST_ROWS + 1, [None, 1])])
 def test_narrowing_never_loses_a_wanted_row(spark, wanted_count, expected):
     rows, wanted = (table(spark, map(pitch, numbers)) for numbers in ([None, 1, 2], [None, 1]))
